@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ PLAUSIBLE_AGES = (5, 110)
 YEARS_PER_AGE_BAND = 5
 YEARS_PER_ERA = 10
 
-# Traits are hashed, so the model keeps its size however many odd values the profiles hold.
-TRAIT_SLOTS = 2**14
+# Only the most common traits get a weight, so odd values cannot make the model grow.
+MAX_TRAITS = 512
 PENALTY = 0.01
 
 
@@ -32,18 +32,18 @@ class ColdStartModel:
 
     @classmethod
     def fit(cls, cells: DataFrame, raters: DataFrame, films: DataFrame) -> "ColdStartModel":
-        """Fit each cell's mean rating, weighted by its size, which is the same as every rating."""
+        """Fit the mean rating of each combination of traits, weighted by its number of ratings."""
         examples = pin(
-            _with_traits(cells, raters, films).select(
-                "traits", "n", (F.col("total") / F.col("n")).alias("label")
-            )
+            _with_traits(cells, raters, films)
+            .groupBy("traits")
+            .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("label"))
         )
         if examples.isEmpty():
             constant = f"SELECT *, double({MIDDLE_RATING}) AS prediction FROM __THIS__"
             return cls(PipelineModel([SQLTransformer(statement=constant)]))
         stages = [
-            HashingTF(inputCol="traits", outputCol="features", numFeatures=TRAIT_SLOTS),
-            LinearRegression(weightCol="n", regParam=PENALTY, solver="l-bfgs"),
+            CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS),
+            LinearRegression(weightCol="n", regParam=PENALTY, solver="normal"),
         ]
         return cls(Pipeline(stages=stages).fit(examples))
 
@@ -65,19 +65,26 @@ class ColdStartModel:
 
 def _with_traits(rows: DataFrame, raters: DataFrame, films: DataFrame) -> DataFrame:
     """Add ``traits``, words such as ``age=6``. A missing value is a trait of its own."""
-    profiles = raters.select("user_id", "age", "gender", "occupation")
-    details = films.select("item_id", "release_date", "genre_flags")
-    joined = salted_join(rows, profiles, ["user_id"], "left")
-    joined = salted_join(joined, details, ["item_id"], "left")
     age = F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age"))
-    single = F.array(
-        _trait("age", F.floor(age / YEARS_PER_AGE_BAND)),
-        _trait("gender", tidy_gender()),
-        _trait("occupation", F.nullif(tidy_occupation(), F.lit(""))),
-        _trait("era", F.floor(F.year("release_date") / YEARS_PER_ERA)),
-    )
+    personal = {
+        "age": F.floor(age / YEARS_PER_AGE_BAND),
+        "gender": tidy_gender(),
+        "occupation": F.nullif(tidy_occupation(), F.lit("")),
+    }
+    era = _trait("era", F.floor(F.year("release_date") / YEARS_PER_ERA))
     genres = F.transform("genre_flags", lambda flag, no: F.when(flag == 1, _trait("genre", no)))
-    traits = F.concat(single, F.coalesce(F.array_compact(genres), F.array()))
+    of_user = F.array(*[_trait(name, value) for name, value in personal.items()])
+    of_film = F.array_compact(F.concat(F.array(era), F.coalesce(genres, F.array())))
+    joined = rows
+    for table in (
+        raters.select("user_id", of_user.alias("of_user")),
+        films.select("item_id", of_film.alias("of_film")),
+    ):
+        joined = salted_join(joined, table, table.columns[:1], "left")
+    traits = F.concat(
+        F.coalesce("of_user", F.array(*[_trait(name, F.lit(None)) for name in personal])),
+        F.coalesce("of_film", F.array(_trait("era", F.lit(None)))),
+    )
     return joined.select(*rows.columns, traits.alias("traits"))
 
 

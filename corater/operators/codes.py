@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.operators.matrix import PAIR
-from corater.operators.skew import salted_join
+from corater.operators.skew import fits_broadcast, salted_join
 from corater.workspace import pin
 
 
+def has_text_ids(ratings: DataFrame) -> bool:
+    """Whether both users and items are named by text."""
+    return all(kind == "string" for _, kind in ratings.select(*PAIR).dtypes)
+
+
 @dataclass(frozen=True)
 class IdCodes:
     """One code book for users and items. Ids that are not text need none and pass through."""
@@ -23,8 +28,7 @@ class IdCodes:
     @classmethod
     def of(cls, ratings: DataFrame) -> "IdCodes":
         """The codes of all users and items in ``ratings``."""
-        types = dict(ratings.dtypes)
-        if any(types[name] != "string" for name in PAIR):
+        if not has_text_ids(ratings):
             return cls()
         ids = ratings.select(F.explode(F.array(*PAIR)).alias("text")).distinct()
         return cls(pin(ids.orderBy("text").withColumn("code", F.monotonically_increasing_id())))
@@ -33,6 +37,8 @@ class IdCodes:
         """Replace the ids in ``columns`` by codes, dropping rows whose ids have none."""
         if self.book is None:
             return rows
+        if not fits_broadcast(self.book):
+            rows = pin(rows)
         for name in columns:
             book = self.book.select(F.col("text").alias(name), F.col("code").alias("_new"))
             rows = _swap(salted_join(rows, book, [name]), name, rows.columns)

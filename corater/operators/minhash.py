@@ -30,8 +30,8 @@ class Banding:
 # Finds 99.5% of the pairs at a Jaccard index of 0.5, and 4% of those at 0.1.
 SET_BANDING = Banding(bands=40, hashes=3)
 
-# Rating vectors with a cosine of 0.6 agree on about 0.4 of their hashes; 98% of them are found.
-COSINE_BANDING = Banding(bands=64, hashes=3)
+# Rating vectors with a cosine of 0.6 agree on about 0.37 of their hashes; 99% of them are found.
+COSINE_BANDING = Banding(bands=96, hashes=3)
 
 
 def similar_sets(
@@ -99,7 +99,8 @@ def _candidates(vectors: DataFrame, originals: DataFrame, banding: Banding) -> D
     """The distinct pairs that share a bucket, the shorter vector on side a."""
     buckets = pin(_buckets(vectors, banding).join(originals.select("id", "size", "squares"), "id"))
     left, right = (buckets.select("bucket", *_side(side)) for side in "ab")
-    met = tiled_join(left, right, ["bucket"], tile_stripes(buckets, ["bucket"]))
+    stripes = tile_stripes(buckets, ["bucket"])
+    met = tiled_join(left, right, ["bucket"], (stripes, stripes))
     is_first = (F.col("size_a") < F.col("size_b")) | (
         (F.col("size_a") == F.col("size_b")) & (F.col("id_a") < F.col("id_b"))
     )

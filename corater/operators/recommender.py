@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.numbers import rounded_ratio
 from corater.functions.ratings import is_usable
-from corater.operators.codes import IdCodes
+from corater.operators.codes import IdCodes, has_text_ids
 from corater.operators.matrix import PAIR, Axis, tally, to_cells, totals
 from corater.operators.ranking import top_per_group
 from corater.operators.sampling import MAX_INTERACTIONS, SEED, cap_tallies
@@ -92,27 +92,25 @@ class Recommender:
         After sampling, the item-based recommender scores from the kept ratings, while the
         user-based one scores from its neighbours' whole histories.
         """
-        ratings = kept = ratings.where(is_usable())
+        ratings = ratings.where(is_usable())
+        if settings.max_interactions is None and not has_text_ids(ratings):
+            whole = kept = ratings.withColumn("times", F.lit(1))
+        else:
+            whole = kept = pin(tally(ratings, scope))
         if settings.max_interactions is not None:
-            kept = cap_tallies(
-                tally(ratings, scope),
-                settings.axis.other,
-                settings.max_interactions,
-                settings.seed,
-                scope,
-            )
-        scored = kept if settings.axis is Axis.ITEM else ratings
+            histories = settings.axis.other
+            kept = cap_tallies(whole, histories, settings.max_interactions, settings.seed, scope)
+        scored = kept if settings.axis is Axis.ITEM else whole
         compared = centered(kept) if settings.measure is Measure.PEARSON else kept
+        codes = IdCodes.of(whole)
 
-        cells = pin(to_cells(scored, scope))
-        codes = IdCodes.of(cells)
-        if codes.book is not None:
-            cells = pin(codes.encode(cells, *PAIR))
-        training = cells
-        if compared is not scored:
-            training = pin(codes.encode(to_cells(compared, scope), *PAIR))
+        def coded_cells(tallies: DataFrame) -> DataFrame:
+            return pin(codes.encode(to_cells(tallies, scope, "times"), *PAIR))
+
+        cells = coded_cells(scored)
+        training = cells if compared is scored else coded_cells(compared)
         edges = pin(neighbor_lists(training, settings, scope))
-        return cls(settings, edges, cells, codes, scope, None if scored is ratings else ratings)
+        return cls(settings, edges, cells, codes, scope, None if scored is whole else whole)
 
     @classmethod
     def load(cls, path: str, cells: DataFrame) -> "Recommender":

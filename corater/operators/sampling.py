@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from corater.operators.matrix import PAIR, Axis, rating_counts
 from corater.operators.ranking import top_per_group
-from corater.operators.skew import count_up
+from corater.operators.skew import count_up, salted_join
+from corater.workspace import pin
 
 MAX_INTERACTIONS = 500
 SEED = 42
@@ -41,17 +42,23 @@ def cap_tallies(
     seed: int = SEED,
     scope: Sequence[str] = (),
 ) -> DataFrame:
-    """Sample histories whose ratings have no id of their own. Returns one row per kept rating.
+    """Sample a stored table of ``tally`` rows, whose ratings have no ids of their own.
 
     The ratings of a user-item pair are numbered from 1, lowest first, and each history keeps
-    those with the smallest MD5 of ``seed|user|item|number``. The numbering runs over ``tally``
-    rows, one per distinct value, and the hashing of a much-repeated value is spread over tasks.
+    those with the smallest MD5 of ``seed|user|item|number``. Histories within the cap pass
+    through unhashed. The numbering runs over one row per distinct value, and the hashing of a
+    much-repeated value is spread over many tasks.
     """
-    by_value = Window.partitionBy(*scope, *PAIR).orderBy("rating")
+    history = [axis.column, *scope]
+    lengths = tallies.groupBy(*history).agg(F.sum("times").alias("length"))
+    too_long = pin(lengths.where(F.col("length") > size).drop("length"))
+    short, long = (
+        salted_join(tallies, too_long, history, how) for how in ("left_anti", "left_semi")
+    )
+    by_value = Window.partitionBy(*PAIR, *scope).orderBy("rating")
     lower = F.sum("times").over(by_value) - F.col("times")
-    ratings = count_up(tallies.withColumn("lower", lower), "times", "copy")
+    ratings = count_up(long.withColumn("lower", lower), "times", "copy")
     parts = [F.lit(seed), *map(F.col, PAIR), F.col("lower") + F.col("copy")]
     ticket = F.md5(F.concat_ws("|", *[part.cast("string") for part in parts]))
-    drawn = ratings.select(*scope, *PAIR, "rating", ticket.alias("ticket"))
-    kept = top_per_group(drawn, [*scope, axis.column], ["ticket"], size)
-    return kept.select(*scope, *PAIR, "rating")
+    kept = top_per_group(ratings.withColumn("ticket", ticket), history, ["ticket"], size)
+    return short.unionByName(kept.withColumn("times", F.lit(1)).select(*tallies.columns))

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from corater.functions.numbers import rounded_ratio
 from corater.operators.matrix import PAIR
-from corater.operators.ranking import top_per_group
+from corater.operators.ranking import ranked_lists, top_per_group
 from corater.operators.similarity import SIMILARITY_DECIMALS
-from corater.operators.skew import Stripes, salted_join, task_count
+from corater.operators.skew import Stripes, salted_join, task_count, tiled_join
 
 SCORE_DECIMALS = 6
 
@@ -27,6 +27,9 @@ WEIGHT_UNITS = 10.0**SIMILARITY_DECIMALS
 # A longer list is shipped in several arrays.
 ENTRIES_PER_LIST = 1_024
 
+# A source with more links has its list copied to them in several tasks.
+LINKS_PER_TILE = 2_048
+
 # A user with more contributions than this is scored in several tasks, divided by item.
 CONTRIBUTIONS_PER_SLICE = 200_000
 
@@ -37,12 +40,14 @@ class Evidence:
 
     ``links`` has ``user_id`` and ``source_id``; ``lists`` has ``source_id`` and ``entries``.
     A link and an entry together give an ``item_id``, a ``weight``, and the ``n`` and ``total``
-    of the ratings that it weighs. ``link_load`` estimates the entries behind one link.
+    of the ratings that it weighs. A source has one list of about ``list_size`` entries at most
+    for each of its ``blocks``. The links should be a stored table.
     """
 
     links: DataFrame
     lists: DataFrame
-    link_load: Column
+    blocks: Stripes
+    list_size: int
     scope: Sequence[str] = ()
 
     @classmethod
@@ -63,7 +68,7 @@ class Evidence:
         lists = neighbors.groupBy(*scope, F.col("id").alias("source_id")).agg(
             F.collect_list(entry).alias("entries")
         )
-        return cls(links, lists, F.lit(k), scope)
+        return cls(links, lists, Stripes.none(), k, scope)
 
     @classmethod
     def from_users(
@@ -81,14 +86,14 @@ class Evidence:
         cls, links: DataFrame, entries: DataFrame, scope: Sequence[str] = ()
     ) -> "Evidence":
         """Pack rows of ``source_id``, ``item_id`` and values into lists, however many there are."""
-        source = [*scope, "source_id"]
+        source = ["source_id", *scope]
         blocks = Stripes.find(entries, source, ENTRIES_PER_LIST)
         lists = (
             entries.groupBy(*source, blocks.one("item_id").alias("block"))
             .agg(F.collect_list(F.struct(*entries.drop(*source).columns)).alias("entries"))
             .drop("block")
         )
-        return cls(links, lists, blocks.count * ENTRIES_PER_LIST, scope)
+        return cls(links, lists, blocks, ENTRIES_PER_LIST, scope)
 
     def all_scores(self, excluded: DataFrame | None = None) -> DataFrame:
         """The ``score`` of every user and item that has one, but for the ``excluded`` pairs.
@@ -97,8 +102,9 @@ class Evidence:
         then happen in the same task, so the scores themselves need no shuffle. An excluded pair
         goes along as a contribution without weight, which spares a join with all scores.
         """
-        user = [*self.scope, "user_id"]
-        slices = Stripes.find(self.links, user, CONTRIBUTIONS_PER_SLICE, self.link_load)
+        user = ["user_id", *self.scope]
+        load = self.blocks.count * self.list_size
+        slices = Stripes.find(self.links, user, CONTRIBUTIONS_PER_SLICE, load)
         parcels = self._with_lists(self.links).drop("source_id")
         if excluded is not None:
             marks = excluded.select(*user, F.array(F.struct("item_id")).alias("entries"))
@@ -124,7 +130,7 @@ class Evidence:
         Each user's wanted items are first summarised as a 64-bit mask. It discards most other
         entries as the lists are unpacked, before the exact join has to shuffle them.
         """
-        user = [*self.scope, "user_id"]
+        user = ["user_id", *self.scope]
         bit = F.expr("shiftleft(1L, hash(item_id) & 63)")
         masks = pairs.groupBy(*user).agg(F.bit_or(bit).alias("wanted"))
         parcels = self._with_lists(salted_join(self.links, masks, user))
@@ -138,7 +144,9 @@ class Evidence:
         return add_up(self.contributions_to(pairs), self.scope)
 
     def _with_lists(self, links: DataFrame) -> DataFrame:
-        return salted_join(links, self.lists, [*self.scope, "source_id"])
+        source = ["source_id", *self.scope]
+        stripes = Stripes.find(self.links, source, LINKS_PER_TILE), self.blocks
+        return tiled_join(links, self.lists, source, stripes)
 
 
 def add_up(contributions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -148,10 +156,15 @@ def add_up(contributions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def top_items(scores: DataFrame, n: int, scope: Sequence[str] = ()) -> DataFrame:
     """Each user's ``n`` best-scored items by ``rank``, ties to the larger item id."""
-    best = top_per_group(scores, [*scope, "user_id"], [F.desc("score"), F.desc("item_id")], n)
+    best = top_per_group(scores, ["user_id", *scope], [F.desc("score"), F.desc("item_id")], n)
     return best.select(*scope, "user_id", "rank", "item_id", "score")
 
 
+def item_lists(recommendations: DataFrame) -> DataFrame:
+    """Each user's recommendations as one array of ``items``, best first and without scores."""
+    return ranked_lists(recommendations, ["user_id"], F.col("item_id"), "items")
+
+
 def _weight() -> Column:
     return F.rint(F.col("similarity") * WEIGHT_UNITS).alias("weight")
 

@@ -27,19 +27,37 @@ class Measure(StrEnum):
     PEARSON = "pearson"
 
 
-def co_rated_cells(
-    cells: DataFrame, axis: Axis, scope: Sequence[str] = (), partners: DataFrame | None = None
-) -> DataFrame:
-    """Cells that share a ``via_id``, side by side, with ``id_a`` < ``id_b``.
+def co_rated_cells(cells: DataFrame, axis: Axis, scope: Sequence[str] = ()) -> DataFrame:
+    """The stored ``cells`` that share a ``via_id``, side by side, with ``id_a`` < ``id_b``.
 
-    Side a comes from ``cells`` and side b from ``partners``, by default the cells again; both
-    should be stored tables. A long history is paired tile by tile in many tasks.
+    A long history is paired tile by tile in many tasks.
     """
-    key = [*scope, "via_id"]
-    left = _suffixed(orient(cells, axis), key, "a")
-    right = _suffixed(orient(cells if partners is None else partners, axis), key, "b")
-    stripes = tile_stripes(left, key) if partners is None else None
-    return tiled_join(left, right, key, stripes).where(F.col("id_a") < F.col("id_b"))
+    key = ["via_id", *scope]
+    left, right = (_suffixed(orient(cells, axis), key, side) for side in "ab")
+    stripes = tile_stripes(left, key)
+    return tiled_join(left, right, key, (stripes, stripes)).where(F.col("id_a") < F.col("id_b"))
+
+
+def added_co_ratings(new: DataFrame, old: DataFrame, axis: Axis) -> DataFrame:
+    """The ``co_rated_cells`` that ``new`` cells form with each other and with ``old`` ones."""
+    partners = new.withColumn("is_old", F.lit(False)).unionByName(
+        old.withColumn("is_old", F.lit(True))
+    )
+    left = _suffixed(orient(new, axis), ["via_id"], "a")
+    right = _suffixed(orient(partners, axis), ["via_id"], "b")
+    in_order = F.col("id_a") < F.col("id_b")
+    met = tiled_join(left, right, ["via_id"]).where(
+        in_order | (F.col("is_old_b") & (F.col("id_a") > F.col("id_b")))
+    )
+    return met.select(
+        *[
+            F.when(in_order, F.col(f"{name}_{side}"))
+            .otherwise(F.col(f"{name}_{opposite}"))
+            .alias(f"{name}_{side}")
+            for name in orient(new, axis).drop("via_id").columns
+            for side, opposite in ("ab", "ba")
+        ]
+    )
 
 
 def sum_co_ratings(co_rated: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -121,7 +139,7 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 def nearest_neighbors(pairs: DataFrame, k: int, scope: Sequence[str] = ()) -> DataFrame:
     """Each ``id``'s ``k`` most similar partners by ``rank``, ties to the smaller id."""
     order = [F.desc("similarity"), "neighbor_id"]
-    return top_per_group(both_directions(pairs), [*scope, "id"], order, k)
+    return top_per_group(both_directions(pairs), ["id", *scope], order, k)
 
 
 def _suffixed(cells: DataFrame, key: Sequence[str], side: str) -> DataFrame:

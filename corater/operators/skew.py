@@ -21,7 +21,7 @@ ROWS_PER_STRIPE = 20_000
 # Rows per side of one tile in a join that pairs all rows of a key.
 ROWS_PER_TILE_SIDE = 512
 
-TILE = ["_left_stripe", "_right_stripe"]
+_TILE = ("_left_stripe", "_right_stripe")
 
 
 def task_count(spark: SparkSession) -> int:
@@ -41,6 +41,11 @@ class Stripes:
     count: Column
     needed: bool
 
+    @classmethod
+    def none(cls) -> "Stripes":
+        """For a table whose keys are known to be small."""
+        return cls(F.lit(1), False)
+
     @classmethod
     def find(
         cls, rows: DataFrame, key: Sequence[str], size: int, load: Column | None = None
@@ -58,6 +63,8 @@ class Stripes:
             .limit(MAX_HOT_KEYS)
             .collect()
         )
+        if not hot:
+            return cls.none()
         # Powers of two keep the expression down to a few set lookups.
         keys_by_count = defaultdict(list)
         for row in hot:
@@ -67,7 +74,7 @@ class Stripes:
             f"WHEN {fingerprint} IN ({', '.join(keys)}) THEN {count}"
             for count, keys in keys_by_count.items()
         )
-        return cls(F.expr(f"CASE {cases} ELSE 1 END") if hot else F.lit(1), bool(hot))
+        return cls(F.expr(f"CASE {cases} ELSE 1 END"), True)
 
     def one(self, *identity: str | Column) -> Column:
         """The stripe of a row. It depends on the row's values alone, so a retry repeats it."""
@@ -75,7 +82,7 @@ class Stripes:
 
     def each(self) -> Column:
         """Copies a row into every stripe of its key."""
-        return F.explode(F.sequence(F.lit(0), self.count - 1)) if self.needed else F.lit(0)
+        return F.explode(F.sequence(F.lit(0), self.count - 1))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -116,43 +123,36 @@ def lookup_stripes(rows: DataFrame, key: Sequence[str]) -> Stripes:
 
 
 def cut_into_tiles(
-    left: DataFrame,
-    right: DataFrame,
-    key: Sequence[str],
-    left_stripes: Stripes,
-    right_stripes: Stripes,
+    left: DataFrame, right: DataFrame, key: Sequence[str], stripes: tuple[Stripes, Stripes]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Co-partition two tables so that every pair of rows with equal keys meets in one tile.
 
-    Returns both tables and the columns that identify a tile.
+    A row goes to one stripe of its own side and to every stripe of the other. Returns both
+    tables and the columns that identify a tile.
     """
-    tile = list(key)
-    if left_stripes.needed or right_stripes.needed:
-        left = left.withColumn(TILE[0], left_stripes.one(*left.columns))
-        left = left.withColumn(TILE[1], right_stripes.each())
-        right = right.withColumn(TILE[1], right_stripes.one(*right.columns))
-        right = right.withColumn(TILE[0], left_stripes.each())
-        tile += TILE
-    tasks = task_count(left.sparkSession)
-    return left.repartition(tasks, *tile), right.repartition(tasks, *tile), tile
+    sides, tile = [left, right], list(key)
+    for own, (cut, name, columns) in enumerate(zip(stripes, _TILE, (left.columns, right.columns))):
+        if cut.needed:
+            sides[own] = sides[own].withColumn(name, cut.one(*columns))
+            sides[1 - own] = sides[1 - own].withColumn(name, cut.each())
+            tile.append(name)
+    left, right = (side.repartition(task_count(side.sparkSession), *tile) for side in sides)
+    return left, right, tile
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], stripes: Stripes | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    stripes: tuple[Stripes, Stripes] | None = None,
 ) -> DataFrame:
     """An inner many-to-many join in which a large key's output is shared among many tasks.
 
-    Both sides are read twice, so they should be stored tables. A self-join can pass the
-    ``stripes`` that fit both sides.
+    Unless the two sides' ``stripes`` are given, both are counted first and so read twice.
     """
-    left, right, tile = cut_into_tiles(
-        left,
-        right,
-        key,
-        stripes or tile_stripes(left, key),
-        stripes or tile_stripes(right, key),
-    )
-    return left.join(right.hint("merge"), tile).drop(*TILE)
+    stripes = stripes or (tile_stripes(left, key), tile_stripes(right, key))
+    left, right, tile = cut_into_tiles(left, right, key, stripes)
+    return left.join(right.hint("merge"), tile).drop(*_TILE)
 
 
 def tile_stripes(rows: DataFrame, key: Sequence[str]) -> Stripes:

@@ -12,7 +12,7 @@ from corater.functions.text import csv_quoted
 from corater.operators.catalog import film_genres
 from corater.operators.matrix import to_cells
 from corater.operators.popularity import popular_fill
-from corater.operators.ranking import ranked_lists, top_per_group
+from corater.operators.ranking import top_per_group
 from corater.operators.recommender import (
     SAMPLED_ITEMS,
     SAMPLED_USERS,
@@ -21,6 +21,7 @@ from corater.operators.recommender import (
     Recommender,
     Settings,
 )
+from corater.operators.scoring import item_lists
 from corater.operators.similarity import Measure
 from corater.operators.skew import salted_join
 from corater.sources.dataset import Dataset, read_events
@@ -66,8 +67,7 @@ def user_based_recommend_job(
 ) -> DataFrame:
     """Write what each user's neighbours rate best, with scores and as plain lists of ids."""
     best = item_based_recommend_job(spark, inputs, output, settings, n, exclude_seen, strict)
-    lists = ranked_lists(best, ["user_id"], F.col("item_id"), "items")
-    lists.write.parquet(f"{output}/lists.parquet")
+    item_lists(best).write.parquet(f"{output}/lists.parquet")
     return best
 
 
@@ -84,12 +84,9 @@ def export_recommendation_lists_job(
     files to read, and keeps naming the earlier ones until the new ones are complete.
     """
     best = Recommender.fit(read_rating_files(spark, inputs), settings).recommend(n)
-    fields = ranked_lists(best, ["user_id"], csv_quoted(F.col("item_id")), "fields")
-    lists = pin(
-        fields.select(
-            "user_id", F.size("fields").alias("n_items"), F.array_join("fields", ",").alias("item_list")
-        )
-    )
+    quoted = item_lists(best.withColumn("item_id", csv_quoted(F.col("item_id"))))
+    joined = {"n_items": F.size("items"), "item_list": F.array_join("items", ",")}
+    lists = pin(quoted.withColumns(joined).drop("items"))
     record = F.concat_ws(",", csv_quoted(F.col("user_id")), "item_list")
     exports = BatchFolders(spark, output)
     exports.publish(exports.next_id(), lambda folder: write_lines(lists, record, folder))
@@ -176,6 +173,22 @@ def neighbor_mean_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbor_mean_ranking_job(spark, [source], new_folder(spark, "neighbor-means"))
 
 
+def item_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item-based predicted rating of the log, rated items included and with no cut."""
+    return Recommender.fit(Dataset(spark, data_dir).ratings(), SUPPORTED_ITEMS).scores()
+
+
+def user_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user-based predicted rating of the log, rated items included and with no cut."""
+    return Recommender.fit(Dataset(spark, data_dir).ratings(), SUPPORTED_USERS).scores()
+
+
+def top_n_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classic user-based run on the log, as one array of item ids per user for serving."""
+    recommender = Recommender.fit(Dataset(spark, data_dir).ratings(), SAMPLED_USERS)
+    return item_lists(recommender.recommend(USER_BASED_LIST))
+
+
 def item_based_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated items per user, from items that are similar to those they rated."""
     return _page(Dataset(spark, data_dir), SUPPORTED_ITEMS)

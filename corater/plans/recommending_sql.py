@@ -15,6 +15,7 @@ from corater.plans.common_sql import (
     TRAINING_USER_NEIGHBORS,
     neighbors,
     rounded,
+    sampled,
     scores,
     top_items,
     unseen,
@@ -41,6 +42,17 @@ JOIN (SELECT user_id AS neighbor_id, floor(sum(rating) * 1e6 / count(*) + 0.5e0)
       FROM {TRAINING} GROUP BY user_id) m USING (neighbor_id)
 """
 
+ITEM_BASED_SCORES = f"SELECT * FROM {LOG_ITEM_SCORES}"
+
+USER_BASED_SCORES = f"SELECT * FROM {LOG_USER_SCORES}"
+
+_SAMPLED_USER_NEIGHBORS = neighbors(sampled(LOG, "item_id"), "user", min_support=1)
+
+TOP_N_LISTS = f"""
+SELECT user_id, list(item_id ORDER BY rank) AS items
+FROM {top_items(scores(LOG, _SAMPLED_USER_NEIGHBORS, "user"), 100)} GROUP BY user_id
+"""
+
 ITEM_BASED_RECOMMEND_UNSEEN = f"SELECT * FROM {LOG_TOP_TEN}"
 
 USER_BASED_RECOMMEND_UNSEEN = f"SELECT * FROM {top_items(unseen(LOG_USER_SCORES, LOG), 10)}"

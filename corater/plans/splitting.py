@@ -36,7 +36,7 @@ def make_standard_splits_job(
     return rows.select("line_no", "fold", *sides)
 
 
-def holdout_split_job(
+def holdout_split_capped_job(
     spark: SparkSession,
     inputs: Sequence[str],
     output: str,
@@ -79,11 +79,23 @@ def make_standard_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return make_standard_splits_job(spark, log, new_folder(spark, "splits"))
 
 
+def kfold_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's rows, each with the one of five consecutive folds that tests it."""
+    return splits.with_folds(Dataset(spark, data_dir).table("rating_log"), "line_no")
+
+
+def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's rows, numbered within their user, the first ten being the test set."""
+    log = Dataset(spark, data_dir).table("rating_log")
+    return splits.with_holdout(log, "user_id", ["line_no"], FIRST_HELD_OUT, LAST_HELD_OUT)
+
+
 def holdout_split_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of every tab-separated line, with a test set of at most a fifth of them."""
     inputs = [Dataset(spark, data_dir).path("tab_lines")]
     max_test = read_lines(spark, inputs).count() // splits.FOLDS
-    return holdout_split_job(spark, inputs, new_folder(spark, "holdout"), max_test=max_test)
+    output = new_folder(spark, "holdout")
+    return holdout_split_capped_job(spark, inputs, output, max_test=max_test)
 
 
 def holdout_split_latest(spark: SparkSession, data_dir: str) -> DataFrame:

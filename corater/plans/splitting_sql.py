@@ -13,6 +13,13 @@ SELECT line_no, fold, if(user_seq BETWEEN 1 AND 10, 'test', 'base') AS split_a,
 FROM {NUMBERED_LOG}
 """
 
+KFOLD_SPLIT = f"SELECT line_no, user_id, item_id, rating, ts, fold FROM {NUMBERED_LOG}"
+
+HOLDOUT_SPLIT = f"""
+SELECT line_no, user_id, item_id, rating, ts, user_seq, if(user_seq <= 10, 'test', 'base') AS split
+FROM {NUMBERED_LOG}
+"""
+
 HOLDOUT_SPLIT_CAPPED = r"""
 WITH numbered AS (
     SELECT line_no, regexp_extract(line, '[^ \t\n\v\f\r]+') AS user_token,

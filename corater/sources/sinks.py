@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corater.functions.text import delimited
 
 TAB_COLUMNS = ("user_id", "item_id", "rating", "ts")
+RESULT_FORMATS = ("parquet", "json", "csv")
 
 
 class BadInputError(ValueError):
@@ -20,6 +21,17 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_results(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+    """Write any result as Parquet, JSON lines, or CSV with a header and nested values as JSON."""
+    if file_format != "csv":
+        rows.write.format(file_format).save(path)
+        return
+    nested = {name: F.to_json(name) for name, kind in rows.dtypes if "<" in kind}
+    rows.withColumns(nested).write.csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
+
+
 def write_lines(rows: DataFrame, line: Column, path: str, folders: Sequence[str] = ()) -> None:
     """Write one UTF-8 line per row, with a level of subfolders for each of ``folders``."""
     rows.select(*folders, line.alias("line")).write.partitionBy(*folders).text(path)

@@ -9,7 +9,14 @@ from corater.operators.ranking import top_per_group
 from corater.operators.sampling import MAX_INTERACTIONS, SEED, draw
 from corater.sources.dataset import Dataset
 from corater.sources.tables import KeyedTable
-from corater.streaming.runner import Pace, first_deliveries, run_stream, watch_events, watch_feed
+from corater.streaming.runner import (
+    Pace,
+    first_deliveries,
+    first_occurrences,
+    run_stream,
+    watch_events,
+    watch_feed,
+)
 from corater.workspace import new_folder
 
 CHART_SIZE = 10
@@ -34,8 +41,7 @@ def stream_popular_items_job(
     charts = KeyedTable(spark, f"{output}/charts", _CHART_SCHEMA, ["rated_on"])
 
     def update(batch_id: int, changed: DataFrame) -> None:
-        days = changed.select("rated_on").distinct()
-        charted = charts.read_before(batch_id).join(days, "rated_on", "left_semi").drop("rank")
+        charted = charts.lookup(changed.select("rated_on").distinct(), batch_id).drop("rank")
         rivals = changed.unionByName(charted.join(changed, _DAY_AND_ITEM, "left_anti"))
         order = [F.desc("n_users"), "item_id"]
         charts.upsert(batch_id, top_per_group(rivals, ["rated_on"], order, n))
@@ -53,7 +59,7 @@ def daily_item_totals(feed: DataFrame) -> DataFrame:
     dated = feed.where(is_usable()).withColumn("rated_on", date_of_seconds(F.col("ts")))
     dated = dated.where(F.col("rated_on").isNotNull())
     ratings = first_deliveries(dated).select(*_DAY_AND_ITEM, "rating")
-    users = dated.select(*_DAY_AND_ITEM, "user_id").dropDuplicates()
+    users = first_occurrences(dated.select(*_DAY_AND_ITEM, "user_id"), [*_DAY_AND_ITEM, "user_id"])
     return (
         ratings.unionByName(users, allowMissingColumns=True)
         .groupBy(*_DAY_AND_ITEM)
@@ -82,7 +88,7 @@ def stream_capped_histories_job(
 
     def update(batch_id: int, events: DataFrame) -> None:
         arrived = events.groupBy("user_id").agg(F.count("*").alias("n_ratings"))
-        kept = samples.read_before(batch_id).join(arrived, "user_id", "left_semi")
+        kept = samples.lookup(arrived, batch_id)
         counted = kept.where(F.col("draw") == 1).select(*arrived.columns)
         counts = arrived.union(counted).groupBy("user_id").agg(F.sum("n_ratings").alias("n_ratings"))
         fields = ["user_id", "event_id", "item_id", "rating"]

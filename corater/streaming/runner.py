@@ -1,8 +1,9 @@
 """Read arriving files as a stream and hand each micro-batch to a job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -35,13 +36,26 @@ def watch_feed(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return _reader(spark, pace).schema(SCHEMAS["rating_feed"]).parquet(path)
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each event once.
+def first_occurrences(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key`` of a stream in which rows with equal keys are copies.
 
-    There is no watermark, because a redelivery may come any time later. The state holds one id
-    per event, so a large feed should run with the RocksDB state store.
+    There is no watermark, because a copy may come any time later. The state holds every key, so
+    a large stream should run with the RocksDB state store. Unlike its batch counterpart, Spark's
+    streaming deduplication shuffles all copies of a key to one task, so each reading task thins
+    out its own copies first.
     """
-    return feed.dropDuplicates(["event_id"])
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each event of a feed once, however often and however late it is delivered again."""
+    return first_occurrences(feed, ["event_id"])
 
 
 def watch_events(spark: SparkSession, path: str, pace: Pace) -> DataFrame:

@@ -2,15 +2,67 @@
 
 import datetime
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from corater.operators import scoring, skew
 
 TOLERANCE = 1e-9
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small data look large: nothing is broadcast, and every sizeable key is hot."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
+        patch.setattr(skew, "ROWS_PER_STRIPE", 16)
+        patch.setattr(skew, "ROWS_PER_TILE_SIDE", 16)
+        patch.setattr(scoring, "ENTRIES_PER_LIST", 16)
+        patch.setattr(scoring, "LINKS_PER_TILE", 16)
+        patch.setattr(scoring, "CONTRIBUTIONS_PER_SLICE", 900)
+        yield
+
+
+def write_text(path: Path, lines: Iterable[str]) -> str:
+    """Write a UTF-8 file of lines and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path)
+
+
+def read_text(folder: Path | str) -> list[str]:
+    """The lines of a folder's part files, in order of file name."""
+    text = b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*"))).decode()
+    return text.split("\n")[:-1]
+
+
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that DuckDB computes from the folder's tables."""
+    with open_duckdb(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of every table in the folder."""
     connection = duckdb.connect()
