@@ -10,6 +10,8 @@ from corater.operators.matrix import PAIR, Axis
 from corater.operators.skew import lookup_stripes, salted_join
 from corater.workspace import pin
 
+STEPS_PER_JOB = 5
+
 
 def dense_core(ratings: DataFrame, min_items: int, min_users: int) -> DataFrame:
     """The largest set of rows in which users have ``min_items`` and items ``min_users`` partners.
@@ -60,8 +62,12 @@ def walk_weights(nodes: DataFrame, edges: DataFrame, steps: int, damping: float)
     A node passes ``damping`` of its weight along its ``edges`` (a bounded neighbour list) in
     proportion to their positive ``similarity``. All other weight, including that of nodes without
     edges, is shared evenly. As weights sum to 1, that share is whatever was not passed on.
+
+    Lists made from a symmetric similarity never lead to a node without edges. The share then
+    follows from a formula, and several steps run as one job that shuffles the lists once. With
+    dead ends, each step is stored and measured.
     """
-    lists = (
+    lists = pin(
         edges.where(F.col("similarity") > 0)
         .groupBy("id")
         .agg(
@@ -69,23 +75,29 @@ def walk_weights(nodes: DataFrame, edges: DataFrame, steps: int, damping: float)
             F.sum("similarity").alias("outflow"),
         )
     )
-    lists, count = pin(lists), max(nodes.count(), 1)
+    targets = lists.select(F.explode("links.neighbor_id").alias("id")).distinct()
+    has_dead_ends = not targets.join(lists, "id", "left_anti").isEmpty()
+    count = max(nodes.count(), 1)
+    without_edges = count - lists.count()
     received, even_share = nodes.withColumn("received", F.lit(0.0)).limit(0), 1 / count
 
     def weighted(rows: DataFrame) -> DataFrame:
-        weight = F.coalesce("received", F.lit(0.0)) + even_share
-        return rows.join(received, "id", "left").withColumn("weight", weight)
-
-    for _ in range(steps):
-        flows = weighted(lists).select(
-            (damping * F.col("weight") / F.col("outflow")).alias("rate"), F.inline("links")
-        )
-        received = pin(
-            flows.groupBy(F.col("neighbor_id").alias("id")).agg(
-                F.sum(F.col("rate") * F.col("similarity")).alias("received")
-            )
+        weight = F.zeroifnull("received") + even_share
+        return rows.join(received.hint("shuffle_hash"), "id", "left").withColumn("weight", weight)
+
+    for step in range(1, steps + 1):
+        rate = damping * F.col("weight") / F.col("outflow")
+        flows = weighted(lists).select(rate.alias("rate"), F.inline("links"))
+        received = flows.groupBy(F.col("neighbor_id").alias("id")).agg(
+            F.sum(F.col("rate") * F.col("similarity")).alias("received")
         )
-        even_share = (1 - (received.agg(F.sum("received")).first()[0] or 0.0)) / count
+        if has_dead_ends or step % STEPS_PER_JOB == 0:
+            received = pin(received)
+        if has_dead_ends:
+            passed_on = received.agg(F.sum("received")).first()[0]
+        else:
+            passed_on = damping * (1 - without_edges * even_share)
+        even_share = (1 - passed_on) / count
     return weighted(nodes).select("id", "weight")
 
 

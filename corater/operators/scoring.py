@@ -16,7 +16,7 @@ from corater.functions.numbers import rounded_ratio
 from corater.operators.matrix import PAIR
 from corater.operators.ranking import ranked_lists, top_per_group
 from corater.operators.similarity import SIMILARITY_DECIMALS
-from corater.operators.skew import Stripes, salted_join, task_count, tiled_join
+from corater.operators.skew import Stripes, fits_broadcast, salted_join, task_count, tiled_join
 
 SCORE_DECIMALS = 6
 
@@ -38,16 +38,16 @@ CONTRIBUTIONS_PER_SLICE = 200_000
 class Evidence:
     """What scores are computed from.
 
-    ``links`` has ``user_id`` and ``source_id``; ``lists`` has ``source_id`` and ``entries``.
-    A link and an entry together give an ``item_id``, a ``weight``, and the ``n`` and ``total``
-    of the ratings that it weighs. A source has one list of about ``list_size`` entries at most
-    for each of its ``blocks``. The links should be a stored table.
+    ``links`` is a stored table with ``user_id`` and ``source_id``; ``entries`` has ``source_id``
+    and ``item_id``. A link and an entry of the same source make a *contribution*, which has the
+    columns of both: for scoring, a ``weight`` and the ``n`` and ``total`` of the ratings that it
+    weighs. Each of a source's ``blocks`` holds about ``block_size`` entries at most.
     """
 
     links: DataFrame
-    lists: DataFrame
+    entries: DataFrame
     blocks: Stripes
-    list_size: int
+    block_size: int
     scope: Sequence[str] = ()
 
     @classmethod
@@ -64,65 +64,52 @@ class Evidence:
         ``carry`` names columns of the neighbours that their contributions should keep.
         """
         links = cells.select(*scope, "user_id", F.col("item_id").alias("source_id"), "n", "total")
-        entry = F.struct(F.col("neighbor_id").alias("item_id"), _weight(), *carry)
-        lists = neighbors.groupBy(*scope, F.col("id").alias("source_id")).agg(
-            F.collect_list(entry).alias("entries")
-        )
-        return cls(links, lists, Stripes.none(), k, scope)
+        listed = neighbors.withColumnsRenamed({"id": "source_id", "neighbor_id": "item_id"})
+        entries = listed.select(*scope, "source_id", "item_id", _weight(), *carry)
+        return cls(links, entries, Stripes.none(), k, scope)
 
     @classmethod
     def from_users(
         cls, cells: DataFrame, neighbors: DataFrame, scope: Sequence[str] = ()
     ) -> "Evidence":
         """Each neighbour of a user speaks for all the items that the neighbour rated."""
-        links = neighbors.select(
-            *scope, F.col("id").alias("user_id"), F.col("neighbor_id").alias("source_id"), _weight()
-        )
-        rated = cells.select(*scope, F.col("user_id").alias("source_id"), "item_id", "n", "total")
-        return cls.from_entries(links, rated, scope)
-
-    @classmethod
-    def from_entries(
-        cls, links: DataFrame, entries: DataFrame, scope: Sequence[str] = ()
-    ) -> "Evidence":
-        """Pack rows of ``source_id``, ``item_id`` and values into lists, however many there are."""
-        source = ["source_id", *scope]
-        blocks = Stripes.find(entries, source, ENTRIES_PER_LIST)
-        lists = (
-            entries.groupBy(*source, blocks.one("item_id").alias("block"))
-            .agg(F.collect_list(F.struct(*entries.drop(*source).columns)).alias("entries"))
-            .drop("block")
-        )
-        return cls(links, lists, blocks, ENTRIES_PER_LIST, scope)
+        listed = neighbors.withColumnsRenamed({"id": "user_id", "neighbor_id": "source_id"})
+        links = listed.select(*scope, "user_id", "source_id", _weight())
+        entries = cells.select(*scope, F.col("user_id").alias("source_id"), "item_id", "n", "total")
+        blocks = Stripes.find(entries, ["source_id", *scope], ENTRIES_PER_LIST)
+        return cls(links, entries, blocks, ENTRIES_PER_LIST, scope)
 
     def all_scores(self, excluded: DataFrame | None = None) -> DataFrame:
         """The ``score`` of every user and item that has one, but for the ``excluded`` pairs.
 
-        The lists are shuffled once, by user. Adding up, excluding and a later top-n per user
-        then happen in the same task, so the scores themselves need no shuffle. An excluded pair
-        goes along as a contribution without weight, which spares a join with all scores.
+        There is one shuffle, by user. Adding up, excluding and a later top-n per user happen in
+        the same task, so the scores themselves are not shuffled. An excluded pair goes along as
+        a contribution without weight, which spares a join with all scores.
         """
-        user = ["user_id", *self.scope]
-        load = self.blocks.count * self.list_size
-        slices = Stripes.find(self.links, user, CONTRIBUTIONS_PER_SLICE, load)
-        parcels = self._with_lists(self.links).drop("source_id")
+        owner = ["user_id", *self.scope]
+        load = self.blocks.count * self.block_size
+        slices = Stripes.find(self.links, owner, CONTRIBUTIONS_PER_SLICE, load)
+        # Lists that can be broadcast are attached after the shuffle, and so stay out of it.
+        attach_late = fits_broadcast(self.entries) and not slices.needed
+        parcels = self.links if attach_late else self._with_lists(self.links).drop("source_id")
         if excluded is not None:
-            marks = excluded.select(*user, F.array(F.struct("item_id")).alias("entries"))
+            marks = excluded.select(*owner, F.col("item_id").alias("excluded_id"))
             parcels = parcels.unionByName(marks, allowMissingColumns=True)
-        owner = user
+        else:
+            parcels = parcels.withColumn("excluded_id", F.lit(None))
         if slices.needed:
-            parcels, owner = _sliced(parcels, slices), [*user, "slice"]
-        contributions = (
-            parcels.repartition(task_count(parcels.sparkSession), *owner)
-            .sortWithinPartitions(*owner)
-            .select(*parcels.drop("entries").columns, F.inline("entries"))
-        )
-        sums = contributions.groupBy(*owner, "item_id").agg(
-            *_sums(), F.max(F.col("weight").isNull()).alias("is_excluded")
+            parcels, owner = _sliced(parcels, slices), [*owner, "slice"]
+        parcels = parcels.repartition(task_count(parcels.sparkSession), *owner)
+        parcels = parcels.sortWithinPartitions(*owner)
+        if attach_late:
+            parcels = self._with_lists(parcels)
+        sums = (
+            _unpacked(parcels)
+            .withColumn("item_id", F.coalesce("item_id", "excluded_id"))
+            .groupBy(*owner, "item_id")
+            .agg(*_sums(), F.count("excluded_id").alias("exclusions"))
         )
-        if excluded is not None:
-            sums = sums.where(~F.col("is_excluded"))
-        return _scores(sums, self.scope)
+        return _scores(sums.where(F.col("exclusions") == 0), self.scope)
 
     def contributions_to(self, pairs: DataFrame) -> DataFrame:
         """Each of the distinct user-item ``pairs`` once for every source that speaks for it.
@@ -134,9 +121,7 @@ class Evidence:
         bit = F.expr("shiftleft(1L, hash(item_id) & 63)")
         masks = pairs.groupBy(*user).agg(F.bit_or(bit).alias("wanted"))
         parcels = self._with_lists(salted_join(self.links, masks, user))
-        likely = parcels.select(*parcels.drop("entries").columns, F.inline("entries")).where(
-            F.col("wanted").bitwiseAND(bit) != 0
-        )
+        likely = _unpacked(parcels).where(F.col("wanted").bitwiseAND(bit) != 0)
         return likely.drop("wanted").join(pairs, [*self.scope, *PAIR])
 
     def scores_of(self, pairs: DataFrame) -> DataFrame:
@@ -144,9 +129,16 @@ class Evidence:
         return add_up(self.contributions_to(pairs), self.scope)
 
     def _with_lists(self, links: DataFrame) -> DataFrame:
+        """Each link with each ``list`` of its source: by broadcast if small, else tile by tile."""
         source = ["source_id", *self.scope]
+        block = [self.blocks.one("item_id").alias("block")] if self.blocks.needed else []
+        entry = F.struct(*self.entries.drop(*source).columns)
+        lists = self.entries.groupBy(*source, *block).agg(F.collect_list(entry).alias("list"))
+        lists = lists.drop("block")
+        if fits_broadcast(self.entries):
+            return links.join(F.broadcast(lists), source, "left")
         stripes = Stripes.find(self.links, source, LINKS_PER_TILE), self.blocks
-        return tiled_join(links, self.lists, source, stripes)
+        return tiled_join(links, lists, source, stripes)
 
 
 def add_up(contributions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -169,6 +161,10 @@ def _weight() -> Column:
     return F.rint(F.col("similarity") * WEIGHT_UNITS).alias("weight")
 
 
+def _unpacked(parcels: DataFrame) -> DataFrame:
+    return parcels.select("*", F.inline_outer("list")).drop("list")
+
+
 def _sums() -> list[Column]:
     return [
         F.sum(F.col("weight") * F.col("total")).alias("weighted"),
@@ -183,12 +179,12 @@ def _scores(sums: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _sliced(parcels: DataFrame, slices: Stripes) -> DataFrame:
     """Break busy users' lists into single entries and give each the ``slice`` of its item."""
-    whole = slices.count == 1
-    pieces = F.when(whole, 1).otherwise(F.size("entries"))
-    entries = F.when(whole, F.col("entries")).otherwise(F.slice("entries", F.col("piece"), 1))
+    whole = (slices.count == 1) | F.col("list").isNull()
+    pieces = F.when(whole, 1).otherwise(F.size("list"))
+    piece = F.when(whole, F.col("list")).otherwise(F.slice("list", F.col("place"), 1))
     return (
-        parcels.withColumn("piece", F.explode(F.sequence(F.lit(1), pieces)))
-        .withColumn("entries", entries)
-        .withColumn("slice", slices.one(F.get("entries", 0)["item_id"]))
-        .drop("piece")
+        parcels.withColumn("place", F.explode(F.sequence(F.lit(1), pieces)))
+        .withColumn("list", piece)
+        .withColumn("slice", slices.one(F.coalesce(F.get("list", 0)["item_id"], "excluded_id")))
+        .drop("place")
     )

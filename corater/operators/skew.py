@@ -103,18 +103,18 @@ def salted_join(
 
     A table that is small enough is left for Spark to broadcast. Beyond that, the rows of hot
     keys are spread over stripes and only those keys' table rows are copied to each stripe.
-    Rows should differ in some column, or they share a stripe. A loop can pass ``stripes`` to
-    count the rows only once. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Rows should differ in some column, or they share a stripe. A loop can count the rows once and
+    pass their ``stripes``. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}")
-    if not fits_broadcast(table):
-        stripes = stripes or lookup_stripes(rows, key)
-        if stripes.needed:
-            salted = rows.withColumn("_salt", stripes.one(*rows.columns))
-            copies = table.withColumn("_salt", stripes.each())
-            return salted.join(copies, [*key, "_salt"], how).drop("_salt")
-    return rows.join(table, list(key), how)
+    if stripes is None:
+        stripes = Stripes.none() if fits_broadcast(table) else lookup_stripes(rows, key)
+    if not stripes.needed:
+        return rows.join(table, list(key), how)
+    salted = rows.withColumn("_salt", stripes.one(*rows.columns))
+    copies = table.withColumn("_salt", stripes.each())
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
 def lookup_stripes(rows: DataFrame, key: Sequence[str]) -> Stripes:

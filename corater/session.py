@@ -8,6 +8,12 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pairs and scores have far too many keys for the small first-level hash map to hold.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # A job repeats the same few stages, whose generated code should be compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -28,9 +28,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.buffer.pageSize": "1m",
-            "spark.sql.codegen.cache.maxEntries": "3000",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
