@@ -77,6 +77,9 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all sub-commands."""
     parser = argparse.ArgumentParser("corater", description="Collaborative filtering on Spark.")
     parser.add_argument("--master", help="the Spark master, if not that of spark-submit")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in jobs().items():
         text = inspect.getdoc(job)
@@ -115,7 +118,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line, run the command and show the first rows of its result."""
     arguments = build_parser().parse_args(argv)
-    settings = {"spark.master": arguments.master} if arguments.master else {}
+    settings = dict(setting.partition("=")[::2] for setting in arguments.conf)
+    if arguments.master:
+        settings["spark.master"] = arguments.master
     spark = open_session(f"corater {arguments.command}", settings)
     run(spark, arguments).show(PREVIEW_ROWS, truncate=60)
 

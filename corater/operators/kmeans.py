@@ -1,8 +1,11 @@
 """k-means clustering of rows with a ``vector`` column."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -15,6 +18,9 @@ Centers = list[list[float]]
 
 MAX_ITERATIONS = 200
 
+# Clusters per wanted cluster in the fine clustering that several fits start from.
+FINE_CLUSTERS = 2
+
 # MLlib's random start depends on how the points are divided, so the division is made to depend
 # on the points alone.
 POINTS_PER_TASK = 500_000
@@ -58,6 +64,8 @@ def assign(points: DataFrame, centers: Centers) -> DataFrame:
 
 def summarize(points: DataFrame, centers: Centers) -> list[Cluster]:
     """One pass over the points that describes each centre's cluster."""
+    if not centers:
+        return []
     rows = (
         assign(points, centers)
         .groupBy("cluster")
@@ -74,7 +82,7 @@ def summarize(points: DataFrame, centers: Centers) -> list[Cluster]:
 
 def farthest_point(points: DataFrame, centers: Centers) -> list[float] | None:
     """The point that is worst served by the centres; None if every point is a centre."""
-    outside = assign(points, centers).where(F.col("vector") != F.col("center"))
+    outside = assign(points, centers).where(F.col("distance") > 0)
     worst = outside.orderBy(F.desc("distance"), "vector").first()
     return worst and worst.vector
 
@@ -88,14 +96,51 @@ def fit(points: DataFrame, k: int, converge_dist: float, seed: int = SEED) -> li
     """
     if k < 1 or converge_dist < 0:
         raise ValueError("k must be at least 1 and converge_dist must not be negative")
+    centers = _mllib_centers(points, k, math.sqrt(converge_dist / k), seed)
+    return _settle(points, centers, k, converge_dist)
+
+
+def fit_several(
+    points: DataFrame, counts: Sequence[int], converge_dist: float, seed: int = SEED
+) -> dict[int, list[Cluster]]:
+    """As ``fit`` for each k in ``counts``, from one finer clustering that is merged down to each.
+
+    A random start often leaves two natural clusters under one centre, which would make costs
+    for different k incomparable. Merged starts rarely do.
+    """
+    fine = _mllib_centers(points, FINE_CLUSTERS * max(counts), math.sqrt(converge_dist), seed)
+    pieces = [piece for piece in summarize(points, fine) if piece.n_points]
+    return {k: _settle(points, _merge_down(pieces, k), k, converge_dist) for k in counts}
+
+
+def _mllib_centers(points: DataFrame, k: int, tolerance: float, seed: int) -> Centers:
     count = points.count()
     if count == 0:
         return []
-    centers = _start(points, count, k, converge_dist, seed)
+    if k == 1:
+        return [points.agg(F.min("vector")).first()[0]]
+    shuffle_key = F.xxhash64("vector")
+    features = (
+        points.groupBy("vector")
+        .count()
+        .repartition(max(MIN_TASKS, count // POINTS_PER_TASK), shuffle_key)
+        .sortWithinPartitions(shuffle_key)
+        .select(array_to_vector("vector").alias("features"), "count")
+    )
+    # The other solver fails if the start has fewer than k centres.
+    estimator = KMeans(
+        k=k, tol=tolerance, maxIter=MAX_ITERATIONS, seed=seed, weightCol="count", solver="row"
+    )
+    centers = estimator.fit(features).clusterCenters()
+    # The last digits depend on the order in which tasks finish.
+    return sorted([float(f"{value:.12g}") for value in center] for center in centers)
+
+
+def _settle(points: DataFrame, centers: Centers, k: int, converge_dist: float) -> list[Cluster]:
+    """Take Lloyd steps until the centres have converged, replacing any that no point uses."""
     lowest_cost = math.inf
-    while True:
-        clusters = summarize(points, centers)
-        used = [cluster for cluster in clusters if cluster.n_points]
+    while centers:
+        used = [cluster for cluster in summarize(points, centers) if cluster.n_points]
         if len(used) < k and (spare := farthest_point(points, centers)):
             centers = [*(cluster.center for cluster in used), spare]
             continue
@@ -105,18 +150,21 @@ def fit(points: DataFrame, k: int, converge_dist: float, seed: int = SEED) -> li
         if sum(shift * shift for shift in shifts) <= converge_dist or not cost < lowest_cost:
             return used
         centers, lowest_cost = [cluster.mean for cluster in used], cost
+    return []
 
 
-def _start(points: DataFrame, count: int, k: int, converge_dist: float, seed: int) -> Centers:
-    if k == 1:
-        return [points.agg(F.min("vector")).first()[0]]
-    shuffle_key = F.xxhash64(*points.columns)
-    features = (
-        points.repartition(max(MIN_TASKS, count // POINTS_PER_TASK), shuffle_key)
-        .sortWithinPartitions(shuffle_key)
-        .select(array_to_vector("vector").alias("features"))
-    )
-    estimator = KMeans(k=k, tol=math.sqrt(converge_dist / k), maxIter=MAX_ITERATIONS, seed=seed)
-    centers = estimator.fit(features).clusterCenters()
-    # The last digits depend on the order in which tasks finish.
-    return sorted([float(f"{value:.12g}") for value in center] for center in centers)
+def _merge_down(pieces: Sequence[Cluster], k: int) -> Centers:
+    """Keep merging the two clusters whose union adds least to the cost (Ward's rule)."""
+
+    def added_cost(pair: tuple) -> float:
+        (mean_a, size_a), (mean_b, size_b) = pair
+        return math.dist(mean_a, mean_b) * math.sqrt(size_a * size_b / (size_a + size_b))
+
+    groups = [(piece.mean, piece.n_points) for piece in pieces]
+    while len(groups) > k:
+        closest = min(combinations(groups, 2), key=added_cost)
+        for group in closest:
+            groups.remove(group)
+        means, sizes = zip(*closest)
+        groups.append((np.average(means, axis=0, weights=sizes).tolist(), sum(sizes)))
+    return sorted(mean for mean, _ in groups)

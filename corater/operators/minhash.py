@@ -1,8 +1,8 @@
 """Very similar sparse vectors, found by MinHash banding and then measured exactly.
 
 A vector is the rows of one ``id``: a ``value`` for each of its ``via_id`` members. Two vectors
-are compared only if they agree on all hashes of some band, so a member that many share makes few
-candidates. Hashing can only miss pairs; every reported figure is exact.
+are compared only if they agree on all hashes of some band, and never just because of one minor
+member that they share. Hashing can only miss pairs; every reported figure is exact.
 """
 
 from dataclasses import dataclass
@@ -27,8 +27,8 @@ class Banding:
     seed: int = SEED
 
 
-# Finds 99.5% of the pairs at a Jaccard index of 0.5, and 4% of those at 0.1.
-SET_BANDING = Banding(bands=40, hashes=3)
+# Finds over 99.5% of the pairs at a Jaccard index of 0.5, and under 5% of those at 0.1.
+SET_BANDING = Banding(bands=44, hashes=3)
 
 # Rating vectors with a cosine of 0.6 agree on about 0.37 of their hashes; 99% of them are found.
 COSINE_BANDING = Banding(bands=96, hashes=3)
@@ -37,7 +37,7 @@ COSINE_BANDING = Banding(bands=96, hashes=3)
 def similar_sets(
     members: DataFrame, min_jaccard: float, min_size: int, banding: Banding = SET_BANDING
 ) -> DataFrame:
-    """Pairs of sets with their ``n_common`` members and ``jaccard``. Equal sets are never missed."""
+    """Pairs of sets with ``n_common`` and ``jaccard``. Equal sets are never missed."""
     jaccard = F.col("n_common") / (F.col("size_a") + F.col("size_b") - F.col("n_common"))
     vectors = members.withColumn("value", F.lit(1.0))
     pairs = _similar_pairs(vectors, jaccard, min_jaccard, min_size, banding)
@@ -62,7 +62,14 @@ def _similar_pairs(
     originals = copies.where(F.col("id") == F.col("original"))
     searched = salted_join(vectors, originals.select("id"), ["id"], "left_semi")
 
-    measured = _overlaps(pin(_candidates(searched, originals, banding)), vectors)
+    buckets = _buckets(searched, banding).join(originals, "id")
+    # A popular member would gather all its vectors in one bucket. Alone it can make two vectors
+    # similar only if it carries this much of each.
+    can_suffice = F.col("lone_weight") >= threshold**2 * F.col("squares")
+    buckets = buckets.where(F.col("lone_weight").isNull() | can_suffice)
+    candidates = _candidates(pin(buckets.select("bucket", "id", "size", "squares")))
+
+    measured = _overlaps(pin(candidates), vectors)
     with_itself = originals.where("has_copies").select(
         *_side("a"),
         *_side("b"),
@@ -95,9 +102,8 @@ def _with_originals(vectors: DataFrame, min_size: int) -> DataFrame:
     return salted_join(described, groups, ["digest"]).drop("digest")
 
 
-def _candidates(vectors: DataFrame, originals: DataFrame, banding: Banding) -> DataFrame:
+def _candidates(buckets: DataFrame) -> DataFrame:
     """The distinct pairs that share a bucket, the shorter vector on side a."""
-    buckets = pin(_buckets(vectors, banding).join(originals.select("id", "size", "squares"), "id"))
     left, right = (buckets.select("bucket", *_side(side)) for side in "ab")
     stripes = tile_stripes(buckets, ["bucket"])
     met = tiled_join(left, right, ["bucket"], (stripes, stripes))
@@ -108,7 +114,7 @@ def _candidates(vectors: DataFrame, originals: DataFrame, banding: Banding) -> D
 
 
 def _buckets(vectors: DataFrame, banding: Banding) -> DataFrame:
-    """One bucket per vector and band.
+    """One ``bucket`` per vector and band, with the ``lone_weight`` of a member that wins it alone.
 
     For each hash the members run a race whose exponential times are shared by all vectors and
     shortened by the squared value; the winner is the hash (Moulton and Jiang, 2018). With equal
@@ -128,7 +134,11 @@ def _buckets(vectors: DataFrame, banding: Banding) -> DataFrame:
         for no in range(banding.hashes)
     ]
     winners = [F.min_by("member", time) for time in times]
-    buckets = runners.groupBy("id", "band").agg(F.xxhash64("band", *winners).alias("bucket"))
+    is_lone = F.array_min(F.array(*winners)) == F.array_max(F.array(*winners))
+    buckets = runners.groupBy("id", "band").agg(
+        F.xxhash64("band", *winners).alias("bucket"),
+        F.when(is_lone, F.min_by("speed", times[0])).alias("lone_weight"),
+    )
     return buckets.drop("band")
 
 

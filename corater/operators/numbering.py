@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corater.operators.skew import salted_join
 from corater.sources.literals import literal_table
 from corater.workspace import pin
 
@@ -38,7 +39,7 @@ def number_within(
     shifts = _runs(placed, ["_group"]).select(
         "_range", "_group", (up_to_here - F.col("_size") - F.col("_first")).alias("_shift")
     )
-    numbered = placed.join(shifts, ["_range", "_group"])
+    numbered = salted_join(placed, shifts, ["_range", "_group"])
     return numbered.select(*rows.columns, _number().alias(name))
 
 

@@ -41,13 +41,14 @@ class Evidence:
     ``links`` is a stored table with ``user_id`` and ``source_id``; ``entries`` has ``source_id``
     and ``item_id``. A link and an entry of the same source make a *contribution*, which has the
     columns of both: for scoring, a ``weight`` and the ``n`` and ``total`` of the ratings that it
-    weighs. Each of a source's ``blocks`` holds about ``block_size`` entries at most.
+    weighs. A source has one list for each of its ``blocks``. ``entries_per_link`` is an estimate,
+    used only to size the work.
     """
 
     links: DataFrame
     entries: DataFrame
     blocks: Stripes
-    block_size: int
+    entries_per_link: Column
     scope: Sequence[str] = ()
 
     @classmethod
@@ -66,7 +67,7 @@ class Evidence:
         links = cells.select(*scope, "user_id", F.col("item_id").alias("source_id"), "n", "total")
         listed = neighbors.withColumnsRenamed({"id": "source_id", "neighbor_id": "item_id"})
         entries = listed.select(*scope, "source_id", "item_id", _weight(), *carry)
-        return cls(links, entries, Stripes.none(), k, scope)
+        return cls(links, entries, Stripes.none(), F.lit(k), scope)
 
     @classmethod
     def from_users(
@@ -77,7 +78,9 @@ class Evidence:
         links = listed.select(*scope, "user_id", "source_id", _weight())
         entries = cells.select(*scope, F.col("user_id").alias("source_id"), "item_id", "n", "total")
         blocks = Stripes.find(entries, ["source_id", *scope], ENTRIES_PER_LIST)
-        return cls(links, entries, blocks, ENTRIES_PER_LIST, scope)
+        typical = min(blocks.squared_load / max(blocks.load, 1), ENTRIES_PER_LIST)
+        length = F.when(blocks.count > 1, blocks.count * ENTRIES_PER_LIST).otherwise(typical)
+        return cls(links, entries, blocks, length, scope)
 
     def all_scores(self, excluded: DataFrame | None = None) -> DataFrame:
         """The ``score`` of every user and item that has one, but for the ``excluded`` pairs.
@@ -87,8 +90,7 @@ class Evidence:
         a contribution without weight, which spares a join with all scores.
         """
         owner = ["user_id", *self.scope]
-        load = self.blocks.count * self.block_size
-        slices = Stripes.find(self.links, owner, CONTRIBUTIONS_PER_SLICE, load)
+        slices = Stripes.find(self.links, owner, CONTRIBUTIONS_PER_SLICE, self.entries_per_link)
         # Lists that can be broadcast are attached after the shuffle, and so stay out of it.
         attach_late = fits_broadcast(self.entries) and not slices.needed
         parcels = self.links if attach_late else self._with_lists(self.links).drop("source_id")
@@ -99,8 +101,8 @@ class Evidence:
             parcels = parcels.withColumn("excluded_id", F.lit(None))
         if slices.needed:
             parcels, owner = _sliced(parcels, slices), [*owner, "slice"]
-        parcels = parcels.repartition(task_count(parcels.sparkSession), *owner)
-        parcels = parcels.sortWithinPartitions(*owner)
+        tasks = task_count(parcels.sparkSession, slices.load)
+        parcels = parcels.repartition(tasks, *owner).sortWithinPartitions(*owner)
         if attach_late:
             parcels = self._with_lists(parcels)
         sums = (

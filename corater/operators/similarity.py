@@ -145,5 +145,4 @@ def nearest_neighbors(pairs: DataFrame, k: int, scope: Sequence[str] = ()) -> Da
 
 
 def _suffixed(cells: DataFrame, key: Sequence[str], side: str) -> DataFrame:
-    values = ["id", *cells.drop("id", *key).columns]
-    return cells.select(*key, *[F.col(name).alias(f"{name}_{side}") for name in values])
+    return cells.toDF(*[name if name in key else f"{name}_{side}" for name in cells.columns])

@@ -4,6 +4,7 @@ Hot keys are found by counting and then cut into stripes. Striping only decides
 processed: results are the same whichever keys are cut, and no row is dropped.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,30 +17,43 @@ MAX_HOT_KEYS = 10_000
 MAX_STRIPES = 65_536
 
 # Rows of one key that may share a task in a join that does not multiply them.
-ROWS_PER_STRIPE = 20_000
+ROWS_PER_STRIPE = 4_096
 
 # Rows per side of one tile in a join that pairs all rows of a key.
 ROWS_PER_TILE_SIDE = 512
 
+# Rows that a task should produce at most, so that its hash tables and sorts stay in memory.
+ROWS_PER_TASK = 1_500_000
+
+# A step gets at most this many times the session's shuffle partitions.
+MAX_TASK_FACTOR = 16
+
 _TILE = ("_left_stripe", "_right_stripe")
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a step that multiplies its input.
+def task_count(spark: SparkSession, output_rows: float = 0) -> int:
+    """Tasks for a step that multiplies its input, into about ``output_rows`` if that is known.
 
     Adaptive execution sizes a stage by the bytes that it reads and would give such a step too
-    few tasks, so it gets an explicit number.
+    few tasks. It gets whole waves of tasks to suit its output, or else the session's number.
     """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    usual = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    waves = math.ceil(output_rows / ROWS_PER_TASK / cores)
+    return min(waves * cores, MAX_TASK_FACTOR * usual) or usual
 
 
 @dataclass(frozen=True)
 class Stripes:
-    """Into how many stripes each key is cut. Applies to any table that has the key's columns."""
+    """Into how many stripes each key is cut. Applies to any table that has the key's columns.
+
+    ``load`` is the sum of all keys' loads and ``squared_load`` that of their squares.
+    """
 
     count: Column
     needed: bool
+    load: float = 0.0
+    squared_load: float = 0.0
 
     @classmethod
     def none(cls) -> "Stripes":
@@ -52,29 +66,34 @@ class Stripes:
     ) -> "Stripes":
         """Cut the keys whose total ``load`` (default: rows) exceeds ``size``. Runs one job."""
         types = dict(rows.dtypes)
-        fingerprint = "xxhash64({})".format(
-            ", ".join(f"try_cast(`{name}` AS {types[name]})" for name in key)
-        )
-        hot = (
+        parts = ", ".join(f"try_cast(`{name}` AS {types[name]})" for name in key)
+        fingerprint = f"xxhash64({parts})"
+        # One row per hot key, after a first one that sums up all other keys.
+        loads = (
             rows.groupBy(F.expr(fingerprint).alias("key"))
-            .agg(F.sum(F.lit(1) if load is None else load).alias("load"))
-            .where(F.col("load") > size)
-            .orderBy(F.desc("load"), "key")
-            .limit(MAX_HOT_KEYS)
+            .agg(F.sum(F.lit(1) if load is None else load).cast("double").alias("load"))
+            .groupBy(F.expr(f"if(load > {size}, key, NULL)").alias("hot_key"))
+            .agg(F.sum("load").alias("load"), F.expr("sum(load * load)").alias("square"))
+            .orderBy(F.isnotnull("hot_key"), F.desc("load"), "hot_key")
+            .limit(MAX_HOT_KEYS + 1)
             .collect()
         )
-        if not hot:
-            return cls.none()
         # Powers of two keep the expression down to a few set lookups.
         keys_by_count = defaultdict(list)
-        for row in hot:
-            count = min(1 << ((row.load - 1) // size).bit_length(), MAX_STRIPES)
-            keys_by_count[count].append(f"{row.key}L")
+        for row in loads:
+            if row.hot_key is not None:
+                count = min(2 ** math.ceil(math.log2(row.load / size)), MAX_STRIPES)
+                keys_by_count[count].append(f"{row.hot_key}L")
         cases = " ".join(
             f"WHEN {fingerprint} IN ({', '.join(keys)}) THEN {count}"
             for count, keys in keys_by_count.items()
         )
-        return cls(F.expr(f"CASE {cases} ELSE 1 END"), True)
+        return cls(
+            F.expr(f"CASE {cases} ELSE 1 END" if cases else "1"),
+            bool(cases),
+            sum(row.load for row in loads),
+            sum(row.square for row in loads),
+        )
 
     def one(self, *identity: str | Column) -> Column:
         """The stripe of a row. It depends on the row's values alone, so a retry repeats it."""
@@ -123,7 +142,11 @@ def lookup_stripes(rows: DataFrame, key: Sequence[str]) -> Stripes:
 
 
 def cut_into_tiles(
-    left: DataFrame, right: DataFrame, key: Sequence[str], stripes: tuple[Stripes, Stripes]
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    stripes: tuple[Stripes, Stripes],
+    tasks: int,
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Co-partition two tables so that every pair of rows with equal keys meets in one tile.
 
@@ -136,7 +159,7 @@ def cut_into_tiles(
             sides[own] = sides[own].withColumn(name, cut.one(*columns))
             sides[1 - own] = sides[1 - own].withColumn(name, cut.each())
             tile.append(name)
-    left, right = (side.repartition(task_count(side.sparkSession), *tile) for side in sides)
+    left, right = (side.repartition(tasks, *tile) for side in sides)
     return left, right, tile
 
 
@@ -151,7 +174,10 @@ def tiled_join(
     Unless the two sides' ``stripes`` are given, both are counted first and so read twice.
     """
     stripes = stripes or (tile_stripes(left, key), tile_stripes(right, key))
-    left, right, tile = cut_into_tiles(left, right, key, stripes)
+    # An upper bound on the output, and exact for a self-join.
+    pairs = math.sqrt(stripes[0].squared_load * stripes[1].squared_load)
+    tasks = task_count(left.sparkSession, pairs)
+    left, right, tile = cut_into_tiles(left, right, key, stripes, tasks)
     return left.join(right.hint("merge"), tile).drop(*_TILE)
 
 

@@ -54,12 +54,9 @@ def kmeans_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres, sizes and costs for several k, to see where more clusters stop paying off."""
     points = pin(read_point_files(spark, [Dataset(spark, data_dir).path("point_lines")]))
-    rows = []
-    for k in CLUSTER_COUNTS:
-        clusters = kmeans.fit(points, k, CONVERGE_DIST)
-        if len(clusters) < k:
-            break
-        rows += [(k, *row) for row in _cluster_rows(clusters)]
+    fits = kmeans.fit_several(points, CLUSTER_COUNTS, CONVERGE_DIST)
+    complete = {k: clusters for k, clusters in fits.items() if len(clusters) == k}
+    rows = [(k, *row) for k, clusters in complete.items() for row in _cluster_rows(clusters)]
     return literal_table(spark, rows, f"k int, {_CLUSTER_SCHEMA}")
 
 

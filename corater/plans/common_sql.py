@@ -71,7 +71,8 @@ POINTS = f"""(
     WHERE len(vector) = 8 AND len([v FOR v IN vector IF isfinite(v)]) = 8)"""
 
 FILM_GENRES = """(
-    SELECT item_id, genre FROM films JOIN genres ON flag_no >= 0 AND genre_flags[flag_no + 1] = 1)"""
+    SELECT item_id, genre
+    FROM films JOIN genres ON flag_no >= 0 AND genre_flags[flag_no + 1] = 1)"""
 
 COSINE = "CASE WHEN sum_xx * sum_yy > 0 THEN sum_xy / sqrt(sum_xx * sum_yy) ELSE 0 END"
 PEARSON = """CASE WHEN both_vary THEN (co_count * sum_xy - sum_x * sum_y)

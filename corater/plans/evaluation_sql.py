@@ -73,7 +73,8 @@ COMPARE_WITH_BASELINES = f"WITH judged AS MATERIALIZED {EVENTS_WITH_PREDICTORS}"
 ERROR_BY_DEMOGRAPHICS = f"""
 WITH profiles AS (
     SELECT user_id, listed.occupation,
-           CASE WHEN regexp_full_match(gender, ' *[FMXfmx] *') THEN upper(trim(gender)) END AS gender
+           CASE WHEN regexp_full_match(gender, ' *[FMXfmx] *')
+                THEN upper(trim(gender)) END AS gender
     FROM raters LEFT JOIN occupations listed ON listed.occupation = translate(
         trim(raters.occupation, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
 SELECT coalesce(gender, 'unknown') AS gender, coalesce(occupation, 'unknown') AS occupation,

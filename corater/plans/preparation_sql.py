@@ -18,7 +18,8 @@ FROM {LOG} r JOIN films USING (item_id) WHERE NOT regexp_matches(title, '[|\r\n]
 """
 
 SORT_RATINGS = """
-SELECT line_no, row_number() OVER (ORDER BY user_id NULLS FIRST, item_id NULLS FIRST, line_no) AS pos,
+SELECT line_no,
+       row_number() OVER (ORDER BY user_id NULLS FIRST, item_id NULLS FIRST, line_no) AS pos,
        user_id, item_id
 FROM rating_log
 """

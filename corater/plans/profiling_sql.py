@@ -1,6 +1,6 @@
 """The exact results of ``profiling`` as DuckDB SQL."""
 
-from corater.plans.common_sql import HELD_OUT, LOG, TRAINING
+from corater.plans.common_sql import HELD_OUT, LOG, TRAINING, utc_date
 
 DATASET_SUMMARY = f"""
 SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items,
@@ -14,7 +14,8 @@ WITH lengths AS (
     SELECT 'user' AS axis, count(*) AS n FROM {LOG} GROUP BY user_id
     UNION ALL SELECT 'item', count(*) FROM {LOG} GROUP BY item_id),
 choices AS (
-    SELECT axis, unnest([50, 100, 250, 500, 1000, 0]) AS cap FROM (VALUES ('user'), ('item')) t(axis))
+    SELECT axis, unnest([50, 100, 250, 500, 1000, 0]) AS cap
+    FROM (VALUES ('user'), ('item')) t(axis))
 SELECT axis, cap, count(*) FILTER (kept < n) AS n_capped,
        CAST(coalesce(sum(kept), 0) AS BIGINT) AS n_kept,
        CAST(coalesce(sum(kept * (kept - 1) // 2), 0) AS BIGINT) AS n_pairs
@@ -61,3 +62,12 @@ FROM (SELECT unnest(['leaked', 'warm', 'new_user', 'new_item', 'new_both']) AS c
 LEFT JOIN classified USING (category)
 GROUP BY category
 """
+
+# What approx_dataset_summary estimates.
+EXACT_COUNTS_BY_MONTH = f"""
+SELECT coalesce(period, 'all'), count(*), count(DISTINCT user_id), count(DISTINCT item_id),
+       count(DISTINCT (user_id, item_id))
+FROM (SELECT *, CASE WHEN ts BETWEEN 0 AND 9999999999 THEN strftime({utc_date("ts")}, '%Y-%m')
+                     ELSE 'unknown' END AS period FROM {LOG})
+GROUP BY ROLLUP (period)
+"""

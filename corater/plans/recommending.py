@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.numbers import is_finite, round_up
-from corater.functions.ratings import is_usable
 from corater.functions.text import csv_quoted
 from corater.operators.catalog import film_genres
 from corater.operators.matrix import to_cells
@@ -25,7 +24,7 @@ from corater.operators.scoring import item_lists
 from corater.operators.similarity import Measure
 from corater.operators.skew import salted_join
 from corater.sources.dataset import Dataset, read_events
-from corater.sources.readers import read_log, read_rating_files
+from corater.sources.readers import read_log_ratings, read_rating_files
 from corater.sources.sinks import write_lines, write_table
 from corater.sources.tables import BatchFolders
 from corater.workspace import new_folder, pin
@@ -115,7 +114,7 @@ def train_model_job(
     spark: SparkSession, log: str, output: str, settings: Settings = SUPPORTED_ITEMS
 ) -> DataFrame:
     """Build neighbour lists from a rating log and store them in ``model`` for later runs."""
-    ratings = read_log(spark, log, f"{output}/rejected.parquet")
+    ratings = read_log_ratings(spark, log, f"{output}/rejected.parquet")
     return Recommender.fit(ratings, settings).save(f"{output}/model")
 
 
@@ -123,7 +122,7 @@ def recommend_for_new_users_job(
     spark: SparkSession, model: str, log: str, feed: str, output: str, n: int = PAGE
 ) -> DataFrame:
     """Score the feed's users who are not in the log with a stored item model."""
-    known = read_log(spark, log).where(is_usable()).select("user_id").distinct()
+    known = read_log_ratings(spark, log).select("user_id").distinct()
     cells = pin(salted_join(to_cells(read_events(spark, feed)), known, ["user_id"], "left_anti"))
     best = Recommender.load(model, cells).recommend(n, exclude_seen=True)
     return write_table(best, f"{output}/recommendations.parquet")
@@ -138,7 +137,11 @@ def stored_log_model(data: Dataset) -> str:
 
 def purchase_ratings(orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """A customer's rating of a part: their largest order of it, in steps of ten units."""
-    bought = order_lines.where(F.col("l_partkey").isNotNull() & is_finite(F.col("l_quantity")))
+    bought = (
+        order_lines.where(F.col("l_partkey").isNotNull() & is_finite(F.col("l_quantity")))
+        .groupBy("l_orderkey", "l_partkey")
+        .agg(F.max("l_quantity").alias("l_quantity"))
+    )
     buyers = orders.where(F.col("o_custkey").isNotNull()).withColumnRenamed(
         "o_orderkey", "l_orderkey"
     )
@@ -245,9 +248,9 @@ def recommend_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     genres = pin(film_genres(data.table("films"), data.table("genres")))
     scores = Recommender.fit(data.ratings(), SUPPORTED_ITEMS).scores(exclude_seen=True)
-    order = [F.desc("score"), F.desc("item_id")]
-    shelves = top_per_group(scores.join(genres, "item_id"), ["user_id", "genre"], order, GENRE_SHELF)
-    return shelves.select("user_id", "genre", "rank", "item_id", "score")
+    shelf, order = ["user_id", "genre"], [F.desc("score"), F.desc("item_id")]
+    best = top_per_group(scores.join(genres, "item_id"), shelf, order, GENRE_SHELF)
+    return best.select(*shelf, "rank", "item_id", "score")
 
 
 def item_audiences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ SELECT id AS user_id, CAST(row_number() OVER (
            PARTITION BY id ORDER BY mean_rating DESC, neighbor_id DESC) AS INTEGER) AS rank,
        neighbor_id, mean_rating
 FROM {TRAINING_USER_NEIGHBORS} n
-JOIN (SELECT user_id AS neighbor_id, floor(sum(rating) * 1e6 / count(*) + 0.5e0) / 1e6 AS mean_rating
+JOIN (SELECT user_id AS neighbor_id,
+             floor(sum(rating) * 1e6 / count(*) + 0.5e0) / 1e6 AS mean_rating
       FROM {TRAINING} GROUP BY user_id) m USING (neighbor_id)
 """
 

@@ -35,7 +35,8 @@ FROM numbered
 
 HOLDOUT_SPLIT_LATEST = """
 SELECT line_no,
-       row_number() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, line_no DESC) AS recency,
+       row_number() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, line_no DESC)
+           AS recency,
        if(recency <= 10, 'test', 'base') AS split
 FROM rating_log
 """

@@ -26,11 +26,6 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a rating log that have both ids and a finite rating."""
-    return read_table(spark, "rating_log", path).where(is_usable())
-
-
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The usable events of a rating feed, each once however often it was delivered."""
     return read_table(spark, "rating_feed", path).where(is_usable()).dropDuplicates(["event_id"])
@@ -53,7 +48,7 @@ class Dataset:
 
     def ratings(self) -> DataFrame:
         """The usable rows of the rating log."""
-        return read_ratings(self.spark, self.path("rating_log"))
+        return self.table("rating_log").where(is_usable())
 
     def events(self) -> DataFrame:
         """The usable events of the rating feed, each once."""

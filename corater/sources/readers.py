@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corater.functions.ratings import is_usable
 from corater.sources import formats
 from corater.sources.dataset import read_table
 from corater.sources.lines import is_parquet, read_lines, read_numbered_lines
@@ -26,11 +27,16 @@ def read_rating_files(
 
 
 def read_heldout_files(
-    spark: SparkSession, paths: Sequence[str], rejected: str | None = None, strict: bool = False
+    spark: SparkSession,
+    paths: Sequence[str],
+    rejected: str | None = None,
+    strict: bool = False,
+    numbered: bool = False,
 ) -> DataFrame:
-    """``line_no``, ``user_id``, ``item_id`` and ``rating`` from lines with CSV quoting."""
-    parsed = formats.parse_quoted_ratings(read_numbered_lines(spark, paths))
-    return quarantine(parsed, rejected, strict).select("line_no", *RATING_COLUMNS)
+    """The same columns from lines with CSV quoting, after their ``line_no`` if ``numbered``."""
+    lines = read_numbered_lines(spark, paths) if numbered else read_lines(spark, paths)
+    ratings = quarantine(formats.parse_quoted_ratings(lines), rejected, strict)
+    return ratings.drop("file_name", "line")
 
 
 def read_tab_files(
@@ -49,6 +55,12 @@ def read_log(spark: SparkSession, path: str, rejected: str | None = None) -> Dat
     return quarantine(parsed, rejected).select("line_no", *TAB_COLUMNS)
 
 
+def read_log_ratings(spark: SparkSession, path: str, rejected: str | None = None) -> DataFrame:
+    """``user_id``, ``item_id`` and ``rating`` of a log's usable rows, in no particular order."""
+    rows = read_log(spark, path) if is_parquet(path) else read_tab_files(spark, [path], rejected)
+    return rows.where(is_usable()).select(*RATING_COLUMNS)
+
+
 def read_point_files(
     spark: SparkSession,
     paths: Sequence[str],

@@ -89,8 +89,8 @@ def stream_capped_histories_job(
     def update(batch_id: int, events: DataFrame) -> None:
         arrived = events.groupBy("user_id").agg(F.count("*").alias("n_ratings"))
         kept = samples.lookup(arrived, batch_id)
-        counted = kept.where(F.col("draw") == 1).select(*arrived.columns)
-        counts = arrived.union(counted).groupBy("user_id").agg(F.sum("n_ratings").alias("n_ratings"))
+        counted = arrived.union(kept.where(F.col("draw") == 1).select(*arrived.columns))
+        counts = counted.groupBy("user_id").agg(F.sum("n_ratings").alias("n_ratings"))
         fields = ["user_id", "event_id", "item_id", "rating"]
         pool = events.select(*fields).union(kept.select(*fields))
         drawn = draw(pool, "user_id", "event_id", size, seed)

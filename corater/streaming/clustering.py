@@ -12,13 +12,16 @@ from corater.streaming.runner import Pace, run_stream, watch_lines
 
 CLUSTERS = 8
 HALF_LIFE = 2.0
-FIRST_FIT_CONVERGE_DIST = 1e-2
+
+# Later batches go on moving the centres, so the first fit can be rough.
+FIRST_FIT_CONVERGE_DIST = 1.0
 
 # A centre whose weight falls below this share of the heaviest one's has lost its points.
 ABANDONED_SHARE = 1e-4
 
 _CENTER_SCHEMA = (
-    "batch_id bigint, cluster int, center array<double>, weight double, n_points bigint, cost double"
+    "batch_id bigint, cluster int, center array<double>, weight double,"
+    " n_points bigint, cost double"
 )
 _REJECTED_SCHEMA = "file_name string, line string, fault string"
 
@@ -32,11 +35,11 @@ def stream_kmeans_job(
     dimension: int = DIMENSION,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Follow arriving files of vectors with k centres; a point's weight halves in half_life batches.
+    """Follow arriving files of vectors with k centres, letting old points fade.
 
-    Returns the centres after every batch. ``weight`` is the faded count of a centre's points.
-    ``n_points`` and ``cost`` are the number and the squared distances of the batch's points
-    that were nearest to it before it moved, so a rising cost shows drift.
+    Returns the centres after every batch. ``weight`` counts a centre's points, each halving in
+    ``half_life`` batches. ``n_points`` and ``cost`` are the number and the squared distances of
+    the batch's points that were nearest to it before it moved, so a rising cost shows drift.
     """
     if half_life <= 0:
         raise ValueError(f"The half-life must be positive, not {half_life}")
@@ -58,7 +61,7 @@ def stream_kmeans_job(
 def _step(points: DataFrame, previous: list[Row], k: int, decay: float) -> list[tuple]:
     """Move each centre to the mean of its faded past and its new points."""
     if not previous:
-        clusters = kmeans.fit(points, k, FIRST_FIT_CONVERGE_DIST)
+        clusters = kmeans.fit_several(points, [k], FIRST_FIT_CONVERGE_DIST)[k]
         return [_moved(cluster, 0.0) for cluster in clusters]
     centers = [row.center for row in previous]
     weights = [row.weight * decay for row in previous]

@@ -47,8 +47,8 @@ def first_occurrences(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
 
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
 

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.dates import date_of_instant
-from corater.functions.ratings import is_usable
 from corater.operators.incremental import ITEM_PAIR, CellStore, SimilarityStore
 from corater.operators.matrix import merge_cells, to_cells
 from corater.operators.recommender import Recommender
 from corater.operators.skew import salted_join
 from corater.plans.recommending import PAGE, stored_log_model
 from corater.sources.dataset import Dataset
-from corater.sources.readers import read_log
+from corater.sources.readers import read_log_ratings
 from corater.sources.tables import KeyedTable
 from corater.streaming.runner import Pace, run_stream, watch_events
 from corater.workspace import new_folder, pin
 
 _LIST_SCHEMA = "user_id bigint, rank int, item_id bigint, score double"
-_ERROR_SCHEMA = "received_on date, n_events bigint, n_matched bigint, total_error double, mae double"
+_ERROR_SCHEMA = (
+    "received_on date, n_events bigint, n_matched bigint, total_error double, mae double"
+)
 
 
 def stream_item_similarity_job(
@@ -99,7 +100,7 @@ def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deployed(spark: SparkSession, model: str, log: str) -> Recommender:
-    return Recommender.load(model, pin(to_cells(read_log(spark, log).where(is_usable()))))
+    return Recommender.load(model, pin(to_cells(read_log_ratings(spark, log))))
 
 
 def _deployment(spark: SparkSession, data_dir: str, label: str) -> tuple[str, str, str, str]:

@@ -188,7 +188,7 @@ def _tab_lines(chance: random.Random) -> list[tuple[str, str]]:
 
 
 def _point_lines(chance: random.Random) -> list[str]:
-    corners = [[100.0 * far + 15 * (dim == near) for dim in range(8)] for far in (0, 1) for near in range(4)]
+    corners = [[100 * (no // 4) + 15 * (dim == no % 4) for dim in range(8)] for no in range(8)]
     lines = [
         " ".join(f"{chance.gauss(value, 1):.2f}" for value in chance.choice(corners))
         for _ in range(160)
@@ -213,12 +213,13 @@ def _raters(chance: random.Random) -> list[tuple]:
 
 def _films(chance: random.Random) -> list[tuple]:
     titles = [None, "", "a|b", "two\nlines", "cr\r", ' "Quoted", Ünïcode ', "Twin", "Twin"]
+    flags = [None, [], [None, 1], [2, 1, 1, 1]]
     return [
         (
             item,
             _sometimes(chance, f"Film {item}", titles, 0.3),
             _sometimes(chance, datetime.date(chance.randrange(1950, 2024), 1, 1), [None], 0.2),
-            _sometimes(chance, chance.choices([0, 1], k=3), [None, [], [None, 1], [2, 1, 1, 1]], 0.2),
+            _sometimes(chance, chance.choices([0, 1], k=3), flags, 0.2),
         )
         for item in [*ITEMS[3:], 5_000]
     ]

@@ -38,6 +38,7 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
         patch.setattr(skew, "ROWS_PER_STRIPE", 16)
         patch.setattr(skew, "ROWS_PER_TILE_SIDE", 16)
+        patch.setattr(skew, "ROWS_PER_TASK", 20_000)
         patch.setattr(scoring, "ENTRIES_PER_LIST", 16)
         patch.setattr(scoring, "LINKS_PER_TILE", 16)
         patch.setattr(scoring, "CONTRIBUTIONS_PER_SLICE", 900)

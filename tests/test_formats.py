@@ -86,7 +86,8 @@ def test_tab_lines_need_short_unsigned_numbers(spark):
         "1\t2\tinf\t4": "not_finite",
         "1\t2\t3\t1700000000000": "bad_time",
     }
-    assert parse(spark, formats.parse_tab_ratings, expected, "fault") == list(zip(expected.values()))
+    found = parse(spark, formats.parse_tab_ratings, expected, "fault")
+    assert found == list(zip(expected.values()))
 
 
 def test_points_are_neither_padded_nor_cut(spark):

@@ -28,7 +28,8 @@ def rmse(errors):
 @pytest.mark.parametrize(("query", "gain"), list(zip(PREDICTORS, [0.92, 0.98])))
 def test_predictions_beat_the_training_mean(spark, medium_dir, query, gain):
     mean = np.mean([row[2] for row in sql_rows(TRAINING, medium_dir)])
-    ratings, predictions = np.array(rows_of(query(spark, medium_dir).select("rating", "prediction"))).T
+    found = query(spark, medium_dir).select("rating", "prediction")
+    ratings, predictions = np.array(rows_of(found)).T
     assert rmse(predictions - ratings) <= gain * rmse(mean - ratings)
 
 
@@ -105,12 +106,15 @@ def test_factor_lists_are_full_even_where_the_shortlist_runs_dry(spark, tmp_path
     monkeypatch.setattr("corater.operators.vector_index.CELL_SIZE", 3)
     monkeypatch.setattr("corater.operators.vector_index.TOP_LEVEL_SIZE", 40)
     tables = odd_tables.build()
-    tables["rating_log"] += [(10**6 + no, 77, item, 3.0, 0) for no, item in enumerate(odd_tables.ITEMS)]
+    nearly_everything = enumerate(odd_tables.ITEMS, 10**6)
+    tables["rating_log"] += [(line_no, 77, item, 3.0, 0) for line_no, item in nearly_everything]
     data_dir = odd_tables.write(tmp_path, tables)
     checked_hits(rows_of(learning.factor_model_recommend(spark, data_dir)), data_dir)
 
 
-@pytest.mark.parametrize("query", [learning.factor_model_recommend, learning.learn_neighbor_weights])
+@pytest.mark.parametrize(
+    "query", [learning.factor_model_recommend, learning.learn_neighbor_weights]
+)
 def test_an_empty_log_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
@@ -142,7 +146,8 @@ def test_a_blend_without_events_still_lists_its_terms(spark, empty_dir):
 
 def test_learned_weights_beat_cosine_weights_on_later_ratings(spark, small_dir):
     learned = learning.learn_neighbor_weights(spark, small_dir)
-    lists = sql_rows(f"SELECT id, rank, neighbor_id, similarity FROM {LOG_ITEM_NEIGHBORS}", small_dir)
+    sql = f"SELECT id, rank, neighbor_id, similarity FROM {LOG_ITEM_NEIGHBORS}"
+    lists = sql_rows(sql, small_dir)
     assert_same_rows(learned.select("item_id", "rank", "neighbor_id", "similarity"), lists)
     row = learned.first()
     assert row.learned_rmse < row.baseline_rmse < row.cosine_rmse
@@ -159,7 +164,9 @@ def test_learned_weights_solve_each_items_ridge_regression(spark, odd_dir, monke
     for item, neighbor, weight in rows_of(model.edges.select("id", "neighbor_id", "learned")):
         lists[item][neighbor] = weight
     for item, weights in lists.items():
-        design = np.array([[residuals[other].get(user, 0) for other in weights] for user in residuals[item]])
+        design = np.array(
+            [[residuals[other].get(user, 0) for other in weights] for user in residuals[item]]
+        )
         gram = design.T @ design + 2.0 * np.eye(len(weights))
         expected = np.linalg.solve(gram, design.T @ list(residuals[item].values()))
         assert list(weights.values()) == pytest.approx(expected, abs=1e-9)

@@ -30,7 +30,8 @@ def lopsided(spark):
 
 
 @pytest.fixture
-def twelve_tasks(spark):
+def twelve_tasks(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1_200)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "12"}):
         yield
 
@@ -47,7 +48,8 @@ def plan_of(rows):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, lopsided, how):
     table = literal_table(spark, [(7, "a"), (7, "b"), (8, "c"), (None, "d")], "key int, tag string")
-    assert_same_rows(skew.salted_join(lopsided, table, ["key"], how), lopsided.join(table, "key", how))
+    salted = skew.salted_join(lopsided, table, ["key"], how)
+    assert_same_rows(salted, lopsided.join(table, "key", how))
 
 
 @pytest.mark.usefixtures("twelve_tasks")
@@ -95,6 +97,13 @@ def test_numbering_carries_on_across_partitions(lopsided):
     assert_same_rows(number_within(lopsided, ["key"], [F.desc("row_no")], "number"), expected)
 
 
+def test_a_step_gets_more_tasks_the_more_it_produces(spark):
+    wave = spark.sparkContext.defaultParallelism
+    outputs = [1, 2.5 * wave * skew.ROWS_PER_TASK, 1e18]
+    expected = [wave, 3 * wave, skew.MAX_TASK_FACTOR * skew.task_count(spark)]
+    assert [skew.task_count(spark, rows) for rows in outputs] == expected
+
+
 def test_values_at_skips_positions_beyond_the_end(lopsided):
     assert values_at(lopsided, "row_no", lambda total: [total, 1, 1, total + 1]) == [899, 0, 0]
 

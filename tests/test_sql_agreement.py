@@ -55,7 +55,8 @@ def comparisons(request, spark) -> dict[str, Future]:
     def compare(name: str) -> None:
         assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [test.callspec.params for test in tests]
     selected = [case["name"] for case in cases if case["comparisons"] == request.param]
     paths = large_data_paths(spark) if request.param == "odd_dir" else nullcontext()
     with paths, ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:

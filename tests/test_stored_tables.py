@@ -7,7 +7,12 @@ from types import SimpleNamespace
 import pytest
 
 from corater import workspace
-from corater.operators.incremental import CurrentRatings, EventLedger, NeighborStore, SimilarityStore
+from corater.operators.incremental import (
+    CurrentRatings,
+    EventLedger,
+    NeighborStore,
+    SimilarityStore,
+)
 from corater.plans import maintenance, maintenance_sql
 from corater.plans.common_sql import (
     COSINE,
@@ -43,8 +48,8 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
     chance, state, versions = random.Random(2), {}, []
     for batch_id in range(8):
-        cleared = chance.sample(range(8), 2)
-        written = {key: range(batch_id, batch_id + chance.randint(1, 3)) for key in chance.sample(range(8), 3)}
+        cleared, keys = chance.sample(range(8), 2), chance.sample(range(8), 3)
+        written = {key: range(batch_id, batch_id + chance.randint(1, 3)) for key in keys}
         state |= dict.fromkeys(cleared, ()) | written
         rows = [(key, value) for key, values in written.items() for value in values]
         removals = literal_table(spark, zip(cleared), "key int")
@@ -110,11 +115,13 @@ def test_short_lived_pins_are_removed_and_others_stay(spark):
     lasting = folder_of(workspace.pin(spark.range(3)))
     with workspace.short_lived_pins(spark):
         brief = folder_of(workspace.pin(spark.range(3)))
-        assert brief.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        assert brief.is_relative_to(workspace.shared_folder(spark).removeprefix("file:"))
     assert lasting.exists() and not brief.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert workspace.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -14,7 +14,7 @@ from corater.streaming.clustering import stream_kmeans_job
 from corater.streaming.runner import Pace
 from tests import odd_tables
 from tests.deliveries import deliver, stopped_before_finishing
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows, write_text
+from tests.support import assert_matches_sql, assert_same_rows, sql_rows, write_text
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -118,8 +118,10 @@ def follow(spark, tmp_path, deliveries, half_life):
         write_text(tmp_path / "inbox" / f"{no}.txt", map(str, points))
         folders = str(tmp_path / "inbox"), str(tmp_path / "out")
         history = stream_kmeans_job(spark, *folders, k=2, half_life=half_life, dimension=1)
-    rows = rows_of(history)
-    return [sorted((row[2][0], row[3]) for row in rows if row[0] == no) for no in range(len(deliveries))]
+    states = [[] for _ in deliveries]
+    for row in history.orderBy("center").collect():
+        states[row.batch_id].append((row.center[0], row.weight))
+    return states
 
 
 def test_centres_are_means_in_which_old_points_fade(spark, tmp_path):
@@ -131,4 +133,5 @@ def test_centres_are_means_in_which_old_points_fade(spark, tmp_path):
 
 def test_missing_and_abandoned_centres_start_afresh(spark, tmp_path):
     states = follow(spark, tmp_path, [[5, 5], [5, 900], [5], [5, 5, 50]], half_life=0.05)
-    assert [[center for center, _ in state] for state in states] == [[5], [5, 900], [5, 900], [5, 50]]
+    centers = [[center for center, _ in state] for state in states]
+    assert centers == [[5], [5, 900], [5, 900], [5, 50]]

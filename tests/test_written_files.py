@@ -30,15 +30,17 @@ def tab_rows(folder):
 def test_the_sorted_export_is_in_order_across_its_files(spark, odd_dir, tmp_path):
     preparation.sort_ratings_job(spark, Dataset(spark, odd_dir).path("rating_log"), str(tmp_path))
     assert len(list((tmp_path / "ratings").glob("part-*"))) > 1
-    assert tab_rows(tmp_path / "ratings") == [repr(row[1:]) for row in sql_rows(SORTED_LOG, odd_dir)]
+    expected = [repr(row[1:]) for row in sql_rows(SORTED_LOG, odd_dir)]
+    assert tab_rows(tmp_path / "ratings") == expected
 
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_all_fourteen_standard_sets_are_complete_and_sorted(spark, odd_dir, tmp_path):
     log = Dataset(spark, odd_dir).path("rating_log")
+    sides = splitting.make_standard_splits_job(spark, log, str(tmp_path))
     tested_in = {
         line_no: {str(fold), a == "test" and "a", b == "test" and "b"}
-        for line_no, fold, a, b in rows_of(splitting.make_standard_splits_job(spark, log, str(tmp_path)))
+        for line_no, fold, a, b in rows_of(sides)
     }
     rows = sql_rows(SORTED_LOG, odd_dir)
     for trial in "12345ab":
@@ -55,8 +57,10 @@ def test_folds_are_consecutive_blocks_of_any_number_of_rows(spark, count):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize(("max_test", "tested"), [(0, [1, 3, 4, 7]), (3, [1, 3, 4]), (9, [1, 3, 4, 7])])
-def test_a_capped_holdout_writes_its_lines_unchanged_and_in_order(spark, tmp_path, max_test, tested):
+@pytest.mark.parametrize(
+    ("max_test", "tested"), [(0, [1, 3, 4, 7]), (3, [1, 3, 4]), (9, [1, 3, 4, 7])]
+)
+def test_a_capped_holdout_writes_lines_unchanged_and_in_order(spark, tmp_path, max_test, tested):
     lines = ["7\ta", " 7 b\r", "07\tc", "7\td", "07\te", "7\tf", "", " \t"]
     inputs = [write_text(tmp_path / "z", lines[:3]), write_text(tmp_path / "a", lines[3:])]
     splitting.holdout_split_capped_job(spark, inputs, str(tmp_path / "out"), 2, 3, max_test)
@@ -89,7 +93,8 @@ def test_a_release_can_be_mapped_back_to_the_log(spark, odd_dir, tmp_path):
         profiles.join(users, "user_no").select(*raters.columns),
         raters.join(users, "user_id", "left_semi"),
     )
-    assert sorted(tab_rows(tmp_path / "ratings")) == sorted(repr(row[1:]) for row in rows_of(release))
+    released = sorted(repr(row[1:]) for row in rows_of(release))
+    assert sorted(tab_rows(tmp_path / "ratings")) == released
     assert read_text(tmp_path / "counts") == [
         f"{users.count()} users",
         f"{items.count()} items",
