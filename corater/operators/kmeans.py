@@ -82,7 +82,7 @@ def summarize(points: DataFrame, centers: Centers) -> list[Cluster]:
 
 def farthest_point(points: DataFrame, centers: Centers) -> list[float] | None:
     """The point that is worst served by the centres; None if every point is a centre."""
-    outside = assign(points, centers).where(F.col("distance") > 0)
+    outside = assign(points, centers).where((F.col("distance") > 0) & ~F.isnan("distance"))
     worst = outside.orderBy(F.desc("distance"), "vector").first()
     return worst and worst.vector
 
@@ -141,7 +141,8 @@ def _settle(points: DataFrame, centers: Centers, k: int, converge_dist: float) -
     lowest_cost = math.inf
     while centers:
         used = [cluster for cluster in summarize(points, centers) if cluster.n_points]
-        if len(used) < k and (spare := farthest_point(points, centers)):
+        spare = farthest_point(points, centers) if len(used) < k else None
+        if spare and spare not in centers:
             centers = [*(cluster.center for cluster in used), spare]
             continue
         cost = sum(cluster.cost for cluster in used)

@@ -51,8 +51,7 @@ def item_based_recommend_job(
 ) -> DataFrame:
     """Write each user's best items with their scores, by default from item neighbourhoods."""
     ratings = read_rating_files(spark, inputs, f"{output}/rejected.parquet", strict)
-    best = Recommender.fit(ratings, settings).recommend(n, exclude_seen)
-    return write_table(best, f"{output}/recommendations.parquet")
+    return _write_best(Recommender.fit(ratings, settings), n, exclude_seen, output)
 
 
 def user_based_recommend_job(
@@ -65,7 +64,8 @@ def user_based_recommend_job(
     strict: bool = False,
 ) -> DataFrame:
     """Write what each user's neighbours rate best, with scores and as plain lists of ids."""
-    best = item_based_recommend_job(spark, inputs, output, settings, n, exclude_seen, strict)
+    ratings = read_rating_files(spark, inputs, f"{output}/rejected.parquet", strict)
+    best = _write_best(Recommender.fit(ratings, settings), n, exclude_seen, output)
     item_lists(best).write.parquet(f"{output}/lists.parquet")
     return best
 
@@ -124,8 +124,7 @@ def recommend_for_new_users_job(
     """Score the feed's users who are not in the log with a stored item model."""
     known = read_log_ratings(spark, log).select("user_id").distinct()
     cells = pin(salted_join(to_cells(read_events(spark, feed)), known, ["user_id"], "left_anti"))
-    best = Recommender.load(model, cells).recommend(n, exclude_seen=True)
-    return write_table(best, f"{output}/recommendations.parquet")
+    return _write_best(Recommender.load(model, cells), n, exclude_seen=True, output=output)
 
 
 def stored_log_model(data: Dataset) -> str:
@@ -268,5 +267,9 @@ def recommend_parts_to_customers(spark: SparkSession, data_dir: str) -> DataFram
     return Recommender.fit(ratings, SUPPORTED_ITEMS).recommend(PAGE)
 
 
+def _write_best(recommender: Recommender, n: int, exclude_seen: bool, output: str) -> DataFrame:
+    return write_table(recommender.recommend(n, exclude_seen), f"{output}/recommendations.parquet")
+
+
 def _page(data: Dataset, settings: Settings) -> DataFrame:
     return Recommender.fit(data.ratings(), settings).recommend(PAGE, exclude_seen=True)

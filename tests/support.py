@@ -2,7 +2,8 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,9 +12,28 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from corater.operators import scoring, skew
+from corater.workspace import pin
 
 TOLERANCE = 1e-9
 
+# One small query keeps hardly more than one core busy.
+QUERIES_AT_ONCE = 6
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def run_together(
+    spark: SparkSession, runs: Iterable[tuple[Query, str]]
+) -> Callable[[Query, str], DataFrame]:
+    """Run queries on dataset folders side by side. Looking up a failed one raises its error."""
+
+    def run(query: Query, data_dir: str) -> DataFrame:
+        return pin(query(spark, data_dir))
+
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        outcomes = {pair: pool.submit(run, *pair) for pair in runs}
+    return lambda query, data_dir: outcomes[query, data_dir].result()
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:

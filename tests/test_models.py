@@ -1,6 +1,7 @@
 """Learned models beat their baselines on later ratings and agree with direct solutions."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,38 +15,49 @@ from corater.plans.common_sql import EVENTS, LOG, LOG_ITEM_NEIGHBORS, LOG_USER_S
 from corater.plans.evaluation_sql import EVENTS_WITH_PREDICTORS
 from corater.sources.dataset import Dataset
 from tests import odd_tables
-from tests.support import assert_same_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, rows_of, run_together, sql_rows
 
 TRAINING = f"SELECT user_id, item_id, rating FROM {LOG} WHERE rating BETWEEN 1 AND 5"
 TESTS = f"SELECT event_id, user_id, item_id, rating FROM {EVENTS} WHERE rating BETWEEN 1 AND 5"
 PREDICTORS = [learning.factor_model_predict, learning.cold_start_rating_model]
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, medium_dir, small_dir, odd_dir, empty_dir):
+    runs = [
+        *product([learning.factor_model_recommend], [medium_dir, empty_dir]),
+        *product(PREDICTORS, [medium_dir, odd_dir]),
+        *product([learning.learn_neighbor_weights], [small_dir, empty_dir]),
+        *product([learning.blend_predictors], [small_dir, odd_dir, empty_dir]),
+    ]
+    return run_together(spark, runs)
+
+
 def rmse(errors):
     return np.sqrt(np.mean(np.square(errors)))
 
 
 @pytest.mark.parametrize(("query", "gain"), list(zip(PREDICTORS, [0.92, 0.98])))
-def test_predictions_beat_the_training_mean(spark, medium_dir, query, gain):
+def test_predictions_beat_the_training_mean(result_of, medium_dir, query, gain):
     mean = np.mean([row[2] for row in sql_rows(TRAINING, medium_dir)])
-    found = query(spark, medium_dir).select("rating", "prediction")
+    found = result_of(query, medium_dir).select("rating", "prediction")
     ratings, predictions = np.array(rows_of(found)).T
     assert rmse(predictions - ratings) <= gain * rmse(mean - ratings)
 
 
 @pytest.mark.parametrize("query", PREDICTORS)
-def test_every_event_gets_a_repeatable_prediction_on_the_scale(spark, request, odd_dir, query):
-    found = rows_of(query(spark, odd_dir))
+@pytest.mark.usefixtures("as_if_huge")
+def test_every_event_gets_a_repeatable_prediction_on_the_scale(spark, result_of, odd_dir, query):
+    found = rows_of(result_of(query, odd_dir))
     assert_same_rows([row[:4] for row in found], sql_rows(TESTS, odd_dir))
     assert all(1 <= row[-1] <= 5 for row in found)
     assert len({(*row[1:3], row[-1]) for row in found}) == len({row[1:3] for row in found})
-    request.getfixturevalue("as_if_huge")
     assert_same_rows(query(spark, odd_dir), found)
 
 
-def test_cold_events_get_the_training_mean(spark, odd_dir):
+def test_cold_events_get_the_training_mean(result_of, odd_dir):
     users, items, ratings = zip(*sql_rows(TRAINING, odd_dir))
-    found = rows_of(learning.factor_model_predict(spark, odd_dir))
+    found = rows_of(result_of(learning.factor_model_predict, odd_dir))
     assert {row[4] for row in found} == {False, True}
     for _, user, item, _, is_cold, prediction in found:
         assert is_cold == (user not in users or item not in items)
@@ -95,8 +107,8 @@ def checked_hits(found, data_dir):
     return sum(row[-1] for row in found), popular_hits
 
 
-def test_factor_recommendations_hit_twice_as_often_as_popular_items(spark, medium_dir):
-    found = rows_of(learning.factor_model_recommend(spark, medium_dir))
+def test_factor_recommendations_hit_twice_as_often_as_popular_items(result_of, medium_dir):
+    found = rows_of(result_of(learning.factor_model_recommend, medium_dir))
     hits, popular_hits = checked_hits(found, medium_dir)
     assert hits >= 2 * popular_hits
 
@@ -115,12 +127,12 @@ def test_factor_lists_are_full_even_where_the_shortlist_runs_dry(spark, tmp_path
 @pytest.mark.parametrize(
     "query", [learning.factor_model_recommend, learning.learn_neighbor_weights]
 )
-def test_an_empty_log_gives_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).isEmpty()
+def test_an_empty_log_gives_no_rows(result_of, empty_dir, query):
+    assert result_of(query, empty_dir).isEmpty()
 
 
 @pytest.mark.parametrize("dataset", ["small_dir", "odd_dir"])
-def test_the_blend_is_the_least_squares_solution(spark, request, dataset):
+def test_the_blend_is_the_least_squares_solution(result_of, request, dataset):
     data_dir = request.getfixturevalue(dataset)
     sql = f"""SELECT item_based, score, user_mean, item_mean, 1, rating
         FROM {EVENTS_WITH_PREDICTORS} e JOIN {LOG_USER_SCORES} s USING (user_id, item_id)"""
@@ -129,7 +141,7 @@ def test_the_blend_is_the_least_squares_solution(spark, request, dataset):
     error = rmse(table[:, :-1] @ weights - table[:, -1])
     terms = [*learning.BLENDED, "intercept"]
     expected = [(term, weight, error, len(table)) for term, weight in zip(terms, weights)]
-    assert_same_rows(learning.blend_predictors(spark, data_dir), expected)
+    assert_same_rows(result_of(learning.blend_predictors, data_dir), expected)
 
 
 @pytest.mark.parametrize("second", ["0.7d", "0.3d * id + 0.1d"])
@@ -139,13 +151,13 @@ def test_a_blend_of_dependent_predictors_has_no_weights(spark, second):
     assert (blend.n_rows, blend.weights, blend.rmse) == (50, {}, None)
 
 
-def test_a_blend_without_events_still_lists_its_terms(spark, empty_dir):
+def test_a_blend_without_events_still_lists_its_terms(result_of, empty_dir):
     expected = [(term, None, None, 0) for term in [*learning.BLENDED, "intercept"]]
-    assert_same_rows(learning.blend_predictors(spark, empty_dir), expected)
+    assert_same_rows(result_of(learning.blend_predictors, empty_dir), expected)
 
 
-def test_learned_weights_beat_cosine_weights_on_later_ratings(spark, small_dir):
-    learned = learning.learn_neighbor_weights(spark, small_dir)
+def test_learned_weights_beat_cosine_weights_on_later_ratings(result_of, small_dir):
+    learned = result_of(learning.learn_neighbor_weights, small_dir)
     sql = f"SELECT id, rank, neighbor_id, similarity FROM {LOG_ITEM_NEIGHBORS}"
     lists = sql_rows(sql, small_dir)
     assert_same_rows(learned.select("item_id", "rank", "neighbor_id", "similarity"), lists)

@@ -1,6 +1,7 @@
 """Samples have the right size, are drawn evenly and are the same on every run."""
 
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
@@ -10,25 +11,29 @@ from corater.plans import preparation
 from corater.plans.common_sql import EVENTS, LOG
 from corater.sources.dataset import Dataset
 from corater.streaming.activity import stream_capped_histories
-from tests.support import assert_same_rows, rows_of, sql_rows
-
-
-@pytest.mark.parametrize(
-    ("query", "source"),
-    [
-        (preparation.cap_user_interactions, f"SELECT user_id, line_no, item_id, rating FROM {LOG}"),
-        (preparation.cap_item_interactions, f"SELECT item_id, line_no, user_id, rating FROM {LOG}"),
-        (stream_capped_histories, f"SELECT user_id, event_id, item_id, rating FROM {EVENTS}"),
-    ],
-    ids=["users", "items", "stream"],
-)
+from tests.support import assert_same_rows, rows_of, run_together, sql_rows
+
+# Each sampling query with the rows that it draws from.
+SOURCES = {
+    preparation.cap_user_interactions: f"SELECT user_id, line_no, item_id, rating FROM {LOG}",
+    preparation.cap_item_interactions: f"SELECT item_id, line_no, user_id, rating FROM {LOG}",
+    stream_capped_histories: f"SELECT user_id, event_id, item_id, rating FROM {EVENTS}",
+}
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, odd_dir, medium_dir):
+    return run_together(spark, product(SOURCES, [odd_dir, medium_dir]))
+
+
+@pytest.mark.parametrize("query", SOURCES)
 @pytest.mark.parametrize("dataset", ["odd_dir", "medium_dir"])
-def test_each_history_keeps_500_of_its_own_rows(spark, request, dataset, query, source):
+def test_each_history_keeps_500_of_its_own_rows(result_of, request, dataset, query):
     data_dir = request.getfixturevalue(dataset)
     histories, samples = defaultdict(list), defaultdict(list)
-    for owner, *row in sorted(sql_rows(source, data_dir)):
+    for owner, *row in sorted(sql_rows(SOURCES[query], data_dir)):
         histories[owner].append(row)
-    for owner, draw, *row, n_ratings in sorted(rows_of(query(spark, data_dir))):
+    for owner, draw, *row, n_ratings in sorted(rows_of(result_of(query, data_dir))):
         samples[owner].append(tuple(row))
         assert (draw, n_ratings) == (len(samples[owner]), len(histories[owner]))
     for owner, history in histories.items():

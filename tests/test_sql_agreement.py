@@ -1,6 +1,5 @@
 """Every query with a fixed result returns what its plain SQL statement does."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import nullcontext
 
 import pytest
@@ -19,7 +18,7 @@ from corater.plans import (
     splitting_sql,
 )
 from corater.streaming import results_sql
-from tests.support import assert_matches_sql, large_data_paths
+from tests.support import assert_matches_sql, large_data_paths, run_together
 
 SQL_MODULES = (
     loading_sql,
@@ -43,26 +42,21 @@ STATEMENTS = {
     if hasattr(module, name.upper())
 }
 
-# One small query keeps hardly more than one core busy.
-QUERIES_AT_ONCE = 6
-
 
 @pytest.fixture(scope="module", params=["small_dir", "odd_dir", "empty_dir"])
-def comparisons(request, spark) -> dict[str, Future]:
-    """The finished comparisons on one dataset. The odd rows take the paths for large data."""
-    data_dir = request.getfixturevalue(request.param)
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
-    def compare(name: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dir, odd_dir):
+    """The selected queries' results on one dataset. Odd rows take the paths for large data."""
     tests = [item for item in request.session.items if item.module is request.module]
-    cases = [test.callspec.params for test in tests]
-    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
-    paths = large_data_paths(spark) if request.param == "odd_dir" else nullcontext()
-    with paths, ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
-        return {name: pool.submit(compare, name) for name in selected}
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with large_data_paths(spark) if data_dir == odd_dir else nullcontext():
+        return run_together(spark, [(QUERIES[name], data_dir) for name in selected])
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(comparisons, name):
-    comparisons[name].result()
+def test_query_matches_its_sql(result_of, data_dir, name):
+    assert_matches_sql(result_of(QUERIES[name], data_dir), STATEMENTS[name], data_dir)

@@ -1,5 +1,9 @@
 """Streams that arrive in parts, stop halfway and resume end like one batch over everything."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -112,6 +116,25 @@ def test_arriving_text_files_are_loaded_exactly_once(spark, tmp_path):
     )
 
 
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, odd_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "out")
+    deliver(inbox, 0, 2)
+    with ThreadPoolExecutor(1) as pool:
+        job = ingest.stream_deduplicate_feed_job
+        running = pool.submit(job, spark, str(inbox), output, Pace("100 milliseconds"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                Path(deliver(tmp_path, 1, 2)).rename(inbox / "later.parquet")
+                query.processAllAvailable()
+                assert not running.done()
+            finally:
+                query.stop()
+    assert_matches_sql(running.result(), results_sql.STREAM_DEDUPLICATE_FEED, odd_dir)
+
+
 def follow(spark, tmp_path, deliveries, half_life):
     """The two centres and their weights after each delivery of one-dimensional points."""
     for no, points in enumerate(deliveries):
