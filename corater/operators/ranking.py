@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corater.operators.skew import task_count
+from corater.operators.skew import exact_columns, task_count
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -27,7 +27,7 @@ def top_per_group(
         raise ValueError(f"The limit must be at least 1, not {limit}")
     spark = rows.sparkSession
     if limit > int(spark.conf.get(_GROUP_LIMIT_SETTING)):
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(spark)))
+        salt = F.pmod(F.xxhash64(*exact_columns(rows)), F.lit(task_count(spark)))
         rows = _first_rows(rows, [*group, salt], order, limit, name)
     return _first_rows(rows, group, order, limit, name)
 

@@ -89,24 +89,23 @@ class Evidence:
         the same task, so the scores themselves are not shuffled. An excluded pair goes along as
         a contribution without weight, which spares a join with all scores.
         """
-        owner = ["user_id", *self.scope]
-        slices = Stripes.find(self.links, owner, CONTRIBUTIONS_PER_SLICE, self.entries_per_link)
-        # Lists that can be broadcast are attached after the shuffle, and so stay out of it.
-        attach_late = fits_broadcast(self.entries) and not slices.needed
-        parcels = self.links if attach_late else self._with_lists(self.links).drop("source_id")
-        if excluded is not None:
-            marks = excluded.select(*owner, F.col("item_id").alias("excluded_id"))
-            parcels = parcels.unionByName(marks, allowMissingColumns=True)
-        else:
+        user = ["user_id", *self.scope]
+        slices = Stripes.find(self.links, user, CONTRIBUTIONS_PER_SLICE, self.entries_per_link)
+        owner = [*user, "slice"] if slices.needed else user
+
+        parcels = self._before_shuffle(slices)
+        if excluded is None:
             parcels = parcels.withColumn("excluded_id", F.lit(None))
+        else:
+            marks = excluded.select(*user, F.col("item_id").alias("excluded_id"))
+            parcels = parcels.unionByName(marks, allowMissingColumns=True)
         if slices.needed:
-            parcels, owner = _sliced(parcels, slices), [*owner, "slice"]
+            parcels = _sliced(parcels, slices)
         tasks = task_count(parcels.sparkSession, slices.load)
-        parcels = parcels.repartition(tasks, *owner).sortWithinPartitions(*owner)
-        if attach_late:
-            parcels = self._with_lists(parcels)
+        delivered = parcels.repartition(tasks, *owner).sortWithinPartitions(*owner)
+
         sums = (
-            _unpacked(parcels)
+            _unpacked(self._after_shuffle(delivered))
             .withColumn("item_id", F.coalesce("item_id", "excluded_id"))
             .groupBy(*owner, "item_id")
             .agg(*_sums(), F.count("excluded_id").alias("exclusions"))
@@ -130,6 +129,24 @@ class Evidence:
         """The ``score`` of those of the distinct user-item ``pairs`` that have one."""
         return add_up(self.contributions_to(pairs), self.scope)
 
+    def _before_shuffle(self, slices: Stripes) -> DataFrame:
+        """The links, with those lists that have to travel: all, if they cannot be broadcast."""
+        if not fits_broadcast(self.entries):
+            return self._with_lists(self.links).drop("source_id")
+        if not slices.needed:
+            return self.links
+        to_slice = self._with_lists(self.links.where(slices.count > 1)).drop("source_id")
+        return self.links.where(slices.count == 1).unionByName(to_slice, allowMissingColumns=True)
+
+    def _after_shuffle(self, parcels: DataFrame) -> DataFrame:
+        """Give the links that travelled with just their ``source_id`` their broadcast lists."""
+        if "source_id" not in parcels.columns:
+            return parcels
+        if "list" not in parcels.columns:
+            return self._with_lists(parcels)
+        attached = self._with_lists(parcels.withColumnRenamed("list", "brought"))
+        return attached.withColumn("list", F.coalesce("brought", "list")).drop("brought")
+
     def _with_lists(self, links: DataFrame) -> DataFrame:
         """Each link with each ``list`` of its source: by broadcast if small, else tile by tile."""
         source = ["source_id", *self.scope]

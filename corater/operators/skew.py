@@ -104,6 +104,15 @@ class Stripes:
         return F.explode(F.sequence(F.lit(0), self.count - 1))
 
 
+def exact_columns(rows: DataFrame) -> list[str]:
+    """The columns that may decide a row's stripe.
+
+    A floating-point sum can come out differently when a lost task is recomputed. If that moved
+    the row to another stripe, it would be lost or doubled.
+    """
+    return [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate of the table is within the session's broadcast threshold."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -122,8 +131,8 @@ def salted_join(
 
     A table that is small enough is left for Spark to broadcast. Beyond that, the rows of hot
     keys are spread over stripes and only those keys' table rows are copied to each stripe.
-    Rows should differ in some column, or they share a stripe. A loop can count the rows once and
-    pass their ``stripes``. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    Rows that are equal in their ``exact_columns`` share a stripe. A loop can count the rows once
+    and pass their ``stripes``. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}")
@@ -131,7 +140,7 @@ def salted_join(
         stripes = Stripes.none() if fits_broadcast(table) else lookup_stripes(rows, key)
     if not stripes.needed:
         return rows.join(table, list(key), how)
-    salted = rows.withColumn("_salt", stripes.one(*rows.columns))
+    salted = rows.withColumn("_salt", stripes.one(*exact_columns(rows)))
     copies = table.withColumn("_salt", stripes.each())
     return salted.join(copies, [*key, "_salt"], how).drop("_salt")
 
@@ -153,14 +162,18 @@ def cut_into_tiles(
     A row goes to one stripe of its own side and to every stripe of the other. Returns both
     tables and the columns that identify a tile.
     """
-    sides, tile = [left, right], list(key)
-    for own, (cut, name, columns) in enumerate(zip(stripes, _TILE, (left.columns, right.columns))):
-        if cut.needed:
-            sides[own] = sides[own].withColumn(name, cut.one(*columns))
-            sides[1 - own] = sides[1 - own].withColumn(name, cut.each())
-            tile.append(name)
-    left, right = (side.repartition(tasks, *tile) for side in sides)
-    return left, right, tile
+    tile = list(key)
+
+    def cut(own: DataFrame, other: DataFrame, own_stripes: Stripes, name: str) -> tuple:
+        if not own_stripes.needed:
+            return own, other
+        tile.append(name)
+        stripe = own_stripes.one(*exact_columns(own.drop(*_TILE)))
+        return own.withColumn(name, stripe), other.withColumn(name, own_stripes.each())
+
+    left, right = cut(left, right, stripes[0], _TILE[0])
+    right, left = cut(right, left, stripes[1], _TILE[1])
+    return left.repartition(tasks, *tile), right.repartition(tasks, *tile), tile
 
 
 def tiled_join(
@@ -192,7 +205,7 @@ def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:
     chunks = rows.where(F.col(last) > 0).withColumn("_start", F.explode(starts))
     stop = F.least(F.col("_start") + (ROWS_PER_STRIPE - 1), F.col(last))
     return (
-        chunks.repartition(task_count(rows.sparkSession), *chunks.columns)
+        chunks.repartition(task_count(rows.sparkSession), *exact_columns(chunks))
         .withColumn(name, F.explode(F.sequence("_start", stop)))
         .drop("_start")
     )

@@ -59,6 +59,16 @@ def test_a_salted_join_spreads_the_hot_key(spark, lopsided):
     assert busiest_share(skew.salted_join(lopsided, table, ["key"], "left")) < 0.25
 
 
+@pytest.mark.usefixtures("twelve_tasks")
+def test_noise_in_a_sum_does_not_move_a_row_to_another_task(spark, lopsided):
+    def tasks_of_rows(total):
+        rows = lopsided.withColumn("total", F.lit(total))
+        joined = skew.salted_join(rows, spark.range(100).toDF("key"), ["key"])
+        return joined.select("row_no", F.spark_partition_id())
+
+    assert_same_rows(tasks_of_rows(0.1 + 0.2 + 0.3), tasks_of_rows(0.3 + 0.2 + 0.1))
+
+
 @pytest.mark.parametrize("hot_keys", [1, 100])
 def test_a_tiled_join_is_whole_however_many_keys_are_cut(spark, lopsided, monkeypatch, hot_keys):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", hot_keys)
