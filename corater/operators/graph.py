@@ -1,6 +1,7 @@
 """Iterative algorithms on the rating graph and on neighbour lists.
 
-Every loop stores its state in the shared folder, so a lost executor costs at most a few steps.
+Every loop stores its state in the shared folder, so a lost executor costs at most a few steps,
+and releases the states that it has passed.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corater.operators.matrix import PAIR, Axis
 from corater.operators.skew import lookup_stripes, salted_join
-from corater.workspace import pin
+from corater.workspace import pin, release
 
 STEPS_PER_JOB = 5
 
@@ -16,31 +17,41 @@ STEPS_PER_JOB = 5
 def dense_core(ratings: DataFrame, min_items: int, min_users: int) -> DataFrame:
     """The largest set of rows in which users have ``min_items`` and items ``min_users`` partners.
 
-    The distinct pairs are stored once. Each pass recounts them against the surviving ids and
-    stores only those ids, until no item drops out any more.
+    Each pass recounts the stored distinct pairs against the surviving ids and stores only those
+    ids, until no item drops out any more. The pairs are rewritten whenever half of them are gone.
     """
     pairs = pin(ratings.select(*PAIR).distinct())
     stripes = {axis: lookup_stripes(pairs, [axis.column]) for axis in Axis}
+    stored = stripes[Axis.ITEM].load
 
-    def among(ids: DataFrame, axis: Axis) -> DataFrame:
-        return salted_join(pairs, ids, [axis.column], "left_semi", stripes[axis])
+    def among(edges: DataFrame, ids: DataFrame, axis: Axis) -> DataFrame:
+        return salted_join(edges, ids, [axis.column], "left_semi", stripes[axis])
 
     def survivors(edges: DataFrame, axis: Axis, minimum: int) -> DataFrame:
-        degrees = edges.groupBy(axis.column).count()
-        return pin(degrees.where(F.col("count") >= minimum).select(axis.column))
+        return pin(edges.groupBy(axis.column).count().where(F.col("count") >= minimum))
 
     items = survivors(pairs, Axis.ITEM, min_users)
-    before, left = None, items.count()
-    while left != before:
-        users = survivors(among(items, Axis.ITEM), Axis.USER, min_items)
-        items = survivors(among(users, Axis.USER), Axis.ITEM, min_users)
-        before, left = left, items.count()
+    before = items.count()
+    while True:
+        users = survivors(among(pairs, items, Axis.ITEM), Axis.USER, min_items)
+        release(items)
+        items = survivors(among(pairs, users, Axis.USER), Axis.ITEM, min_users)
+        left, alive = items.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+        if left == before:
+            break
+        if alive <= stored / 2:
+            outdated = pairs
+            pairs, stored = pin(among(among(pairs, users, Axis.USER), items, Axis.ITEM)), alive
+            release(outdated)
+        release(users)
+        before = left
+    release(pairs)
     of_users = salted_join(ratings, users, ["user_id"], "left_semi")
     return salted_join(of_users, items, ["item_id"], "left_semi").select(*ratings.columns)
 
 
-def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node ``id`` with the smallest id (``group_id``) and ``group_size`` of its component.
+def component_roots(links: DataFrame) -> DataFrame:
+    """The smallest id of its component (``group_id``) for every other linked ``id``.
 
     ``links`` has ``id_a`` < ``id_b``. The alternating large-star and small-star steps of Kiveris
     et al. (2014) turn each component into a star, in a number of passes that grows with the
@@ -48,8 +59,15 @@ def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     edges = pin(links.select(F.col("id_b").alias("high"), F.col("id_a").alias("low")))
     while not _only_stars(edges):
-        edges = pin(_small_star(pin(_large_star(edges))))
-    roots = edges.select(F.col("high").alias("id"), F.col("low").alias("group_id"))
+        outdated = edges, pin(_large_star(edges))
+        edges = pin(_small_star(outdated[1]))
+        release(*outdated)
+    return edges.select(F.col("high").alias("id"), F.col("low").alias("group_id"))
+
+
+def connected_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node ``id`` with the smallest id (``group_id``) and ``group_size`` of its component."""
+    roots = component_roots(links)
     grouped = nodes.join(roots, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     sized = salted_join(grouped, sizes, ["group_id"], "left").fillna(1, ["group_size"])
@@ -80,6 +98,7 @@ def walk_weights(nodes: DataFrame, edges: DataFrame, steps: int, damping: float)
     count = max(nodes.count(), 1)
     without_edges = count - lists.count()
     received, even_share = nodes.withColumn("received", F.lit(0.0)).limit(0), 1 / count
+    stored = received
 
     def weighted(rows: DataFrame) -> DataFrame:
         weight = F.zeroifnull("received") + even_share
@@ -92,7 +111,9 @@ def walk_weights(nodes: DataFrame, edges: DataFrame, steps: int, damping: float)
             F.sum(F.col("rate") * F.col("similarity")).alias("received")
         )
         if has_dead_ends or step % STEPS_PER_JOB == 0:
-            received = pin(received)
+            received, outdated = pin(received), stored
+            stored = received
+            release(outdated)
         if has_dead_ends:
             passed_on = received.agg(F.sum("received")).first()[0]
         else:

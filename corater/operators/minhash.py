@@ -120,11 +120,11 @@ def _buckets(vectors: DataFrame, banding: Banding) -> DataFrame:
     shortened by the squared value; the winner is the hash (Moulton and Jiang, 2018). With equal
     values this is plain MinHash.
     """
-    stripe = tile_stripes(vectors, ["id"]).one("via_id")
+    striped = tile_stripes(vectors, ["id"]).assign(vectors, "stripe", "via_id")
     runners = (
-        vectors.withColumn("speed", F.col("value") * F.col("value"))
+        striped.withColumn("speed", F.col("value") * F.col("value"))
         .where(F.col("speed") > 0)
-        .repartition(task_count(vectors.sparkSession), "id", stripe)
+        .repartition(task_count(vectors.sparkSession), "id", "stripe")
         .sortWithinPartitions("id")
         .withColumn("member", F.xxhash64(F.lit(banding.seed), "via_id"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(banding.bands))))

@@ -16,7 +16,14 @@ from corater.functions.numbers import rounded_ratio
 from corater.operators.matrix import PAIR
 from corater.operators.ranking import ranked_lists, top_per_group
 from corater.operators.similarity import SIMILARITY_DECIMALS
-from corater.operators.skew import Stripes, fits_broadcast, salted_join, task_count, tiled_join
+from corater.operators.skew import (
+    Stripes,
+    fits_broadcast,
+    salted_join,
+    stripe_of,
+    task_count,
+    tiled_join,
+)
 
 SCORE_DECIMALS = 6
 
@@ -41,14 +48,14 @@ class Evidence:
     ``links`` is a stored table with ``user_id`` and ``source_id``; ``entries`` has ``source_id``
     and ``item_id``. A link and an entry of the same source make a *contribution*, which has the
     columns of both: for scoring, a ``weight`` and the ``n`` and ``total`` of the ratings that it
-    weighs. A source has one list for each of its ``blocks``. ``entries_per_link`` is an estimate,
-    used only to size the work.
+    weighs. A source has one list for each of its ``blocks``. ``list_length`` is an estimate for
+    the sources with a single list, used only to size the work.
     """
 
     links: DataFrame
     entries: DataFrame
     blocks: Stripes
-    entries_per_link: Column
+    list_length: float
     scope: Sequence[str] = ()
 
     @classmethod
@@ -67,7 +74,7 @@ class Evidence:
         links = cells.select(*scope, "user_id", F.col("item_id").alias("source_id"), "n", "total")
         listed = neighbors.withColumnsRenamed({"id": "source_id", "neighbor_id": "item_id"})
         entries = listed.select(*scope, "source_id", "item_id", _weight(), *carry)
-        return cls(links, entries, Stripes.none(), F.lit(k), scope)
+        return cls(links, entries, Stripes.none(), k, scope)
 
     @classmethod
     def from_users(
@@ -79,8 +86,7 @@ class Evidence:
         entries = cells.select(*scope, F.col("user_id").alias("source_id"), "item_id", "n", "total")
         blocks = Stripes.find(entries, ["source_id", *scope], ENTRIES_PER_LIST)
         typical = min(blocks.squared_load / max(blocks.load, 1), ENTRIES_PER_LIST)
-        length = F.when(blocks.count > 1, blocks.count * ENTRIES_PER_LIST).otherwise(typical)
-        return cls(links, entries, blocks, length, scope)
+        return cls(links, entries, blocks, typical, scope)
 
     def all_scores(self, excluded: DataFrame | None = None) -> DataFrame:
         """The ``score`` of every user and item that has one, but for the ``excluded`` pairs.
@@ -90,7 +96,9 @@ class Evidence:
         a contribution without weight, which spares a join with all scores.
         """
         user = ["user_id", *self.scope]
-        slices = Stripes.find(self.links, user, CONTRIBUTIONS_PER_SLICE, self.entries_per_link)
+        length = F.expr(f"if(lists > 1, lists * {ENTRIES_PER_LIST}d, {self.list_length}d)")
+        sized = self.blocks.with_count(self.links, "lists")
+        slices = Stripes.find(sized, user, CONTRIBUTIONS_PER_SLICE, length)
         owner = [*user, "slice"] if slices.needed else user
 
         parcels = self._before_shuffle(slices)
@@ -135,8 +143,9 @@ class Evidence:
             return self._with_lists(self.links).drop("source_id")
         if not slices.needed:
             return self.links
-        to_slice = self._with_lists(self.links.where(slices.count > 1)).drop("source_id")
-        return self.links.where(slices.count == 1).unionByName(to_slice, allowMissingColumns=True)
+        links = slices.with_count(self.links, "slices")
+        busy = self._with_lists(links.where("slices > 1")).drop("source_id")
+        return links.where("slices = 1").unionByName(busy, allowMissingColumns=True).drop("slices")
 
     def _after_shuffle(self, parcels: DataFrame) -> DataFrame:
         """Give the links that travelled with just their ``source_id`` their broadcast lists."""
@@ -150,10 +159,9 @@ class Evidence:
     def _with_lists(self, links: DataFrame) -> DataFrame:
         """Each link with each ``list`` of its source: by broadcast if small, else tile by tile."""
         source = ["source_id", *self.scope]
-        block = [self.blocks.one("item_id").alias("block")] if self.blocks.needed else []
         entry = F.struct(*self.entries.drop(*source).columns)
-        lists = self.entries.groupBy(*source, *block).agg(F.collect_list(entry).alias("list"))
-        lists = lists.drop("block")
+        blocks = self.blocks.assign(self.entries, "block", "item_id").groupBy(*source, "block")
+        lists = blocks.agg(F.collect_list(entry).alias("list")).drop("block")
         if fits_broadcast(self.entries):
             return links.join(F.broadcast(lists), source, "left")
         stripes = Stripes.find(self.links, source, LINKS_PER_TILE), self.blocks
@@ -198,12 +206,14 @@ def _scores(sums: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _sliced(parcels: DataFrame, slices: Stripes) -> DataFrame:
     """Break busy users' lists into single entries and give each the ``slice`` of its item."""
-    whole = (slices.count == 1) | F.col("list").isNull()
+    whole = (F.col("slices") == 1) | F.col("list").isNull()
     pieces = F.when(whole, 1).otherwise(F.size("list"))
     piece = F.when(whole, F.col("list")).otherwise(F.slice("list", F.col("place"), 1))
+    item = F.coalesce(F.get("list", 0)["item_id"], "excluded_id")
     return (
-        parcels.withColumn("place", F.explode(F.sequence(F.lit(1), pieces)))
+        slices.with_count(parcels, "slices")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), pieces)))
         .withColumn("list", piece)
-        .withColumn("slice", slices.one(F.coalesce(F.get("list", 0)["item_id"], "excluded_id")))
-        .drop("place")
+        .withColumn("slice", stripe_of("slices", item))
+        .drop("place", "slices")
     )

@@ -5,16 +5,17 @@ processed: results are the same whichever keys are cut, and no row is dropped.
 """
 
 import math
-from collections import defaultdict
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The heaviest keys are striped; any other then holds under a ten-thousandth of the load.
-MAX_HOT_KEYS = 10_000
-MAX_STRIPES = 65_536
+from corater.workspace import pin
+
+# The stripe counts of up to this many hot keys, 12 bytes each, are broadcast; more are shuffled.
+BROADCAST_KEYS = 500_000
 
 # Rows of one key that may share a task in a join that does not multiply them.
 ROWS_PER_STRIPE = 4_096
@@ -25,9 +26,6 @@ ROWS_PER_TILE_SIDE = 512
 # Rows that a task should produce at most, so that its hash tables and sorts stay in memory.
 ROWS_PER_TASK = 1_500_000
 
-# A step gets at most this many times the session's shuffle partitions.
-MAX_TASK_FACTOR = 16
-
 _TILE = ("_left_stripe", "_right_stripe")
 
 
@@ -39,78 +37,102 @@ def task_count(spark: SparkSession, output_rows: float = 0) -> int:
     """
     cores = spark.sparkContext.defaultParallelism
     usual = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
-    waves = math.ceil(output_rows / ROWS_PER_TASK / cores)
-    return min(waves * cores, MAX_TASK_FACTOR * usual) or usual
+    return math.ceil(output_rows / ROWS_PER_TASK / cores) * cores or usual
 
 
 @dataclass(frozen=True)
 class Stripes:
     """Into how many stripes each key is cut. Applies to any table that has the key's columns.
 
-    ``load`` is the sum of all keys' loads and ``squared_load`` that of their squares.
+    ``hot`` is a stored table with the ``_count`` of all ``hot_keys`` that have several stripes,
+    listed by their ``fingerprint``. ``load`` is the sum of all keys' loads and ``squared_load``
+    that of their squares.
     """
 
-    count: Column
-    needed: bool
+    fingerprint: Column | None = None
+    hot: DataFrame | None = None
+    hot_keys: int = 0
     load: float = 0.0
     squared_load: float = 0.0
 
     @classmethod
     def none(cls) -> "Stripes":
         """For a table whose keys are known to be small."""
-        return cls(F.lit(1), False)
+        return cls()
 
     @classmethod
     def find(
         cls, rows: DataFrame, key: Sequence[str], size: int, load: Column | None = None
     ) -> "Stripes":
-        """Cut the keys whose total ``load`` (default: rows) exceeds ``size``. Runs one job."""
+        """Cut every key whose total ``load`` (default: rows) exceeds ``size``. Reads ``rows``."""
         types = dict(rows.dtypes)
         parts = ", ".join(f"try_cast(`{name}` AS {types[name]})" for name in key)
-        fingerprint = f"xxhash64({parts})"
-        # One row per hot key, after a first one that sums up all other keys.
-        loads = (
-            rows.groupBy(F.expr(fingerprint).alias("key"))
+        fingerprint = F.expr(f"xxhash64({parts})")
+        # One row per hot key, and one without a key that sums up all the others.
+        loads = pin(
+            rows.groupBy(fingerprint.alias("key"))
             .agg(F.sum(F.lit(1) if load is None else load).cast("double").alias("load"))
-            .groupBy(F.expr(f"if(load > {size}, key, NULL)").alias("hot_key"))
+            .groupBy(F.expr(f"if(load > {size}, key, NULL)").alias("_key"))
             .agg(F.sum("load").alias("load"), F.expr("sum(load * load)").alias("square"))
-            .orderBy(F.isnotnull("hot_key"), F.desc("load"), "hot_key")
-            .limit(MAX_HOT_KEYS + 1)
-            .collect()
-        )
-        # Powers of two keep the expression down to a few set lookups.
-        keys_by_count = defaultdict(list)
-        for row in loads:
-            if row.hot_key is not None:
-                count = min(2 ** math.ceil(math.log2(row.load / size)), MAX_STRIPES)
-                keys_by_count[count].append(f"{row.hot_key}L")
-        cases = " ".join(
-            f"WHEN {fingerprint} IN ({', '.join(keys)}) THEN {count}"
-            for count, keys in keys_by_count.items()
         )
-        return cls(
-            F.expr(f"CASE {cases} ELSE 1 END" if cases else "1"),
-            bool(cases),
-            sum(row.load for row in loads),
-            sum(row.square for row in loads),
+        totals = loads.selectExpr("count(_key)", "sum(load)", "sum(square)").first()
+        hot = loads.where("_key IS NOT NULL").selectExpr("_key", f"int(ceil(load / {size})) _count")
+        return cls(fingerprint, hot, *(total or 0 for total in totals))
+
+    @property
+    def needed(self) -> bool:
+        """Whether any key is cut."""
+        return self.hot_keys > 0
+
+    def with_count(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of stripes of each row's key."""
+        if not self.needed:
+            return rows.withColumn(name, F.lit(1))
+        if self.hot_keys <= BROADCAST_KEYS:
+            keyed = rows.withColumn("_key", self.fingerprint)
+            joined = keyed.join(F.broadcast(self.hot), "_key", "left")
+        else:
+            joined = self._shuffled_counts(rows)
+        return joined.withColumn(name, F.coalesce("_count", F.lit(1))).drop("_key", "_count")
+
+    def assign(self, rows: DataFrame, name: str, *identity: str | Column) -> DataFrame:
+        """Add each row's stripe. It depends on ``identity`` alone, so a retry repeats it."""
+        if not self.needed:
+            return rows.withColumn(name, F.lit(0))
+        return self.with_count(rows, name).withColumn(name, stripe_of(name, *identity))
+
+    def copy(self, rows: DataFrame, name: str) -> DataFrame:
+        """Repeat each row for every stripe of its key."""
+        each = F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+        return self.with_count(rows, name).withColumn(name, each)
+
+    def _shuffled_counts(self, rows: DataFrame) -> DataFrame:
+        """Join the counts by a shuffle, in which the few hottest keys are themselves striped."""
+        # Fewer than BROADCAST_KEYS keys can each have more than this share of all stripes.
+        bar = self.hot.agg(F.sum("_count")).first()[0] / BROADCAST_KEYS
+        is_hottest = F.col("_count") > bar
+        hottest = Stripes(self.fingerprint, self.hot.where(is_hottest), BROADCAST_KEYS)
+        lanes = F.sequence(F.lit(0), F.when(is_hottest, F.col("_count") - 1).otherwise(0))
+        return (
+            hottest.assign(rows, "_lane", *exact_columns(rows))
+            .withColumn("_key", self.fingerprint)
+            .join(self.hot.withColumn("_lane", F.explode(lanes)), ["_key", "_lane"], "left")
+            .drop("_lane")
         )
 
-    def one(self, *identity: str | Column) -> Column:
-        """The stripe of a row. It depends on the row's values alone, so a retry repeats it."""
-        return F.pmod(F.xxhash64(*identity), self.count).cast("int") if self.needed else F.lit(0)
 
-    def each(self) -> Column:
-        """Copies a row into every stripe of its key."""
-        return F.explode(F.sequence(F.lit(0), self.count - 1))
+def stripe_of(count: str | Column, *identity: str | Column) -> Column:
+    """One of ``count`` stripes, chosen by a hash of ``identity``."""
+    return F.pmod(F.xxhash64(*identity), count).cast("int")
 
 
 def exact_columns(rows: DataFrame) -> list[str]:
     """The columns that may decide a row's stripe.
 
     A floating-point sum can come out differently when a lost task is recomputed. If that moved
-    the row to another stripe, it would be lost or doubled.
+    the row to another stripe, it would be lost or doubled. Maps cannot be hashed.
     """
-    return [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    return [name for name, kind in rows.dtypes if not re.search("double|float|map<", kind)]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -140,9 +162,8 @@ def salted_join(
         stripes = Stripes.none() if fits_broadcast(table) else lookup_stripes(rows, key)
     if not stripes.needed:
         return rows.join(table, list(key), how)
-    salted = rows.withColumn("_salt", stripes.one(*exact_columns(rows)))
-    copies = table.withColumn("_salt", stripes.each())
-    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+    salted = stripes.assign(rows, "_salt", *exact_columns(rows))
+    return salted.join(stripes.copy(table, "_salt"), [*key, "_salt"], how).drop("_salt")
 
 
 def lookup_stripes(rows: DataFrame, key: Sequence[str]) -> Stripes:
@@ -168,8 +189,8 @@ def cut_into_tiles(
         if not own_stripes.needed:
             return own, other
         tile.append(name)
-        stripe = own_stripes.one(*exact_columns(own.drop(*_TILE)))
-        return own.withColumn(name, stripe), other.withColumn(name, own_stripes.each())
+        identity = exact_columns(own.drop(*_TILE))
+        return own_stripes.assign(own, name, *identity), own_stripes.copy(other, name)
 
     left, right = cut(left, right, stripes[0], _TILE[0])
     right, left = cut(right, left, stripes[1], _TILE[1])

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+_pin_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,10 +50,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and return them as a stored table.
 
-    The table lasts until the enclosing ``short_lived_pins`` block ends, or else until the
-    application does.
+    The table lasts until it is released, until the enclosing ``short_lived_pins`` block ends, or
+    else until the application does.
     """
-    return write_table(rows, pin_path(rows.sparkSession))
+    path = pin_path(rows.sparkSession)
+    table = write_table(rows, path)
+    _pin_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``pin`` returned and that nothing will read again; ignore any other."""
+    for table in tables:
+        if path := _pin_paths.pop(table, None):
+            system, location = files.resolve(table.sparkSession, path)
+            system.delete(location, True)
 
 
 def pin_path(spark: SparkSession) -> str:

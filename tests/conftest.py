@@ -37,16 +37,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def supplied_dataset(name: str) -> str:
+    """The folder of one of the datasets under ``TEST_DATA_DIR``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the dataset {name}.", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest of the supplied datasets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A supplied dataset that is large enough to judge a model's accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")

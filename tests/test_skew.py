@@ -69,13 +69,26 @@ def test_noise_in_a_sum_does_not_move_a_row_to_another_task(spark, lopsided):
     assert_same_rows(tasks_of_rows(0.1 + 0.2 + 0.3), tasks_of_rows(0.3 + 0.2 + 0.1))
 
 
-@pytest.mark.parametrize("hot_keys", [1, 100])
-def test_a_tiled_join_is_whole_however_many_keys_are_cut(spark, lopsided, monkeypatch, hot_keys):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", hot_keys)
+@pytest.mark.parametrize("broadcast_keys", [1, 100])
+def test_a_tiled_join_is_whole_however_its_stripe_counts_travel(
+    spark, lopsided, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
     right = literal_table(spark, enumerate([7] * 20 + [8] * 70 + [9]), "other int, key bigint")
     assert_same_rows(skew.tiled_join(lopsided, right, ["key"]), lopsided.join(right, "key"))
 
 
+@pytest.mark.parametrize("broadcast_keys", [100, 20_000])
+def test_every_one_of_many_hot_keys_is_cut(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", broadcast_keys)
+    # 15,000 keys of five rows, one key of 140,000 rows and 1,000 keys of one row.
+    key = "CASE WHEN id < 75000 THEN id % 15000 WHEN id < 215000 THEN -1 ELSE id END AS key"
+    rows = spark.range(216_000).selectExpr("id", key)
+    counted = skew.Stripes.find(rows, ["key"], 2).with_count(rows, "stripes")
+    totals = counted.groupBy("stripes").agg(F.count_distinct("key"), F.count("*"))
+    assert_same_rows(totals, [(1, 1_000, 1_000), (3, 15_000, 75_000), (70_000, 1, 140_000)])
+
+
 @pytest.mark.usefixtures("twelve_tasks")
 def test_one_long_history_is_paired_and_scored_in_many_tasks(spark):
     ratings = spark.range(120).selectExpr("0L AS user_id", "id AS item_id", "id % 5 + 1d AS rating")
@@ -109,8 +122,8 @@ def test_numbering_carries_on_across_partitions(lopsided):
 
 def test_a_step_gets_more_tasks_the_more_it_produces(spark):
     wave = spark.sparkContext.defaultParallelism
-    outputs = [1, 2.5 * wave * skew.ROWS_PER_TASK, 1e18]
-    expected = [wave, 3 * wave, skew.MAX_TASK_FACTOR * skew.task_count(spark)]
+    outputs = [1, 2.5 * wave * skew.ROWS_PER_TASK, 10_000 * wave * skew.ROWS_PER_TASK]
+    expected = [wave, 3 * wave, 10_000 * wave]
     assert [skew.task_count(spark, rows) for rows in outputs] == expected
 
 
@@ -131,8 +144,9 @@ def test_the_recommender_stays_in_the_jvm_and_never_gathers_its_rows(spark, odd_
     for rows in (neighbor_lists(recommender.cells, settings), recommender.recommend(10, True)):
         plan = plan_of(rows)
         assert "WindowGroupLimit" in plan and "partial_sum" in plan
-        for unwanted in ("Python", "Arrow", "Cartesian", "Broadcast", "SinglePartition"):
+        for unwanted in ("Python", "Arrow", "Cartesian", "NestedLoop", "SinglePartition"):
             assert unwanted not in plan
+        assert plan.count("BroadcastExchange") == plan.count("BroadcastHashJoin [_key#")
 
 
 def test_cells_read_only_the_columns_they_need(spark, odd_dir):
