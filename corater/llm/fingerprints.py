@@ -72,13 +72,17 @@ def fingerprint(signature: Column) -> Column:
 
 def likeness(first: Column, second: Column) -> Column:
     """The share of equal minima in two signatures: an estimate of the texts' Jaccard index."""
-    starts = F.sequence(F.lit(1), F.length(first), F.lit(BYTES_PER_HASH))
+    width = BYTES_PER_HASH
 
-    def agree(start: Column) -> Column:
-        width = BYTES_PER_HASH
-        return F.substring(first, start, width) == F.substring(second, start, width)
+    def share(one: Column, other: Column) -> Column:
+        def agree(start: Column) -> Column:
+            return F.substring(one, start, width) == F.substring(other, start, width)
 
-    return F.size(F.filter(starts, agree)) / (F.length(first) / BYTES_PER_HASH)
+        starts = F.sequence(F.lit(1), F.length(one), F.lit(width))
+        return F.size(F.filter(starts, agree)) * width / F.length(one)
+
+    # As arguments of a lambda, the signatures are computed once and not once per minimum.
+    return F.zip_with(F.array(first), F.array(second), share)[0]
 
 
 def near_duplicate_groups(

@@ -16,8 +16,6 @@ STRANGER_COLLISION = 0.63
 # The probes per table that are tried in turn for one query.
 PROBE_BUDGETS = (64, 512, 4_096, 32_768)
 
-_normal_cdf = np.vectorize(lambda value: (1 + math.erf(value / math.sqrt(2))) / 2, otypes=[float])
-
 
 @dataclass(frozen=True)
 class HashTables:
@@ -33,11 +31,11 @@ class HashTables:
         functions = math.log(max(rows / bucket_rows, 1)) / -math.log(STRANGER_COLLISION)
         return cls(tables, math.ceil(functions), seed)
 
-    def drawn(self, dimensions: int) -> "Projections":
+    def drawn(self, length: int) -> "Projections":
         """The hash functions for vectors of one length, which every task draws alike."""
-        random, shape = np.random.default_rng([self.seed, dimensions]), (self.tables, self.functions)
+        random, shape = np.random.default_rng([self.seed, length]), (self.tables, self.functions)
         return Projections(
-            random.standard_normal((dimensions, *shape)) / SLOT_WIDTH,
+            random.standard_normal((length, *shape)) / SLOT_WIDTH,
             random.random(shape),
             random.integers(-(2**63), 2**63, shape),
             random.integers(-(2**63), 2**63, self.tables),
@@ -93,5 +91,9 @@ class Projections:
         return np.take_along_axis(chances, order, 1), np.take_along_axis(keys, order, 1)
 
 
+def _normal_cdf(values: np.ndarray) -> np.ndarray:
+    return (1 + np.vectorize(math.erf, otypes=[float])(values / math.sqrt(2))) / 2
+
+
 def _bucket(keys: np.ndarray) -> np.ndarray:
     return scramble(keys.view(np.uint64)).view(np.int64)
