@@ -20,13 +20,22 @@ def round_half_up(value: Column, decimals: int) -> Column:
     return _nearest_whole(value * scale) / scale
 
 
-def rounded_ratio(numerator: Column, divisor: Column, decimals: int) -> Column:
-    """``numerator / divisor`` rounded half up, or null for a zero divisor.
+def rounded_ratio(
+    numerator: Column, divisor: Column, decimals: int, exact: tuple[Column, Column] | None = None
+) -> Column:
+    """``numerator / divisor`` rounded half up, for a whole divisor; null if that is zero.
 
-    Scaling comes before the division, so a ratio that lies exactly on a half is seen as one.
+    Doubles cannot tell a half from a value next to it, so such ratios are settled in decimal
+    arithmetic. ``exact`` gives both terms as decimals where the doubles may have lost digits.
     """
-    scale = 10.0**decimals
-    return _nearest_whole(F.try_divide(numerator * scale, divisor)) / scale
+    scale = 10**decimals
+    scaled = F.try_divide(numerator, divisor) * scale
+    top, bottom = exact or (numerator.try_cast("decimal(29,4)"), divisor.try_cast("decimal(24,0)"))
+    below = F.floor(scaled)
+    reaches_half = top * (2 * scale) >= (2 * below + 1).cast("decimal(12,0)") * bottom
+    is_close = (F.abs(scaled) < 1e11) & (F.abs(scaled - F.rint(scaled)) > 0.4999)
+    settled = F.when(is_close, below + reaches_half.cast("int"))
+    return F.coalesce(settled, _nearest_whole(scaled)) / scale
 
 
 def round_up(value: Column) -> Column:

@@ -19,12 +19,17 @@ def film_genres(films: DataFrame, genres: DataFrame) -> DataFrame:
     return flags.where(F.col("flag") == 1).join(genres, "flag_no").select("item_id", "genre")
 
 
+def genre_names(genres: DataFrame) -> list[str]:
+    """The names in the fixed list of genres, sorted."""
+    return sorted(row.genre for row in genres.select("genre").collect())
+
+
 def taste_profiles(cells: DataFrame, films: DataFrame, genres: DataFrame) -> DataFrame:
     """Each user's ``n_ratings`` and a ``vector`` with a coordinate per genre, in name order.
 
     It is how far the user rates that genre above their own mean, or 0 if they never rated it.
     """
-    names = sorted(row.genre for row in genres.select("genre").collect())
+    names = genre_names(genres)
     mean = F.col("total") / F.col("n")
     tagged = salted_join(cells, pin(film_genres(films, genres)), ["item_id"])
     genre_means = (

@@ -4,13 +4,14 @@ Pairing and scoring copy each id many times, and a title can be thousands of byt
 sort as the ids do, so ties break the same way with either.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.operators.matrix import PAIR
-from corater.operators.skew import fits_broadcast, salted_join
+from corater.operators.skew import Stripes, fits_broadcast, lookup_stripes, salted_join
 from corater.workspace import pin
 
 
@@ -35,24 +36,21 @@ class IdCodes:
 
     def encode(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the ids in ``columns`` by codes, dropping rows whose ids have none."""
-        if self.book is None:
-            return rows
-        if not fits_broadcast(self.book):
-            rows = pin(rows)
-        for name in columns:
-            book = self.book.select(F.col("text").alias(name), F.col("code").alias("_new"))
-            rows = _swap(salted_join(rows, book, [name]), name, rows.columns)
-        return rows
+        return self._translate(rows, columns, "text", "code")
 
     def decode(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Put the ids back in a ranked result, where an id occurs at most once per list."""
+        """Put the ids back in ``columns``."""
+        return self._translate(rows, columns, "code", "text")
+
+    def _translate(self, rows: DataFrame, columns: Sequence[str], old: str, new: str) -> DataFrame:
         if self.book is None:
             return rows
+        stripes = dict.fromkeys(columns, Stripes.none())
+        if not fits_broadcast(self.book):
+            rows = pin(rows)
+            stripes = {name: lookup_stripes(rows, [name]) for name in columns}
         for name in columns:
-            book = self.book.select(F.col("code").alias(name), F.col("text").alias("_new"))
-            rows = _swap(rows.join(book, name), name, rows.columns)
+            book = self.book.select(F.col(old).alias(name), F.col(new).alias("_new"))
+            joined = salted_join(rows, book, [name], stripes=stripes[name])
+            rows = joined.withColumn(name, F.col("_new")).select(*rows.columns)
         return rows
-
-
-def _swap(joined: DataFrame, name: str, columns: list[str]) -> DataFrame:
-    return joined.withColumn(name, F.col("_new")).select(*columns)

@@ -1,7 +1,7 @@
 """The k-nearest-neighbour recommender, item-based or user-based."""
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,7 +73,8 @@ class Recommender:
     """Neighbour lists (``edges``) and the ``cells`` that they are applied to.
 
     Both hold codes in place of text ids. Every method takes and returns the original ids.
-    ``unsampled`` has all ratings if the cells are only a sample of them.
+    ``unsampled`` has all ratings if the cells are only a sample of them, and ``lists`` the edges
+    as arrays once ``with_stored_lists`` has grouped them.
     """
 
     settings: Settings
@@ -82,6 +83,7 @@ class Recommender:
     codes: IdCodes = IdCodes()
     scope: Sequence[str] = ()
     unsampled: DataFrame | None = None
+    lists: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -147,6 +149,34 @@ class Recommender:
         """Each user's ``n`` best-scored items by ``rank``, ties to the larger item id."""
         return self.codes.decode(top_items(self._scores(exclude_seen), n, self.scope), *PAIR)
 
+    def shelves(self, tags: DataFrame, n: int) -> DataFrame:
+        """Each user's ``n`` best unrated items under each ``tag``, by ``rank``.
+
+        ``tags`` has one row of ``item_id`` and an array of ``tags`` per item. They travel with the
+        neighbour lists, so each shelf is ranked in the task that scored it.
+        """
+        tags = pin(self.codes.encode(tags, "item_id"))
+        evidence = self.evidence()
+        entries = pin(salted_join(evidence.entries, tags, ["item_id"]))
+        tagged = replace(evidence, entries=entries, stored_lists=None)
+        scores = tagged.all_scores(salted_join(self._seen(), tags, ["item_id"]), ["tags"])
+        unrated = scores.where("NOT is_marked").withColumn("tag", F.explode("tags"))
+        best = top_items(unrated.drop("tags", "is_marked"), n, [*self.scope, "tag"])
+        return self.codes.decode(best, *PAIR)
+
+    def match(self, held_out: DataFrame, n: int) -> DataFrame:
+        """Add each row's ``rank`` and ``score`` among its user's ``n`` best items, or nulls.
+
+        Only the users of the stored table ``held_out`` are scored, and only its pairs leave the
+        scoring tasks.
+        """
+        pairs, evidence = self._pairs_in(held_out), self.evidence()
+        user = [*self.scope, "user_id"]
+        links = salted_join(evidence.links, pairs.select(*user).distinct(), user, "left_semi")
+        best = top_items(replace(evidence, links=links).all_scores(pairs), n, self.scope)
+        found = pin(self.codes.decode(best.where("is_marked").drop("is_marked"), *PAIR))
+        return salted_join(held_out, found, [*self.scope, *PAIR], "left")
+
     def predict(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the score of each row's user and item in column ``name``; null without one."""
         scores = self.codes.decode(self.evidence().scores_of(self._pairs_in(rows)), *PAIR)
@@ -192,17 +222,25 @@ class Recommender:
         ).select(*self.scope, axis.column, "rank", "neighbor_id", "mean_rating")
         return self.codes.decode(ranked, axis.column, "neighbor_id")
 
+    def with_stored_lists(self) -> "Recommender":
+        """Group an item model's edges once, for scoring many batches of cells with them."""
+        if self.settings.axis is not Axis.ITEM:
+            raise ValueError("Only an item model's lists are independent of the ratings it scores")
+        return replace(self, lists=pin(self.evidence().lists()))
+
     def evidence(self) -> Evidence:
         """The links and lists that scores are computed from."""
-        if self.settings.axis is Axis.ITEM:
-            return Evidence.from_items(self.cells, self.edges, self.settings.k, self.scope)
-        return Evidence.from_users(self.cells, self.edges, self.scope)
+        if self.settings.axis is Axis.USER:
+            return Evidence.from_users(self.cells, self.edges, self.scope)
+        evidence = Evidence.from_items(self.cells, self.edges, self.settings.k, self.scope)
+        return replace(evidence, stored_lists=self.lists)
 
     def _scores(self, exclude_seen: bool) -> DataFrame:
-        if not exclude_seen:
-            return self.evidence().all_scores()
-        seen = self.cells if self.unsampled is None else self._pairs_in(self.unsampled)
-        return self.evidence().all_scores(seen)
+        scores = self.evidence().all_scores(self._seen() if exclude_seen else None)
+        return scores.where("NOT is_marked").drop("is_marked")
+
+    def _seen(self) -> DataFrame:
+        return self.cells if self.unsampled is None else self._pairs_in(self.unsampled)
 
     def _pairs_in(self, rows: DataFrame) -> DataFrame:
         return pin(self.codes.encode(rows.select(*self.scope, *PAIR).distinct(), *PAIR))

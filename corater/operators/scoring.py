@@ -27,9 +27,11 @@ from corater.operators.skew import (
 
 SCORE_DECIMALS = 6
 
-# Similarities are weighted as whole numbers of their last decimal. With ratings in whole or
-# half steps every sum is then exact, and scores do not depend on the order of addition.
+# Similarities are weighted as whole numbers of their last decimal, whose two digits in the base
+# below are summed apart. With ratings in whole or half steps, the sums are then exact until the
+# ratings behind one score total 10^11, and scores do not depend on the order of addition.
 WEIGHT_UNITS = 10.0**SIMILARITY_DECIMALS
+WEIGHT_BASE = 1 << 15
 
 # A longer list is shipped in several arrays.
 ENTRIES_PER_LIST = 1_024
@@ -49,7 +51,8 @@ class Evidence:
     and ``item_id``. A link and an entry of the same source make a *contribution*, which has the
     columns of both: for scoring, a ``weight`` and the ``n`` and ``total`` of the ratings that it
     weighs. A source has one list for each of its ``blocks``. ``list_length`` is an estimate for
-    the sources with a single list, used only to size the work.
+    the sources with a single list, used only to size the work. ``stored_lists`` spares grouping
+    the entries again if they are used many times.
     """
 
     links: DataFrame
@@ -57,6 +60,7 @@ class Evidence:
     blocks: Stripes
     list_length: float
     scope: Sequence[str] = ()
+    stored_lists: DataFrame | None = None
 
     @classmethod
     def from_items(
@@ -88,24 +92,35 @@ class Evidence:
         typical = min(blocks.squared_load / max(blocks.load, 1), ENTRIES_PER_LIST)
         return cls(links, entries, blocks, typical, scope)
 
-    def all_scores(self, excluded: DataFrame | None = None) -> DataFrame:
-        """The ``score`` of every user and item that has one, but for the ``excluded`` pairs.
+    def lists(self) -> DataFrame:
+        """Each source's entries, as a ``list`` per block."""
+        if self.stored_lists is not None:
+            return self.stored_lists
+        source = ["source_id", *self.scope]
+        entry = F.struct(*self.entries.drop(*source).columns)
+        blocks = self.blocks.assign(self.entries, "block", "item_id").groupBy(*source, "block")
+        return blocks.agg(F.collect_list(entry).alias("list")).drop("block")
 
-        There is one shuffle, by user. Adding up, excluding and a later top-n per user happen in
-        the same task, so the scores themselves are not shuffled. An excluded pair goes along as
-        a contribution without weight, which spares a join with all scores.
+    def all_scores(self, marked: DataFrame | None = None, labels: Sequence[str] = ()) -> DataFrame:
+        """The ``score`` of every user and item that has one, and whether the pair ``is_marked``.
+
+        There is one shuffle, by user. Adding up, marking and a later top-n per user happen in
+        the same task, so the scores themselves are not shuffled. A ``marked`` pair goes along as
+        a contribution without weight, which spares a join with all scores. ``labels`` are columns
+        of both entries and marked pairs that describe the item; the scores keep them.
         """
-        user = ["user_id", *self.scope]
+        user, item = ["user_id", *self.scope], ["item_id", *labels]
         length = F.expr(f"if(lists > 1, lists * {ENTRIES_PER_LIST}d, {self.list_length}d)")
         sized = self.blocks.with_count(self.links, "lists")
         slices = Stripes.find(sized, user, CONTRIBUTIONS_PER_SLICE, length)
         owner = [*user, "slice"] if slices.needed else user
 
         parcels = self._before_shuffle(slices)
-        if excluded is None:
-            parcels = parcels.withColumn("excluded_id", F.lit(None))
+        if marked is None:
+            no_mark = F.lit(None).cast(self.entries.select(*item).schema)
+            parcels = parcels.withColumn("mark", no_mark)
         else:
-            marks = excluded.select(*user, F.col("item_id").alias("excluded_id"))
+            marks = marked.select(*user, F.struct(*item).alias("mark"))
             parcels = parcels.unionByName(marks, allowMissingColumns=True)
         if slices.needed:
             parcels = _sliced(parcels, slices)
@@ -114,11 +129,11 @@ class Evidence:
 
         sums = (
             _unpacked(self._after_shuffle(delivered))
-            .withColumn("item_id", F.coalesce("item_id", "excluded_id"))
-            .groupBy(*owner, "item_id")
-            .agg(*_sums(), F.count("excluded_id").alias("exclusions"))
+            .withColumns({name: F.coalesce(name, f"mark.{name}") for name in item})
+            .groupBy(*owner, *item)
+            .agg(*_sums(), (F.count("mark.item_id") > 0).alias("is_marked"))
         )
-        return _scores(sums.where(F.col("exclusions") == 0), self.scope)
+        return _scores(sums, self.scope, *labels, "is_marked")
 
     def contributions_to(self, pairs: DataFrame) -> DataFrame:
         """Each of the distinct user-item ``pairs`` once for every source that speaks for it.
@@ -158,10 +173,7 @@ class Evidence:
 
     def _with_lists(self, links: DataFrame) -> DataFrame:
         """Each link with each ``list`` of its source: by broadcast if small, else tile by tile."""
-        source = ["source_id", *self.scope]
-        entry = F.struct(*self.entries.drop(*source).columns)
-        blocks = self.blocks.assign(self.entries, "block", "item_id").groupBy(*source, "block")
-        lists = blocks.agg(F.collect_list(entry).alias("list")).drop("block")
+        source, lists = ["source_id", *self.scope], self.lists()
         if fits_broadcast(self.entries):
             return links.join(F.broadcast(lists), source, "left")
         stripes = Stripes.find(self.links, source, LINKS_PER_TILE), self.blocks
@@ -176,7 +188,8 @@ def add_up(contributions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def top_items(scores: DataFrame, n: int, scope: Sequence[str] = ()) -> DataFrame:
     """Each user's ``n`` best-scored items by ``rank``, ties to the larger item id."""
     best = top_per_group(scores, ["user_id", *scope], [F.desc("score"), F.desc("item_id")], n)
-    return best.select(*scope, "user_id", "rank", "item_id", "score")
+    others = scores.drop(*scope, *PAIR, "score").columns
+    return best.select(*scope, "user_id", "rank", "item_id", "score", *others)
 
 
 def item_lists(recommendations: DataFrame) -> DataFrame:
@@ -193,15 +206,24 @@ def _unpacked(parcels: DataFrame) -> DataFrame:
 
 
 def _sums() -> list[Column]:
+    high = (F.col("weight") / WEIGHT_BASE).cast("int")
+    digits = {"high": high, "low": F.col("weight") - high * WEIGHT_BASE}
     return [
-        F.sum(F.col("weight") * F.col("total")).alias("weighted"),
-        F.sum(F.abs("weight") * F.col("n")).alias("divisor"),
+        F.sum(term).alias(f"{name}_{place}")
+        for place, digit in digits.items()
+        for name, term in (("top", digit * F.col("total")), ("bottom", F.abs(digit) * F.col("n")))
     ]
 
 
-def _scores(sums: DataFrame, scope: Sequence[str]) -> DataFrame:
-    score = rounded_ratio(F.col("weighted"), F.col("divisor"), SCORE_DECIMALS)
-    return sums.where(F.col("divisor") > 0).select(*scope, *PAIR, score.alias("score"))
+def _scores(sums: DataFrame, scope: Sequence[str], *others: str) -> DataFrame:
+    def whole(name: str, kind: str) -> Column:
+        high, low = (F.col(f"{name}_{place}").try_cast(kind) for place in ("high", "low"))
+        return high * WEIGHT_BASE + low
+
+    top, bottom = whole("top", "double"), whole("bottom", "double")
+    exact = whole("top", "decimal(22,4)"), whole("bottom", "decimal(17,0)")
+    score = rounded_ratio(top, bottom, SCORE_DECIMALS, exact)
+    return sums.where(bottom > 0).select(*scope, *PAIR, score.alias("score"), *others)
 
 
 def _sliced(parcels: DataFrame, slices: Stripes) -> DataFrame:
@@ -209,7 +231,7 @@ def _sliced(parcels: DataFrame, slices: Stripes) -> DataFrame:
     whole = (F.col("slices") == 1) | F.col("list").isNull()
     pieces = F.when(whole, 1).otherwise(F.size("list"))
     piece = F.when(whole, F.col("list")).otherwise(F.slice("list", F.col("place"), 1))
-    item = F.coalesce(F.get("list", 0)["item_id"], "excluded_id")
+    item = F.coalesce(F.get("list", 0)["item_id"], "mark.item_id")
     return (
         slices.with_count(parcels, "slices")
         .withColumn("place", F.explode(F.sequence(F.lit(1), pieces)))

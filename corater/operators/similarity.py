@@ -5,6 +5,7 @@ for two users the roles are swapped. Both measures look at co-ratings only.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -30,34 +31,33 @@ class Measure(StrEnum):
 def co_rated_cells(cells: DataFrame, axis: Axis, scope: Sequence[str] = ()) -> DataFrame:
     """The stored ``cells`` that share a ``via_id``, side by side, with ``id_a`` < ``id_b``.
 
-    A long history is paired tile by tile in many tasks.
+    A long history is cut into stripes, and each unordered pair of stripes is one task's tile.
     """
-    key = ["via_id", *scope]
-    left, right = (_suffixed(orient(cells, axis), key, side) for side in "ab")
-    stripes = tile_stripes(left, key)
-    return tiled_join(left, right, key, (stripes, stripes)).where(F.col("id_a") < F.col("id_b"))
-
-
-def added_co_ratings(new: DataFrame, old: DataFrame, axis: Axis) -> DataFrame:
+    key, rows = ["via_id", *scope], orient(cells, axis)
+    stripes = tile_stripes(rows, key)
+    left, right = (_suffixed(rows, key, side) for side in "ab")
+    if not stripes.needed:
+        return tiled_join(left, right, key, (stripes, stripes)).where("id_a < id_b")
+    left = stripes.copy(stripes.assign(left, "stripe_a", "id_a"), "stripe_b")
+    right = stripes.copy(stripes.assign(right, "stripe_b", "id_b"), "stripe_a")
+    uncut = replace(stripes, hot_keys=0)
+    triangle = (side.where("stripe_a <= stripe_b") for side in (left, right))
+    met = tiled_join(*triangle, [*key, "stripe_a", "stripe_b"], (uncut, uncut))
+    return _smaller_id_first(met.where("stripe_a < stripe_b OR id_a < id_b"), rows.drop(*key), key)
+
+
+def added_co_ratings(
+    new: DataFrame, old: DataFrame, axis: Axis, scope: Sequence[str] = ()
+) -> DataFrame:
     """The ``co_rated_cells`` that ``new`` cells form with each other and with ``old`` ones."""
+    key = ["via_id", *scope]
     partners = new.withColumn("is_old", F.lit(False)).unionByName(
         old.withColumn("is_old", F.lit(True))
     )
-    left = _suffixed(orient(new, axis), ["via_id"], "a")
-    right = _suffixed(orient(partners, axis), ["via_id"], "b")
-    in_order = F.col("id_a") < F.col("id_b")
-    met = tiled_join(left, right, ["via_id"]).where(
-        in_order | (F.col("is_old_b") & (F.col("id_a") > F.col("id_b")))
-    )
-    return met.select(
-        *[
-            F.when(in_order, F.col(f"{name}_{side}"))
-            .otherwise(F.col(f"{name}_{opposite}"))
-            .alias(f"{name}_{side}")
-            for name in orient(new, axis).drop("via_id").columns
-            for side, opposite in ("ab", "ba")
-        ]
-    )
+    left = _suffixed(orient(new, axis), key, "a")
+    right = _suffixed(orient(partners, axis), key, "b")
+    met = tiled_join(left, right, key).where("id_a < id_b OR is_old_b AND id_a > id_b")
+    return _smaller_id_first(met, orient(new, axis).drop(*key), key)
 
 
 def sum_co_ratings(co_rated: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -138,10 +138,24 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 
 def nearest_neighbors(pairs: DataFrame, k: int, scope: Sequence[str] = ()) -> DataFrame:
     """Each ``id``'s ``k`` most similar partners by ``rank``, ties to the smaller id."""
+    return strongest_edges(both_directions(pairs), k, scope)
+
+
+def strongest_edges(edges: DataFrame, k: int, scope: Sequence[str] = ()) -> DataFrame:
+    """The same for pairs that are already edges from ``id`` to ``neighbor_id``."""
     order = [F.desc("similarity"), "neighbor_id"]
     # Sorting by one number is a fast radix sort, and halves the cost of the full sort after it.
-    edges = both_directions(pairs).sortWithinPartitions("id")
-    return top_per_group(edges, ["id", *scope], order, k)
+    return top_per_group(edges.sortWithinPartitions("id"), ["id", *scope], order, k)
+
+
+def _smaller_id_first(met: DataFrame, sided: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Swap the two sides' copies of the columns of ``sided`` where ``id_a`` is the larger."""
+    swapped = [
+        f"if(id_a < id_b, {name}_{side}, {name}_{opposite}) AS {name}_{side}"
+        for name in sided.columns
+        for side, opposite in ("ab", "ba")
+    ]
+    return met.selectExpr(*key, *swapped)
 
 
 def _suffixed(cells: DataFrame, key: Sequence[str], side: str) -> DataFrame:

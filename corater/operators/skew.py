@@ -148,6 +148,7 @@ def salted_join(
     key: Sequence[str],
     how: str = "inner",
     stripes: Stripes | None = None,
+    stripe_rows: int | None = None,
 ) -> DataFrame:
     """Look ``rows`` up in ``table``, where a key may be very frequent among the rows.
 
@@ -159,16 +160,16 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}")
     if stripes is None:
-        stripes = Stripes.none() if fits_broadcast(table) else lookup_stripes(rows, key)
+        stripes = Stripes.none() if fits_broadcast(table) else lookup_stripes(rows, key, stripe_rows)
     if not stripes.needed:
         return rows.join(table, list(key), how)
     salted = stripes.assign(rows, "_salt", *exact_columns(rows))
     return salted.join(stripes.copy(table, "_salt"), [*key, "_salt"], how).drop("_salt")
 
 
-def lookup_stripes(rows: DataFrame, key: Sequence[str]) -> Stripes:
-    """The stripes for the rows of ``salted_join``."""
-    return Stripes.find(rows, key, ROWS_PER_STRIPE)
+def lookup_stripes(rows: DataFrame, key: Sequence[str], stripe_rows: int | None = None) -> Stripes:
+    """The stripes for the rows of ``salted_join``, by default of ``ROWS_PER_STRIPE`` each."""
+    return Stripes.find(rows, key, stripe_rows or ROWS_PER_STRIPE)
 
 
 def cut_into_tiles(

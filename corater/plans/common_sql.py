@@ -123,16 +123,21 @@ def neighbors(
 
 
 def scores(ratings: str, lists: str, axis: str) -> str:
-    """The weighted mean ``score`` of each user and item that the neighbour ``lists`` reach."""
+    """The weighted mean ``score`` of each user and item that the neighbour ``lists`` reach.
+
+    It is rounded in whole numbers, which is exact for ratings of up to four decimals.
+    """
     pair, link = {
         "item": ("r.user_id, n.neighbor_id AS item_id", "r.item_id = n.id"),
         "user": ("n.id AS user_id, r.item_id", "r.user_id = n.neighbor_id"),
     }[axis]
     return f"""(
-        SELECT {pair},
-               floor(sum(weight * rating) * 1e6 / sum(abs(weight)) + 0.5e0) / 1e6 AS score
-        FROM {ratings} r JOIN {lists} n ON {link}
-        GROUP BY 1, 2 HAVING sum(abs(weight)) > 0)"""
+        SELECT user_id, item_id, (top // bottom - if(top % bottom < 0, 1, 0)) / 1e6 AS score
+        FROM (
+            SELECT {pair}, 2 * sum(abs(weight)::BIGINT) AS bottom,
+                   200 * sum(weight::BIGINT * (rating * 1e4)::BIGINT) + bottom // 2 AS top
+            FROM {ratings} r JOIN {lists} n ON {link}
+            GROUP BY 1, 2 HAVING bottom > 0))"""
 
 
 def unseen(scored: str, ratings: str) -> str:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from corater.functions.numbers import is_finite, round_up
 from corater.functions.text import csv_quoted
-from corater.operators.catalog import film_genres
-from corater.operators.matrix import to_cells
+from corater.operators.catalog import film_genres, genre_names
+from corater.operators.matrix import Axis, to_cells
 from corater.operators.popularity import popular_fill
 from corater.operators.ranking import top_per_group
 from corater.operators.recommender import (
@@ -25,7 +25,7 @@ from corater.operators.similarity import Measure
 from corater.operators.skew import salted_join
 from corater.sources.dataset import Dataset, read_events
 from corater.sources.readers import read_log_ratings, read_rating_files
-from corater.sources.sinks import write_lines, write_table
+from corater.sources.sinks import rejected_in_this_run, write_lines, write_table
 from corater.sources.tables import BatchFolders
 from corater.workspace import new_folder, pin
 
@@ -82,7 +82,8 @@ def export_recommendation_lists_job(
     A rerun into the same folder replaces the export in one step. ``current_export`` names the
     files to read, and keeps naming the earlier ones until the new ones are complete.
     """
-    best = Recommender.fit(read_rating_files(spark, inputs), settings).recommend(n)
+    ratings = read_rating_files(spark, inputs, rejected_in_this_run(output))
+    best = Recommender.fit(ratings, settings).recommend(n)
     quoted = item_lists(best.withColumn("item_id", csv_quoted(F.col("item_id"))))
     joined = {"n_items": F.size("items"), "item_list": F.array_join("items", ",")}
     lists = pin(quoted.withColumns(joined).drop("items"))
@@ -122,7 +123,7 @@ def recommend_for_new_users_job(
     spark: SparkSession, model: str, log: str, feed: str, output: str, n: int = PAGE
 ) -> DataFrame:
     """Score the feed's users who are not in the log with a stored item model."""
-    known = read_log_ratings(spark, log).select("user_id").distinct()
+    known = read_log_ratings(spark, log, f"{output}/rejected.parquet").select("user_id").distinct()
     cells = pin(salted_join(to_cells(read_events(spark, feed)), known, ["user_id"], "left_anti"))
     return _write_best(Recommender.load(model, cells), n, exclude_seen=True, output=output)
 
@@ -186,8 +187,8 @@ def user_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_n_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The classic user-based run on the log, as one array of item ids per user for serving."""
-    recommender = Recommender.fit(Dataset(spark, data_dir).ratings(), SAMPLED_USERS)
+    """Each user's 100 best items by user neighbourhoods of whole histories, as one array."""
+    recommender = Recommender.fit(Dataset(spark, data_dir).ratings(), Settings(Axis.USER))
     return item_lists(recommender.recommend(USER_BASED_LIST))
 
 
@@ -245,11 +246,14 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's three best unrated films in every genre."""
     data = Dataset(spark, data_dir)
-    genres = pin(film_genres(data.table("films"), data.table("genres")))
-    scores = Recommender.fit(data.ratings(), SUPPORTED_ITEMS).scores(exclude_seen=True)
-    shelf, order = ["user_id", "genre"], [F.desc("score"), F.desc("item_id")]
-    best = top_per_group(scores.join(genres, "item_id"), shelf, order, GENRE_SHELF)
-    return best.select(*shelf, "rank", "item_id", "score")
+    # Genres go through the scoring as their numbers, which are far shorter than their names.
+    names = F.lit(genre_names(data.table("genres"))).cast("array<string>")
+    numbers = F.collect_list(F.array_position(names, F.col("genre")).cast("smallint"))
+    films = film_genres(data.table("films"), data.table("genres")).groupBy("item_id")
+    recommender = Recommender.fit(data.ratings(), SUPPORTED_ITEMS)
+    best = recommender.shelves(films.agg(numbers.alias("tags")), GENRE_SHELF)
+    genre = F.element_at(names, F.col("tag").cast("int"))
+    return best.select("user_id", genre.alias("genre"), "rank", "item_id", "score")
 
 
 def item_audiences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from corater.plans.common_sql import (
     TRAINING_USER_NEIGHBORS,
     neighbors,
     rounded,
-    sampled,
     scores,
     top_items,
     unseen,
@@ -47,11 +46,11 @@ ITEM_BASED_SCORES = f"SELECT * FROM {LOG_ITEM_SCORES}"
 
 USER_BASED_SCORES = f"SELECT * FROM {LOG_USER_SCORES}"
 
-_SAMPLED_USER_NEIGHBORS = neighbors(sampled(LOG, "item_id"), "user", min_support=1)
+_ALL_USER_NEIGHBORS = neighbors(LOG, "user", min_support=1)
 
 TOP_N_LISTS = f"""
 SELECT user_id, list(item_id ORDER BY rank) AS items
-FROM {top_items(scores(LOG, _SAMPLED_USER_NEIGHBORS, "user"), 100)} GROUP BY user_id
+FROM {top_items(scores(LOG, _ALL_USER_NEIGHBORS, "user"), 100)} GROUP BY user_id
 """
 
 ITEM_BASED_RECOMMEND_UNSEEN = f"SELECT * FROM {LOG_TOP_TEN}"

@@ -1,13 +1,17 @@
 """Hot keys are spread over tasks, and spreading them changes no result."""
 
+import math
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from corater import Axis, Recommender, Settings
-from corater.operators import skew
+from corater.operators import similarity, skew
+from corater.operators.backtest import backtest
+from corater.operators.codes import IdCodes
 from corater.operators.matrix import to_cells
 from corater.operators.numbering import number_rows, number_within, values_at
 from corater.operators.ranking import top_per_group
@@ -149,6 +153,60 @@ def test_the_recommender_stays_in_the_jvm_and_never_gathers_its_rows(spark, odd_
         assert plan.count("BroadcastExchange") == plan.count("BroadcastHashJoin [_key#")
 
 
+def shuffle_keys(rows):
+    """The columns that each shuffle of a plan deals by, last shuffle first."""
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)\)", plan_of(rows))
+    return [re.findall(r"(\w+)#", keys) for keys in shuffles]
+
+
+@pytest.fixture
+def titled(spark, odd_dir, as_if_huge):
+    ids = {name: F.concat(F.lit("id "), name) for name in ("user_id", "item_id")}
+    ratings = pin(Dataset(spark, odd_dir).ratings().withColumns(ids))
+    return ratings, Recommender.fit(ratings, Settings(k=5))
+
+
+def test_ids_are_restored_by_a_salted_join_and_only_for_matched_pairs(titled, monkeypatch):
+    ratings, recommender = titled
+    assert shuffle_keys(recommender.recommend(500))[0] == ["item_id", "_salt"]
+    decoded, decode = [], IdCodes.decode
+
+    def counted_decode(codes, rows, *columns):
+        decoded.append((rows.count(), shuffle_keys(rows)[0]))
+        return decode(codes, rows, *columns)
+
+    monkeypatch.setattr(IdCodes, "decode", counted_decode)
+    held_out = pin(ratings.select("user_id", "item_id").distinct().where("user_id < 'id 2'"))
+    matches = recommender.match(held_out, 500).dropna().count()
+    assert matches > 0 and decoded == [(matches, ["user_id"])]
+
+
+def test_shelves_are_ranked_without_shuffling_the_scores(spark, odd_dir):
+    data = Dataset(spark, odd_dir)
+    tags = data.table("films").selectExpr("item_id", "array(item_id % 2, 7L) AS tags")
+    shelves = Recommender.fit(data.ratings(), Settings(k=5)).shelves(tags, 3)
+    assert "Exchange" not in plan_of(shelves).partition("partial_sum")[0]
+
+
+def test_stray_future_months_add_few_pairs_to_a_backtest(spark, monkeypatch):
+    formed, add_up = [], similarity.sum_co_ratings
+
+    def counted_sums(co_rated, scope):
+        formed.append(co_rated.count())
+        return add_up(co_rated, scope)
+
+    monkeypatch.setattr(similarity, "sum_co_ratings", counted_sums)
+    month = "add_months(DATE '2024-01-01', int(if(id < 3000, id % 3, id - 2900))) AS month"
+    columns = "id % 100 AS user_id", "id DIV 100 AS item_id", "id % 7 AS rating", month
+    rows = spark.range(3_100).selectExpr(*columns)
+    usual, with_strays = (
+        sorted(rows_of(backtest(ratings, "month", Settings(k=5))))
+        for ratings in (rows.where("item_id < 30"), rows)
+    )
+    assert_same_rows(with_strays[:3], usual)
+    assert formed == [100 * math.comb(30, 2), 100 * math.comb(31, 2)]
+
+
 def test_cells_read_only_the_columns_they_need(spark, odd_dir):
     plan = plan_of(to_cells(Dataset(spark, odd_dir).ratings()))
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,rating:double>" in plan
