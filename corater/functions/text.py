@@ -30,6 +30,22 @@ def to_whole(text: Column, max_digits: int) -> Column:
     return F.when(matches(text, f"[0-9]{{1,{max_digits}}}"), text.try_cast("bigint"))
 
 
+def leading_number_key(text: Column) -> Column:
+    """A text that sorts as the number that ``text`` starts with, however many digits that has.
+
+    After any spaces the number is an optional minus and digits with at most one point. A null
+    text, or one that starts otherwise, counts as 0.
+    """
+    pattern = r"\A *+(-?+)0*+([0-9]*+)(?:\.([0-9]*+))?"
+    sign, whole, fraction = (F.regexp_extract(text, pattern, group) for group in (1, 2, 3))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    magnitude = F.concat(F.lpad(F.length(whole).cast("string"), 10, "0"), digits)
+    # Below zero the order is reversed: digits are mirrored, and a longer number comes first.
+    mirrored = F.concat(F.lit("-"), F.translate(magnitude, "0123456789", "9876543210"), F.lit("~"))
+    nonzero = F.when(sign == "-", mirrored).otherwise(magnitude)
+    return F.when(digits != "", nonzero).otherwise("0")
+
+
 def csv_quoted(text: Column) -> Column:
     """The text as one CSV field, in quotes only if it would not read back without them."""
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

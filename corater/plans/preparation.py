@@ -12,7 +12,7 @@ from corater.operators.sampling import cap_interactions
 from corater.operators.skew import salted_join
 from corater.sources.dataset import Dataset, read_table
 from corater.sources.literals import literal_table
-from corater.sources.readers import read_log, read_rating_files
+from corater.sources.readers import read_log, read_rating_files, read_whole_log
 from corater.sources.sinks import quarantine, write_lines, write_tab_ratings, write_table
 from corater.workspace import new_folder, pin
 
@@ -63,7 +63,7 @@ def export_titled_ratings_job(spark: SparkSession, log: str, films: str, output:
 
 def sort_ratings_job(spark: SparkSession, log: str, output: str) -> DataFrame:
     """Write a log as tab-separated files in numeric order of user, then item."""
-    rows = read_log(spark, log, f"{output}/rejected.parquet")
+    rows = read_whole_log(spark, log, f"{output}/garbled.parquet")
     ordered, _ = number_rows(rows, [*PAIR, "line_no"], "pos")
     write_tab_ratings(ordered.orderBy("pos"), f"{output}/ratings")
     return ordered.select("line_no", "pos", *PAIR)

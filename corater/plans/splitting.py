@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corater.functions.text import leading_number_key
 from corater.operators import splits
 from corater.operators.matrix import PAIR
 from corater.operators.numbering import number_within
 from corater.sources.dataset import Dataset
 from corater.sources.lines import read_lines, read_numbered_lines
-from corater.sources.readers import read_log
+from corater.sources.readers import read_whole_log
 from corater.sources.sinks import write_lines, write_tab_ratings
 from corater.workspace import new_folder, pin
 
@@ -25,17 +26,37 @@ def make_standard_splits_job(
     They lie in ``sets/trial=<1, 2, ..., a, b>/split=<base, test>``. The log is shuffled into
     order once, and only then copied for each trial.
     """
-    rows = splits.with_folds(read_log(spark, log, f"{output}/rejected.parquet"), "line_no", folds)
-    rows = pin(number_within(rows, ["user_id"], ["line_no"], "user_seq"))
-    holdouts = splits.holdout_tests()
-    tests = {str(fold): is_test for fold, is_test in splits.fold_tests(folds).items()} | holdouts
-    order, folders = [*PAIR, "line_no"], ["trial", "split"]
+    rows = read_whole_log(spark, log, f"{output}/garbled.parquet")
+    rows = _with_trial_numbers(rows, "user_id", folds)
+    tests, order = splits.standard_tests(folds), [*PAIR, "line_no"]
     copies = splits.in_every_trial(rows.repartitionByRange(*order), "trial", tests)
-    write_tab_ratings(copies.sortWithinPartitions(*folders, *order), f"{output}/sets", folders)
+    ordered = copies.sortWithinPartitions("trial", "split", *order)
+    write_tab_ratings(ordered, f"{output}/sets", trial=tests, split=splits.SIDES)
+    holdouts = splits.holdout_tests()
     sides = [splits.side(is_test).alias(f"split_{name}") for name, is_test in holdouts.items()]
     return rows.select("line_no", "fold", *sides)
 
 
+def split_raw_rating_files_job(
+    spark: SparkSession, inputs: Sequence[str], output: str, folds: int = splits.FOLDS
+) -> DataFrame:
+    """Cut raw lines into the standard folds and hold-outs without judging or changing any.
+
+    The user is a line's first word. Each set in ``sets/trial=.../split=...`` is sorted by the
+    numbers that a line's first two tab-separated fields start with, and then by the whole line.
+    Returns every line's ``split`` and its place (``pos``) in that set, for each trial.
+    """
+    lines = _with_trial_numbers(_lines_with_users(spark, inputs), "user_token", folds)
+    numbers = [leading_number_key(F.get(F.split("line", "\t", 3), field)) for field in (0, 1)]
+    keyed = lines.withColumns(dict(zip(["first", "second"], numbers)))
+    tests, order = splits.standard_tests(folds), ["first", "second", "line", "line_no"]
+    copies = splits.in_every_trial(keyed, "trial", tests).select("trial", "split", *order)
+    placed = number_within(copies, ["trial", "split"], order, "pos")
+    ordered = placed.orderBy("trial", "split", "pos")
+    write_lines(ordered, F.col("line"), f"{output}/sets", trial=tests, split=splits.SIDES)
+    return placed.select("trial", "line_no", "split", "pos", "line")
+
+
 def holdout_split_capped_job(
     spark: SparkSession,
     inputs: Sequence[str],
@@ -48,13 +69,11 @@ def holdout_split_capped_job(
 
     The user is a line's first word. Lines are written unchanged to ``sets/split=<base, test>``.
     """
-    user_token = F.regexp_extract("line", r"\S+", 0)
-    lines = read_numbered_lines(spark, inputs).select(
-        "line_no", "line", user_token.alias("user_token")
-    )
+    lines = _lines_with_users(spark, inputs)
     held_out = pin(splits.with_holdout(lines, "user_token", ["line_no"], start, stop))
     capped = splits.cap_test_set(held_out, "line_no", max_test)
-    write_lines(capped.orderBy("split", "line_no"), F.col("line"), f"{output}/sets", ["split"])
+    ordered = capped.orderBy("split", "line_no")
+    write_lines(ordered, F.col("line"), f"{output}/sets", split=splits.SIDES)
     return capped.drop("line")
 
 
@@ -67,9 +86,9 @@ def holdout_split_latest_job(
 ) -> DataFrame:
     """Hold out each user's most recent ratings, so no test precedes that user's training."""
     newest_first = [F.desc_nulls_last("ts"), F.desc("line_no")]
-    rows = read_log(spark, log, f"{output}/rejected.parquet")
+    rows = read_whole_log(spark, log, f"{output}/garbled.parquet")
     held_out = splits.with_holdout(rows, "user_id", newest_first, start, stop, "recency")
-    write_tab_ratings(held_out, f"{output}/sets", ["split"])
+    write_tab_ratings(held_out, f"{output}/sets", split=splits.SIDES)
     return held_out.select("line_no", "recency", "split")
 
 
@@ -79,6 +98,12 @@ def make_standard_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return make_standard_splits_job(spark, log, new_folder(spark, "splits"))
 
 
+def split_raw_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tab-separated line's side and sorted place in each of the seven standard trials."""
+    inputs = [Dataset(spark, data_dir).path("tab_lines")]
+    return split_raw_rating_files_job(spark, inputs, new_folder(spark, "raw-splits"))
+
+
 def kfold_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's rows, each with the one of five consecutive folds that tests it."""
     return splits.with_folds(Dataset(spark, data_dir).table("rating_log"), "line_no")
@@ -102,3 +127,14 @@ def holdout_split_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row's recency within its user, the ten latest being the test set."""
     log = Dataset(spark, data_dir).path("rating_log")
     return holdout_split_latest_job(spark, log, new_folder(spark, "latest"))
+
+
+def _lines_with_users(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
+    user_token = F.regexp_extract("line", r"\S+", 0).alias("user_token")
+    return read_numbered_lines(spark, inputs).select("line_no", "line", user_token)
+
+
+def _with_trial_numbers(rows: DataFrame, user: str, folds: int) -> DataFrame:
+    """The rows, stored with their ``fold`` and their number within their user (``user_seq``)."""
+    rows = splits.with_folds(rows, "line_no", folds)
+    return pin(number_within(rows, [user], ["line_no"], "user_seq"))

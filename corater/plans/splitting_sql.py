@@ -33,6 +33,27 @@ SELECT line_no, user_token, user_seq, CASE
 FROM numbered
 """
 
+
+def _leading_number(field: int) -> str:
+    """Exact for up to 28 digits before the point and 10 after it."""
+    number = rf"regexp_extract(string_split(line, chr(9))[{field}], '^ *(-?[0-9]*\.?[0-9]*)', 1)"
+    return f"coalesce(TRY_CAST({number} AS DECIMAL(38, 10)), 0)"
+
+
+SPLIT_RAW_RATING_FILES = rf"""
+WITH numbered AS (
+    SELECT line_no, line, regexp_extract(line, '[^ \t\n\v\f\r]+') AS user_token,
+           (row_number() OVER (ORDER BY line_no) - 1) * 5 // count(*) OVER () AS fold,
+           (row_number() OVER (PARTITION BY user_token ORDER BY line_no) - 1) // 10 AS ten
+    FROM tab_lines)
+SELECT trial, line_no,
+       if(trial IN ((fold + 1)::VARCHAR, 'ab'[ten + 1]), 'test', 'base') AS split,
+       row_number() OVER (PARTITION BY trial, split
+           ORDER BY {_leading_number(1)}, {_leading_number(2)}, line, line_no) AS pos,
+       line
+FROM numbered, unnest(['1', '2', '3', '4', '5', 'a', 'b']) trials(trial)
+"""
+
 HOLDOUT_SPLIT_LATEST = """
 SELECT line_no,
        row_number() OVER (PARTITION BY user_id ORDER BY ts DESC NULLS LAST, line_no DESC)

@@ -1,8 +1,14 @@
 """Folder operations on any file system that Spark can reach."""
 
+from collections.abc import Iterable
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The bytes that open and close every Parquet file.
+PARQUET_MARK = b"PAR1"
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and the path as that system sees it."""
@@ -24,6 +30,34 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether the first data file that a file, folder or pattern leads to is a Parquet file."""
+    system, location = resolve(spark, path)
+
+    def first_file(statuses: Iterable[JavaObject]) -> JavaObject | None:
+        for status in statuses:
+            if status.isDirectory():
+                inside = system.listStatus(status.getPath())
+                status = first_file(one for one in inside if one.getPath().getName()[0] not in "._")
+            if status is not None and status.getLen():
+                return status
+        return None
+
+    found, width = first_file(system.globStatus(location) or []), len(PARQUET_MARK)
+    if found is None or found.getLen() < 3 * width:
+        return False
+    with closing(system.open(found.getPath())) as stream:
+        start = stream.readNBytes(width)
+        stream.seek(found.getLen() - width)
+        return start == stream.readNBytes(width) == PARQUET_MARK
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if it is already there."""
     system, location = resolve(spark, path)

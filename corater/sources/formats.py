@@ -1,4 +1,4 @@
-"""The four line formats.
+"""The line formats.
 
 Each function takes rows with a ``line`` column, keeps every row and adds the typed fields and a
 ``fault``: null for a good line, else the reason why it cannot be used. They work on streams too.
@@ -71,6 +71,24 @@ def parse_tab_ratings(lines: DataFrame) -> DataFrame:
     return typed.select(*lines.columns, "user_id", "item_id", "rating", "ts", fault.alias("fault"))
 
 
+def parse_log_rows(lines: DataFrame) -> DataFrame:
+    """The same four fields as a table holds them: signed, not finite, or null where empty.
+
+    A missing or garbled field is null too, and only that is a ``fault``.
+    """
+    kinds = {"user_id": "bigint", "item_id": "bigint", "rating": "double", "ts": "bigint"}
+    shapes = {"bigint": "[+-]?[0-9]++", "double": f"{text.DECIMAL}|{text.NON_FINITE_WORD}"}
+    stated = {name: text.unpadded(_field(place)) for place, name in enumerate(kinds)}
+    values = {
+        name: F.when(text.matches(stated[name], shapes[kind]), stated[name].try_cast(kind))
+        for name, kind in kinds.items()
+    }
+    typed = _compute_once(_compute_once(lines, fields=F.split("line", "\t")), **values)
+    garbled = [F.when(F.isnull(name) & (stated[name] != ""), f"bad_{name}") for name in kinds]
+    fault = F.coalesce(F.when(F.size("fields") < len(kinds), "too_few_fields"), *garbled)
+    return typed.select(*lines.columns, *kinds, fault.alias("fault"))
+
+
 def parse_points(lines: DataFrame, dimension: int) -> DataFrame:
     """A ``vector`` of exactly ``dimension`` finite decimals, separated by runs of spaces."""
     fields = F.split(F.btrim("line", F.lit(" ")), " +")

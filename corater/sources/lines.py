@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.operators.numbering import number_rows
+from corater.sources import files
 
 ARCHIVE_SCHEMA = "line_no bigint, file_name string, line string"
 
@@ -17,7 +18,7 @@ LINE_END = "\n"
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``file_name`` and ``line`` of every line in the given files, folders or patterns.
 
-    A path ending in ``.parquet`` is an archive with one row per line (``ARCHIVE_SCHEMA``).
+    A Parquet table is an archive with one row per line (``ARCHIVE_SCHEMA``).
     """
     parts = [_read(spark, path).select("file_name", "line") for path in paths]
     return reduce(DataFrame.unionByName, parts)
@@ -29,7 +30,7 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Paths count in the order given and a folder's files in name order. A single archive keeps
     the numbers that it was stored with.
     """
-    if len(paths) == 1 and is_parquet(paths[0]):
+    if len(paths) == 1 and is_parquet(spark, paths[0]):
         return _read_archive(spark, paths[0])
     parts = [_read(spark, path).withColumn("input", F.lit(no)) for no, path in enumerate(paths)]
     order = ["input", "file", "block", "place"]
@@ -43,9 +44,9 @@ def source_file_name() -> Column:
     return F.url_decode(escaped)
 
 
-def is_parquet(path: str) -> bool:
-    """Whether a path names a Parquet table rather than text files."""
-    return path.rstrip("/").endswith(".parquet")
+def is_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a path leads to a Parquet table rather than text files, by its name or content."""
+    return path.rstrip("/").endswith(".parquet") or files.holds_parquet(spark, path)
 
 
 def _read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +56,7 @@ def _read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
     """One input's lines with their order: by ``file``, ``block`` of the file and ``place``."""
-    if is_parquet(path):
+    if is_parquet(spark, path):
         archive = _read_archive(spark, path).withColumnRenamed("line_no", "place")
         return archive.withColumns({"file": F.lit(""), "block": F.lit(0).cast("bigint")})
     return spark.read.text(path, lineSep=LINE_END).select(

@@ -7,6 +7,7 @@ With ``strict``, any bad line fails the job instead.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from corater.functions.ratings import is_usable
 from corater.sources import formats
@@ -48,17 +49,37 @@ def read_tab_files(
 
 
 def read_log(spark: SparkSession, path: str, rejected: str | None = None) -> DataFrame:
-    """A rating log with ``line_no``: a ``.parquet`` table as it is, or tab-separated files."""
-    if is_parquet(path):
+    """A rating log with ``line_no``: a Parquet table as it is, or its readable lines of text."""
+    if is_parquet(spark, path):
         return read_table(spark, "rating_log", path)
-    parsed = formats.parse_tab_ratings(read_numbered_lines(spark, [path]))
+    parsed = formats.parse_log_rows(read_numbered_lines(spark, [path]))
     return quarantine(parsed, rejected).select("line_no", *TAB_COLUMNS)
 
 
-def read_log_ratings(spark: SparkSession, path: str, rejected: str | None = None) -> DataFrame:
-    """``user_id``, ``item_id`` and ``rating`` of a log's usable rows, in no particular order."""
-    rows = read_log(spark, path) if is_parquet(path) else read_tab_files(spark, [path], rejected)
-    return rows.where(is_usable()).select(*RATING_COLUMNS)
+def read_whole_log(spark: SparkSession, path: str, garbled: str | None = None) -> DataFrame:
+    """The same with a row for every line, for jobs that judge none.
+
+    A field that cannot be read is null, and its line is also listed in ``garbled``.
+    """
+    if is_parquet(spark, path):
+        return read_table(spark, "rating_log", path)
+    parsed = formats.parse_log_rows(read_numbered_lines(spark, [path]))
+    quarantine(parsed, garbled)
+    return parsed.select("line_no", *TAB_COLUMNS)
+
+
+def read_log_ratings(
+    spark: SparkSession, path: str, rejected: str, numbered: bool = False
+) -> DataFrame:
+    """A log's usable ratings, with ``line_no`` and ``ts`` if ``numbered``; the rest is rejected."""
+    if is_parquet(spark, path):
+        rows = read_table(spark, "rating_log", path).withColumn("fault", F.lit(None))
+    else:
+        lines = read_numbered_lines(spark, [path]) if numbered else read_lines(spark, [path])
+        rows = formats.parse_log_rows(lines)
+    fault = F.coalesce("fault", F.when(~is_usable(), "unusable"))
+    usable = quarantine(rows.withColumn("fault", fault), rejected)
+    return usable.select("line_no", *TAB_COLUMNS) if numbered else usable.select(*RATING_COLUMNS)
 
 
 def read_point_files(

@@ -1,11 +1,14 @@
 """Writers. None replaces existing output: a path that is already in use fails the write."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from datetime import UTC, datetime
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.text import delimited
+from corater.sources import files
 
 TAB_COLUMNS = ("user_id", "item_id", "rating", "ts")
 RESULT_FORMATS = ("parquet", "json", "csv")
@@ -32,14 +35,26 @@ def write_results(rows: DataFrame, path: str, file_format: str = "parquet") -> N
     )
 
 
-def write_lines(rows: DataFrame, line: Column, path: str, folders: Sequence[str] = ()) -> None:
-    """Write one UTF-8 line per row, with a level of subfolders for each of ``folders``."""
+def write_lines(rows: DataFrame, line: Column, path: str, **folders: Iterable[str]) -> None:
+    """Write one UTF-8 line per row, with a level of subfolders for each column in ``folders``.
+
+    Every combination of the listed values gets a folder, with an empty file if it has no rows.
+    """
     rows.select(*folders, line.alias("line")).write.partitionBy(*folders).text(path)
+    for values in product(*folders.values()):
+        folder = "/".join([path, *map("{}={}".format, folders, values)])
+        if not files.exists(rows.sparkSession, folder):
+            files.touch(rows.sparkSession, f"{folder}/part-00000.txt")
 
 
-def write_tab_ratings(ratings: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
+def write_tab_ratings(ratings: DataFrame, path: str, **folders: Iterable[str]) -> None:
     """Write user, item, rating and seconds between tabs, without a header."""
-    write_lines(ratings, delimited("\t", *TAB_COLUMNS), path, folders)
+    write_lines(ratings, delimited("\t", *TAB_COLUMNS), path, **folders)
+
+
+def rejected_in_this_run(folder: str) -> str:
+    """A new place for rejected input, under a folder that a job is run on again and again."""
+    return f"{folder}/rejected_input/{datetime.now(UTC):%Y%m%dT%H%M%S%f}.parquet"
 
 
 def quarantine(parsed: DataFrame, path: str | None, strict: bool = False) -> DataFrame:

@@ -1,15 +1,18 @@
 """What the splitting and export jobs leave on disk. All ratings here are made up."""
 
 import csv
+import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from corater.operators.splits import with_folds
-from corater.plans import preparation, recommending, splitting
+from corater.plans import evaluation, preparation, recommending, splitting
 from corater.sources.dataset import Dataset
-from tests.support import assert_same_rows, read_text, rows_of, sql_rows, write_text
+from tests import odd_tables
+from tests.support import assert_same_rows, read_text, rows_of, run_together, sql_rows, write_text
 
 SORTED_LOG = """
 SELECT line_no, user_id, item_id, rating, ts FROM rating_log
@@ -49,6 +52,57 @@ def test_all_fourteen_standard_sets_are_complete_and_sorted(spark, odd_dir, tmp_
             assert tab_rows(tmp_path / "sets" / f"trial={trial}" / f"split={side}") == expected
 
 
+def test_text_and_parquet_forms_of_a_dirty_log_give_the_same_results(spark, tmp_path):
+    log = [(no, *row[1:]) for no, row in enumerate(odd_tables.build()["rating_log"][:700], 1)]
+    lines = ["\t".join("" if field is None else str(field) for field in row[1:]) for row in log]
+    odd_tables.write_table(tmp_path / "table" / "part-0", "rating_log", log)
+    write_text(tmp_path / "text" / "part-0", lines)
+    jobs = [
+        splitting.make_standard_splits_job,
+        splitting.holdout_split_latest_job,
+        preparation.sort_ratings_job,
+        evaluation.cross_validate_job,
+    ]
+    runs = [lambda _, path, job=job: job(spark, path, f"{path}-{job.__name__}") for job in jobs]
+    forms = [str(tmp_path / "table"), str(tmp_path / "text")]
+    result_of = run_together(spark, product(runs, forms))
+    for run, count in zip(runs, [700, 700, 700, 5]):
+        assert_same_rows(*[result_of(run, form) for form in forms])
+        assert result_of(run, forms[0]).count() == count
+
+
+def test_a_garbled_line_stays_in_the_sorted_log_and_is_reported(spark, tmp_path):
+    log = write_text(tmp_path / "log", ["PAR1\t5\tfour\t30", "1\t\tNaN\t", "2\t3"])
+    preparation.sort_ratings_job(spark, log, str(tmp_path / "out"))
+    assert read_text(tmp_path / "out" / "ratings") == ["\t5\t\t30", "1\t\tNaN\t", "2\t3\t\t"]
+    garbled = spark.read.parquet(str(tmp_path / "out" / "garbled.parquet"))
+    assert_same_rows(garbled["line_no", "fault"], [(1, "bad_user_id"), (3, "too_few_fields")])
+
+
+def test_a_set_without_rows_is_still_written(spark, tmp_path):
+    log = write_text(tmp_path / "log", [f"1\t{item}\t4\t30" for item in range(3)])
+    splitting.make_standard_splits_job(spark, log, str(tmp_path / "out"))
+    sets = sorted((tmp_path / "out" / "sets").glob("trial=*/split=*"))
+    sizes = [spark.read.text(str(folder)).count() for folder in sets]
+    assert sizes == [2, 1, 2, 1, 3, 0, 2, 1, 3, 0, 0, 3, 3, 0]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_raw_lines_are_split_unchanged_and_sorted_by_their_exact_leading_numbers(spark, tmp_path):
+    big = "9" * 60
+    in_order = [f"-{big}1", f"-{big}0", "-10", "-9.55", "-9.5x", "-.05", "x\t-1", "", "+5", "-0.0"]
+    in_order += ["user\titem", "\t2", ".001", "0.01", "1e9", "07\t9", "7.0\t9", " 7\t10"]
+    in_order += ["10", "100", f"{big}0", f"{big}1"]
+    lines = random.Random(1).sample(in_order, len(in_order))
+    inputs = [write_text(tmp_path / "z", lines[:9]), write_text(tmp_path / "a", lines[9:])]
+    splitting.split_raw_rating_files_job(spark, inputs, str(tmp_path / "out"))
+    sets = tmp_path / "out" / "sets"
+    assert len(list(sets.glob("trial=*/split=*"))) == 14
+    assert read_text(sets / "trial=a/split=test") == read_text(sets / "trial=b/split=base")
+    assert read_text(sets / "trial=a/split=test") == in_order
+    assert read_text(sets / "trial=1/split=test") == sorted(lines[:5], key=in_order.index)
+
+
 @pytest.mark.parametrize("count", [1, 3, 13])
 def test_folds_are_consecutive_blocks_of_any_number_of_rows(spark, count):
     rows = spark.range(count).selectExpr("id * id AS line_no")
