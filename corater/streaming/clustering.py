@@ -1,14 +1,16 @@
 """k-means centres that follow a stream of vectors while old points fade."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.operators import kmeans
 from corater.sources.formats import parse_points
 from corater.sources.literals import literal_table
 from corater.sources.readers import DIMENSION
-from corater.sources.tables import AppendTable
-from corater.streaming.runner import Pace, run_stream, watch_lines
+from corater.sources.tables import AppendTable, KeyedTable
+from corater.streaming.runner import Pace, run_stream, watch_deliveries
 
 CLUSTERS = 8
 HALF_LIFE = 2.0
@@ -20,10 +22,11 @@ FIRST_FIT_CONVERGE_DIST = 1.0
 ABANDONED_SHARE = 1e-4
 
 _CENTER_SCHEMA = (
-    "batch_id bigint, cluster int, center array<double>, weight double,"
-    " n_points bigint, cost double"
+    "delivery bigint, cluster int, center array<double>, weight double,"
+    " n_points bigint, cost double, first_batch bigint"
 )
-_REJECTED_SCHEMA = "file_name string, line string, fault string"
+_POINT_SCHEMA = "delivery bigint, vector array<double>"
+_REJECTED_SCHEMA = "delivery bigint, line string, fault string"
 
 
 def stream_kmeans_job(
@@ -35,30 +38,58 @@ def stream_kmeans_job(
     dimension: int = DIMENSION,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Follow arriving files of vectors with k centres, letting old points fade.
+    """Follow numbered deliveries of vectors with k centres, letting old points fade.
+
+    A delivery is the files in a subfolder ``delivery=<n>`` of the inbox. Returns the centres after
+    each delivery that has points. ``weight`` counts a centre's points, each halving in
+    ``half_life`` deliveries. ``n_points`` and ``cost`` are the number and the squared distances of
+    the delivery's points that were nearest to it before it moved, so a rising cost shows drift.
 
-    Returns the centres after every batch. ``weight`` counts a centre's points, each halving in
-    ``half_life`` batches. ``n_points`` and ``cost`` are the number and the squared distances of
-    the batch's points that were nearest to it before it moved, so a rising cost shows drift.
+    When more files of a delivery arrive, it and any later ones are worked out again from their
+    stored points. So the centres do not depend on how deliveries are cut into files or batches.
     """
     if half_life <= 0:
         raise ValueError(f"The half-life must be positive, not {half_life}")
-    history = AppendTable(spark, f"{output}/centers", _CENTER_SCHEMA)
+    history = KeyedTable(spark, f"{output}/centers", _CENTER_SCHEMA, ["delivery"])
+    points = AppendTable(spark, f"{output}/points", _POINT_SCHEMA)
     rejected = AppendTable(spark, f"{output}/rejected", _REJECTED_SCHEMA)
 
     def update(batch_id: int, parsed: DataFrame) -> None:
         rejected.append(batch_id, parsed.where(F.col("fault").isNotNull()))
-        points = parsed.where(F.col("fault").isNull()).select("vector")
-        previous = history.read([batch_id - 1] if batch_id else []).collect()
-        moved = _step(points, sorted(previous), k, 0.5 ** (1 / half_life))
-        rows = [(batch_id, number, *state) for number, state in enumerate(moved)]
-        history.append(batch_id, literal_table(spark, rows, _CENTER_SCHEMA))
+        points.append(batch_id, parsed.where(F.col("fault").isNull()))
+        arrived = [no for (no,) in points.read([batch_id]).select("delivery").distinct().collect()]
+        if not arrived:
+            return
+        known, is_redone = history.read_before(batch_id), F.col("delivery") >= min(arrived)
+        first_batches = dict.fromkeys(arrived, batch_id)
+        first_batches |= dict(known.where(is_redone).select("delivery", "first_batch").collect())
+        latest = known.where(~is_redone).orderBy(F.desc("delivery"), "cluster").take(k)
+        state, rows = [_Center(*row) for row in latest if row.delivery == latest[0].delivery], []
+        for delivery, first in sorted(first_batches.items()):
+            own = points.read(range(first, batch_id + 1)).where(F.col("delivery") == delivery)
+            decay = 0.5 ** ((delivery - state[0].delivery) / half_life) if state else 0.0
+            moved = _step(own.select("vector"), state, k, decay)
+            state = [_Center(delivery, no, *center, first) for no, center in enumerate(moved)]
+            rows += state
+        history.upsert(batch_id, literal_table(spark, rows, _CENTER_SCHEMA))
+
+    parsed = parse_points(watch_deliveries(spark, inbox, pace), dimension)
+    fault = F.when(F.isnull("delivery"), "no_delivery").otherwise(F.col("fault"))
+    run_stream(parsed.withColumn("fault", fault), update, output, pace)
+    return history.read().drop("first_batch")
+
 
-    run_stream(parse_points(watch_lines(spark, inbox, pace), dimension), update, output, pace)
-    return history.read()
+class _Center(NamedTuple):
+    delivery: int
+    cluster: int
+    center: list[float]
+    weight: float
+    n_points: int
+    cost: float
+    first_batch: int
 
 
-def _step(points: DataFrame, previous: list[Row], k: int, decay: float) -> list[tuple]:
+def _step(points: DataFrame, previous: list[_Center], k: int, decay: float) -> list[tuple]:
     """Move each centre to the mean of its faded past and its new points."""
     if not previous:
         clusters = kmeans.fit_several(points, [k], FIRST_FIT_CONVERGE_DIST)[k]

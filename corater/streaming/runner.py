@@ -14,6 +14,14 @@ from corater.sources.dataset import SCHEMAS
 from corater.sources.lines import LINE_END, source_file_name
 from corater.workspace import pin_path, short_lived_pins
 
+# State grows with the stream, so it is kept off the heap unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -39,10 +47,9 @@ def watch_feed(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
 def first_occurrences(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per ``key`` of a stream in which rows with equal keys are copies.
 
-    There is no watermark, because a copy may come any time later. The state holds every key, so
-    a large stream should run with the RocksDB state store. Unlike its batch counterpart, Spark's
-    streaming deduplication shuffles all copies of a key to one task, so each reading task thins
-    out its own copies first.
+    There is no watermark, because a copy may come any time later. The state holds every key.
+    Unlike its batch counterpart, Spark's streaming deduplication shuffles all copies of a key to
+    one task, so each reading task thins out its own copies first.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,6 +85,12 @@ def watch_lines(spark: SparkSession, folder: str, pace: Pace, in_parts: bool = F
     return text.select(F.coalesce(name, F.lit("")).alias("file_name"), F.col("value").alias("line"))
 
 
+def watch_deliveries(spark: SparkSession, folder: str, pace: Pace) -> DataFrame:
+    """``delivery`` and ``line`` of the text files that arrive in subfolders ``delivery=<n>``."""
+    reader = _reader(spark, pace).schema("value string, delivery bigint")
+    return reader.text(folder, lineSep=LINE_END).select("delivery", F.col("value").alias("line"))
+
+
 def run_stream(
     stream: DataFrame,
     apply: Callable[[int, DataFrame], None],
@@ -99,6 +112,8 @@ def run_stream(
             batch.write.parquet(path)
             apply(batch_id, spark.read.schema(batch.schema).parquet(path))
 
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)

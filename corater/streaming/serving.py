@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from corater.functions.dates import date_of_instant
 from corater.operators.incremental import ITEM_PAIR, CellStore, SimilarityStore
-from corater.operators.matrix import merge_cells, to_cells
+from corater.operators.matrix import merge_cells
 from corater.operators.recommender import Recommender
-from corater.operators.skew import salted_join
 from corater.plans.recommending import PAGE, stored_log_model
 from corater.sources.dataset import Dataset
 from corater.sources.readers import read_log_ratings
+from corater.sources.sinks import rejected_in_this_run
 from corater.sources.tables import KeyedTable
 from corater.streaming.runner import Pace, run_stream, watch_events
-from corater.workspace import new_folder, pin
+from corater.workspace import new_folder, pin, pin_path
 
 _LIST_SCHEMA = "user_id bigint, rank int, item_id bigint, score double"
 _ERROR_SCHEMA = (
@@ -42,14 +42,14 @@ def stream_recommendations_job(
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Replace a user's list of new items, from a stored item model, whenever they rate one."""
-    recommender = _deployed(spark, model, log)
+    recommender, log_cells = _deployed(spark, model, log, output)
     arrivals = CellStore(spark, f"{output}/cells")
     lists = KeyedTable(spark, f"{output}/recommendations", _LIST_SCHEMA, ["user_id"])
 
     def update(batch_id: int, events: DataFrame) -> None:
         new, earlier = arrivals.add(batch_id, events)
         users = new.select("user_id").distinct()
-        logged = salted_join(recommender.cells, users, ["user_id"], "left_semi")
+        logged = log_cells.lookup(users, 1)
         cells = pin(merge_cells(new.unionByName(earlier).unionByName(logged)))
         best = replace(recommender, cells=cells).recommend(n, exclude_seen=True)
         lists.upsert(batch_id, best, cleared=users)
@@ -61,12 +61,14 @@ def stream_recommendations_job(
 def stream_prediction_error_job(
     spark: SparkSession, model: str, log: str, feed: str, output: str, pace: Pace = Pace()
 ) -> DataFrame:
-    """Compare each arriving rating with a stored model's score; keep daily error and coverage."""
-    recommender = _deployed(spark, model, log)
+    """Compare each arriving rating with an item model's score; keep daily error and coverage."""
+    recommender, log_cells = _deployed(spark, model, log, output)
     days = KeyedTable(spark, f"{output}/errors", _ERROR_SCHEMA, ["received_on"])
 
     def update(batch_id: int, events: DataFrame) -> None:
-        figures = recommender.predict(events).select(
+        cells = pin(log_cells.lookup(events.select("user_id").distinct(), 1))
+        predicted = replace(recommender, cells=cells).predict(events)
+        figures = predicted.select(
             date_of_instant(F.col("received_at")).alias("received_on"),
             F.lit(1).alias("n_events"),
             F.col("score").isNotNull().cast("int").alias("n_matched"),
@@ -99,8 +101,13 @@ def stream_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_prediction_error_job(spark, *_deployment(spark, data_dir, "live-error"))
 
 
-def _deployed(spark: SparkSession, model: str, log: str) -> Recommender:
-    return Recommender.load(model, pin(to_cells(read_log_ratings(spark, log))))
+def _deployed(
+    spark: SparkSession, model: str, log: str, output: str
+) -> tuple[Recommender, KeyedTable]:
+    """The item model with its lists grouped once, and the log's cells for lookups by user."""
+    store = CellStore(spark, pin_path(spark))
+    cells, _ = store.add(0, read_log_ratings(spark, log, rejected_in_this_run(output)))
+    return Recommender.load(model, cells).with_stored_lists(), store.table
 
 
 def _deployment(spark: SparkSession, data_dir: str, label: str) -> tuple[str, str, str, str]:

@@ -6,6 +6,7 @@ All names, profiles and corrupted lines here are made up for the tests.
 import datetime
 import math
 import random
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ SCHEMAS = {
     "train_lines": _LINES,
     "test_lines": _LINES,
     "point_lines": _LINES,
+    "point_feed": {"line_no": pa.int64(), "delivery": pa.int32(), "line": pa.string()},
     "tab_lines": {"line_no": pa.int64(), "file_name": pa.string(), "line": pa.string()},
     "raters": {
         "user_id": pa.int64(),
@@ -78,6 +80,7 @@ def build() -> dict[str, list[tuple]]:
             )
             for _ in range(500)
         ],
+        "point_feed": _numbered(chance, zip(cycle([1, 2, 5]), _point_lines(chance))),
     }
 
 

@@ -1,5 +1,6 @@
 """Streams that arrive in parts, stop halfway and resume end like one batch over everything."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 
 from corater.operators.matrix import Axis
 from corater.operators.sampling import cap_interactions
+from corater.operators.scoring import Evidence
 from corater.plans.common_sql import USABLE
 from corater.plans.recommending import stored_log_model
 from corater.sources.dataset import SCHEMAS, Dataset
@@ -56,6 +58,7 @@ def test_each_event_is_kept_or_quarantined_once(spark, interrupted, odd_dir, tmp
     rejected = AppendTable(spark, str(tmp_path / "out" / "rejected"), SCHEMAS["rating_feed"])
     unusable = f"SELECT DISTINCT * FROM rating_feed WHERE ({USABLE}) IS NOT TRUE"
     assert_same_rows(rejected.read(), sql_rows(unusable, odd_dir))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "out/checkpoint/offsets/0").read_text()
 
 
 def test_daily_charts_are_revised_by_late_events(interrupted, odd_dir):
@@ -92,9 +95,19 @@ def test_a_list_disappears_when_its_user_has_rated_everything(spark, deployment,
     assert sizes == [10, 0]
 
 
-def test_daily_errors_add_up_across_batches(interrupted, deployment, odd_dir):
+def test_daily_errors_add_up_and_lists_are_grouped_once_per_start(
+    interrupted, deployment, odd_dir, monkeypatch
+):
+    were_stored, lists = [], Evidence.lists
+
+    def watched_lists(evidence):
+        were_stored.append(evidence.stored_lists is not None)
+        return lists(evidence)
+
+    monkeypatch.setattr(Evidence, "lists", watched_lists)
     days = interrupted(serving.stream_prediction_error_job, "errors", *deployment)
     assert_matches_sql(days, results_sql.STREAM_PREDICTION_ERROR, odd_dir)
+    assert were_stored == [False, True, False, True, False, True, True]
 
 
 def test_arriving_text_files_are_loaded_exactly_once(spark, tmp_path):
@@ -138,15 +151,29 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, odd_dir, tmp_
 def follow(spark, tmp_path, deliveries, half_life):
     """The two centres and their weights after each delivery of one-dimensional points."""
     for no, points in enumerate(deliveries):
-        write_text(tmp_path / "inbox" / f"{no}.txt", map(str, points))
+        write_text(tmp_path / "inbox" / f"delivery={no}" / "points.txt", map(str, points))
         folders = str(tmp_path / "inbox"), str(tmp_path / "out")
         history = stream_kmeans_job(spark, *folders, k=2, half_life=half_life, dimension=1)
     states = [[] for _ in deliveries]
     for row in history.orderBy("center").collect():
-        states[row.batch_id].append((row.center[0], row.weight))
+        states[row.delivery].append((row.center[0], row.weight))
     return states
 
 
+def test_centres_do_not_depend_on_how_deliveries_are_cut_or_when_their_files_come(spark, tmp_path):
+    def centers(name, files, pace):
+        for no, (delivery, points) in enumerate(files):
+            path = tmp_path / name / f"delivery={delivery}" / f"{no}.txt"
+            os.utime(write_text(path, map(str, points)), (time.time() + no - 99,) * 2)
+        folders = str(tmp_path / name), str(tmp_path / f"{name}-out")
+        return stream_kmeans_job(spark, *folders, k=2, half_life=1, dimension=1, pace=pace)
+
+    whole = centers("whole", [(1, [0, 2, 100, 102]), (3, [4, 4, 4])], Pace())
+    pieces = centers("cut", [(1, [0, 2]), (3, [4]), (1, [100, 102]), (3, [4, 4])], FILE_BY_FILE)
+    assert_same_rows(pieces, whole)
+    assert_same_rows(whole.where("delivery = 3").select("weight"), [(3.5,), (0.5,)])
+
+
 def test_centres_are_means_in_which_old_points_fade(spark, tmp_path):
     states = follow(spark, tmp_path, [["broken"], [0, 2, 100, 102], [4, 4, 4]], half_life=1)
     assert states[0] == []
