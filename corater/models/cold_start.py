@@ -16,11 +16,15 @@ from corater.operators.skew import salted_join
 from corater.workspace import pin
 
 PLAUSIBLE_AGES = (5, 110)
+PLAUSIBLE_YEARS = (1870, 2199)
 YEARS_PER_AGE_BAND = 5
 YEARS_PER_ERA = 10
 
-# Only the most common traits get a weight, so odd values cannot make the model grow.
-MAX_TRAITS = 512
+# Open-ended fields are hashed, so that every value has a weight and the model stays within the
+# 4,096 features of MLlib's exact solver.
+OCCUPATION_SLOTS = 3_000
+GENRE_SLOTS = 1_000
+
 PENALTY = 0.01
 
 
@@ -42,7 +46,7 @@ class ColdStartModel:
             constant = f"SELECT *, double({MIDDLE_RATING}) AS prediction FROM __THIS__"
             return cls(PipelineModel([SQLTransformer(statement=constant)]))
         stages = [
-            CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS),
+            CountVectorizer(inputCol="traits", outputCol="features"),
             LinearRegression(weightCol="n", regParam=PENALTY, solver="normal"),
         ]
         return cls(Pipeline(stages=stages).fit(examples))
@@ -66,13 +70,17 @@ class ColdStartModel:
 def _with_traits(rows: DataFrame, raters: DataFrame, films: DataFrame) -> DataFrame:
     """Add ``traits``, words such as ``age=6``. A missing value is a trait of its own."""
     age = F.when(F.col("age").between(*PLAUSIBLE_AGES), F.col("age"))
+    year = F.when(F.year("release_date").between(*PLAUSIBLE_YEARS), F.year("release_date"))
+    occupation = F.pmod(F.xxhash64(tidy_occupation()), F.lit(OCCUPATION_SLOTS))
     personal = {
         "age": F.floor(age / YEARS_PER_AGE_BAND),
         "gender": tidy_gender(),
-        "occupation": F.nullif(tidy_occupation(), F.lit("")),
+        "occupation": F.when(tidy_occupation() != "", occupation),
     }
-    era = _trait("era", F.floor(F.year("release_date") / YEARS_PER_ERA))
-    genres = F.transform("genre_flags", lambda flag, no: F.when(flag == 1, _trait("genre", no)))
+    era = _trait("era", F.floor(year / YEARS_PER_ERA))
+    genres = F.transform(
+        "genre_flags", lambda flag, no: F.when(flag == 1, _trait("genre", no % GENRE_SLOTS))
+    )
     of_user = F.array(*[_trait(name, value) for name, value in personal.items()])
     of_film = F.array_compact(F.concat(F.array(era), F.coalesce(genres, F.array())))
     joined = rows

@@ -1,22 +1,25 @@
 """Very similar sparse vectors, found by MinHash banding and then measured exactly.
 
 A vector is the rows of one ``id``: a ``value`` for each of its ``via_id`` members. Two vectors
-are compared only if they agree on all hashes of some band, and never just because of one minor
-member that they share. Hashing can only miss pairs; every reported figure is exact.
+are compared only if they agree on all hashes of some band. Where popular members crowd such a
+bucket, they must also share one of their rarer members, as all similar vectors do. Hashing can
+only miss pairs; every reported figure is exact.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.functions.measures import cosine
 from corater.functions.numbers import round_half_up, unit_hash
 from corater.operators.sampling import SEED
 from corater.operators.similarity import SIMILARITY_DECIMALS
-from corater.operators.skew import salted_join, task_count, tile_stripes, tiled_join
+from corater.operators.skew import lookup_stripes, salted_join, task_count, tile_stripes, tiled_join
 from corater.workspace import pin
 
+_DESCRIBED = ("id", "size", "squares")
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -40,7 +43,8 @@ def similar_sets(
     """Pairs of sets with ``n_common`` and ``jaccard``. Equal sets are never missed."""
     jaccard = F.col("n_common") / (F.col("size_a") + F.col("size_b") - F.col("n_common"))
     vectors = members.withColumn("value", F.lit(1.0))
-    pairs = _similar_pairs(vectors, jaccard, min_jaccard, min_size, banding)
+    shares = min_jaccard, 2 * min_jaccard / (1 + min_jaccard)
+    pairs = _similar_pairs(vectors, jaccard, min_jaccard, shares, min_size, banding)
     return pairs.withColumnRenamed("similarity", "jaccard")
 
 
@@ -50,13 +54,23 @@ def similar_vectors(
     """Pairs of vectors with the ``similarity`` (cosine) of the whole vectors."""
     measure = cosine(F.col("product"), F.col("squares_a"), F.col("squares_b"))
     rounded = round_half_up(measure, SIMILARITY_DECIMALS)
-    return _similar_pairs(vectors, rounded, min_cosine, min_size, banding).drop("n_common")
+    shares = min_cosine**2, min_cosine
+    return _similar_pairs(vectors, rounded, min_cosine, shares, min_size, banding).drop("n_common")
 
 
 def _similar_pairs(
-    vectors: DataFrame, measure: Column, threshold: float, min_size: int, banding: Banding
+    vectors: DataFrame,
+    measure: Column,
+    threshold: float,
+    shares: tuple[float, float],
+    min_size: int,
+    banding: Banding,
 ) -> DataFrame:
-    """Search among one original of each group of equal vectors, then add the copies back."""
+    """Search among one original of each group of equal vectors, then add the copies back.
+
+    To reach the threshold, common members must carry the first of ``shares`` of both vectors'
+    squares, and the second of at least one's.
+    """
     vectors = pin(vectors.select("id", "via_id", "value"))
     copies = pin(_with_originals(vectors, min_size))
     originals = copies.where(F.col("id") == F.col("original"))
@@ -67,7 +81,8 @@ def _similar_pairs(
     # similar only if it carries this much of each.
     can_suffice = F.col("lone_weight") >= threshold**2 * F.col("squares")
     buckets = buckets.where(F.col("lone_weight").isNull() | can_suffice)
-    candidates = _candidates(pin(buckets.select("bucket", "id", "size", "squares")))
+    buckets = pin(buckets.select("bucket", "id", "size", "squares"))
+    candidates = _candidates(buckets, searched, shares)
 
     measured = _overlaps(pin(candidates), vectors)
     with_itself = originals.where("has_copies").select(
@@ -102,15 +117,39 @@ def _with_originals(vectors: DataFrame, min_size: int) -> DataFrame:
     return salted_join(described, groups, ["digest"]).drop("digest")
 
 
-def _candidates(buckets: DataFrame) -> DataFrame:
-    """The distinct pairs that share a bucket, the shorter vector on side a."""
-    left, right = (buckets.select("bucket", *_side(side)) for side in "ab")
-    stripes = tile_stripes(buckets, ["bucket"])
-    met = tiled_join(left, right, ["bucket"], (stripes, stripes))
-    is_first = (F.col("size_a") < F.col("size_b")) | (
-        (F.col("size_a") == F.col("size_b")) & (F.col("id_a") < F.col("id_b"))
-    )
-    return met.where(is_first).drop("bucket").distinct()
+def _candidates(buckets: DataFrame, vectors: DataFrame, shares: tuple[float, float]) -> DataFrame:
+    """The distinct pairs to compare, the shorter vector on side a.
+
+    A bucket of two is a pair. A larger one is divided by member: two similar vectors meet at their
+    rarest common one, from which on both still have their ``shares`` left.
+    """
+    of_both, of_one = (share * (1 - 1e-8) for share in shares)
+    sizes = pin(buckets.groupBy("bucket").count().where("count > 1"))
+    shared = pin(salted_join(buckets, sizes, ["bucket"]))
+    rare = pin(_with_rest(vectors).where(F.col("rest") >= of_both))
+    couples = shared.where("count = 2").withColumns({"member": F.lit(0), "rest": F.lit(1.0)})
+    places = pin(tiled_join(shared.where("count > 2"), rare, ["id"]).unionByName(couples))
+
+    key, vector = ["bucket", "member"], F.struct("size", "id", "squares")
+    leading = places.where(F.col("rest") >= of_one).select(*key, vector.alias("one"))
+    met = tiled_join(leading, places.select(*key, vector.alias("other")), key)
+    sides = {"a": F.least("one", "other"), "b": F.greatest("one", "other")}
+    columns = [sides[side][name].alias(f"{name}_{side}") for side in sides for name in _DESCRIBED]
+    return met.where("one.id != other.id").select(*columns).distinct()
+
+
+def _with_rest(vectors: DataFrame) -> DataFrame:
+    """For each ``member`` of a vector, the share of its squares in members about as common or more.
+
+    Members are ordered only by the binary magnitude of their frequency, so no vector is sorted.
+    """
+    levels = vectors.groupBy("via_id").agg(F.floor(F.log2(F.count("*"))).alias("level"))
+    members = pin(salted_join(vectors, pin(levels), ["via_id"]))
+    whole, weight = Window.partitionBy("id"), F.sum("weight")
+    rest = weight.over(whole.orderBy(F.desc("level"))) / weight.over(whole)
+    weights = members.groupBy("id", "level").agg(F.expr("sum(value * value)").alias("weight"))
+    rests = salted_join(members, weights.withColumn("rest", rest), ["id", "level"])
+    return rests.select("id", F.xxhash64("via_id").alias("member"), "rest")
 
 
 def _buckets(vectors: DataFrame, banding: Banding) -> DataFrame:
@@ -147,14 +186,10 @@ def _overlaps(candidates: DataFrame, vectors: DataFrame) -> DataFrame:
     side_a, side_b = (
         vectors.withColumnsRenamed({"id": f"id_{side}", "value": f"value_{side}"}) for side in "ab"
     )
-    return (
-        tiled_join(candidates, side_a, ["id_a"])
-        .join(side_b, ["id_b", "via_id"])
-        .groupBy(*candidates.columns)
-        .agg(
-            F.count("*").alias("n_common"),
-            F.sum(F.col("value_a") * F.col("value_b")).alias("product"),
-        )
+    sought, stripes = tiled_join(candidates, side_a, ["id_a"]), lookup_stripes(candidates, ["id_b"])
+    common = salted_join(sought, side_b, ["id_b", "via_id"], stripes=stripes)
+    return common.groupBy(*candidates.columns).agg(
+        F.count("*").alias("n_common"), F.sum(F.col("value_a") * F.col("value_b")).alias("product")
     )
 
 
@@ -176,4 +211,4 @@ def _with_copies(found: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def _side(side: str) -> list[Column]:
-    return [F.col(name).alias(f"{name}_{side}") for name in ("id", "size", "squares")]
+    return [F.col(name).alias(f"{name}_{side}") for name in _DESCRIBED]

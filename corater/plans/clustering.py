@@ -1,5 +1,6 @@
 """k-means on raw vectors and on users' genre tastes."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,9 @@ CLUSTER_COUNTS = (2, 4, 8, 16)
 SEGMENTS = 6
 SEGMENT_CONVERGE_DIST = 1e-3
 
+# Ratings above two to this power are measured in a larger unit, so that their squares stay finite.
+SAFE_EXPONENT = 400
+
 _CLUSTER_SCHEMA = "cluster int, center array<double>, n_points bigint, cost double"
 
 
@@ -63,7 +67,9 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six segments of users who favour the same genres, and how typical each member is."""
     data = Dataset(spark, data_dir)
-    cells = pin(to_cells(data.ratings()))
+    largest = data.ratings().agg(F.max(F.abs("rating"))).first()[0] or 0.0
+    unit = 2.0 ** max(math.frexp(largest)[1] - SAFE_EXPONENT, 0)
+    cells = pin(to_cells(data.ratings().withColumn("rating", F.col("rating") / unit)))
     profiles = pin(taste_profiles(cells, data.table("films"), data.table("genres")))
     segments = kmeans.fit(profiles, SEGMENTS, SEGMENT_CONVERGE_DIST)
     typical = F.get(kmeans.as_column([segment.mean for segment in segments]), "cluster")
@@ -71,7 +77,7 @@ def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id",
         "n_ratings",
         F.col("cluster").alias("segment"),
-        F.sqrt(squared_distance(F.col("vector"), typical)).alias("distance"),
+        (F.sqrt(squared_distance(F.col("vector"), typical)) * unit).alias("distance"),
     )
 
 

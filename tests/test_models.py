@@ -1,15 +1,17 @@
 """Learned models beat their baselines on later ratings and agree with direct solutions."""
 
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pytest
 
-from corater import Recommender, Settings
+from corater import Axis, Recommender, Settings
 from corater.models import neighbor_weights
 from corater.models.blend import fit_blend
 from corater.models.cold_start import ColdStartModel
+from corater.models.factors import FactorModel
 from corater.plans import learning
 from corater.plans.common_sql import EVENTS, LOG, LOG_ITEM_NEIGHBORS, LOG_USER_SCORES
 from corater.plans.evaluation_sql import EVENTS_WITH_PREDICTORS
@@ -82,6 +84,19 @@ def test_a_stored_cold_start_model_predicts_as_the_fitted_one(spark, odd_dir, tm
     assert_same_rows(again, fitted)
 
 
+def test_each_of_700_occupations_bears_on_the_prediction(spark, odd_dir):
+    people = spark.range(700).selectExpr("id AS user_id", "30 age", "'F' gender", "'job' || id job")
+    raters = people.withColumnRenamed("job", "occupation")
+    cells = people.selectExpr("user_id", "1L item_id", "1L n", "if(user_id % 2 = 0, 2d, 4d) total")
+    films = Dataset(spark, odd_dir).table("films")
+    predicted = ColdStartModel.fit(cells, raters, films).predict(cells, raters, films)
+    ratings, predictions = np.array(rows_of(predicted.select("total", "prediction"))).T
+    # Occupations that share a hash share a weight, and get the mean of their ratings.
+    for prediction in set(predictions):
+        assert ratings[predictions == prediction].mean() == pytest.approx(prediction, abs=0.05)
+    assert np.mean(np.abs(predictions - ratings) < 0.05) > 0.85
+
+
 def rated_items(source, data_dir):
     rated = defaultdict(set)
     for user, item in sql_rows(f"SELECT user_id, item_id FROM {source}", data_dir):
@@ -113,10 +128,24 @@ def test_factor_recommendations_hit_twice_as_often_as_popular_items(result_of, m
     assert hits >= 2 * popular_hits
 
 
+def test_factor_lists_hold_nine_in_ten_of_the_models_true_best(spark, medium_dir, tmp_path):
+    log = Dataset(spark, medium_dir).path("rating_log")
+    found = learning.factor_model_recommend_job(spark, log, str(tmp_path))
+    listed, rated = set(rows_of(found["user_id", "item_id"])), rated_items(LOG, medium_dir)
+    model = FactorModel.load(spark, str(tmp_path / "model"))
+    users, items = (dict(rows_of(model.tables[axis][axis.column, "factors"])) for axis in Axis)
+    ids, factors, hits = np.array(list(items)), np.array(list(items.values())), []
+    for user, taste in users.items():
+        ranked = [item for item in ids[np.argsort(-factors @ taste)] if item not in rated[user]]
+        hits += [(user, item) in listed for item in ranked[:10]]
+    assert np.mean(hits) >= 0.9
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_factor_lists_are_full_even_where_the_shortlist_runs_dry(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("corater.operators.vector_index.CELL_SIZE", 3)
-    monkeypatch.setattr("corater.operators.vector_index.TOP_LEVEL_SIZE", 40)
+    monkeypatch.setattr("corater.models.factors.ITEMS_PER_CELL", 8)
+    job = partial(learning.factor_model_recommend_job, probes=1)
+    monkeypatch.setattr(learning, "factor_model_recommend_job", job)
     tables = odd_tables.build()
     nearly_everything = enumerate(odd_tables.ITEMS, 10**6)
     tables["rating_log"] += [(line_no, 77, item, 3.0, 0) for line_no, item in nearly_everything]
