@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corater.plans import (
     clustering,
+    erasure,
     evaluation,
     graphs,
     learning,
@@ -44,6 +45,7 @@ _MODULES = (
     recommending,
     evaluation,
     maintenance,
+    erasure,
     graphs,
     clustering,
     search,

@@ -6,6 +6,7 @@ import pytest
 
 from corater import cli
 from corater.plans import (
+    erasure_sql,
     evaluation_sql,
     graphs_sql,
     learning_sql,
@@ -29,6 +30,7 @@ SQL_MODULES = (
     recommending_sql,
     evaluation_sql,
     maintenance_sql,
+    erasure_sql,
     graphs_sql,
     learning_sql,
     results_sql,

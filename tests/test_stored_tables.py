@@ -13,7 +13,7 @@ from corater.operators.incremental import (
     NeighborStore,
     SimilarityStore,
 )
-from corater.plans import maintenance, maintenance_sql
+from corater.plans import erasure, maintenance, maintenance_sql
 from corater.plans.common_sql import (
     COSINE,
     LOG,
@@ -25,11 +25,13 @@ from corater.plans.common_sql import (
 )
 from corater.sources.dataset import Dataset
 from corater.sources.literals import literal_table
-from corater.sources.tables import AppendTable, KeyedTable
+from corater.sources.sinks import write_table
+from corater.sources.tables import AppendTable, BatchFolders, KeyedTable
 from tests.deliveries import deliver, stopped_before_finishing
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, session_settings, sql_rows
 
 SCHEMA = "key int, value int"
+KINDS = ("changes", "snapshots")
 
 
 def test_an_append_table_ignores_unfinished_and_repeated_batches(spark, tmp_path):
@@ -55,9 +57,26 @@ def test_a_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
         removals = literal_table(spark, zip(cleared), "key int")
         table.upsert(batch_id, literal_table(spark, rows, SCHEMA), removals)
         versions.append([(key, value) for key, values in state.items() for value in values])
-    assert len(list((tmp_path / "snapshots").glob("batch-*"))) == 2
+    for bucket in range(table.buckets):
+        changes, snapshots = (list(tmp_path.glob(f"{kind}/*/bucket={bucket}")) for kind in KINDS)
+        assert len(snapshots) == len(changes) // 3
     for batch_id, expected in enumerate(versions):
         assert_same_rows(table.read_before(batch_id + 1), expected)
+    wanted = literal_table(spark, zip([1, 2, 6]), "key bigint")
+    assert_same_rows(table.lookup(wanted, 8), [row for row in versions[-1] if row[0] in (1, 2, 6)])
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
+    table.upsert(0, spark.range(1_000).selectExpr("int(id) AS key", "0 AS value"))
+    change = literal_table(spark, [(7, 1)], SCHEMA)
+    before = table.lookup(change, 1)
+    assert rows_of(before) == [(7, 0)] and len(before.inputFiles()) == 1
+    table.upsert(1, change)
+    assert [len(list(tmp_path.glob(f"{kind}/*/bucket=*"))) for kind in KINDS] == [21, 1]
+    assert_same_rows(table.read(), [(key, int(key == 7)) for key in range(1_000)])
 
 
 def test_similarities_merged_in_parts_and_after_a_stop_equal_a_rebuild(spark, odd_dir, tmp_path):
@@ -90,6 +109,14 @@ def test_a_stopped_refresh_leaves_the_old_lists_and_a_rerun_the_new(spark, odd_d
     assert maintenance.refresh_item_neighbors_job(spark, *paths).isEmpty()
 
 
+def test_two_successive_feeds_give_the_lists_of_one_rebuild(spark, odd_dir, tmp_path):
+    log, store = Dataset(spark, odd_dir).path("rating_log"), str(tmp_path / "store")
+    for part in range(2):
+        maintenance.refresh_item_neighbors_job(spark, log, deliver(tmp_path, part, 2), store)
+    rebuilt = f"SELECT id, neighbor_id, similarity FROM {neighbors(LOG_AND_EVENTS, 'item')}"
+    assert_same_rows(NeighborStore(spark, store).lists(), sql_rows(rebuilt, odd_dir))
+
+
 def test_current_ratings_ignore_batch_order_stops_and_replays(spark, odd_dir, tmp_path):
     log, store = Dataset(spark, odd_dir).path("rating_log"), str(tmp_path / "store")
     first, second = (deliver(tmp_path / "inbox", part, 2) for part in range(2))
@@ -108,6 +135,30 @@ def test_current_ratings_ignore_batch_order_stops_and_replays(spark, odd_dir, tm
     assert_same_rows(rejected.select("event_id"), sql_rows(unusable, odd_dir))
 
 
+def test_erasing_in_steps_and_after_a_stop_equals_a_rebuild(spark, odd_dir, tmp_path):
+    def erase(store, users, output):
+        path = str(tmp_path / f"{users}.parquet")
+        literal_table(spark, zip(users), "user_id bigint").write.parquet(path, "ignore")
+        return erasure.erase_users_job(spark, str(tmp_path / store), path, str(tmp_path / output))
+
+    def stored(name):
+        folder = BatchFolders(spark, str(tmp_path / "c")).latest()
+        return spark.read.parquet(f"{folder}/{name}.parquet")
+
+    erasure.store_log_job(spark, Dataset(spark, odd_dir).path("rating_log"), str(tmp_path / "a"))
+    with stopped_before_finishing("b"):
+        erase("a", (1, 900), "b")
+    erase("a", (1, 900), "b")
+    assert rows_of(erase("b", (1, 901), "c")) == [(900, 901, 1, 0, None)]
+    with pytest.raises(FileExistsError):
+        erase("c", (2,), "c")
+    stays = "coalesce(user_id NOT IN (1, 900, 901), true)"
+    assert_same_rows(stored("log"), sql_rows(f"SELECT * FROM rating_log WHERE {stays}", odd_dir))
+    sums = pair_sums(f"(SELECT * FROM {LOG} WHERE {stays})", "item")
+    rebuilt = f"SELECT id_a, id_b, {COSINE}, co_count FROM {sums} WHERE id_a < id_b"
+    assert_same_rows(stored("similarities"), sql_rows(rebuilt, odd_dir))
+
+
 def test_short_lived_pins_are_removed_and_others_stay(spark):
     def folder_of(table):
         return Path(table.inputFiles()[0].removeprefix("file:")).parent
@@ -119,6 +170,13 @@ def test_short_lived_pins_are_removed_and_others_stay(spark):
     assert lasting.exists() and not brief.exists()
 
 
+def test_releasing_removes_a_pin_but_no_other_table(spark, tmp_path):
+    pinned, own = workspace.pin(spark.range(3)), write_table(spark.range(3), str(tmp_path / "own"))
+    paths = [Path(table.inputFiles()[0].removeprefix("file:")) for table in (pinned, own)]
+    workspace.release(pinned, own)
+    assert [path.exists() for path in paths] == [False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
