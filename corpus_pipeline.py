@@ -4,6 +4,8 @@ Each stage takes all that the one before it kept. Its result is written as Parqu
 folder and read again, so a lost executor costs part of one stage at most.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from corater.llm import settings
@@ -13,6 +15,7 @@ from corater.llm.mixing import mix_sources
 from corater.llm.piece_model import PieceModel
 from corater.llm.pieces import encode_pieces
 from corater.llm.pseudonyms import pseudonymize
+from corater.session import open_session
 from corater.workspace import pin, release
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -69,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs, consumed = pin(stage(spark, docs, sf_dir)), docs
         release(consumed)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a corpus folder and write the token ids as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(open_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
