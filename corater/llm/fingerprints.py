@@ -15,7 +15,7 @@ from corater.llm.columns import computed
 from corater.llm.jaccard import Resemblance, similarity_groups
 from corater.llm.ragged import scramble
 from corater.llm.shingles import SLICE_BYTES, shingle_sets
-from corater.operators.skew import salted_join
+from corater.llm.tables import look_up
 from corater.workspace import pin
 
 # A signature keeps the low 16 bits of each minimum, so unrelated ones agree once in 65,536.
@@ -95,12 +95,12 @@ def near_duplicate_groups(
     """
 
     def sharing_a_band(texts: DataFrame, sizes: DataFrame, _: Resemblance) -> DataFrame:
-        signed = pin(texts.select("node", minhash.signature(F.col("text")).alias("signature")))
+        signed = pin(with_signatures(texts, minhash).drop("text"))
         keys = F.explode(minhash.band_keys(F.col("signature")))
-        bands = signed.select("node", keys.alias("band"))
-        buckets = bands.groupBy("band").agg(F.expr("min(node) < max(node)").alias("is_shared"))
-        shared = pin(buckets.where("is_shared").select("band"))
-        met = salted_join(bands.distinct(), shared, ["band"], "left_semi")
+        bands = signed.select("doc_id", "node", keys.alias("key"))
+        buckets = bands.groupBy("key").agg(F.expr("min(node) < max(node)").alias("is_shared"))
+        shared = pin(buckets.where("is_shared").select("key"))
+        met = look_up(bands, F.col("key"), shared, "left_semi")
         return sizes.join(met.select("node").distinct(), "node")
 
     return similarity_groups(documents, Resemblance(minhash.words, percent), sharing_a_band)

@@ -33,7 +33,7 @@ class Resemblance:
             raise ValueError(f"Need at least one word and 1 to 100 percent: {self}")
 
 
-# Given all rows of ``node`` and ``text``, and each node's ``n_shingles``: the nodes to compare.
+# From rows of ``doc_id``, ``node`` and ``text``, and each node's size: the nodes to compare.
 Screen = Callable[[DataFrame, DataFrame, Resemblance], DataFrame]
 
 
@@ -138,7 +138,6 @@ def _index(
     texts = documents.select("doc_id", text_node().alias("node"), "text")
     count = shingle_count(F.col("text"), rule.words)
     members = pin(texts.select("doc_id", "node", count.alias("n_shingles")))
-    texts = texts.drop("doc_id")
     sizes = members.where("n_shingles > 0").select("node", "n_shingles").distinct()
     nodes = pin(screen(texts, sizes, rule).select(F.col("node").alias("key")))
     screened = look_up(texts, F.col("node"), nodes, "left_semi").dropDuplicates(["node"])
