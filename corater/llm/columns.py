@@ -37,6 +37,15 @@ def computed(
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)
 
 
+def mapped(values: Column, kernel: Kernel, result_type: str, slice_size: int) -> Column:
+    """The same for a kernel without a set-up. Such columns share one Python worker per task."""
+
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([kernel(piece) for piece in _slices(batch, slice_size)])
+
+    return F.arrow_udf(apply, result_type).asNondeterministic()(values)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing any of the same names."""
     name = "_" * (max(map(len, rows.columns)) + 1)

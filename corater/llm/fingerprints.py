@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.llm.columns import computed
+from corater.llm.columns import mapped
 from corater.llm.jaccard import Resemblance, similarity_groups
 from corater.llm.ragged import scramble
 from corater.llm.shingles import SLICE_BYTES, shingle_sets
@@ -40,7 +40,7 @@ class MinHash:
 
         Texts with equal shingle sets have equal signatures, as do all texts without words.
         """
-        return computed(text, lambda: self._signatures, "binary", SLICE_BYTES)
+        return mapped(text, self._signatures, "binary", SLICE_BYTES)
 
     def band_keys(self, signature: Column) -> Column:
         """One hash for each band of a signature."""

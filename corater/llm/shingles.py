@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from corater.llm.columns import computed
+from corater.llm.columns import mapped
 from corater.llm.ragged import Ragged, scramble
 
 # Shingling makes several passes over its arrays, which are quickest while they fit the cache.
@@ -40,7 +40,7 @@ def shingle_set(text: Column, words: int, share: float = 1.0) -> Column:
         sets = shingle_sets(texts, words, share)
         return sets.holding(sets.values.view(np.int64)).to_lists()
 
-    return computed(text, lambda: kernel, "array<bigint>", SLICE_BYTES)
+    return mapped(text, kernel, "array<bigint>", SLICE_BYTES)
 
 
 def shingle_count(text: Column, words: int) -> Column:
@@ -49,4 +49,4 @@ def shingle_count(text: Column, words: int) -> Column:
     def kernel(texts: pa.Array) -> pa.Array:
         return pa.array(shingle_sets(texts, words).lengths)
 
-    return computed(text, lambda: kernel, "bigint", SLICE_BYTES)
+    return mapped(text, kernel, "bigint", SLICE_BYTES)
