@@ -20,6 +20,9 @@ from corater.workspace import pin, release
 # The screen looks at this many times the share of a set that a partner may lack.
 SCREEN_MARGIN = 1.6
 
+# Documents of one group that may share a task when the group's name is joined to them.
+DOCUMENTS_PER_STRIPE = 512
+
 
 @dataclass(frozen=True)
 class Resemblance:
@@ -72,7 +75,7 @@ def similarity_groups(
         members = _grouped_members(documents, rule, screen)
         named = members.where("n_shingles > 0").groupBy("group_id")
         names = named.agg(F.min("doc_id").alias("component_id"))
-        return salted_join(members, names, ["group_id"], "left").select(
+        return _labelled(members, names, "group_id").select(
             "doc_id", "node", "n_shingles", F.expr("coalesce(component_id, doc_id) component_id")
         )
 
@@ -110,7 +113,7 @@ def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()
         identity = F.struct(F.isnull("doc_id"), "doc_id", "node")
         firsts = members.groupBy("group_id").agg(F.min(identity).alias("first"))
         return (
-            salted_join(rows, firsts, ["group_id"])
+            _labelled(rows, firsts, "group_id")
             .withColumn("is_first", identity == F.col("first"))
             .where("NOT is_first OR count > 1")
             .select(F.xxhash64("doc_id", "node").alias("key"), "is_first")
@@ -149,5 +152,9 @@ def _index(
 
 def _grouped_members(documents: DataFrame, rule: Resemblance, screen: Screen) -> DataFrame:
     members, trie = _index(documents, rule, screen)
-    grouped = salted_join(members, trie.groups().withColumnRenamed("id", "node"), ["node"], "left")
+    grouped = _labelled(members, trie.groups().withColumnRenamed("id", "node"), "node")
     return pin(grouped.withColumn("group_id", F.coalesce("group_id", "node")))
+
+
+def _labelled(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    return salted_join(rows, labels, [key], "left", stripe_rows=DOCUMENTS_PER_STRIPE)
