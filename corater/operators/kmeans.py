@@ -113,6 +113,16 @@ def fit_several(
     return {k: _settle(points, _merge_down(pieces, k), k, converge_dist) for k in counts}
 
 
+def cheapest_merge(groups: Sequence[tuple[list[float], float]]) -> tuple[int, int]:
+    """The places of the two groups, each a mean and a size, whose union adds least to the cost."""
+
+    def added_cost(places: tuple[int, int]) -> float:
+        (mean_a, size_a), (mean_b, size_b) = (groups[place] for place in places)
+        return math.dist(mean_a, mean_b) * math.sqrt(size_a * size_b / (size_a + size_b))
+
+    return min(combinations(range(len(groups)), 2), key=added_cost)
+
+
 def _mllib_centers(points: DataFrame, k: int, tolerance: float, seed: int) -> Centers:
     count = points.count()
     if count == 0:
@@ -155,17 +165,9 @@ def _settle(points: DataFrame, centers: Centers, k: int, converge_dist: float) -
 
 
 def _merge_down(pieces: Sequence[Cluster], k: int) -> Centers:
-    """Keep merging the two clusters whose union adds least to the cost (Ward's rule)."""
-
-    def added_cost(pair: tuple) -> float:
-        (mean_a, size_a), (mean_b, size_b) = pair
-        return math.dist(mean_a, mean_b) * math.sqrt(size_a * size_b / (size_a + size_b))
-
     groups = [(piece.mean, piece.n_points) for piece in pieces]
     while len(groups) > k:
-        closest = min(combinations(groups, 2), key=added_cost)
-        for group in closest:
-            groups.remove(group)
-        means, sizes = zip(*closest)
+        first, second = cheapest_merge(groups)
+        means, sizes = zip(groups.pop(first), groups.pop(second - 1))
         groups.append((np.average(means, axis=0, weights=sizes).tolist(), sum(sizes)))
     return sorted(mean for mean, _ in groups)

@@ -160,7 +160,8 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}")
     if stripes is None:
-        stripes = Stripes.none() if fits_broadcast(table) else lookup_stripes(rows, key, stripe_rows)
+        is_small = fits_broadcast(table)
+        stripes = Stripes.none() if is_small else lookup_stripes(rows, key, stripe_rows)
     if not stripes.needed:
         return rows.join(table, list(key), how)
     salted = stripes.assign(rows, "_salt", *exact_columns(rows))

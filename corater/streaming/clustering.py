@@ -1,7 +1,9 @@
 """k-means centres that follow a stream of vectors while old points fade."""
 
+import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ FIRST_FIT_CONVERGE_DIST = 1.0
 # A centre whose weight falls below this share of the heaviest one's has lost its points.
 ABANDONED_SHARE = 1e-4
 
+# The points of a delivery among which a place for a new centre is sought.
+TRIAL_POINTS = 128
+
 _CENTER_SCHEMA = (
     "delivery bigint, cluster int, center array<double>, weight double,"
     " n_points bigint, cost double, first_batch bigint"
@@ -90,19 +95,42 @@ class _Center(NamedTuple):
 
 
 def _step(points: DataFrame, previous: list[_Center], k: int, decay: float) -> list[tuple]:
-    """Move each centre to the mean of its faded past and its new points."""
+    """Move each centre to the mean of its faded past and its new points.
+
+    One more centre is tried where the points are served worst. To make room for it an abandoned
+    centre goes, or else the two that are cheapest to merge become one.
+    """
     if not previous:
         clusters = kmeans.fit_several(points, [k], FIRST_FIT_CONVERGE_DIST)[k]
         return [_moved(cluster, 0.0) for cluster in clusters]
     centers = [row.center for row in previous]
-    weights = [row.weight * decay for row in previous]
-    # A missing or abandoned centre starts afresh at the worst-served point.
-    lightest = weights.index(min(weights))
-    slot = len(centers) if len(centers) < k else lightest
-    if len(centers) < k or weights[lightest] < ABANDONED_SHARE * max(weights):
-        if spare := kmeans.farthest_point(points, centers):
-            centers[slot : slot + 1], weights[slot : slot + 1] = [spare], [0.0]
-    return list(map(_moved, kmeans.summarize(points, centers), weights))
+    weights = [*(row.weight * decay for row in previous), 0.0]
+    moved = list(map(_moved, kmeans.summarize(points, centers + _trial(points, centers)), weights))
+    if len(moved) <= k:
+        return moved
+    weights = [weight for _, weight, *_ in moved]
+    if min(weights) < ABANDONED_SHARE * max(weights):
+        freed = weights.index(min(weights))
+    else:
+        kept, freed = kmeans.cheapest_merge([state[:2] for state in moved])
+        means, *amounts = zip(moved[kept], moved[freed])
+        moved[kept] = np.average(means, axis=0, weights=amounts[0]).tolist(), *map(sum, amounts)
+    moved[freed] = moved[-1]
+    return moved[:-1]
+
+
+def _trial(points: DataFrame, centers: kmeans.Centers) -> kmeans.Centers:
+    """Of some points drawn by hash, the one that would serve the others best as a new centre."""
+    drawn = points.orderBy(F.xxhash64("vector")).take(TRIAL_POINTS)
+    vectors = [row.vector for row in drawn if row.vector not in centers]
+    gaps = [min(math.dist(vector, center) for center in centers) for vector in vectors]
+
+    # A point's own gap counts only to break a tie, or an outlier would always win.
+    def gain(no: int) -> tuple[float, float]:
+        savings = [max(gap - math.dist(one, vectors[no]), 0) for one, gap in zip(vectors, gaps)]
+        return sum(savings[:no] + savings[no + 1 :]), gaps[no]
+
+    return [vectors[max(range(len(vectors)), key=gain)]] if vectors else []
 
 
 def _moved(cluster: kmeans.Cluster, past_weight: float) -> tuple:
