@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.numbers import unit_hash
-from corater.llm.columns import SLICE_SIZE, computed, struct_of, valid_text, with_fields
+from corater.llm.columns import SLICE_SIZE, computed, struct_of, valid_text
 from corater.llm.language_model import LanguageModel, Words, WordSplitter
 from corater.llm.ragged import Ragged
+from corater.llm.tables import with_fields
 
 UNDETERMINED = "und"
 

@@ -4,8 +4,8 @@ Every vector is filed in one bucket of each of a few tables, and buckets are dea
 bounded size. A query travels once to each cell that holds some of its probes. The vectors in those
 buckets are measured exactly, and the best of all tables are merged.
 
-A first round probes for very close neighbours. Its k-th result shows how far the true ones can be
-at most, and a second round probes as many buckets as that distance calls for. A query for which
+A first pass probes for very close neighbours. Its k-th result shows how far the true ones can be
+at most, and a second pass probes as many buckets as that distance calls for. A query for which
 that is too many buckets, or that has found fewer than k vectors, reads all cells instead.
 """
 
@@ -30,7 +30,7 @@ from corater.workspace import pin
 ENTRIES_PER_CELL = 8_192
 QUERIES_PER_TILE = 1_024
 
-# The first round looks for neighbours of at least this cosine.
+# The first pass looks for neighbours of at least this cosine.
 CLOSE_COSINE = 0.85
 
 _VISIT = "cell bigint, query_id bigint, vector array<double>, buckets array<bigint>"

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.llm.columns import with_fields
+from corater.llm.tables import with_fields
 
 ROUNDS = 10
 

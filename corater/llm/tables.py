@@ -1,4 +1,4 @@
-"""Bring decisions back to a corpus, and keep multi-step operators small on disk."""
+"""Attach results to the rows of a corpus, and keep multi-step operators small on disk."""
 
 from collections.abc import Callable
 
@@ -36,6 +36,14 @@ def unpack(packed: DataFrame) -> DataFrame:
     return packed.select(*[F.col("row")[name].alias(name) for name in own], *added)
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a struct as columns, replacing any of the same names."""
+    unused = "_" * (max(map(len, rows.columns)) + 1)
+    rows = rows.withColumn(unused, struct)
+    fields = rows.schema[unused].dataType.names
+    return rows.withColumns({field: F.col(unused)[field] for field in fields}).drop(unused)
+
+
 def pin_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns and remove the tables that it stored on the way.
 

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.llm.columns import computed, struct_of, valid_text, with_fields
+from corater.llm.columns import computed, struct_of, valid_text
 from corater.llm.fingerprints import MinHash
 from corater.llm.ragged import CharacterTable, Ragged
+from corater.llm.tables import with_fields
 from corater.operators.ranking import top_per_group
 from corater.workspace import pin, short_lived_pins
 
