@@ -21,15 +21,18 @@ from corater.operators.numbering import number_rows
 from corater.operators.skew import (
     Stripes,
     cut_into_tiles,
-    lookup_stripes,
     salted_join,
     task_count,
+    tile_stripes,
     tiled_join,
 )
 from corater.workspace import pin, release
 
 SETS_PER_SHARD = 128
 
+# Sets with the same prefix token that may share a task while their visits are planned.
+PREFIXES_PER_STRIPE = 64
+
 # Tokens on either side of one search; every set counts for a few more than it has.
 TOKENS_PER_TILE_SIDE = 100_000
 TOKENS_PER_SET = 200
@@ -63,12 +66,12 @@ class ShardedTrie:
         release(tokens)
         paths = paths.withColumn("shard", F.expr(f"position div {SETS_PER_SHARD}"))
         paths = paths.withColumn("load", F.size("tokens") + TOKENS_PER_SET)
-        return cls(paths, percent, _tile_stripes(paths))
+        return cls(paths, percent, _shard_stripes(paths))
 
     def pairs(self) -> DataFrame:
         """Every similar pair once: ``node_a``, ``node_b``, ``n_common`` and ``n_union``."""
-        prefixes = self._prefixes()
-        visits = self._visits(prefixes, prefixes).where("shard <= own_shard")
+        prefixes, stripes = self._prefixes()
+        visits = self._visits(prefixes, stripes, prefixes).where("shard <= own_shard")
         columns = "node_a bigint, node_b bigint, n_common bigint, n_union bigint"
         return self._search(pin(visits), all_links, columns)
 
@@ -80,8 +83,7 @@ class ShardedTrie:
         then outside a token's largest group go on to that token's other shards. Of two similar
         sets in different groups at least one is outside, so no connection is missed.
         """
-        prefixes = self._prefixes()
-        stripes = lookup_stripes(prefixes, ["token"])
+        prefixes, stripes = self._prefixes()
         firsts = prefixes.groupBy("token").agg(F.min("shard").alias("shard"))
         routed = salted_join(prefixes.drop("shard"), firsts, ["token"], stripes=stripes)
         visited = pin(routed.select("node", "shard", "load").distinct())
@@ -99,25 +101,26 @@ class ShardedTrie:
         outsiders = pin(outsiders.where("group_id != largest").select(*prefixes.columns))
         if outsiders.isEmpty():
             return roots
-        visits = self._visits(outsiders, labelled).join(visited, ["node", "shard"], "left_anti")
-        visits = pin(visits)
+        visits = self._visits(outsiders, stripes, labelled)
+        visits = pin(visits.join(visited, ["node", "shard"], "left_anti"))
         if visits.isEmpty():
             return roots
         known = roots.select(F.col("group_id").alias("id_a"), F.col("id").alias("id_b"))
         return component_roots(self._spanning_links(visits).union(known).distinct())
 
-    def _prefixes(self) -> DataFrame:
+    def _prefixes(self) -> tuple[DataFrame, Stripes]:
         """Each set's tokens from which enough of it (``rest``) remains to be a first common one."""
         steps = F.inline(F.arrays_zip("tokens", "rests")).alias("token", "rest")
         tokens = self.paths.select("node", "shard", "size", "load", steps)
-        return tokens.where(self._reaches(F.col("rest"), F.col("size")))
+        prefixes = tokens.where(self._reaches(F.col("rest"), F.col("size")))
+        return prefixes, Stripes.find(prefixes, ["token"], PREFIXES_PER_STRIPE)
 
-    def _visits(self, asking: DataFrame, prefixes: DataFrame) -> DataFrame:
+    def _visits(self, asking: DataFrame, stripes: Stripes, prefixes: DataFrame) -> DataFrame:
         """The shards in which a prefix token could be the first one shared with a partner."""
-        holders = prefixes.groupBy("token", "shard").agg(
-            F.max("rest").alias("most_rest"), F.expr("min(size - rest)").alias("least_passed")
-        )
-        met = tiled_join(asking.withColumnRenamed("shard", "own_shard"), pin(holders), ["token"])
+        bounds = F.max("rest").alias("most_rest"), F.expr("min(size - rest)").alias("least_passed")
+        holders = pin(prefixes.groupBy("token", "shard").agg(*bounds))
+        asking = asking.withColumnRenamed("shard", "own_shard")
+        met = tiled_join(asking, holders, ["token"], (stripes, tile_stripes(holders, ["token"])))
         hopeful = self._reaches(F.least("rest", "most_rest"), F.expr("size + least_passed"))
         return met.where(hopeful).select("node", "own_shard", "shard", "load").distinct()
 
@@ -128,7 +131,7 @@ class ShardedTrie:
         """Run ``find`` on each shard with its visitors, in tiles of bounded size."""
         percent = self.percent
         visitors = visits.select("node", "shard").join(self.paths.drop("shard"), "node")
-        stripes = _tile_stripes(visits), self.shard_stripes
+        stripes = _shard_stripes(visits), self.shard_stripes
         tasks = task_count(visits.sparkSession)
         visitors, stored, tile = cut_into_tiles(visitors, self.paths, ["shard"], stripes, tasks)
         # Fresh names keep Spark from taking the two sides, both read from the paths, for one.
@@ -155,5 +158,5 @@ def _tokens(postings: DataFrame) -> DataFrame:
     return tokens.select("shingle", token.alias("token"), "weight", "frequency")
 
 
-def _tile_stripes(rows: DataFrame) -> Stripes:
+def _shard_stripes(rows: DataFrame) -> Stripes:
     return Stripes.find(rows, ["shard"], TOKENS_PER_TILE_SIDE, F.col("load"))
