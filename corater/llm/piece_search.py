@@ -25,7 +25,7 @@ LONGEST_IN_STEP = 48
 
 REMEMBERED_PAIRS = 1 << 19
 
-_ROOT, _NO_PIECE = 0, -1
+_ROOT, _NO_PIECE, _NEVER = 0, -1, -math.inf
 
 
 @dataclass(frozen=True)
@@ -128,7 +128,7 @@ class Segmenter:
             while (edge := state << 21 | character) not in self._edges and state != _ROOT:
                 state = int(self._automaton.failures[state])
             state = self._edges.get_loc(edge) if edge in self._edges else _ROOT
-            top, chosen, piece = -math.inf, _NO_PIECE, int(self._automaton.outputs[state])
+            top, chosen, piece = _NEVER, _NO_PIECE, int(self._automaton.outputs[state])
             while piece != _NO_PIECE:
                 before = -self._lengths[piece]
                 score = best[before] + self._scores[piece]
@@ -148,10 +148,17 @@ class Segmenter:
         left, right = (self._spellings[piece] for piece in divmod(pair, 1 << 32))
         if not (self._merges_pairs and right):
             return True
-        symbols = list(left + right)
-        while True:
-            scores = [self._priorities.get(a + b, -math.inf) for a, b in pairwise(symbols)]
-            if (top := max(scores, default=-math.inf)) == -math.inf:
-                return symbols == ([left, right] if left else [right])
-            place = scores.index(top)
-            symbols[place] += symbols.pop(place + 1)
+        symbols, priority = list(left + right), self._priorities.get
+        scores = [priority(a + b, _NEVER) for a, b in pairwise(symbols)] + [_NEVER]
+        seam = len(left) - 1
+        while (top := max(scores)) > _NEVER:
+            if (place := scores.index(top)) == seam:
+                return False
+            seam -= place < seam
+            merged = symbols[place] = symbols[place] + symbols.pop(place + 1)
+            del scores[place]
+            if place + 1 < len(symbols):
+                scores[place] = priority(merged + symbols[place + 1], _NEVER)
+            if place:
+                scores[place - 1] = priority(symbols[place - 1] + merged, _NEVER)
+        return symbols == ([left, right] if left else [right])

@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from corater.llm.columns import computed, valid_text
 from corater.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from corater.llm.piece_search import PieceAutomaton, Segmenter
-from corater.llm.ragged import Ragged
+from corater.llm.ragged import CharacterTable, Ragged
 
 # How a piece spells a space, and how the unknown piece is shown.
 SPACE = "▁"
@@ -51,24 +51,33 @@ class PieceEncoder:
         self._normalize = SentencePieceProcessor(model_proto=model.content).normalize
         self._segment, self._unknown = Segmenter(model, automaton), model.unknown
         self._byte_ids = np.array([no for _, no in sorted(model.ids(BYTE).items())])
-        # Words are independent of each other unless some piece reaches across a space.
-        self._cuts_words = not any(SPACE in piece.lstrip(SPACE) for piece in model.ids(NORMAL))
+        longer = [piece for piece in model.ids(NORMAL) if len(piece) > 1]
+        self._joins_others = CharacterTable(set("".join(longer)).__contains__)
+        self._cuts_at_spaces = not any(SPACE in piece.lstrip(SPACE) for piece in longer)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         normalized = map(self._normalize, texts.fill_null("").to_pylist())
         characters = Ragged.code_points(pa.array(normalized, pa.large_string()))
-        is_space = (characters.values == ord(SPACE)) & self._cuts_words
-        starts = np.flatnonzero(characters.opens() | (is_space & ~np.roll(is_space, 1)))
-        words, codes = Ragged(characters.values, np.append(starts, len(is_space))).distinct()
-        ids = self._spelled_out(*self._segment(words)).take(codes)
+        starts = np.flatnonzero(self._opens_word(characters))
+        bounds = np.append(starts, len(characters.values))
+        words, codes = Ragged(characters.values, bounds).distinct()
+        ids = self._with_bytes(*self._segment(words)).take(codes)
         offsets = ids.offsets[np.searchsorted(starts, characters.offsets)]
-        return Ragged(ids.values.astype(np.int32), offsets).to_lists()
-
-    def _spelled_out(self, ids: Ragged, characters: np.ndarray) -> Ragged:
-        """Replace each unknown character by its bytes, or else each run of them by one piece."""
-        is_unknown = ids.values == self._unknown
+        ids, is_unknown = Ragged(ids.values.astype(np.int32), offsets), ids.values == self._unknown
+        return ids.keep(ids.opens() | ~(is_unknown & np.roll(is_unknown, 1))).to_lists()
+
+    def _opens_word(self, characters: Ragged) -> np.ndarray:
+        """Where no piece can reach across: before spaces, and around characters that join none."""
+        is_space = (characters.values == ord(SPACE)) & self._cuts_at_spaces
+        is_alone = self._joins_others(characters.values) == 0
+        is_first_space = is_space & ~np.roll(is_space, 1)
+        return characters.opens() | is_first_space | is_alone | np.roll(is_alone, 1)
+
+    def _with_bytes(self, ids: Ragged, characters: np.ndarray) -> Ragged:
+        """Replace each unknown character by its bytes, if the model has pieces for them."""
         if not len(self._byte_ids):
-            return ids.keep(ids.opens() | ~(is_unknown & np.roll(is_unknown, 1)))
+            return ids
+        is_unknown = ids.values == self._unknown
         spelling = Ragged.utf8(pa.array(map(chr, characters[is_unknown].tolist()), pa.string()))
         widths = np.ones(len(is_unknown), np.int64)
         widths[is_unknown] = spelling.lengths
