@@ -116,13 +116,31 @@ class ShardedTrie:
         return prefixes, Stripes.find(prefixes, ["token"], PREFIXES_PER_STRIPE)
 
     def _visits(self, asking: DataFrame, stripes: Stripes, prefixes: DataFrame) -> DataFrame:
-        """The shards in which a prefix token could be the first one shared with a partner."""
-        bounds = F.max("rest").alias("most_rest"), F.expr("min(size - rest)").alias("least_passed")
-        holders = pin(prefixes.groupBy("token", "shard").agg(*bounds))
+        """The shards in which a prefix token could be the first one shared with a partner.
+
+        A set's tokens mostly lead to the same shards. They are merged as bit masks over blocks of
+        64 shards, so no row is made for each token and shard.
+        """
+        bit = F.expr("shiftleft(1L, int(shard % 64))").alias("bit")
+        holders = pin(
+            prefixes.groupBy("token", "shard")
+            .agg(F.max("rest").alias("most_rest"), F.expr("min(size - rest)").alias("passed"))
+            .groupBy("token", F.expr("shard div 64").alias("block"))
+            .agg(F.collect_list(F.struct(bit, "most_rest", "passed")).alias("shards"))
+        )
+
+        def mark(mask: Column, shard: Column) -> Column:
+            overlap, union = F.least("rest", shard["most_rest"]), F.col("size") + shard["passed"]
+            return mask.bitwiseOR(F.when(self._reaches(overlap, union), shard["bit"]).otherwise(0))
+
         asking = asking.withColumnRenamed("shard", "own_shard")
-        met = tiled_join(asking, holders, ["token"], (stripes, tile_stripes(holders, ["token"])))
-        hopeful = self._reaches(F.least("rest", "most_rest"), F.expr("size + least_passed"))
-        return met.where(hopeful).select("node", "own_shard", "shard", "load").distinct()
+        marked = "filter(sequence(64 * block, 64 * block + 63), no -> getbit(mask, no % 64) = 1)"
+        return (
+            tiled_join(asking, holders, ["token"], (stripes, tile_stripes(holders, ["token"])))
+            .groupBy("node", "own_shard", "load", "block")
+            .agg(F.bit_or(F.aggregate("shards", F.expr("0L"), mark)).alias("mask"))
+            .select("node", "own_shard", "load", F.explode(F.expr(marked)).alias("shard"))
+        )
 
     def _spanning_links(self, visits: DataFrame) -> DataFrame:
         return self._search(visits, spanning_links, "id_a bigint, id_b bigint").distinct()
