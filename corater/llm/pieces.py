@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from corater.llm.columns import computed, valid_text
+from corater.llm.columns import Kernel, computed, struct_of, valid_text
 from corater.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from corater.llm.piece_search import PieceAutomaton, Segmenter
 from corater.llm.ragged import CharacterTable, Ragged
+from corater.llm.tables import with_fields
 
 # How a piece spells a space, and how the unknown piece is shown.
 SPACE = "▁"
@@ -44,6 +45,23 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.withColumn("decoded", texts)
 
 
+def encode_and_decode(documents: DataFrame, model: PieceModel) -> DataFrame:
+    """Add both ``token_ids`` and ``decoded``, with one Python worker per task instead of two."""
+    automaton = PieceAutomaton.of(model)
+
+    def start() -> Kernel:
+        encode, decode = PieceEncoder(model, automaton), PieceDecoder(model)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return struct_of(token_ids=ids, decoded=decode(ids))
+
+        return there_and_back
+
+    both = computed(valid_text(), start, "token_ids array<int>, decoded string")
+    return with_fields(documents, both)
+
+
 class PieceEncoder:
     """Encodes a batch of texts; the ``sentencepiece`` library only normalises them."""
 

@@ -14,7 +14,7 @@ from corater.llm.language import fit_language_model, with_languages
 from corater.llm.mixing import mix_sources
 from corater.llm.neighbors import CosineIndex
 from corater.llm.piece_model import PieceModel
-from corater.llm.pieces import decode_pieces, encode_pieces
+from corater.llm.pieces import encode_and_decode
 from corater.llm.pseudonyms import pseudonymize
 from corater.llm.token_counts import MergeTable, with_token_counts
 from corater.llm.toxicity import learn_lexicon, with_toxicity
@@ -41,7 +41,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = PieceModel.load(settings.vocabulary_path(settings.PIECE_VOCABULARY))
-    return decode_pieces(encode_pieces(_texts(spark, data_dir), model), model).select(
+    return encode_and_decode(_texts(spark, data_dir), model).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "token_ids",
