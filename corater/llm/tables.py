@@ -1,6 +1,7 @@
 """Attach results to the rows of a corpus, and keep multi-step operators small on disk."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,10 +50,19 @@ def pin_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFra
 
     Each of its steps ends in a stored table, so their shuffle files go as soon as the step ends.
     """
-    path, before = pin_path(spark), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    path = pin_path(spark)
+    with _prompt_shuffle_cleanup(spark), short_lived_pins(spark):
+        return write_table(compute(), path)
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    # Only whoever turned it on turns it off, so operators in several threads cannot leave it on.
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        with short_lived_pins(spark):
-            return write_table(compute(), path)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
