@@ -27,6 +27,9 @@ from corater.operators.ranking import top_per_group
 from corater.operators.skew import Stripes, cut_into_tiles, task_count
 from corater.workspace import pin
 
+# High enough that even a small set of queries finds nine in ten of its true neighbours.
+RECALL = 0.98
+
 ENTRIES_PER_CELL = 8_192
 QUERIES_PER_TILE = 1_024
 
@@ -64,7 +67,7 @@ class CosineIndex:
         stripes = Stripes.find(_entries(members, cells), ["cell"], 2 * ENTRIES_PER_CELL)
         return cls(members, k, hashing, cells, stripes)
 
-    def search(self, queries: DataFrame, recall: float = 0.95) -> DataFrame:
+    def search(self, queries: DataFrame, recall: float = RECALL) -> DataFrame:
         """Each query's nearest other ids: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         ``queries`` has the columns of the embeddings. The score is the cosine in double
@@ -85,7 +88,7 @@ class CosineIndex:
         )
         return self._best(self._probe(further, recall).unionByName(close.drop("rank")))
 
-    def measure_recall(self, queries: DataFrame, recall: float = 0.95) -> float:
+    def measure_recall(self, queries: DataFrame, recall: float = RECALL) -> float:
         """The share of the queries' true neighbours that ``search`` finds; 1 if there are none."""
         true = pin(self.search(queries, 1.0))
         missed = true.join(self.search(queries, recall), ["query_id", "vec_id"], "left_anti")
