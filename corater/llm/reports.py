@@ -17,7 +17,7 @@ from corater.llm.piece_model import PieceModel
 from corater.llm.pieces import encode_and_decode
 from corater.llm.pseudonyms import pseudonymize
 from corater.llm.token_counts import MergeTable, with_token_counts
-from corater.llm.toxicity import learn_lexicon, with_toxicity
+from corater.llm.toxicity import ENGLISH, learn_lexicon, with_toxicity
 
 CONTEXT_TOKENS = 512
 
@@ -62,7 +62,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a lexicon that never saw the held-out fifth's labels."""
     texts, held_out = _texts(spark, data_dir), _fold(5) == 0
-    lexicon = learn_lexicon(texts, _read(spark, data_dir, "labels").where(~held_out))
+    labels = _read(spark, data_dir, "labels").where(~held_out)
+    lexicon = learn_lexicon(texts, labels, start=ENGLISH)
     predicted = (F.col("score") >= 0.5).cast("int")
     return with_toxicity(texts, lexicon).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "n_matches"

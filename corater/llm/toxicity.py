@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.llm.columns import computed, struct_of, valid_text
+from corater.llm.columns import Kernel, computed, struct_of, valid_text
 from corater.llm.fingerprints import MinHash
 from corater.llm.ragged import CharacterTable, Ragged
 from corater.llm.tables import with_fields
@@ -50,6 +50,21 @@ HOMOGLYPHS = {
 # Digits and signs that stand in for letters inside a word.
 STAND_INS = str.maketrans("01345789@$!", "oieastbgasi")
 
+# English words, stems and phrases that are abusive in nearly every use.
+STRONG_INSULTS = (
+    "arsehole*, asshole*, bastard*, bitch*, cretin*, cunt*, dickhead*, dimwit*, douchebag*, "
+    "drop dead, dumbass*, fuck*, go to hell, halfwit*, idiot*, imbecile*, jackass*, "
+    "kill yourself, lowlife*, moron*, motherfuck*, piece of shit, scum*, shithead*, slut*, "
+    "twat*, wanker*, whore*"
+).split(", ")
+
+# Those that are often abusive, but also have harmless uses.
+MILD_INSULTS = (
+    "brainless, clown*, coward*, creep, degenerate, disgusting, dumb, filth*, fool, fools, freak, "
+    "garbage, ignorant, jerk, loser*, pathetic, shut up, stupid*, trash*, ugly, useless, vile, "
+    "worthless"
+).split(", ")
+
 # Everyday phrases in which a word that can be an insult is harmless.
 EXCEPTIONS = (
     "clown fish",
@@ -95,7 +110,13 @@ class Lexicon:
             raise ValueError("Weights, the threshold and the padding must be positive")
 
 
-def with_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
+# For text without labels: two strong insults in 200 words score 0.5.
+ENGLISH = Lexicon(
+    {**dict.fromkeys(STRONG_INSULTS, 4.0), **dict.fromkeys(MILD_INSULTS, 2.0)}, threshold=0.02
+)
+
+
+def with_toxicity(documents: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, ``n_words``, ``n_matches`` and their ``weight``.
 
     A null or empty text, like any without a match, scores 0. Every row is scored on its own and
@@ -109,20 +130,28 @@ def learn_lexicon(
     labels: DataFrame,
     sample_rows: int = 20_000,
     max_terms: int = 5_000,
-    exceptions: Sequence[str] = EXCEPTIONS,
+    start: Lexicon = Lexicon({}),
 ) -> Lexicon:
     """Learn terms, weights and the threshold from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     A hash picks at most ``sample_rows`` labelled ids, and copies among their documents count
     once. The terms come from the ``max_terms`` best-attested candidates; each weighs the
     logarithm of how much more frequent it is in toxic texts. Null labels are ignored and an id
-    with both labels is toxic. Unless both labels occur, the lexicon is empty.
+    with both labels is toxic.
+
+    The terms of ``start`` need no attesting, which helps where labels are few: the labels only
+    move their weights, and remove those that prove to be signs of clean text. Unless both labels
+    occur on texts with words, the result is ``start`` itself.
     """
     with short_lived_pins(documents.sparkSession):
         sample = _labelled_sample(documents, labels, sample_rows)
-        lexicon = Lexicon(_telling_terms(sample, max_terms), exceptions)
-        if not lexicon.terms:
-            return lexicon
+        words = _word_counts(sample)
+        totals = words.agg(F.sum("toxic"), F.sum("clean")).first()
+        if not all(totals):
+            return start
+        counts, odds = _term_counts(words), totals[0] / totals[1]
+        terms = _reweighted(start.terms, counts, odds) | _telling_terms(counts, odds, max_terms)
+        lexicon = replace(start, terms=terms)
         density = F.col("weight") / (F.col("n_words") + lexicon.padding_words)
         scored = with_toxicity(sample, lexicon).groupBy(density.alias("density"))
         margins = scored.agg(F.sum(2 * F.col("toxic") - 1)).collect()
@@ -208,34 +237,51 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, rows: int) -> Data
     return pin(top_per_group(signed, ["signature"], order, 1).select("toxic", "text"))
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> dict[str, float]:
-    def start():
+def _word_counts(sample: DataFrame) -> DataFrame:
+    """How many ``toxic`` and how many ``clean`` texts use each ``word``."""
+
+    def start() -> Kernel:
         fold = Folder()
         return lambda texts: pa.array(map(set, fold(texts)), pa.list_(pa.string()))
 
     uses = sample.select("toxic", computed(valid_text(), start, "array<string>").alias("words"))
-    words = pin(
+    return pin(
         uses.select("toxic", F.explode("words").alias("word"))
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     )
-    all_toxic, all_clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not all_toxic or not all_clean:
-        return {}
+
+
+def _term_counts(words: DataFrame) -> DataFrame:
+    """The same counts for each ``term``: every word, and the stems that words share."""
     stems = [
         F.when(F.length("word") >= length, F.concat(F.substring("word", 1, length), F.lit("*")))
         for length in STEM_LENGTHS
     ]
-    toxic, clean, share = F.sum("toxic"), F.sum("clean"), all_toxic / (all_toxic + all_clean)
-    ratio = (toxic / all_toxic) / ((clean + 1) / all_clean)
+    return (
+        words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    )
+
+
+def _reweighted(known: Mapping[str, float], counts: DataFrame, odds: float) -> dict[str, float]:
+    """Update known weights, each worth one toxic use; ``odds`` are those of an average word."""
+    weights = dict(known)
+    for term, toxic, clean in counts.where(F.col("term").isin(list(known))).collect():
+        weights[term] = float(np.log((toxic + 1) / (clean * odds + np.exp(-known[term]))))
+    return {term: weight for term, weight in weights.items() if weight > 0}
+
+
+def _telling_terms(counts: DataFrame, odds: float, max_terms: int) -> dict[str, float]:
+    toxic, clean, share = F.col("toxic"), F.col("clean"), odds / (1 + odds)
+    ratio = toxic / (clean + 1) / odds
     evidence = 2 * sum(
         F.zeroifnull(count * F.log(count / (toxic + clean) / expected))
         for count, expected in ((toxic, share), (clean, 1 - share))
     )
     candidates = (
-        words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
-        .groupBy("term")
-        .agg(ratio.alias("ratio"), evidence.alias("evidence"))
+        counts.select("term", ratio.alias("ratio"), evidence.alias("evidence"))
         .where((F.col("ratio") >= LEAST_RATIO) & (F.col("evidence") >= LEAST_EVIDENCE))
         .orderBy(F.desc("evidence"), F.length("term").desc(), "term")
         .limit(max_terms)

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from corater.llm import reports
-from corater.llm.toxicity import Lexicon, Matcher, learn_lexicon, with_toxicity
+from corater.llm.toxicity import ENGLISH, Lexicon, Matcher, learn_lexicon, with_toxicity
 from corater.sources.literals import literal_table
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -89,6 +89,23 @@ def test_without_both_labels_nothing_is_toxic(spark, labels):
     assert rows_of(with_toxicity(documents, lexicon).select("score")) == [(0.0,), (0.0,)]
 
 
+def test_english_insults_are_known_without_labels(spark):
+    texts = ["Shut up, you 1d10t!", "The trash can is ugly.", "A circus clown and a dumb waiter"]
+    documents = texts_table(spark, texts)
+    scores = sorted(rows_of(with_toxicity(documents).select("doc_id", "score")))
+    assert [score >= 0.5 for _, score in scores] == [True, False, False]
+    only_clean = literal_table(spark, [(1, 0)], LABELS)
+    assert learn_lexicon(documents, only_clean, start=ENGLISH) == ENGLISH
+
+
+def test_labels_move_the_weights_of_known_terms_and_remove_harmless_ones(spark):
+    documents = texts_table(spark, ["one slob", "two slobs", "rare vermin", "more vermin"])
+    labels = literal_table(spark, enumerate([1, 1, 0, 0]), LABELS)
+    start = Lexicon(dict.fromkeys(["slob*", "vermin", "nitwit"], 2.0))
+    learned = learn_lexicon(documents, labels, start=start)
+    assert learned.terms == pytest.approx({"slob*": 2 + np.log(3), "nitwit": 2.0})
+
+
 def test_a_lexicon_is_checked():
     with pytest.raises(ValueError):
         Lexicon({"slob": 0.0})
