@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corater.functions.vectors import mean_vector, squared_distance
+from corater.functions.vectors import mean_vector
 from corater.operators.sampling import SEED
 
 Centers = list[list[float]]
@@ -45,19 +46,15 @@ def as_column(centers: Centers) -> Column:
 
 
 def assign(points: DataFrame, centers: Centers) -> DataFrame:
-    """Add the nearest centre's ``cluster`` number, the ``center`` and the ``distance`` to it."""
-    table = as_column(centers)
-    choices = F.transform(
-        table,
-        lambda center, no: F.struct(
-            squared_distance(F.col("vector"), center).alias("cost"), no.alias("cluster")
-        ),
-    )
-    nearest = points.select("*", F.inline(F.array(F.array_min(choices))))
+    """Add the nearest centre's ``cluster`` number, the ``center`` and the ``distance`` to it.
+
+    Every vector is as long as the centres. Of equally near centres the first wins.
+    """
+    nearest = points.select("*", F.inline(F.array(_nearest(F.col("vector"), centers))))
     return nearest.select(
         *points.columns,
         "cluster",
-        F.get(table, "cluster").alias("center"),
+        F.get(as_column(centers), "cluster").alias("center"),
         F.sqrt("cost").alias("distance"),
     )
 
@@ -123,6 +120,25 @@ def cheapest_merge(groups: Sequence[tuple[list[float], float]]) -> tuple[int, in
     return min(combinations(range(len(groups)), 2), key=added_cost)
 
 
+def _nearest(vector: Column, centers: Centers) -> Column:
+    """The ``cluster`` with the least squared distance (``cost``); NaN counts as the farthest.
+
+    With dozens of centres, lambdas over arrays and spelt-out sums alike take about ten times as
+    long as Arrow batches do.
+    """
+    axes = np.array(centers, np.float64).T
+
+    def search(vectors: pa.Array) -> pa.Array:
+        coordinates = np.asarray(vectors.flatten()).reshape(len(vectors), len(axes)).T
+        with np.errstate(over="ignore", invalid="ignore"):
+            costs = sum((values - axis[:, None]) ** 2 for values, axis in zip(coordinates, axes))
+        least = np.fmin.reduce(costs)
+        cluster = (costs == least).argmax(axis=0).astype(np.int32)
+        return pa.record_batch({"cluster": cluster, "cost": least}).to_struct_array()
+
+    return F.arrow_udf(search, "cluster int, cost double")(vector)
+
+
 def _mllib_centers(points: DataFrame, k: int, tolerance: float, seed: int) -> Centers:
     count = points.count()
     if count == 0:
