@@ -43,6 +43,23 @@ def number_within(
     return numbered.select(*rows.columns, _number().alias(name))
 
 
+def total_before(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], amount: str, name: str
+) -> DataFrame:
+    """Add the sum of ``amount`` over the rows of the group that come earlier by ``order``."""
+    placed = _place(rows, [*group, *order]).withColumn("_group", F.struct(*group))
+    run = ["_range", "_group"]
+    totals = placed.groupBy(*run).agg(F.sum(amount).alias(amount))
+    shifts = totals.select(*run, sum_before(amount, ["_group"], "_range").alias("_shift"))
+    total = F.col("_shift") + sum_before(amount, run, "_slot")
+    return placed.join(shifts, run).select(*rows.columns, total.alias(name))
+
+
+def sum_before(amount: str, group: Sequence[str], order: str) -> Column:
+    """The same as a window, for groups that fit one task and in which no ``order`` repeats."""
+    return F.sum(amount).over(Window.partitionBy(*group).orderBy(order)) - F.col(amount)
+
+
 def values_at(rows: DataFrame, column: str, positions: Callable[[int], Iterable[int]]) -> list:
     """The exact values at a few positions (from 1) of the sorted column, in the order asked.
 

@@ -6,10 +6,11 @@ ordered or divided, and a retried task draws what the lost one drew.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.operators.matrix import PAIR, Axis, rating_counts
+from corater.operators.numbering import sum_before, total_before
 from corater.operators.ranking import top_per_group
 from corater.operators.skew import count_up, salted_join
 from corater.workspace import pin
@@ -17,6 +18,9 @@ from corater.workspace import pin
 MAX_INTERACTIONS = 500
 SEED = 42
 
+# Distinct ratings of one user-item pair that may share a task while they are numbered.
+VALUES_PER_TASK = 4_096
+
 
 def draw(rows: DataFrame, group: str, row_id: str, size: int, seed: int = SEED) -> DataFrame:
     """A uniform sample of at most ``size`` rows per group, numbered by ``draw``.
@@ -46,8 +50,8 @@ def cap_tallies(
 
     The ratings of a user-item pair are numbered from 1, lowest first, and each history keeps
     those with the smallest MD5 of ``seed|user|item|number``. Histories within the cap pass
-    through unhashed. The numbering runs over one row per distinct value, and the hashing of a
-    much-repeated value is spread over many tasks.
+    through unhashed. The numbering runs over one row per distinct value; on a continuous scale it
+    is spread over many tasks, as is the hashing of a much-repeated value.
     """
     history = [axis.column, *scope]
     lengths = tallies.groupBy(*history).agg(F.sum("times").alias("length"))
@@ -55,9 +59,12 @@ def cap_tallies(
     short, long = (
         salted_join(tallies, too_long, history, how) for how in ("left_anti", "left_semi")
     )
-    by_value = Window.partitionBy(*PAIR, *scope).orderBy("rating")
-    lower = F.sum("times").over(by_value) - F.col("times")
-    ratings = count_up(long.withColumn("lower", lower), "times", "copy")
+    pair = [*PAIR, *scope]
+    if tallies.agg(F.approx_count_distinct("rating")).first()[0] <= VALUES_PER_TASK:
+        long = long.withColumn("lower", sum_before("times", pair, "rating"))
+    else:
+        long = total_before(long, pair, ["rating"], "times", "lower")
+    ratings = count_up(long, "times", "copy")
     parts = [F.lit(seed), *map(F.col, PAIR), F.col("lower") + F.col("copy")]
     ticket = F.md5(F.concat_ws("|", *[part.cast("string") for part in parts]))
     kept = top_per_group(ratings.withColumn("ticket", ticket), history, ["ticket"], size)

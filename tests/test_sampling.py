@@ -1,16 +1,18 @@
 """Samples have the right size, are drawn evenly and are the same on every run."""
 
 from collections import Counter, defaultdict
+from hashlib import md5
 from itertools import product
 
 import pytest
 
-from corater.operators.matrix import Axis
-from corater.operators.sampling import cap_interactions
+from corater.operators.matrix import Axis, tally
+from corater.operators.sampling import VALUES_PER_TASK, cap_interactions, cap_tallies
 from corater.plans import preparation
 from corater.plans.common_sql import EVENTS, LOG
 from corater.sources.dataset import Dataset
 from corater.streaming.activity import stream_capped_histories
+from corater.workspace import pin
 from tests.support import assert_same_rows, rows_of, run_together, sql_rows
 
 # Each sampling query with the rows that it draws from.
@@ -57,3 +59,17 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_partitions(spark, odd_dir):
     sample = rows_of(cap_interactions(ratings, Axis.USER, "line_no", 5))
     assert_same_rows(cap_interactions(ratings.repartition(7), Axis.USER, "line_no", 5), sample)
     assert set(rows_of(cap_interactions(ratings, Axis.USER, "line_no", 5, seed=1))) != set(sample)
+
+
+def test_a_pair_with_countless_different_ratings_is_numbered_across_tasks(spark, as_if_huge):
+    count = 3 * VALUES_PER_TASK
+    ratings = spark.range(count).selectExpr(
+        "1L user_id", "if(id % 10 = 0, 8L, 7L) item_id", "double(2 * id DIV 3) rating"
+    )
+    tickets = {}
+    for item in (7, 8):
+        values = [float(2 * no // 3) for no in range(count) if (no % 10 == 0) == (item == 8)]
+        for number, value in enumerate(values, 1):
+            tickets[md5(f"42|1|{item}|{number}".encode()).digest()] = (1, item, value, 1)
+    expected = [tickets[ticket] for ticket in sorted(tickets)[:500]]
+    assert_same_rows(cap_tallies(pin(tally(ratings)), Axis.USER), expected)
