@@ -1,4 +1,8 @@
-"""Columns that are computed in Python, one Arrow batch at a time."""
+"""Columns that are computed in Python, one Arrow batch at a time.
+
+Spark fills a batch with 10,000 rows, which for documents is tens of megabytes, held several times
+over outside the heap. Making such a column lowers the session's limit, unless it has its own.
+"""
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -6,12 +10,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text, or list elements, that a task works on at once. A longer row is never cut.
 SLICE_SIZE = 1 << 21
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * SLICE_SIZE
+
 Kernel = Callable[[pa.Array], pa.Array]
 
 
@@ -33,8 +40,9 @@ def computed(
         kernel = start()
         for batch in batches:
             yield from map(kernel, _slices(batch, slice_size))
+            pa.default_memory_pool().release_unused()
 
-    return F.arrow_udf(apply, result_type).asNondeterministic()(values)
+    return _in_python(values, apply, result_type)
 
 
 def mapped(values: Column, kernel: Kernel, result_type: str, slice_size: int) -> Column:
@@ -43,7 +51,7 @@ def mapped(values: Column, kernel: Kernel, result_type: str, slice_size: int) ->
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(piece) for piece in _slices(batch, slice_size)])
 
-    return F.arrow_udf(apply, result_type).asNondeterministic()(values)
+    return _in_python(values, apply, result_type)
 
 
 def struct_of(**fields: object) -> pa.StructArray:
@@ -51,6 +59,12 @@ def struct_of(**fields: object) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
+def _in_python(values: Column, apply: Callable, result_type: str) -> Column:
+    settings = SparkSession.active().conf
+    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
+    return F.arrow_udf(apply, result_type).asNondeterministic()(values)
+
+
 def _slices(batch: pa.Array, size: int) -> Iterator[pa.Array]:
     measure = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
     reached = np.cumsum(np.asarray(measure(batch).fill_null(0)), dtype=np.int64) // size

@@ -21,6 +21,9 @@ from corater.llm.tables import with_fields
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 
+# Encoding takes some forty times its text in memory, often on executors that earlier jobs filled.
+SLICE_BYTES = 1 << 20
+
 
 def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole text without begin or end tokens.
@@ -30,7 +33,7 @@ def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
     row is encoded on its own and nothing is shuffled.
     """
     automaton = PieceAutomaton.of(model)
-    ids = computed(valid_text(), lambda: PieceEncoder(model, automaton), "array<int>")
+    ids = computed(valid_text(), lambda: PieceEncoder(model, automaton), "array<int>", SLICE_BYTES)
     return documents.withColumn("token_ids", ids)
 
 
