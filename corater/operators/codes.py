@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.operators.matrix import PAIR
-from corater.operators.skew import Stripes, fits_broadcast, lookup_stripes, salted_join
+from corater.operators.sizing import fits_broadcast
+from corater.operators.skew import Stripes, lookup_stripes, salted_join
 from corater.workspace import pin
 
 

@@ -16,14 +16,8 @@ from corater.functions.numbers import rounded_ratio
 from corater.operators.matrix import PAIR
 from corater.operators.ranking import ranked_lists, top_per_group
 from corater.operators.similarity import SIMILARITY_DECIMALS
-from corater.operators.skew import (
-    Stripes,
-    fits_broadcast,
-    salted_join,
-    stripe_of,
-    task_count,
-    tiled_join,
-)
+from corater.operators.sizing import fits_broadcast
+from corater.operators.skew import Stripes, salted_join, stripe_of, task_count, tiled_join
 
 SCORE_DECIMALS = 6
 
@@ -172,7 +166,7 @@ class Evidence:
         return attached.withColumn("list", F.coalesce("brought", "list")).drop("brought")
 
     def _with_lists(self, links: DataFrame) -> DataFrame:
-        """Each link with each ``list`` of its source: by broadcast if small, else tile by tile."""
+        """Each link with each ``list`` of its source: by broadcast if they fit, else in tiles."""
         source, lists = ["source_id", *self.scope], self.lists()
         if fits_broadcast(self.entries):
             return links.join(F.broadcast(lists), source, "left")

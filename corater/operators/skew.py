@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corater.operators.sizing import fits_broadcast, looks_small
 from corater.workspace import pin
 
 # The stripe counts of up to this many hot keys, 12 bytes each, are broadcast; more are shuffled.
@@ -135,13 +136,6 @@ def exact_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if not re.search("double|float|map<", kind)]
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of the table is within the session's broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    conf = table.sparkSession._jsparkSession.sessionState().conf()
-    return int(size) <= conf.autoBroadcastJoinThreshold()
-
-
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -152,15 +146,17 @@ def salted_join(
 ) -> DataFrame:
     """Look ``rows`` up in ``table``, where a key may be very frequent among the rows.
 
-    A table that is small enough is left for Spark to broadcast. Beyond that, the rows of hot
+    A table that ``fits_broadcast`` is left for Spark to broadcast. Beyond that, the rows of hot
     keys are spread over stripes and only those keys' table rows are copied to each stripe.
     Rows that are equal in their ``exact_columns`` share a stripe. A loop can count the rows once
     and pass their ``stripes``. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot be of type {how!r}")
+    is_small = fits_broadcast(table)
+    if not is_small and looks_small(table):
+        table = table.hint("merge")
     if stripes is None:
-        is_small = fits_broadcast(table)
         stripes = Stripes.none() if is_small else lookup_stripes(rows, key, stripe_rows)
     if not stripes.needed:
         return rows.join(table, list(key), how)
