@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from corater.operators.skew import salted_join
 
 PAIR = ["user_id", "item_id"]
+CELL = ["n", "total", "squares", "low", "high"]
 
 
 class Axis(StrEnum):
@@ -97,20 +98,3 @@ def with_min_interactions(ratings: DataFrame, axis: Axis, minimum: int = 2) -> D
     """The rows of users (or items) that have at least ``minimum``, with their ``n_ratings``."""
     active = rating_counts(ratings, axis).where(F.col("n_ratings") >= minimum)
     return salted_join(ratings, active, [axis.column])
-
-
-def histories(ratings: DataFrame, axis: Axis) -> DataFrame:
-    """Each user's or item's whole history as one sorted array of (other id, rating, times).
-
-    This is an export format; no other operator needs a history in one row. Repeats are counted
-    first, so an array grows with the distinct partners and not with the number of ratings.
-    """
-    entry = F.struct(axis.other.column, "rating", "times")
-    return (
-        tally(ratings)
-        .groupBy(axis.column)
-        .agg(
-            F.sum("times").alias("n_ratings"),
-            F.sort_array(F.collect_list(entry)).alias("history"),
-        )
-    )

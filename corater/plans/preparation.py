@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from corater.functions.ratings import is_on_scale, is_usable
 from corater.functions.text import delimited
 from corater.operators.catalog import has_complete_profile
-from corater.operators.matrix import PAIR, Axis, histories, rating_counts, with_min_interactions
+from corater.operators.histories import ENTRIES_PER_CHUNK, histories, history_chunks
+from corater.operators.matrix import PAIR, Axis, rating_counts, with_min_interactions
 from corater.operators.numbering import number_rows
 from corater.operators.sampling import cap_interactions
 from corater.operators.skew import salted_join
 from corater.sources.dataset import Dataset, read_table
 from corater.sources.literals import literal_table
-from corater.sources.readers import read_log, read_rating_files, read_whole_log
+from corater.sources.readers import read_log, read_log_ratings, read_rating_files, read_whole_log
 from corater.sources.sinks import quarantine, write_lines, write_tab_ratings, write_table
 from corater.workspace import new_folder, pin
 
@@ -69,6 +70,19 @@ def sort_ratings_job(spark: SparkSession, log: str, output: str) -> DataFrame:
     return ordered.select("line_no", "pos", *PAIR)
 
 
+def export_histories_job(
+    spark: SparkSession,
+    log: str,
+    output: str,
+    axis: Axis = Axis.USER,
+    chunk_entries: int = ENTRIES_PER_CHUNK,
+) -> DataFrame:
+    """Write every user's or item's whole history as sparse arrays of bounded length."""
+    ratings = read_log_ratings(spark, log, f"{output}/rejected.parquet")
+    chunks = history_chunks(ratings, Axis(axis), chunk_entries)
+    return write_table(chunks, f"{output}/histories.parquet")
+
+
 def clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings of a release, under their new user and item numbers."""
     data = Dataset(spark, data_dir)
@@ -115,6 +129,18 @@ def item_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories(Dataset(spark, data_dir).ratings(), Axis.ITEM)
 
 
+def user_history_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's whole history in chunks of 256 entries, so that no row grows with the data."""
+    log = Dataset(spark, data_dir).path("rating_log")
+    return export_histories_job(spark, log, new_folder(spark, "histories"), Axis.USER)
+
+
+def item_history_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item's whole history in such chunks, also that of an item which everyone rated."""
+    log = Dataset(spark, data_dir).path("rating_log")
+    return export_histories_job(spark, log, new_folder(spark, "histories"), Axis.ITEM)
+
+
 def _capped(data: Dataset, axis: Axis) -> DataFrame:
     sample = cap_interactions(data.ratings(), axis, "line_no")
     return sample.select(axis.column, "draw", "line_no", axis.other.column, "rating", "n_ratings")

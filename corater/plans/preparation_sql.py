@@ -39,5 +39,20 @@ def _histories(owner: str, partner: str) -> str:
     """
 
 
+def _history_chunks(owner: str, partner: str) -> str:
+    return f"""
+    SELECT {owner}, chunk, count(*) OVER (PARTITION BY {owner}) AS n_chunks,
+           CAST(sum(times) AS BIGINT) AS n_ratings,
+           list(struct_pack({partner}, rating, times) ORDER BY {partner}, rating) AS history
+    FROM (SELECT *,
+                 (row_number() OVER (PARTITION BY {owner} ORDER BY {partner}, rating) - 1) // 256
+                     AS chunk
+          FROM (SELECT user_id, item_id, rating, count(*) AS times FROM {LOG} GROUP BY ALL))
+    GROUP BY {owner}, chunk
+    """
+
+
 USER_HISTORIES = _histories("user_id", "item_id")
 ITEM_HISTORIES = _histories("item_id", "user_id")
+USER_HISTORY_CHUNKS = _history_chunks("user_id", "item_id")
+ITEM_HISTORY_CHUNKS = _history_chunks("item_id", "user_id")
