@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 from corater.functions.numbers import rounded_ratio
 from corater.functions.ratings import is_usable
 from corater.operators.codes import IdCodes, has_text_ids
+from corater.operators.crowds import contending_co_ratings
 from corater.operators.matrix import PAIR, Axis, tally, to_cells, totals
 from corater.operators.ranking import top_per_group
 from corater.operators.sampling import MAX_INTERACTIONS, SEED, cap_tallies
 from corater.operators.scoring import SCORE_DECIMALS, WEIGHT_UNITS, Evidence, top_items
-from corater.operators.similarity import Measure, centered, nearest_neighbors, similarities
+from corater.operators.similarity import (
+    Measure,
+    centered,
+    nearest_neighbors,
+    rounded_similarity,
+    sum_co_ratings,
+)
 from corater.operators.skew import salted_join
 from corater.sources.literals import literal_table
 from corater.sources.sinks import write_table
@@ -63,9 +70,30 @@ SUPPORTED_USERS = Settings(Axis.USER, min_support=2)
 
 def neighbor_lists(cells: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> DataFrame:
     """``id``, ``rank``, ``neighbor_id``, ``similarity`` and ``co_count`` from stored cells."""
-    pairs = similarities(cells, settings.axis, settings.measure, scope).drop("n_common")
-    supported = pairs.where(F.col("co_count") >= settings.min_support)
-    return nearest_neighbors(supported, settings.k, scope)
+    axis, measure, k, support = settings.axis, settings.measure, settings.k, settings.min_support
+    sums = sum_co_ratings(contending_co_ratings(cells, axis, measure, k, support, scope), scope)
+    pairs = sums.where(F.col("co_count") >= support).select(
+        *scope, "id_a", "id_b", rounded_similarity(measure).alias("similarity"), "co_count"
+    )
+    return nearest_neighbors(pairs, k, scope)
+
+
+def coded_cells(
+    whole: DataFrame, kept: DataFrame, settings: Settings, scope: Sequence[str] = ()
+) -> tuple[IdCodes, DataFrame, DataFrame]:
+    """The codes of the ids, the stored cells to score from, and those to compare.
+
+    ``whole`` has the tallies of all ratings, and ``kept`` those that sampling left.
+    """
+    scored = kept if settings.axis is Axis.ITEM else whole
+    compared = centered(kept) if settings.measure is Measure.PEARSON else kept
+    codes = IdCodes.of(whole)
+
+    def stored(tallies: DataFrame) -> DataFrame:
+        return pin(codes.encode(to_cells(tallies, scope, "times"), *PAIR))
+
+    cells = stored(scored)
+    return codes, cells, cells if compared is scored else stored(compared)
 
 
 @dataclass(frozen=True)
@@ -102,17 +130,10 @@ class Recommender:
         if settings.max_interactions is not None:
             histories = settings.axis.other
             kept = cap_tallies(whole, histories, settings.max_interactions, settings.seed, scope)
-        scored = kept if settings.axis is Axis.ITEM else whole
-        compared = centered(kept) if settings.measure is Measure.PEARSON else kept
-        codes = IdCodes.of(whole)
-
-        def coded_cells(tallies: DataFrame) -> DataFrame:
-            return pin(codes.encode(to_cells(tallies, scope, "times"), *PAIR))
-
-        cells = coded_cells(scored)
-        training = cells if compared is scored else coded_cells(compared)
-        edges = pin(neighbor_lists(training, settings, scope))
-        return cls(settings, edges, cells, codes, scope, None if scored is whole else whole)
+        codes, cells, compared = coded_cells(whole, kept, settings, scope)
+        edges = pin(neighbor_lists(compared, settings, scope))
+        is_sample = settings.axis is Axis.ITEM and kept is not whole
+        return cls(settings, edges, cells, codes, scope, whole if is_sample else None)
 
     @classmethod
     def load(cls, path: str, cells: DataFrame) -> "Recommender":

@@ -4,7 +4,7 @@ A *co-rating* of two items is a rating x of one with a rating y of the other by
 for two users the roles are swapped. Both measures look at co-ratings only.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from enum import StrEnum
 
@@ -15,7 +15,7 @@ from corater.functions.measures import cosine, pearson
 from corater.functions.numbers import round_half_up
 from corater.operators.matrix import Axis, orient
 from corater.operators.ranking import top_per_group
-from corater.operators.skew import tile_stripes, tiled_join
+from corater.operators.skew import Stripes, tile_stripes, tiled_join
 
 SIMILARITY_DECIMALS = 9
 SUMS = ["co_count", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy"]
@@ -28,14 +28,17 @@ class Measure(StrEnum):
     PEARSON = "pearson"
 
 
-def co_rated_cells(cells: DataFrame, axis: Axis, scope: Sequence[str] = ()) -> DataFrame:
+def co_rated_cells(
+    cells: DataFrame, axis: Axis, scope: Sequence[str] = (), stripes: Stripes | None = None
+) -> DataFrame:
     """The stored ``cells`` that share a ``via_id``, side by side, with ``id_a`` < ``id_b``.
 
     A long history is cut into stripes, and each unordered pair of stripes is one task's tile.
+    A caller that has already found the ``tile_stripes`` can pass them.
     """
     key, rows = ["via_id", *scope], orient(cells, axis)
-    stripes = tile_stripes(rows, key)
-    left, right = (_suffixed(rows, key, side) for side in "ab")
+    stripes = stripes or tile_stripes(rows, key)
+    left, right = (suffixed(rows, key, side) for side in "ab")
     if not stripes.needed:
         return tiled_join(left, right, key, (stripes, stripes)).where("id_a < id_b")
     left = stripes.copy(stripes.assign(left, "stripe_a", "id_a"), "stripe_b")
@@ -54,30 +57,39 @@ def added_co_ratings(
     partners = new.withColumn("is_old", F.lit(False)).unionByName(
         old.withColumn("is_old", F.lit(True))
     )
-    left = _suffixed(orient(new, axis), key, "a")
-    right = _suffixed(orient(partners, axis), key, "b")
+    left = suffixed(orient(new, axis), key, "a")
+    right = suffixed(orient(partners, axis), key, "b")
     met = tiled_join(left, right, key).where("id_a < id_b OR is_old_b AND id_a > id_b")
     return _smaller_id_first(met, orient(new, axis).drop(*key), key)
 
 
-def sum_co_ratings(co_rated: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Per pair: ``SUMS``, the distinct users or items in common, and whether both sides vary.
+def co_rating_sums(counts: Column | None = None) -> dict[str, Column]:
+    """Aggregates over ``co_rated_cells``: ``SUMS``, the cells in common, and whether both vary.
 
     Two cells of m and n ratings stand for m·n co-ratings, whose sums follow from the cells' own.
-    Spark computes only the columns that a later step reads.
+    With ``counts``, only the rows where it holds are taken in.
     """
-    n_a, n_b = F.col("n_a"), F.col("n_b")
-    both_vary = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
-    return co_rated.groupBy(*scope, "id_a", "id_b").agg(
-        F.sum(n_a * n_b).alias("co_count"),
-        F.sum(F.col("total_a") * n_b).alias("sum_x"),
-        F.sum(F.col("total_b") * n_a).alias("sum_y"),
-        F.sum(F.col("squares_a") * n_b).alias("sum_xx"),
-        F.sum(F.col("squares_b") * n_a).alias("sum_yy"),
-        F.sum(F.col("total_a") * F.col("total_b")).alias("sum_xy"),
-        F.count("*").alias("n_common"),
-        both_vary.alias("both_vary"),
-    )
+
+    def over(aggregate: Callable[[Column], Column], term: str) -> Column:
+        return aggregate(F.expr(term) if counts is None else F.when(counts, F.expr(term)))
+
+    a_varies, b_varies = (over(F.min, f"low_{side}") < over(F.max, f"high_{side}") for side in "ab")
+    return {
+        "co_count": over(F.sum, "n_a * n_b"),
+        "sum_x": over(F.sum, "total_a * n_b"),
+        "sum_y": over(F.sum, "total_b * n_a"),
+        "sum_xx": over(F.sum, "squares_a * n_b"),
+        "sum_yy": over(F.sum, "squares_b * n_a"),
+        "sum_xy": over(F.sum, "total_a * total_b"),
+        "n_common": over(F.count, "1"),
+        "both_vary": a_varies & b_varies,
+    }
+
+
+def sum_co_ratings(co_rated: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``co_rating_sums`` of each pair. Spark computes only those that a later step reads."""
+    sums = [total.alias(name) for name, total in co_rating_sums().items()]
+    return co_rated.groupBy(*scope, "id_a", "id_b").agg(*sums)
 
 
 def pair_statistics(cells: DataFrame, axis: Axis, scope: Sequence[str] = ()) -> DataFrame:
@@ -85,11 +97,19 @@ def pair_statistics(cells: DataFrame, axis: Axis, scope: Sequence[str] = ()) ->
     return sum_co_ratings(co_rated_cells(cells, axis, scope), scope)
 
 
-def similarity_of(measure: Measure = Measure.COSINE) -> Column:
-    """The unrounded similarity of a row of ``pair_statistics``."""
+def similarity_of(
+    measure: Measure = Measure.COSINE, sums: Mapping[str, Column] | None = None
+) -> Column:
+    """The unrounded similarity of ``co_rating_sums``, by default those in a row's columns."""
+    value = F.col if sums is None else sums.get
     if Measure(measure) is Measure.COSINE:
-        return cosine(F.col("sum_xy"), F.col("sum_xx"), F.col("sum_yy"))
-    return F.when(F.col("both_vary"), pearson(*map(F.col, SUMS))).otherwise(0.0)
+        return cosine(value("sum_xy"), value("sum_xx"), value("sum_yy"))
+    return F.when(value("both_vary"), pearson(*map(value, SUMS))).otherwise(0.0)
+
+
+def rounded_similarity(measure: Measure, sums: Mapping[str, Column] | None = None) -> Column:
+    """The same, rounded for ranking."""
+    return round_half_up(similarity_of(measure, sums), SIMILARITY_DECIMALS)
 
 
 def similarities(
@@ -104,9 +124,7 @@ def similarities(
     Anything that is ranked should be ``rounded``, so that pairs which tie in exact arithmetic
     do not differ in their last bits.
     """
-    similarity = similarity_of(measure)
-    if rounded:
-        similarity = round_half_up(similarity, SIMILARITY_DECIMALS)
+    similarity = rounded_similarity(measure) if rounded else similarity_of(measure)
     return pair_statistics(cells, axis, scope).select(
         *scope, "id_a", "id_b", similarity.alias("similarity"), "co_count", "n_common"
     )
@@ -148,6 +166,11 @@ def strongest_edges(edges: DataFrame, k: int, scope: Sequence[str] = ()) -> Data
     return top_per_group(edges.sortWithinPartitions("id"), ["id", *scope], order, k)
 
 
+def suffixed(cells: DataFrame, key: Sequence[str], side: str) -> DataFrame:
+    """The cells as one side of a pair: every column but the key's ends in ``_a`` or ``_b``."""
+    return cells.toDF(*[name if name in key else f"{name}_{side}" for name in cells.columns])
+
+
 def _smaller_id_first(met: DataFrame, sided: DataFrame, key: Sequence[str]) -> DataFrame:
     """Swap the two sides' copies of the columns of ``sided`` where ``id_a`` is the larger."""
     swapped = [
@@ -156,7 +179,3 @@ def _smaller_id_first(met: DataFrame, sided: DataFrame, key: Sequence[str]) -> D
         for side, opposite in ("ab", "ba")
     ]
     return met.selectExpr(*key, *swapped)
-
-
-def _suffixed(cells: DataFrame, key: Sequence[str], side: str) -> DataFrame:
-    return cells.toDF(*[name if name in key else f"{name}_{side}" for name in cells.columns])
