@@ -39,7 +39,7 @@ def computed(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = start()
         for batch in batches:
-            yield from map(kernel, _slices(batch, slice_size))
+            yield from map(kernel, slices(batch, slice_size))
             pa.default_memory_pool().release_unused()
 
     return _in_python(values, apply, result_type)
@@ -49,7 +49,7 @@ def mapped(values: Column, kernel: Kernel, result_type: str, slice_size: int) ->
     """The same for a kernel without a set-up. Such columns share one Python worker per task."""
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(piece) for piece in _slices(batch, slice_size)])
+        return pa.concat_arrays([kernel(piece) for piece in slices(batch, slice_size)])
 
     return _in_python(values, apply, result_type)
 
@@ -59,14 +59,19 @@ def struct_of(**fields: object) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
 
-def _in_python(values: Column, apply: Callable, result_type: str) -> Column:
-    settings = SparkSession.active().conf
-    settings.set(BATCH_SETTING, settings.get(BATCH_SETTING, str(BATCH_BYTES)))
-    return F.arrow_udf(apply, result_type).asNondeterministic()(values)
+def limit_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own."""
+    spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
 
 
-def _slices(batch: pa.Array, size: int) -> Iterator[pa.Array]:
+def slices(batch: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Consecutive runs of whole rows, each of about ``size`` bytes or list elements."""
     measure = pc.list_value_length if pa.types.is_nested(batch.type) else pc.binary_length
     reached = np.cumsum(np.asarray(measure(batch).fill_null(0)), dtype=np.int64) // size
     starts = np.flatnonzero(np.diff(reached, prepend=-1))
     return (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+
+def _in_python(values: Column, apply: Callable, result_type: str) -> Column:
+    limit_batches(SparkSession.active())
+    return F.arrow_udf(apply, result_type).asNondeterministic()(values)

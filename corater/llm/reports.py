@@ -11,6 +11,7 @@ from corater.llm import settings
 from corater.llm.chats import format_chats
 from corater.llm.jaccard import Resemblance, similarity_groups
 from corater.llm.language import fit_language_model, with_languages
+from corater.llm.likelihood import CorpusModel
 from corater.llm.mixing import mix_sources
 from corater.llm.neighbors import CosineIndex
 from corater.llm.piece_model import PieceModel
@@ -92,6 +93,17 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymize(_texts(spark, data_dir), settings.pseudonym_key(spark))
 
 
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a context tree that never saw the held-out seventh."""
+    texts, held_out = _texts(spark, data_dir), _fold(7) == 2
+    model = CorpusModel.fit(texts.where(~held_out))
+    return model.score(texts).select(
+        *["doc_id", held_out.alias("held_out"), "n_tokens", "n_known"],
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        *["base_score", "score", "n_bytes", "bits_per_byte"],
+    )
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
