@@ -46,10 +46,11 @@ def leading_number_key(text: Column) -> Column:
     return F.when(digits != "", nonzero).otherwise("0")
 
 
-def csv_quoted(text: Column) -> Column:
+def csv_quoted(text: Column, separator: str = ",") -> Column:
     """The text as one CSV field, in quotes only if it would not read back without them."""
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when((text == "") | text.rlike('[,"\r\n]'), quoted).otherwise(text)
+    is_special = (text == "") | text.contains(separator) | text.rlike('["\r\n]')
+    return F.when(is_special, quoted).otherwise(text)
 
 
 def csv_unquoted(field: Column) -> Column:

@@ -1,19 +1,28 @@
 """Filter, sample, reshape and export a rating log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.ratings import is_on_scale, is_usable
-from corater.functions.text import delimited
+from corater.functions.text import csv_quoted, delimited
 from corater.operators.catalog import has_complete_profile
 from corater.operators.histories import ENTRIES_PER_CHUNK, histories, history_chunks
 from corater.operators.matrix import PAIR, Axis, rating_counts, with_min_interactions
 from corater.operators.numbering import number_rows
 from corater.operators.sampling import cap_interactions
 from corater.operators.skew import salted_join
+from corater.operators.spellings import respell, respellings
 from corater.sources.dataset import Dataset, read_table
 from corater.sources.literals import literal_table
-from corater.sources.readers import read_log, read_log_ratings, read_rating_files, read_whole_log
+from corater.sources.readers import (
+    read_heldout_files,
+    read_log,
+    read_log_ratings,
+    read_rating_files,
+    read_whole_log,
+)
 from corater.sources.sinks import quarantine, write_lines, write_tab_ratings, write_table
 from corater.workspace import new_folder, pin
 
@@ -62,6 +71,31 @@ def export_titled_ratings_job(spark: SparkSession, log: str, films: str, output:
     return read_rating_files(spark, [f"{output}/ratings"]).withColumnRenamed("item_id", "title")
 
 
+def unify_id_spellings_job(
+    spark: SparkSession,
+    training: Sequence[str],
+    held_out: Sequence[str],
+    output: str,
+    strict: bool = False,
+) -> DataFrame:
+    """Rewrite training and held-out files so that each user and item has one spelling in both.
+
+    Case, padding and Unicode form then no longer split a history. No rating is merged or dropped,
+    lines keep their order, and ``respellings.parquet`` records what was replaced by what.
+    """
+    rejected = f"{output}/rejected_training.parquet", f"{output}/rejected_held_out.parquet"
+    trained = read_rating_files(spark, training, rejected[0], strict, numbered=True)
+    tested = read_heldout_files(spark, held_out, rejected[1], strict, numbered=True)
+    labelled = trained.selectExpr("'train' source", "*"), tested.selectExpr("'test' source", "*")
+    lines = pin(labelled[0].unionByName(labelled[1]))
+    unified = pin(respell(lines, write_table(respellings(lines), f"{output}/respellings.parquet")))
+    quoted = unified.withColumns({name: csv_quoted(F.col(name), "|") for name in PAIR})
+    line = delimited("|", *PAIR, "rating")
+    write_lines(unified.where("source = 'train'").orderBy("line_no"), line, f"{output}/training")
+    write_lines(quoted.where("source = 'test'").orderBy("line_no"), line, f"{output}/held_out")
+    return unified
+
+
 def sort_ratings_job(spark: SparkSession, log: str, output: str) -> DataFrame:
     """Write a log as tab-separated files in numeric order of user, then item."""
     rows = read_whole_log(spark, log, f"{output}/garbled.parquet")
@@ -97,6 +131,13 @@ def export_titled_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_titled_ratings_job(spark, data.path("rating_log"), data.path("films"), output)
 
 
+def unify_id_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every good training and held-out line with the standard spellings of its user and item."""
+    data = Dataset(spark, data_dir)
+    training, held_out = [data.path("train_lines")], [data.path("test_lines")]
+    return unify_id_spellings_job(spark, training, held_out, new_folder(spark, "spellings"))
+
+
 def sort_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row's position in the sorted export."""
     log = Dataset(spark, data_dir).path("rating_log")

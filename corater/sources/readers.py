@@ -20,11 +20,19 @@ DIMENSION = 8
 
 
 def read_rating_files(
-    spark: SparkSession, paths: Sequence[str], rejected: str | None = None, strict: bool = False
+    spark: SparkSession,
+    paths: Sequence[str],
+    rejected: str | None = None,
+    strict: bool = False,
+    numbered: bool = False,
 ) -> DataFrame:
-    """``user_id``, ``item_id`` and ``rating`` from unquoted, pipe-delimited lines."""
-    parsed = formats.parse_ratings(read_lines(spark, paths))
-    return quarantine(parsed, rejected, strict).select(*RATING_COLUMNS)
+    """``user_id``, ``item_id`` and ``rating`` from unquoted, pipe-delimited lines.
+
+    With ``numbered``, their ``line_no`` comes first.
+    """
+    lines = read_numbered_lines(spark, paths) if numbered else read_lines(spark, paths)
+    ratings = quarantine(formats.parse_ratings(lines), rejected, strict)
+    return ratings.drop("file_name", "line", "n_fields")
 
 
 def read_heldout_files(
@@ -34,7 +42,7 @@ def read_heldout_files(
     strict: bool = False,
     numbered: bool = False,
 ) -> DataFrame:
-    """The same columns from lines with CSV quoting, after their ``line_no`` if ``numbered``."""
+    """The same columns from lines with CSV quoting."""
     lines = read_numbered_lines(spark, paths) if numbered else read_lines(spark, paths)
     ratings = quarantine(formats.parse_quoted_ratings(lines), rejected, strict)
     return ratings.drop("file_name", "line")
