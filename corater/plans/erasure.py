@@ -1,11 +1,16 @@
 """Erase users from a stored log and from the item similarities that were computed from it.
 
-The library never deletes a path that it was given. An erasure therefore publishes a successor of
-the store, no file of which holds anything of those users, and leaves removing the old folder to
-its owner. A store appears whole or not at all, so a stopped run can simply be started again.
+An erasure publishes the store's next version, in which only the buckets that those users touched
+are written anew. A version appears whole or not at all, so a stopped run can be started again.
+
+The library never deletes a path that it was given. The buckets that a version replaces therefore
+stay on disk, unread, with the erased rows in them. ``list_superseded_job`` names them for the
+store's owner, and once those folders are removed no file holds anything of the users.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.functions.ratings import is_usable
@@ -14,61 +19,138 @@ from corater.operators.matrix import Axis
 from corater.operators.similarity import Measure, named_pairs
 from corater.operators.skew import salted_join
 from corater.plans.similarity import pair_similarities
-from corater.sources.dataset import Dataset
+from corater.sources import files
+from corater.sources.dataset import SCHEMAS, Dataset
+from corater.sources.literals import literal_table
 from corater.sources.readers import read_whole_log
-from corater.sources.sinks import write_table
-from corater.sources.tables import BatchFolders
-from corater.workspace import new_folder, pin
+from corater.sources.sinks import write_lines
+from corater.sources.tables import BatchFolders, bucket_count
+from corater.workspace import new_folder, pin, short_lived_pins
 
 ADULT_AGE = 18
 
-
-def store_log_job(spark: SparkSession, log: str, store: str) -> DataFrame:
-    """Store a whole log and the similarities of its co-rated items; return those."""
+# Each table's schema, and the column that chooses a row's bucket.
+_TABLES = {
+    "log": (SCHEMAS["rating_log"], "user_id"),
+    "similarities": ("item_a bigint, item_b bigint, similarity double, co_count bigint", "item_a"),
+}
+_REPORT = "item_a bigint, item_b bigint, old_co_count bigint, co_count bigint, similarity double"
+
+
+class LogStore(BatchFolders):
+    """The tables ``log`` and ``similarities``, each bucket as the last version that wrote it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.buckets = range(bucket_count(spark, path))
+
+    def read(self, table: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows of some of a table's buckets, or of all."""
+        current = self._current(table)
+        paths = [current[no] for no in (self.buckets if buckets is None else buckets)]
+        return self.spark.read.schema(_TABLES[table][0]).parquet(*paths)
+
+    def buckets_of(self, table: str, rows: DataFrame) -> list[int]:
+        """The buckets of the table that the rows' keys belong to."""
+        return [no for (no,) in rows.select(self._bucket(table)).distinct().collect()]
+
+    def write(self, folder: str, table: str, rows: DataFrame, buckets: Collection[int]) -> None:
+        """Make ``rows`` the whole content of those ``buckets`` in a version's folder."""
+        bucketed = rows.select("*", self._bucket(table)).hint("rebalance", "bucket")
+        bucketed.write.partitionBy("bucket").parquet(f"{folder}/{table}")
+        for no in set(buckets) - self._written(folder, table).keys():
+            files.touch(self.spark, f"{folder}/{table}/bucket={no}/_empty")
+
+    def superseded(self) -> list[str]:
+        """The folders that no reader needs: replaced buckets, and what stopped runs left."""
+        finished = self.folders().values()
+        names = files.names_in(self.spark, self.path)
+        unused = {f"{self.path}/{name}" for name in names if name.startswith("batch-")}
+        for table in _TABLES:
+            for folder in finished:
+                unused.update(self._written(folder, table).values())
+            unused -= set(self._current(table).values())
+        return sorted(unused - set(finished))
+
+    def _current(self, table: str) -> Mapping[int, str]:
+        versions = [self._written(folder, table) for folder in self.folders().values()]
+        if not versions:
+            raise FileNotFoundError(f"No log has been stored at {self.path}")
+        return {no: path for written in versions for no, path in written.items()}
+
+    def _written(self, folder: str, table: str) -> dict[int, str]:
+        names = [name for name in files.names_in(self.spark, f"{folder}/{table}") if "=" in name]
+        return {int(name.split("=")[1]): f"{folder}/{table}/{name}" for name in names}
+
+    def _bucket(self, table: str) -> Column:
+        return F.pmod(F.xxhash64(_TABLES[table][1]), F.lit(len(self.buckets))).alias("bucket")
+
+
+def store_log_job(
+    spark: SparkSession, log: str, store: str, garbled: str | None = None
+) -> DataFrame:
+    """Store a whole log and the similarities of its co-rated items; return those.
+
+    Lines with unreadable fields are stored with nulls. They can also be listed verbatim at
+    ``garbled``, which no erasure reaches.
+    """
+    stored = LogStore(spark, store)
 
     def write(folder: str) -> None:
-        rows = read_whole_log(spark, log, f"{folder}/garbled.parquet")
-        stored = write_table(rows, f"{folder}/log.parquet")
-        _similarities(stored).write.parquet(f"{folder}/similarities.parquet")
+        with short_lived_pins(spark):
+            rows = read_whole_log(spark, log, garbled)
+            stored.write(folder, "log", rows, stored.buckets)
+            stored.write(folder, "similarities", _similarities(rows), stored.buckets)
 
-    versions = BatchFolders(spark, store)
-    versions.publish(0, write)
-    return spark.read.parquet(f"{versions.latest()}/similarities.parquet")
+    stored.publish(0, write)
+    return stored.read("similarities")
 
 
-def erase_users_job(spark: SparkSession, store: str, users: str, output: str) -> DataFrame:
-    """Publish a store without the users in a table of user_id; return the pairs they had a part in.
+def erase_users_job(spark: SparkSession, store: str, users: str) -> DataFrame:
+    """Take the users in a table of user_id out of a store; return the pairs they had a part in.
 
     Those pairs are computed afresh from the other users' ratings, since subtracting would leave
     traces in the last digits. One that nobody else co-rated gets a count of 0 and leaves the store.
+    Users who are not in the store change nothing.
     """
-    source = BatchFolders(spark, store).latest()
-    log = spark.read.parquet(f"{source}/log.parquet")
-    pairs = spark.read.parquet(f"{source}/similarities.parquet")
-    ids = pin(spark.read.parquet(users).select("user_id").distinct())
+    stored = LogStore(spark, store)
+    ids = pin(spark.read.parquet(users).select(F.col("user_id").cast("bigint")).distinct())
+    user_buckets = stored.buckets_of("log", ids)
+    touched = stored.read("log", user_buckets)
+    erased = salted_join(touched, ids, ["user_id"], "left_semi")
+    if erased.isEmpty():
+        return literal_table(spark, [], _REPORT)
 
     def write(folder: str) -> None:
-        erased = pin(salted_join(log, ids, ["user_id"], "left_semi"))
-        others = salted_join(log, ids, ["user_id"], "left_anti").select(*log.columns)
-        kept = write_table(others, f"{folder}/log.parquet")
-
         affected = pin(_similarities(erased).select(*ITEM_PAIR))
         items = pin(erased.select("item_id").distinct())
-        fresh = _similarities(salted_join(kept, items, ["item_id"], "left_semi"))
+        on_items = pin(salted_join(stored.read("log"), items, ["item_id"], "left_semi"))
+        fresh = _similarities(salted_join(on_items, ids, ["user_id"], "left_anti"))
+        pair_buckets = stored.buckets_of("similarities", affected)
+        pairs = stored.read("similarities", pair_buckets)
         before = pairs.select(*ITEM_PAIR, F.col("co_count").alias("old_co_count"))
-        changes = affected.join(before, ITEM_PAIR).join(fresh, ITEM_PAIR, "left")
-        changes = write_table(changes.fillna(0, ["co_count"]), f"{folder}/affected.parquet")
+        changes = pin(affected.join(before, ITEM_PAIR).join(fresh, ITEM_PAIR, "left"))
+        changes.fillna(0, ["co_count"]).write.parquet(f"{folder}/affected.parquet")
+
         surviving = changes.where("co_count > 0").drop("old_co_count")
         untouched = pairs.join(affected, ITEM_PAIR, "left_anti")
-        untouched.unionByName(surviving).write.parquet(f"{folder}/similarities.parquet")
+        stored.write(folder, "similarities", untouched.unionByName(surviving), pair_buckets)
+        others = salted_join(touched, ids, ["user_id"], "left_anti")
+        stored.write(folder, "log", others, user_buckets)
+
+    with short_lived_pins(spark):
+        stored.publish(stored.next_id(), write)
+    return spark.read.schema(_REPORT).parquet(f"{stored.latest()}/affected.parquet")
+
 
-    successor = BatchFolders(spark, output)
-    successor.publish(0, write)
-    published = spark.read.parquet(f"{successor.latest()}/log.parquet").select("user_id").distinct()
-    if not published.join(ids, "user_id").isEmpty():
-        raise FileExistsError(f"{output} is already a store that holds some of these users")
-    report = spark.read.parquet(f"{successor.latest()}/affected.parquet")
-    return report.select(*ITEM_PAIR, "old_co_count", "co_count", "similarity")
+def list_superseded_job(spark: SparkSession, store: str, output: str) -> DataFrame:
+    """Write the folders of a store that still hold erased rows, for its owner to remove.
+
+    No job may be writing to the store meanwhile, as its unfinished version would be listed too.
+    """
+    folders = literal_table(spark, zip(LogStore(spark, store).superseded()), "folder string")
+    write_lines(folders, F.col("folder"), f"{output}/superseded")
+    return folders
 
 
 def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +159,8 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     may_stay = data.table("raters").where(F.isnull("age") | (F.col("age") >= ADULT_AGE))
     users = data.table("rating_log").select("user_id").dropna().distinct()
     users.join(may_stay, "user_id", "left_anti").write.parquet(f"{folder}/users.parquet")
-    store_log_job(spark, data.path("rating_log"), f"{folder}/before")
-    return erase_users_job(spark, f"{folder}/before", f"{folder}/users.parquet", f"{folder}/after")
+    store_log_job(spark, data.path("rating_log"), f"{folder}/store")
+    return erase_users_job(spark, f"{folder}/store", f"{folder}/users.parquet")
 
 
 def _similarities(rows: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from corater.plans.common_sql import (
 from corater.sources.dataset import Dataset
 from corater.sources.literals import literal_table
 from corater.sources.sinks import write_table
-from corater.sources.tables import AppendTable, BatchFolders, KeyedTable
+from corater.sources.tables import AppendTable, KeyedTable
 from tests.deliveries import deliver, stopped_before_finishing
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, session_settings, sql_rows
 
@@ -136,27 +136,37 @@ def test_current_ratings_ignore_batch_order_stops_and_replays(spark, odd_dir, tm
 
 
 def test_erasing_in_steps_and_after_a_stop_equals_a_rebuild(spark, odd_dir, tmp_path):
-    def erase(store, users, output):
+    def erase(*users):
         path = str(tmp_path / f"{users}.parquet")
-        literal_table(spark, zip(users), "user_id bigint").write.parquet(path, "ignore")
-        return erasure.erase_users_job(spark, str(tmp_path / store), path, str(tmp_path / output))
-
-    def stored(name):
-        folder = BatchFolders(spark, str(tmp_path / "c")).latest()
-        return spark.read.parquet(f"{folder}/{name}.parquet")
-
-    erasure.store_log_job(spark, Dataset(spark, odd_dir).path("rating_log"), str(tmp_path / "a"))
-    with stopped_before_finishing("b"):
-        erase("a", (1, 900), "b")
-    erase("a", (1, 900), "b")
-    assert rows_of(erase("b", (1, 901), "c")) == [(900, 901, 1, 0, None)]
-    with pytest.raises(FileExistsError):
-        erase("c", (2,), "c")
-    stays = "coalesce(user_id NOT IN (1, 900, 901), true)"
-    assert_same_rows(stored("log"), sql_rows(f"SELECT * FROM rating_log WHERE {stays}", odd_dir))
+        literal_table(spark, zip(users), "user_id int").write.parquet(path, "ignore")
+        return rows_of(erasure.erase_users_job(spark, store.path, path))
+
+    store = erasure.LogStore(spark, str(tmp_path / "store"))
+    erasure.store_log_job(spark, Dataset(spark, odd_dir).path("rating_log"), store.path)
+    with stopped_before_finishing("store"):
+        erase(1, 900)
+    erase(1, 900)
+    assert erase(1, 901) == [(900, 901, 1, 0, None)]
+    assert erase(901) == erase() == [] and store.next_id() == 3
+
+    # This user has one rating, so one bucket of the log changes and no pair does.
+    assert erase(902) == []
+    assert [path.parent.name for path in Path(store.latest()).glob("*/bucket=*")] == ["log"]
+
+    stays = "coalesce(user_id NOT IN (1, 900, 901, 902), true)"
+    remaining = sql_rows(f"SELECT * FROM rating_log WHERE {stays}", odd_dir)
+    assert_same_rows(store.read("log"), remaining)
     sums = pair_sums(f"(SELECT * FROM {LOG} WHERE {stays})", "item")
-    rebuilt = f"SELECT id_a, id_b, {COSINE}, co_count FROM {sums} WHERE id_a < id_b"
-    assert_same_rows(stored("similarities"), sql_rows(rebuilt, odd_dir))
+    rebuilt = sql_rows(f"SELECT id_a, id_b, {COSINE}, co_count FROM {sums}", odd_dir)
+    rebuilt = [row for row in rebuilt if row[0] < row[1]]
+    assert_same_rows(store.read("similarities"), rebuilt)
+
+    listed = rows_of(erasure.list_superseded_job(spark, store.path, str(tmp_path / "list")))
+    parts = map(str, Path(store.path).rglob("part-*"))
+    unlisted = [part for part in parts if not any(part.startswith(f"{old}/") for (old,) in listed)]
+    for table, expected in [("log", remaining), ("similarities", rebuilt)]:
+        own = [part for part in unlisted if f"/{table}/" in part]
+        assert_same_rows(spark.read.schema(store.read(table).schema).parquet(*own), expected)
 
 
 def test_short_lived_pins_are_removed_and_others_stay(spark):
