@@ -1,9 +1,9 @@
 """k-means centres that follow a stream of vectors while old points fade."""
 
 import math
+from itertools import compress
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,20 +15,20 @@ from corater.sources.tables import AppendTable, KeyedTable
 from corater.streaming.runner import Pace, run_stream, watch_deliveries
 
 CLUSTERS = 8
-HALF_LIFE = 2.0
+HALF_LIFE = 1.0
 
 # Later batches go on moving the centres, so the first fit can be rough.
 FIRST_FIT_CONVERGE_DIST = 1.0
 
-# A centre whose weight falls below this share of the heaviest one's has lost its points.
-ABANDONED_SHARE = 1e-4
+# A centre with less than this percentage of all weight has lost its points, and starts afresh.
+ABANDONED_PERCENT = 1
 
 # The points of a delivery among which a place for a new centre is sought.
 TRIAL_POINTS = 128
 
 _CENTER_SCHEMA = (
-    "delivery bigint, cluster int, center array<double>, weight double,"
-    " n_points bigint, cost double, first_batch bigint"
+    "delivery bigint, cluster int, n_delivered bigint, start_center array<double>,"
+    " n_points bigint, cost double, weight double, center array<double>, first_batch bigint"
 )
 _POINT_SCHEMA = "delivery bigint, vector array<double>"
 _REJECTED_SCHEMA = "delivery bigint, line string, fault string"
@@ -45,10 +45,11 @@ def stream_kmeans_job(
 ) -> DataFrame:
     """Follow numbered deliveries of vectors with k centres, letting old points fade.
 
-    A delivery is the files in a subfolder ``delivery=<n>`` of the inbox. Returns the centres after
-    each delivery that has points. ``weight`` counts a centre's points, each halving in
-    ``half_life`` deliveries. ``n_points`` and ``cost`` are the number and the squared distances of
-    the delivery's points that were nearest to it before it moved, so a rising cost shows drift.
+    A delivery is the files in a subfolder ``delivery=<n>`` of the inbox; one without points is
+    ignored. Returns k rows per delivery. Each of its ``n_delivered`` points joins the nearest
+    ``start_center``; ``n_points`` and ``cost`` are the number and the squared distances of those
+    that join, so a rising cost shows drift. The ``center`` then moves to the mean of its faded past
+    and these points. ``weight`` counts both, each point halving in ``half_life`` deliveries.
 
     When more files of a delivery arrive, it and any later ones are worked out again from their
     stored points. So the centres do not depend on how deliveries are cut into files or batches.
@@ -72,8 +73,7 @@ def stream_kmeans_job(
         state, rows = [_Center(*row) for row in latest if row.delivery == latest[0].delivery], []
         for delivery, first in sorted(first_batches.items()):
             own = points.read(range(first, batch_id + 1)).where(F.col("delivery") == delivery)
-            decay = 0.5 ** ((delivery - state[0].delivery) / half_life) if state else 0.0
-            moved = _step(own.select("vector"), state, k, decay)
+            moved = _step(own.select("vector"), state, k, 0.5 ** (1 / half_life))
             state = [_Center(delivery, no, *center, first) for no, center in enumerate(moved)]
             rows += state
         history.upsert(batch_id, literal_table(spark, rows, _CENTER_SCHEMA))
@@ -87,42 +87,45 @@ def stream_kmeans_job(
 class _Center(NamedTuple):
     delivery: int
     cluster: int
-    center: list[float]
-    weight: float
+    n_delivered: int
+    start_center: list[float]
     n_points: int
     cost: float
+    weight: float
+    center: list[float]
     first_batch: int
 
 
 def _step(points: DataFrame, previous: list[_Center], k: int, decay: float) -> list[tuple]:
-    """Move each centre to the mean of its faded past and its new points.
-
-    One more centre is tried where the points are served worst. To make room for it an abandoned
-    centre goes, or else the two that are cheapest to merge become one.
-    """
-    if not previous:
-        clusters = kmeans.fit_several(points, [k], FIRST_FIT_CONVERGE_DIST)[k]
-        return [_moved(cluster, 0.0) for cluster in clusters]
-    centers = [row.center for row in previous]
-    weights = [*(row.weight * decay for row in previous), 0.0]
-    moved = list(map(_moved, kmeans.summarize(points, centers + _trial(points, centers)), weights))
-    if len(moved) <= k:
-        return moved
-    weights = [weight for _, weight, *_ in moved]
-    if min(weights) < ABANDONED_SHARE * max(weights):
-        freed = weights.index(min(weights))
+    """Each cluster's figures for one delivery, from ``n_delivered`` to ``center``."""
+    if previous:
+        bar = ABANDONED_PERCENT * sum(row.weight for row in previous)
+        starts = _restarted(points, previous, [100 * row.weight < bar for row in previous])
+        pasts = [0.0 if 100 * row.weight < bar else row.weight * decay for row in previous]
     else:
-        kept, freed = kmeans.cheapest_merge([state[:2] for state in moved])
-        means, *amounts = zip(moved[kept], moved[freed])
-        moved[kept] = np.average(means, axis=0, weights=amounts[0]).tolist(), *map(sum, amounts)
-    moved[freed] = moved[-1]
-    return moved[:-1]
-
-
-def _trial(points: DataFrame, centers: kmeans.Centers) -> kmeans.Centers:
-    """Of some points drawn by hash, the one that would serve the others best as a new centre."""
-    drawn = points.orderBy(F.xxhash64("vector")).take(TRIAL_POINTS)
-    vectors = [row.vector for row in drawn if row.vector not in centers]
+        fitted = kmeans.fit_several(points, [k], FIRST_FIT_CONVERGE_DIST)[k]
+        # With fewer than k different points, the spare centres wait on top of the others.
+        starts, pasts = [fitted[no % len(fitted)].center for no in range(k)], [0.0] * k
+    clusters = kmeans.summarize(points, starts)
+    n_delivered = sum(cluster.n_points for cluster in clusters)
+    return [(n_delivered, *_moved(cluster, past)) for cluster, past in zip(clusters, pasts)]
+
+
+def _restarted(points: DataFrame, previous: list[_Center], abandoned: list[bool]) -> kmeans.Centers:
+    """The previous centres, with the abandoned ones put where the points are served worst."""
+    starts = [row.center for row in previous]
+    if any(abandoned):
+        drawn = [row.vector for row in points.orderBy(F.xxhash64("vector")).take(TRIAL_POINTS)]
+        serving = [start for start, is_free in zip(starts, abandoned) if not is_free]
+        for no in compress(range(len(starts)), abandoned):
+            starts[no] = _best_addition(drawn, serving or starts) or starts[no]
+            serving.append(starts[no])
+    return starts
+
+
+def _best_addition(drawn: kmeans.Centers, centers: kmeans.Centers) -> list[float] | None:
+    """Of some points, the one that would serve the others best as one more centre."""
+    vectors = [vector for vector in drawn if vector not in centers]
     gaps = [min(math.dist(vector, center) for center in centers) for vector in vectors]
 
     # A point's own gap counts only to break a tie, or an outlier would always win.
@@ -130,11 +133,11 @@ def _trial(points: DataFrame, centers: kmeans.Centers) -> kmeans.Centers:
         savings = [max(gap - math.dist(one, vectors[no]), 0) for one, gap in zip(vectors, gaps)]
         return sum(savings[:no] + savings[no + 1 :]), gaps[no]
 
-    return [vectors[max(range(len(vectors)), key=gain)]] if vectors else []
+    return vectors[max(range(len(vectors)), key=gain)] if vectors else None
 
 
 def _moved(cluster: kmeans.Cluster, past_weight: float) -> tuple:
     weight = past_weight + cluster.n_points
     pull = cluster.n_points / weight if cluster.n_points else 0.0
-    center = [old + pull * (new - old) for old, new in zip(cluster.center, cluster.mean)]
-    return center, weight, cluster.n_points, cluster.cost
+    center = [(1 - pull) * old + pull * new for old, new in zip(cluster.center, cluster.mean)]
+    return cluster.center, cluster.n_points, cluster.cost, weight, center

@@ -171,7 +171,7 @@ def test_centres_do_not_depend_on_how_deliveries_are_cut_or_when_their_files_com
     whole = centers("whole", [(1, [0, 2, 100, 102]), (3, [4, 4, 4])], Pace())
     pieces = centers("cut", [(1, [0, 2]), (3, [4]), (1, [100, 102]), (3, [4, 4])], FILE_BY_FILE)
     assert_same_rows(pieces, whole)
-    assert_same_rows(whole.where("delivery = 3").select("weight"), [(3.5,), (0.5,)])
+    assert_same_rows(whole.where("delivery = 3").select("weight"), [(4.0,), (1.0,)])
 
 
 def test_centres_are_means_in_which_old_points_fade(spark, tmp_path):
@@ -184,4 +184,4 @@ def test_centres_are_means_in_which_old_points_fade(spark, tmp_path):
 def test_missing_and_abandoned_centres_start_afresh(spark, tmp_path):
     states = follow(spark, tmp_path, [[5, 5], [5, 900], [5], [5, 5, 50]], half_life=0.05)
     centers = [[center for center, _ in state] for state in states]
-    assert centers == [[5], [5, 900], [5, 900], [5, 50]]
+    assert centers == [[5, 5], [5, 900], [5, 900], [5, 50]]
