@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.llm.context_tree import ContextTree
-from corater.llm.ragged import Ragged
+from corater.llm.ragged import Ragged, scramble
 from corater.llm.tables import pin_result
 from corater.llm.text_keys import Lookup, count_keys, summarize_values
 from corater.workspace import pin
@@ -79,24 +79,34 @@ class CorpusModel:
 
 
 def token_hashes(texts: pa.Array) -> Ragged:
-    """A 64-bit hash of every token of each text."""
+    """A 64-bit hash of every token of each text, taken eight bytes at a time."""
     tokens = _tokens(texts)
-    encoded = tokens.flatten().dictionary_encode()
-    hashes = Ragged.utf8(encoded.dictionary).hashes().view(np.int64)
-    return Ragged.of_lengths(hashes[encoded.indices], np.asarray(pc.list_value_length(tokens)))
+    spelled = Ragged.utf8(tokens.flatten())
+    lengths = spelled.lengths
+    pieces = Ragged.ranges(np.zeros_like(lengths), (lengths >> 3) + 1)
+    owners = pieces.owners()
+    left = lengths[owners] - 8 * pieces.values
+    surplus = 8 * np.maximum(8 - left, 0).view(np.uint64)
+    content = _windows(spelled.values)[spelled.offsets[1:][owners] - left] >> surplus
+    hashes = pieces.holding(scramble(content + scramble(left.view(np.uint64)))).sums()
+    return Ragged.of_lengths(hashes.view(np.int64), np.asarray(pc.list_value_length(tokens)))
 
 
 def grams(texts: pa.Array, depth: int) -> Ragged:
     """Every byte of each text after the ``depth`` before it, which at its start are line feeds."""
     spaced = pc.binary_join(_tokens(texts), " ")
     padded = Ragged.utf8(pc.binary_join_element_wise(_END * depth, spaced, _END, ""))
-    stream = np.append(padded.values, np.zeros(7, np.uint8))
-    windows = np.ndarray(len(padded.values), ">u8", stream, strides=(1,)) >> 8 * (7 - depth)
+    windows = _windows(padded.values)[:-1] >> 8 * (7 - depth)
     is_inside = np.ones(len(windows), bool)
     is_inside[padded.offsets[1:, None] - np.arange(1, depth + 1)] = False
     return Ragged.of_lengths(windows[is_inside].view(np.int64), padded.lengths - depth)
 
 
+def _windows(stream: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on as a big-endian number, with zeros beyond the end."""
+    return np.ndarray(len(stream) + 1, ">u8", np.pad(stream, (0, 8)), strides=(1,))
+
+
 def _tokens(texts: pa.Array) -> pa.ListArray:
     """Each text's words, and an empty one for its end."""
     lowered = pc.ascii_lower(texts.cast(pa.string()).fill_null(""))

@@ -54,7 +54,7 @@ def results(spark, models):
     rows = [(None, "ka ki"), (1, "KA\t ki "), (1, "KA\t ki "), (2, long), (3, f"{long} щи")]
     repeats = literal_table(spark, rows, "doc_id int, text string")
     return side_by_side(
-        **{name: lambda model=model: rows_of(model.score(scored)) for name, model in models.items()},
+        **{name: lambda own=own: rows_of(own.score(scored)) for name, own in models.items()},
         repeats=lambda: rows_of(models["deep"].score(repeats).orderBy("doc_id")),
         empty=lambda: rows_of(models["flat"].score(texts_table(spark, []))),
     )
