@@ -2,26 +2,24 @@
 
 A chat service often logs a conversation again after every turn. A rolling hash of the turns so far
 is computed at each turn. A conversation whose last hash is an earlier hash of another one is a
-snapshot of it, and an anti-join removes it before any text is shuffled or rendered.
+snapshot of it, and an anti-join removes it. The rest is rendered turn by turn, so no task has to
+hold a whole conversation.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corater.llm.prefixes import PREFIX_HASH, with_prefix_hashes
 from corater.llm.tables import pin_result
 from corater.operators.numbering import number_within
 from corater.operators.skew import salted_join
 from corater.workspace import pin
 
-# A longer conversation is hashed and rendered in parts, so that no task holds all of it.
-TURNS_PER_PART = 1_024
-
 UNKNOWN_ROLE = "unknown"
 
-_PART = ["conv_id", "part"]
-_HALVES = ["hash_a", "hash_b"]
+_TURN = ["conv_id", "order"]
 
 
 @dataclass(frozen=True)
@@ -36,99 +34,69 @@ class ChatTemplate:
     closing: str = "<|im_end|>\n"
     trained_role: str = "assistant"
 
+    def defused(self, text: Column) -> Column:
+        """The text with a backslash after the first character of each opening or closing mark."""
+        for mark in filter(None, dict.fromkeys([self.opening.strip(), self.closing.strip()])):
+            text = F.replace(text, F.lit(mark), F.lit(f"{mark[0]}\\{mark[1:]}"))
+        return text
+
 
-def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = TURNS_PER_PART
-) -> DataFrame:
+def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render the maximal conversations among rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, the rendered ``text`` and the ``loss_spans`` of the
-    trained turns with their closing marks, in characters from 0 and excluding their ``end``. A
-    conversation is one row, part 0, unless it has more than ``part_turns`` turns.
+    Returns one row per turn: ``conv_id``, its ``place`` from 1 to ``n_turns``, the rendered
+    ``text`` and that text's ``start`` in the conversation, in characters from 0. A trained turn has
+    a ``loss_span`` over its words and closing mark, which excludes its ``end``.
 
     Conversations are compared by their roles and texts in order of ``turn``; of equal ones the
     smallest id stays. Rows without a ``conv_id`` belong to none, and repeated rows count once. A
     null text is empty and a null role ``unknown``. Null turns come last, and rows of the same turn
-    follow in order of role and then of a hash of the text. Texts are inserted verbatim.
+    follow in order of role and then of a hash of the text. The template's marks are ``defused``
+    inside roles and texts, so nobody can forge a turn. Other columns are ignored, and no rows give
+    no rows.
     """
-    turns = _in_parts(turns, part_turns)
-    kept = pin_result(turns.sparkSession, lambda: _maximal_parts(turns, part_turns))
-    spoken = F.sort_array(F.collect_set(F.struct("order", "role", "text")))
-    parts = turns.join(kept, _PART, "left_semi").groupBy(*_PART).agg(spoken.alias("turns"))
-
-    def header(turn: Column) -> Column:
-        return F.concat(F.lit(template.opening), turn["role"], F.lit(template.separator))
-
-    def body(turn: Column) -> Column:
-        return F.concat(turn["text"], F.lit(template.closing))
-
-    def add_span(so_far: Column, turn: Column) -> Column:
-        start = so_far["end"] + F.length(header(turn))
-        end = (start + F.length(body(turn))).alias("end")
-        longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end))
-        spans = F.when(turn["role"] == template.trained_role, longer).otherwise(so_far["spans"])
-        return F.struct(end, spans.alias("spans"))
-
-    rendered = F.transform("turns", lambda turn: F.concat(header(turn), body(turn)))
-    no_spans = F.expr("struct(0 end, cast(array() AS array<struct<start:int, end:int>>) spans)")
-    return parts.select(
-        *_PART,
-        F.size("turns").alias("n_turns"),
-        F.array_join(rendered, "").alias("text"),
-        F.aggregate("turns", no_spans, add_span)["spans"].alias("loss_spans"),
-    )
-
-
-def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The turns with their ``part`` and an ``order`` that also identifies their content."""
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
     content = F.struct(role.alias("role"), F.unhex(F.md5(text)).alias("digest"))
     order = F.struct(F.isnull("turn").alias("is_last"), "turn", content.alias("content"))
-    turns = turns.where(F.col("conv_id").isNotNull()).select(
-        "conv_id", order.alias("order"), role.alias("role"), text.alias("text")
+    header = F.concat(F.lit(template.opening), template.defused(role), F.lit(template.separator))
+    spoken = turns.where(F.col("conv_id").isNotNull()).select(
+        "conv_id",
+        order.alias("order"),
+        header.alias("header"),
+        F.concat(template.defused(text), F.lit(template.closing)).alias("body"),
     )
-    sizes = turns.groupBy("conv_id").count()
-    long_ones = pin(sizes.where(F.col("count") > part_turns).select("conv_id"))
-    whole = turns.withColumn("part", F.lit(0))
-    if long_ones.isEmpty():
-        return whole
-    long_turns = salted_join(turns, long_ones, ["conv_id"], "left_semi").distinct()
-    numbered = number_within(long_turns, ["conv_id"], ["order"], "number")
-    cut = numbered.withColumn("part", F.expr(f"int((number - 1) div {part_turns})")).drop("number")
-    return salted_join(whole, long_ones, ["conv_id"], "left_anti").unionByName(cut)
-
-
-def _maximal_parts(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The parts of the conversations that no other one extends or repeats under a smaller id."""
-    prefixes = _prefix_hashes(turns, part_turns)
-    first = F.min(F.struct(*_PART)).alias("first")
-    wholes = prefixes.where("is_whole").groupBy(*_HALVES).agg(first)
-    extended = prefixes.where("NOT is_whole").select(*_HALVES).distinct()
-    parts = F.explode(F.sequence(F.lit(0), "first.part")).alias("part")
-    return wholes.join(extended, _HALVES, "left_anti").select("first.conv_id", parts)
-
-
-def _prefix_hashes(turns: DataFrame, part_turns: int) -> DataFrame:
-    """At each turn a 128-bit hash of all turns so far: the XOR of hashes of place and content."""
-    in_part = Window.partitionBy(*_PART).orderBy("order")
-    place = F.col("part").cast("bigint") * part_turns + F.row_number().over(in_part)
-    rolling = {
-        half: F.bit_xor(F.xxhash64(F.lit(half), "place", "order.content")).over(in_part)
-        for half in _HALVES
-    }
-    placed = turns.select(*_PART, "order").distinct().withColumn("place", place)
-    hashed = pin(placed.withColumns(rolling).drop("order"))
-
-    conversation = Window.partitionBy("conv_id")
-    earlier = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    totals = hashed.groupBy(*_PART).agg(
-        F.max("place").alias("place"), *[F.max_by(half, "place").alias(half) for half in _HALVES]
+    sizes = spoken.selectExpr(*_TURN, "length(header) + length(body) AS end")
+    kept = pin_result(turns.sparkSession, lambda: _maximal_turns(sizes))
+    body_start = F.col("end") - F.length("body")
+    is_trained = F.col("order.content.role") == template.trained_role
+    return (
+        spoken.dropDuplicates(_TURN)
+        .join(kept.hint("merge"), _TURN)
+        .select(
+            *["conv_id", "place", F.col("last_place").alias("n_turns")],
+            F.concat("header", "body").alias("text"),
+            (body_start - F.length("header")).alias("start"),
+            F.when(is_trained, F.struct(body_start.alias("start"), "end")).alias("loss_span"),
+        )
     )
-    carried = totals.select(
-        *_PART,
-        F.max("place").over(conversation).alias("length"),
-        *[F.zeroifnull(F.bit_xor(half).over(earlier)).alias(f"{half}_before") for half in _HALVES],
-    )
-    return hashed.join(carried, _PART).selectExpr(
-        *_PART, "place = length is_whole", *[f"{half} ^ {half}_before {half}" for half in _HALVES]
+
+
+def whole_chats(formatted: DataFrame) -> DataFrame:
+    """``conv_id``, ``n_turns``, ``text`` and ``loss_spans`` of conversations that fit a row."""
+    turns = F.sort_array(F.collect_list(F.struct("place", "text")))
+    return formatted.groupBy("conv_id", "n_turns").agg(
+        F.array_join(turns["text"], "").alias("text"),
+        F.sort_array(F.collect_list("loss_span")).alias("loss_spans"),
     )
+
+
+def _maximal_turns(sizes: DataFrame) -> DataFrame:
+    """The turns of the conversations that no other one extends or repeats under a smaller id."""
+    placed = number_within(pin(sizes.distinct()), ["conv_id"], ["order"], "place")
+    hashed = with_prefix_hashes(placed.withColumn("content", F.col("order.content")), ["end"])
+    prefixes = pin(hashed.drop("content"))
+    wholes = prefixes.where("place = last_place").groupBy(*PREFIX_HASH)
+    firsts = wholes.agg(F.min("conv_id").alias("conv_id"))
+    extended = prefixes.where("place < last_place").select(*PREFIX_HASH).distinct()
+    maximal = pin(firsts.join(extended, PREFIX_HASH, "left_anti").select("conv_id"))
+    return salted_join(prefixes.drop(*PREFIX_HASH), maximal, ["conv_id"], "left_semi")

@@ -35,32 +35,29 @@ SELECT doc_id, n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
-FORMATTED_CHATS = """
+FORMATTED_CHATS = r"""
 WITH turns AS (
     SELECT DISTINCT conv_id, turn, coalesce(role, 'unknown') AS role, coalesce(text, '') AS text
     FROM conversations WHERE conv_id IS NOT NULL
 ), placed AS MATERIALIZED (
-    SELECT conv_id, role, '<|im_start|>' || role || chr(10) AS header,
-        text || '<|im_end|>' || chr(10) AS body,
+    SELECT conv_id, role, md5(role) || md5(text) AS content,
+        [regexp_replace(part, '<(\|im_(start|end)\|>)', '<\\\1', 'g') FOR part IN [role, text]]
+            AS defused,
+        '<|im_start|>' || defused[1] || chr(10) AS header,
+        defused[2] || '<|im_end|>' || chr(10) AS body,
         row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, md5(text)) AS place
     FROM turns
 ), wholes AS MATERIALIZED (
-    SELECT conv_id, string_agg(md5(role) || md5(body), '' ORDER BY place) AS content
-    FROM placed GROUP BY conv_id
+    SELECT conv_id, string_agg(content, '' ORDER BY place) AS content FROM placed GROUP BY conv_id
 ), superseded AS (
     SELECT a.conv_id FROM wholes a JOIN wholes b ON left(a.content, 64) = left(b.content, 64)
     WHERE starts_with(b.content, a.content) AND (a.content <> b.content OR b.conv_id < a.conv_id)
-), kept AS (
-    SELECT *, ((place - 1) // 1024)::INTEGER AS part
-    FROM placed ANTI JOIN superseded USING (conv_id)
 ), measured AS (
-    SELECT *, (sum(length(header || body))
-        OVER (PARTITION BY conv_id, part ORDER BY place))::INTEGER AS stop
-    FROM kept
+    SELECT *, count(*) OVER (PARTITION BY conv_id) AS n_turns,
+        (sum(length(header || body)) OVER (PARTITION BY conv_id ORDER BY place))::BIGINT AS stop
+    FROM placed ANTI JOIN superseded USING (conv_id)
 )
-SELECT conv_id, part, count(*)::INTEGER AS n_turns,
-    string_agg(header || body, '' ORDER BY place) AS text,
-    coalesce(list({'start': (stop - length(body))::INTEGER, 'end': stop} ORDER BY place)
-        FILTER (role = 'assistant'), []) AS loss_spans
-FROM measured GROUP BY conv_id, part
+SELECT conv_id, place, n_turns, header || body AS text, stop - length(header || body) AS start,
+    if(role = 'assistant', {'start': stop - length(body), 'end': stop}, NULL) AS loss_span
+FROM measured
 """
