@@ -1,5 +1,6 @@
 """Replace personal data in texts by keyed pseudonyms of the same format.
 
+Values are sought at every place where one could start, so a neighbouring number hides none.
 A value is found by its shape, validated, and written as a few symbols that each have their own
 range. A Feistel network permutes those symbols, and the result is written back into the value's
 punctuation with fresh check digits. So a pseudonym is again a valid value of its kind, equal values
@@ -7,7 +8,7 @@ get equal pseudonyms in every document, and the key undoes it all. There is no l
 shuffle and no Python: the whole operator is one column expression.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,44 @@ ROUNDS = 10
 FIRST_DAY = "1900-01-01"
 DAY_RANGES = (17, 4_297)
 
+# A date with one-digit fields is permuted until it fits them, which each step does for a fifth of
+# all dates or more.
+MOST_DATE_STEPS = 160
+
+# The countries of each length of IBAN, from the ISO 13616 registry.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+# Calling codes by the number of digits that follow them. Elsewhere that number varies, and a phone
+# number ends at the first space after its tenth digit.
+CALLING_CODES = {
+    8: "45 47 65",
+    9: "27 31 33 34 41 48 61 351 380 420 421",
+    10: "7 30 44 52 90 91",
+}
+
+# Rewritten text is gathered this many values at a time, so a text full of them is not copied for
+# each one.
+VALUES_PER_STRETCH = 256
+
 _DIGITS = "0123456789"
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _MAILBOX = r"[\wÀ-ɏ.%+-]"
@@ -45,10 +84,14 @@ def pseudonymize(documents: DataFrame, key: str, reverse: bool = False) -> DataF
     """Rewrite the personal data in each whole ``text``, and add their number ``n_pseudonyms``.
 
     Covers e-mail addresses (before the ``@``), payment cards, IBANs, US social security numbers,
-    phone numbers, IPv4 addresses and dates. Anything that fails its check stays as it is, and so
-    does the length of every text. A null text stays null, with no pseudonyms. With ``reverse``
-    the same key restores the originals, except for day-first dates with slashes, whose pseudonyms
-    can read as month-first.
+    phone numbers, IPv4 addresses, dates, and tokens or keys that are named as such. Anything that
+    fails its check stays as it is, and so does the length of every text. Of valid values that
+    overlap, the first counts. A null or empty text stays so, with no pseudonyms; every row is
+    treated on its own, and a column ``n_pseudonyms`` is replaced.
+
+    With ``reverse`` the same key restores the originals. The exceptions are day-first dates with
+    slashes, whose pseudonyms can read as month-first, and a card whose pseudonym happens to form
+    another valid one with the number before it.
     """
     if not key:
         raise ValueError("The key must not be empty")
@@ -57,22 +100,19 @@ def pseudonymize(documents: DataFrame, key: str, reverse: bool = False) -> DataF
         return feistel(symbols, ranges, F.concat_ws("|", F.lit(key), tweak), reverse)
 
     def pseudonym(value: Column) -> Column:
-        shaped = [(value.rlike(f"^(?:{kind.shape})$"), kind) for kind in (_EMAIL, *_NUMBERS)]
+        kinds = _EMAIL, _SECRET, *_NUMBERS
+        shaped = [(value.rlike(f"^(?:{kind.shape})$"), kind) for kind in kinds]
         return F.coalesce(*[F.when(fits, kind.rewrite(value, permute)) for fits, kind in shaped])
 
-    def rewritten(found: Column, pseudonyms: Column) -> Column:
-        values = F.zip_with(pseudonyms, found, lambda new, old: F.coalesce(new, old))
-        text = F.when(F.size(found) > 0, _replace_each(F.col("text"), _ANY_VALUE, values))
-        count = F.zeroifnull(F.array_size(F.array_compact(pseudonyms)))
-        return F.struct(text.otherwise(F.col("text")).alias("text"), count.alias("n_pseudonyms"))
+    def rewritten(pseudonyms: Column) -> Column:
+        untouched = F.struct("text", F.lit(0).alias("n_pseudonyms"))
+        has_any = F.exists(pseudonyms, lambda new: new.isNotNull())
+        return F.when(has_any, _overlaid(F.col("text"), pseudonyms)).otherwise(untouched)
 
     # Looking for a digit or an @ is far quicker than looking for the values.
-    search = F.when(F.col("text").rlike(r"[\d@]"), _matches(F.col("text"), _ANY_VALUE))
-    result = _let(
-        search,
-        lambda found: _let(F.transform(found, pseudonym), lambda new: rewritten(found, new)),
-    )
-    return with_fields(documents, result)
+    candidates = F.regexp_extract_all("text", F.lit(f"(?=({_ANY_VALUE}))"), 1)
+    found = F.when(F.col("text").rlike(r"[\d@]"), candidates)
+    return with_fields(documents, _let(F.transform(found, pseudonym), rewritten))
 
 
 def feistel(symbols: Column, ranges: Column, key: Column, reverse: bool = False) -> Column:
@@ -103,31 +143,56 @@ def feistel(symbols: Column, ranges: Column, key: Column, reverse: bool = False)
     return _let(ranges, all_rounds)
 
 
+def _overlaid(text: Column, pseudonyms: Column) -> Column:
+    """The ``text`` with each candidate's pseudonym, if it has one and none before it covers it."""
+
+    def state(*values: Column) -> Column:
+        names = "done", "recent", "covered", "count"
+        return F.struct(*[value.alias(name) for value, name in zip(values, names)])
+
+    def advance(so_far: Column, place: Column, piece: Column) -> Column:
+        new = F.when(so_far["covered"] == 0, pseudonyms[place - 1])
+        skipped = F.coalesce(F.length(new), so_far["covered"])
+        is_due = place % VALUES_PER_STRETCH == 0
+        return state(
+            F.when(is_due, F.concat(so_far["done"], so_far["recent"])).otherwise(so_far["done"]),
+            F.concat_ws("", F.when(~is_due, so_far["recent"]), new, F.substr(piece, skipped + 1)),
+            F.greatest(skipped - F.length(piece), F.lit(0)),
+            so_far["count"] + new.isNotNull().cast("int"),
+        )
+
+    def result(last: Column) -> Column:
+        whole = F.substr(F.concat(last["done"], last["recent"]), F.lit(2))
+        return F.struct(whole.alias("text"), last["count"].alias("n_pseudonyms"))
+
+    def scan(pieces: Column) -> Column:
+        places = F.sequence(F.lit(1), F.size(pseudonyms))
+        start = state(F.lit(""), pieces[0], F.lit(0), F.lit(0))
+        return F.aggregate(places, start, lambda now, no: advance(now, no, pieces[no]), result)
+
+    # Every piece but the first starts with a candidate. The added space keeps that one from going.
+    return _let(F.split(F.concat(F.lit(" "), text), f"(?={_ANY_VALUE})"), scan)
+
+
 def _email(value: Column, permute: Permutation) -> Column:
     """Letters stay letters of their case and digits digits; the domain stays as it is."""
-    characters = _matches(F.substring_index(value, "@", 1), ".")
-    domain = F.substring_index(value, "@", -1)
+    mailbox, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    alphabets = _DIGITS, _LETTERS, _LETTERS.upper()
+    return F.concat_ws("@", _permute_text(mailbox, alphabets, permute, F.lower(domain)), domain)
 
-    def alphabet(character: Column) -> Column:
-        return (
-            F.when(character.between("0", "9"), _DIGITS)
-            .when(character.between("a", "z"), _LETTERS)
-            .when(character.between("A", "Z"), _LETTERS.upper())
-            .otherwise(character)
-        )
 
-    symbols = F.transform(characters, lambda one: F.position(one, alphabet(one)) - 1)
-    ranges = F.transform(characters, lambda one: F.length(alphabet(one)))
-    mailbox = F.zip_with(
-        characters,
-        permute(symbols, ranges, F.lower(domain)),
-        lambda old, symbol: F.substring(alphabet(old), symbol + 1, 1),
-    )
-    return F.concat(F.array_join(mailbox, ""), F.lit("@"), domain)
+def _secret(value: Column, permute: Permutation) -> Column:
+    """The name stays. The value must mix letters and digits, and stays hexadecimal if it is."""
+    secret = F.regexp_extract(value, r"[\w-]+$", 0)
+    letters = _LETTERS[:6], _LETTERS[6:]
+    alphabets = _DIGITS, *letters, *map(str.upper, letters)
+    new = _permute_text(secret, alphabets, permute, F.lit("secret"))
+    is_mixed = secret.rlike(r"\d") & secret.rlike("[A-Za-z]")
+    return F.when(is_mixed, F.concat(F.left(value, F.length(value) - F.length(secret)), new))
 
 
 def _card(value: Column, permute: Permutation) -> Column:
-    """The first digit, which names the network, stays; the last is Luhn's check digit."""
+    """The first two digits, which name the network, stay; the last is Luhn's check digit."""
 
     def luhn_digit(payload: Column) -> Column:
         def term(digit: Column, place: Column) -> Column:
@@ -139,7 +204,7 @@ def _card(value: Column, permute: Permutation) -> Column:
     digits = _digits(value)
     payload = F.slice(digits, 1, F.size(digits) - 1)
     new = _let(
-        _permute_digits(payload, 1, permute, F.lit("card")),
+        _permute_digits(payload, 2, permute, F.lit("card")),
         lambda moved: F.array_append(moved, luhn_digit(moved)),
     )
     return F.when(luhn_digit(payload) == F.element_at(digits, -1), _with_digits(value, new))
@@ -215,14 +280,25 @@ def _date(order: str) -> Callable[[Column, Permutation], Column]:
         first_day, (blocks, block) = F.lit(FIRST_DAY).cast("date"), DAY_RANGES
         day = F.datediff(stated.try_cast("date"), first_day)
 
+        def step(symbols: Column) -> Column:
+            return permute(symbols, F.lit(list(DAY_RANGES)), F.lit("date"))
+
+        def as_wide_as(old: Column, field: Column) -> Column:
+            return F.when(F.length(old) == 1, F.ltrim(field, F.lit("0"))).otherwise(field)
+
         def written(new: Column) -> Column:
             fields = F.split(F.date_add(first_day, new[0] * block + new[1]).cast("string"), "-")
             ordered = F.array(*[fields["ymd".index(unit)] for unit in order])
-            return _replace_each(value, r"\d+", ordered)
+            sized = F.zip_with(_matches(value, r"\d+"), ordered, as_wide_as)
+            return _replace_each(value, r"\d+", sized)
 
-        symbols = F.array(F.floor(day / block), day % block)
-        new = permute(symbols, F.lit(list(DAY_RANGES)), F.lit("date"))
-        return F.when(day.between(0, blocks * block - 1), _let(new, written))
+        def walk(new: Column, _: Column) -> Column:
+            return F.when(F.length(written(new)) > F.length(value), step(new)).otherwise(new)
+
+        more_steps = F.array_repeat(F.lit(0), value.rlike(r"\b\d\b").cast("int") * MOST_DATE_STEPS)
+        first = step(F.array(F.floor(day / block), day % block))
+        new = F.aggregate(more_steps, first, walk, written)
+        return F.when(day.between(0, blocks * block - 1), new)
 
     return rewrite
 
@@ -233,6 +309,24 @@ def _permute_digits(digits: Column, kept: int, permute: Permutation, tweak: Colu
     return F.concat(head, permute(tail, F.array_repeat(F.lit(10), F.size(tail)), tweak))
 
 
+def _permute_text(
+    text: Column, alphabets: Sequence[str], permute: Permutation, tweak: Column
+) -> Column:
+    """Move each character within its own run of consecutive ones; any other stays."""
+
+    def alphabet(character: Column) -> Column:
+        own = [F.when(character.between(run[0], run[-1]), run) for run in alphabets]
+        return F.coalesce(*own, character)
+
+    def spelled(old: Column, symbol: Column) -> Column:
+        return F.substring(alphabet(old), symbol + 1, 1)
+
+    characters = _matches(text, ".")
+    symbols = F.transform(characters, lambda one: F.position(one, alphabet(one)) - 1)
+    ranges = F.transform(characters, lambda one: F.length(alphabet(one)))
+    return F.array_join(F.zip_with(characters, permute(symbols, ranges, tweak), spelled), "")
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
@@ -260,23 +354,37 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-_EMAIL = Format(rf"{_MAILBOX}{{1,64}}+@(?:[A-Za-z\d-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}", _email)
+_MORE_PHONE = r"(?:[ ().-]{0,2}\d)"
+_IBANS = [
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+]
+_PHONES = [
+    *[
+        rf"\+(?:{codes.replace(' ', '|')})(?: ?\(0\))?{_MORE_PHONE}{{{digits}}}"
+        for digits, codes in CALLING_CODES.items()
+    ],
+    rf"\+[1-9](?:{_MORE_PHONE}{{9,14}}?(?!-\d)|{_MORE_PHONE}{{7,8}})",
+]
+
+_EMAIL = Format(rf"{_MAILBOX}{{1,64}}+@(?:[\p{{L}}\d-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}", _email)
+_SECRET = Format(r"""(?i:token|secret|key|password)["']? ?[=:] ?["']?[\w-]{16,}+""", _secret)
 _NUMBERS = (
-    Format(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?\d{1,3})?", _iban),
+    Format("|".join(_IBANS), _iban),
     Format(
         r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
         r"|\+1[ -]?[2-9]\d\d[2-9]\d{6}",
         _american_phone,
     ),
-    Format(r"\+[1-9](?:[ ().-]{0,2}\d){7,14}", _other_phone),
-    Format(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    Format("|".join(_PHONES), _other_phone),
+    Format(r"(?:2[2-7]|[3-6]\d)\d\d(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     Format(r"\d{3}-\d\d-\d{4}", _social_security),
     Format(r"(?:0|[1-9]\d{0,2})(?:\.(?:0|[1-9]\d{0,2})){3}", _ip_address),
-    Format(r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", _date("ymd")),
-    Format(r"\d\d/\d\d/\d{4}", _date("mdy")),
-    Format(r"\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date("dmy")),
+    Format(r"\d{4}-\d\d-\d\d|\d{4}/\d\d?/\d\d?", _date("ymd")),
+    Format(r"\d\d?/\d\d?/\d{4}", _date("mdy")),
+    Format(r"\d\d\.\d\d\.\d{4}|\d\d?/\d\d?/\d{4}", _date("dmy")),
 )
 _ANY_VALUE = (
-    f"(?<!{_MAILBOX}){_EMAIL.shape}|(?=[\\d+(A-Z])"
+    rf"(?<!{_MAILBOX}){_EMAIL.shape}|{_SECRET.shape}|(?=[\d+(]|[A-Z]{{2}}\d)"
     f"{_BEFORE_NUMBER}(?:{'|'.join(kind.shape for kind in _NUMBERS)}){_AFTER_NUMBER}"
 )

@@ -1,20 +1,22 @@
 """Pseudonyms keep their format, stay linked and can be undone. All personal data is made up."""
 
 import datetime
+import hashlib
 import ipaddress
 import random
 import re
 from itertools import product
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from corater.llm import settings
+from corater.llm import reports, settings
 from corater.llm.pseudonyms import feistel, pseudonymize
 from corater.sources.literals import literal_table
 from corater.workspace import pin
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, long_text, texts_table, with_clashes
-from tests.support import rows_of, session_settings
+from tests.support import rows_of, session_settings, sql_rows
 
 KEY = "a key made up for the tests"
 
@@ -47,12 +49,17 @@ VALUES = {
     "3782-822463-10005": is_card,
     "DE89 3704 0044 0532 0130 00": is_iban,
     "GB82WEST12345698765432": is_iban,
+    "BE68 5390 0754 7034": is_iban,
+    "MT84MALT011000012345MTLCAST001S": is_iban,
     "078-05-1120": re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}").fullmatch,
     "+1 (415) 555-0132": re.compile(r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}").fullmatch,
     "+44 20 7946 0958": re.compile(r"\+44 2").match,
     "203.0.113.77": ipaddress.IPv4Address,
     "2000-02-29": is_date("%Y-%m-%d"),
     "12/31/2099": is_date("%m/%d/%Y"),
+    "5/7/1990": is_date("%m/%d/%Y"),
+    "ann@müller.de": re.compile(r"\w+@müller\.de").fullmatch,
+    'token = "0123456789abcdef0a"': re.compile(r'token = "[0-9a-f]+"').fullmatch,
     "01.01.1900": is_date("%d.%m.%Y"),
     "Ann.Lée_42@mail.example.com": re.compile(r".*é.*@mail\.example\.com").fullmatch,
 }
@@ -62,6 +69,7 @@ NOT_PERSONAL = [
     "666-12-3456 900-12-3456 123-00-4567 256.1.1.1 1.2.3.4.5 01.2.3.4",
     "2001-02-29 1899-12-31 2100-01-01 13/13/2000 0000-00-00",
     "0.4111111111111111 x4111111111111111 Version 2.0, @home, a@b, 1 + 2 = 3",
+    "key = a_long_name_without_digits, token: 12",
 ]
 
 
@@ -70,6 +78,77 @@ def rewritten(spark, texts, key=KEY, reverse=False):
     return [text for _, text, _ in sorted(rows_of(result))]
 
 
+def permuted_digits(number, tweak):
+    """The network in plain Python, on all digits but the first two."""
+    state = list(map(int, number[2:]))
+    for turn in range(10):
+        resting = map(str, state[(turn + 1) % 2 :: 2])
+        message = "|".join([KEY, tweak + number[:2], str(turn), *resting])
+        seed = xxhash.xxh64_intdigest(hashlib.sha256(message.encode()).hexdigest().encode(), 42)
+        for place in range(turn % 2, len(state), 2):
+            amount = xxhash.xxh64_intdigest(place.to_bytes(4, "little"), seed) >> 2
+            state[place] = (state[place] + amount) % 10
+    return number[:2] + "".join(map(str, state))
+
+
+def plain_pseudonym(span):
+    """That of a card or of a Belgian or German IBAN, with check digits found by trial."""
+
+    def written(number):
+        return re.sub(r"\d", "{}", span).format(*number)
+
+    plain = span.replace(" ", "")
+    if re.fullmatch(r"(2[2-7]|[3-6]\d)\d\d(\d{12}|( \d{4}){3})", span) and is_card(span):
+        moved = permuted_digits(plain[:-1], "card")
+        return next(filter(is_card, (written(f"{moved}{check}") for check in range(10))))
+    if re.fullmatch(r"BE\d{14}|DE\d{20}", plain) and is_iban(span):
+        moved = permuted_digits(f"00{plain[4:]}", plain[:2])[2:]
+        return next(filter(is_iban, (written(f"{check:02}{moved}") for check in range(2, 99))))
+    return None
+
+
+def plain_rewrite(text):
+    """Try every span of words, from left to right."""
+    words, start = text.split(" "), 0
+    while start < len(words):
+        spans = (" ".join(words[start : start + size]) for size in range(1, 8))
+        new = next(filter(None, map(plain_pseudonym, spans)), words[start]).split(" ")
+        words[start : start + len(new)], start = new, start + len(new)
+    return " ".join(words)
+
+
+def test_values_between_other_numbers_equal_plain_python(spark):
+    chance = random.Random(2)
+    numbers = [f"{chance.randrange(4 * 10**15, 6 * 10**15)}" for _ in range(300)]
+    cards = [" ".join(re.findall("....", number)) for number in filter(is_card, numbers)]
+    values = [*cards, *numbers[:20], *["BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00"] * 5]
+    values += [*[f"{chance.randrange(10**4):04}" for _ in range(80)], "7", "24", "EUR", "😀"]
+    texts = [" ".join(chance.choices(values, k=size)) for size in [*range(1, 40), 2_000]]
+    texts += ["in 2024 4111 1111 1111 1111", "BE68 5390 0754 7034 250 EUR"]
+    expected = list(map(plain_rewrite, texts))
+    assert rewritten(spark, texts) == expected
+    assert not any(card in text for text in expected for card in [*cards, "4111 1111", "0754"])
+
+
+def test_a_value_has_one_pseudonym_in_any_context_and_nothing_else_changes(spark):
+    alone = rewritten(spark, VALUES)
+    contexts = ["in 2024 {} 24 hours", "3000 {} 250 EUR", "12 {} 2024 7", "梦 {} A1", "{0} {0}"]
+    found = rewritten(spark, [context.format(value) for context in contexts for value in VALUES])
+    assert found == [context.format(value) for context in contexts for value in alone]
+
+
+def test_the_report_leaves_no_address_or_token_and_keeps_every_length(spark, medium_dir):
+    before = dict(sql_rows("SELECT doc_id, text FROM documents", medium_dir))
+    spark.conf.set(settings.KEY_SETTING, "")
+    with session_settings(spark, {settings.KEY_SETTING: KEY}):
+        found = rows_of(reports.pseudonymized_texts(spark, medium_dir))
+    assert len(found) == len(before)
+    for no, text, count in found:
+        assert len(text or "") == len(before[no] or "") and (text != before[no]) == (count > 0)
+        private = re.findall(r'\w{3,}@\w+\.\w+|token = "\w+"', before[no] or "")
+        assert not any(value in text for value in private)
+
+
 @pytest.mark.parametrize("ranges", [[7], [2, 3], [3, 1, 4, 5]])
 def test_the_network_permutes_its_whole_domain_and_runs_backwards(spark, ranges):
     domain = list(product(*map(range, ranges)))
