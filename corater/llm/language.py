@@ -4,77 +4,100 @@ A conditional random field gives every word a probability for each language. A d
 language is the one that is expected to cover most of its letters.
 """
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.functions.numbers import unit_hash
-from corater.llm.columns import SLICE_SIZE, computed, struct_of, valid_text
+from corater.llm.columns import SLICE_SIZE, Kernel, computed, struct_of, valid_text
 from corater.llm.language_model import LanguageModel, Words, WordSplitter
 from corater.llm.ragged import Ragged
 from corater.llm.tables import with_fields
+from corater.workspace import pin, short_lived_pins
 
 UNDETERMINED = "und"
 
 # The model grows with the languages, so a label column with more values than this is refused.
 MAX_LANGUAGES = 256
 
+# A language's lexicon lists the words that its training text has at least this often.
+LEXICON_COUNT = 3
+
+# The sample is dealt to this many tasks. A language with few rows goes whole to each of them.
+TRAINING_TASKS = 4
+FEW_ROWS = 32
+
 _VERDICT = "lang_pred string, score double, spans array<struct<start:int, end:int, lang:string>>"
 
 
 def fit_language_model(
-    documents: DataFrame, sample_rows: int = 4_000, excerpt_chars: int = 1_000, seed: int = 42
+    documents: DataFrame, sample_rows: int = 4_000, seed: int = 42
 ) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of a bounded sample of documents.
+    """Learn from the ``lang`` and the whole ``text`` of at most ``sample_rows`` documents.
+
+    Several tasks each train on a share of the ``labelled_sample``, and their weights are averaged;
+    no text reaches the driver. With an empty sample the model knows no language.
+    """
+    with short_lived_pins(documents.sparkSession):
+        sample = pin(labelled_sample(documents, sample_rows, seed).repartition(TRAINING_TASKS))
+        blank = _untrained_model(sample)
+        return _trained(blank, sample, seed) if blank.languages else blank
+
 
-    The sample is at most ``sample_rows`` excerpts of ``excerpt_chars`` characters, taken from
-    hashed places in hashed rows and about equally often from each language. Rows without a
-    ``lang`` or without a letter teach nothing; with no others the model knows no language.
+def labelled_sample(documents: DataFrame, rows: int, seed: int = 42) -> DataFrame:
+    """``lang`` and ``text`` of at most ``rows`` hashed rows, about as many of each language.
+
+    Rows without a ``lang`` or without a letter teach nothing, and are left out.
     """
     labelled = documents.where(F.col("lang").isNotNull())
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()) or {"": 0}
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values")
-    if not sizes:
-        return LanguageModel.fit([], [])
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
     # A row's expected place among those of its language, which interleaves the languages.
     place = unit_hash(F.lit(seed), F.col("doc_id"), F.col("text")) * (size - 1)
-    room = F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1
-    start = F.pmod(F.hash(F.lit(seed), "doc_id"), room) + 1
-    sample = (
-        labelled.select("doc_id", "lang", "text", place.alias("place"))
-        .where((F.col("place") < sample_rows) & F.col("text").rlike(r"\p{L}"))
-        .select("place", "lang", F.substring(valid_text(), start, excerpt_chars).alias("text"))
+    return (
+        labelled.select("lang", "text", place.alias("place"))
+        .where((F.col("place") < rows) & F.col("text").rlike(r"\p{L}"))
         .orderBy("place", "lang", "text")
-        .limit(sample_rows)
-        .collect()
+        .limit(rows)
+        .select("lang", valid_text().alias("text"))
     )
-    return LanguageModel.fit([row.text for row in sample], [row.lang for row in sample], seed)
 
 
 def with_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its ``score`` and the ``spans`` of each language in the whole text.
 
-    The score is the share of the letters that the language is expected to cover; a tie goes to
-    the language that sorts first. Spans count characters from 0 and exclude their ``end``. A null
-    text, one without a letter, and any text under a model without languages is ``und``, with
-    score 0 and no spans. Every row is judged on its own and nothing is shuffled.
+    The score is the share of the letters that the language is expected to cover, times the share
+    that training saw, so a text in an unknown script scores 0. A tie goes to the language that
+    sorts first. Spans count characters from 0 and exclude their ``end``. A null text, one without a
+    letter, and any text under a model without languages is ``und``, with score 0 and no spans.
+    Every row is judged on its own, nothing is shuffled, and columns of those names are replaced.
     """
     return with_fields(documents, _verdict(model))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """The documents, unchanged, that have letters and a main language scoring ``min_score``.
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float, fill: str | None = None
+) -> DataFrame:
+    """The documents that have letters and a main language scoring ``min_score``.
 
+    They are unchanged, except that this language takes the place of nulls in the column ``fill``.
     A model without languages has nothing to judge by, and keeps every document with a letter.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     if min_score <= 0:
         raise ValueError(f"The least score must be positive, not {min_score}")
-    return documents.where(_verdict(model)["score"] >= min_score)
+    judged = documents.select(F.struct("*").alias("row"), _verdict(model).alias("verdict"))
+    row = F.col("row")
+    if fill:
+        row = row.withField(fill, F.coalesce(row[fill], "verdict.lang_pred"))
+    kept = judged.where(F.col("verdict.score") >= min_score)
+    return kept.select(row.alias("row")).select("row.*")
 
 
 class LanguageLabeller:
@@ -97,9 +120,11 @@ class LanguageLabeller:
             marginals[1:] = self._model.marginals(words)
         letters = np.stack([words.starts.holding(row * lengths).sums() for row in marginals])
         shares = np.round(letters / np.maximum(letters.sum(axis=0), 1), 9)
+        known = words.starts.holding(self._model.known_letters(words)).sums()
+        familiarity = known / np.maximum(words.starts.holding(lengths).sums(), 1)
         return struct_of(
             lang_pred=self._names.take(shares.argmax(axis=0)),
-            score=shares.max(axis=0),
+            score=shares.max(axis=0) * familiarity,
             spans=self._spans(words, marginals.argmax(axis=0)),
         )
 
@@ -114,6 +139,71 @@ class LanguageLabeller:
         return Ragged(spans, np.searchsorted(firsts, words.starts.offsets)).to_lists()
 
 
+def _untrained_model(sample: DataFrame) -> LanguageModel:
+    """A model with the sample's languages, frequent words and letters."""
+
+    def each(of_words: Callable[[Words], Ragged]) -> DataFrame:
+        def start() -> Kernel:
+            split = WordSplitter()
+            return lambda texts: of_words(split(texts)).to_lists()
+
+        lists = sample.select("lang", computed(F.col("text"), start, "array<bigint>").alias("all"))
+        return lists.select("lang", F.explode("all").alias("value"))
+
+    uses = each(_word_hashes).groupBy("value", "lang").count()
+    frequent = uses.where(F.col("count") >= LEXICON_COUNT)
+    lexicon = frequent.groupBy("value").agg(F.bit_xor(F.xxhash64("lang"))).toArrow()
+    letters = each(_letters).distinct().toArrow()
+    return LanguageModel.untrained(
+        sorted(lang for (lang,) in sample.select("lang").distinct().collect()),
+        *[np.asarray(column, np.int64).view(np.uint64) for column in lexicon.columns],
+        np.unique(np.asarray(letters["value"], np.uint32)),
+    )
+
+
+def _word_hashes(words: Words) -> Ragged:
+    return words.starts.holding(words.distinct.hashes().view(np.int64)[words.codes])
+
+
+def _letters(words: Words) -> Ragged:
+    codes = words.starts.holding(words.codes)
+    own = [np.unique(words.distinct.take(codes[no]).values) for no in range(len(codes))]
+    return Ragged.of_lengths(np.concatenate(own).astype(np.int64), list(map(len, own)))
+
+
+def _trained(blank: LanguageModel, sample: DataFrame, seed: int) -> LanguageModel:
+    """The mean of the models that ``TRAINING_TASKS`` tasks train."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if rows := list(batches):
+            share = pa.concat_batches(rows)
+            own_seed = seed + share["task"][0].as_py()
+            model = blank.trained_on(share["text"], np.asarray(share["label"]), own_seed)
+            parameters = model.parameters()
+            used = parameters.nonzero()
+            yield pa.record_batch([*used, parameters[used]], ["label", "slot", "weight"])
+
+    language = Window.partitionBy("lang")
+    in_turn = F.row_number().over(language.orderBy(F.xxhash64("text"))) % TRAINING_TASKS
+    is_small = F.count("*").over(language) <= FEW_ROWS
+    tasks = F.when(is_small, F.lit(list(range(TRAINING_TASKS)))).otherwise(F.array(in_turn))
+    label = F.array_position(F.lit(list(blank.languages)), F.col("lang")) - 1
+    means = (
+        sample.select(tasks.alias("tasks"), label.alias("label"), "text")
+        .select(F.explode("tasks").alias("task"), "label", "text")
+        .repartitionById(TRAINING_TASKS, "task")
+        .sortWithinPartitions("label", "text")
+        .mapInArrow(train, "label bigint, slot bigint, weight double")
+        .groupBy("label", "slot")
+        .agg(F.round(F.sum("weight") / TRAINING_TASKS, 9))
+        .toArrow()
+    )
+    labels, slots, weights = map(np.asarray, means.columns)
+    parameters = blank.parameters()
+    parameters[labels, slots] = weights
+    return blank.with_parameters(parameters)
+
+
 def _verdict(model: LanguageModel) -> Column:
     # The arrays of a slice have a row per language, so more languages get shorter slices.
     slice_size = 2 * SLICE_SIZE // max(len(model.languages), 4)

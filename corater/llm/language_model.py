@@ -1,8 +1,8 @@
 """A linear-chain conditional random field that labels each word with a language."""
 
 import unicodedata
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,8 @@ FEATURE_BITS = 18
 LONGEST_NGRAM = 3
 LONGEST_AFFIX = 4
 
-# A language's lexicon lists the words that its training text has at least this often.
-LEXICON_COUNT = 3
-
 # Training takes Adagrad steps on chains spliced from spans of words of random languages.
-TRAINING_STEPS = 100
+FEWEST_STEPS = 100
 SPANS_PER_STEP = 256
 SPANS_PER_CHAIN = 4
 MEAN_SPAN_WORDS = 20
@@ -60,6 +57,7 @@ class LanguageModel:
     """Per language, ``weights`` of hashed word features and ``transitions`` to the next word's.
 
     ``lexicon`` holds sorted word hashes, and ``listed_in`` a code of the languages of each.
+    ``alphabet`` has the letters that training saw.
     """
 
     languages: tuple[str, ...]
@@ -67,23 +65,46 @@ class LanguageModel:
     transitions: np.ndarray
     lexicon: np.ndarray
     listed_in: np.ndarray
+    alphabet: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Sequence[str], langs: Sequence[str], seed: int = 42) -> "LanguageModel":
-        """Learn from texts in one language each, by splicing them into code-switched chains."""
-        languages, labels = np.unique(np.array(langs, object), return_inverse=True)
-        words = WordSplitter()(pa.array(texts, pa.string()))
-        word_labels = words.starts.holding(np.repeat(labels, words.starts.lengths))
-        model = cls(
+    def untrained(
+        cls, languages: Sequence[str], words: np.ndarray, codes: np.ndarray, alphabet: np.ndarray
+    ) -> "LanguageModel":
+        """A model with a lexicon of ``words`` and their ``codes``, and all weights zero."""
+        order = np.argsort(words)
+        # A last entry above all hashes lets every search end inside the arrays.
+        return cls(
             tuple(languages),
             np.zeros((len(languages), 1 << FEATURE_BITS), np.float32),
             np.zeros((len(languages), len(languages))),
-            *_lexicon(words, word_labels.values, len(languages)),
+            np.append(words[order], np.uint64(2**64 - 1)),
+            np.append(codes[order], np.uint64(0)),
+            alphabet,
         )
+
+    def parameters(self) -> np.ndarray:
+        """Per language, its weights and then its transitions."""
+        return np.hstack([self.weights, self.transitions])
+
+    def with_parameters(self, parameters: np.ndarray) -> "LanguageModel":
+        """The same model with other ``parameters``."""
+        weights, transitions = np.hsplit(parameters, [1 << FEATURE_BITS])
+        return replace(self, weights=weights.astype(np.float32), transitions=transitions.copy())
+
+    def trained_on(self, texts: pa.Array, labels: np.ndarray, seed: int) -> "LanguageModel":
+        """Learn from all words of texts in one language each, spliced into code-switched chains."""
+        words, model = WordSplitter()(texts), self.with_parameters(self.parameters())
+        word_labels = words.starts.holding(np.repeat(labels, words.starts.lengths))
         if len(words.codes):
             model._train(words, word_labels, np.random.default_rng(seed))
         return model
 
+    def known_letters(self, words: Words) -> np.ndarray:
+        """How many letters of each word are in the alphabet."""
+        is_known = np.isin(words.distinct.values, self.alphabet)
+        return words.distinct.holding(is_known.astype(np.int64)).sums()[words.codes]
+
     def marginals(self, words: Words) -> np.ndarray:
         """The probability of each language (rows) at each word (columns), given its whole text."""
         scores = self._scores(*self._features(words.distinct)).take(words.codes, axis=1)
@@ -111,13 +132,8 @@ class LanguageModel:
 
     def _train(self, words: Words, labels: Ragged, random: np.random.Generator) -> None:
         """Climb the conditional log-likelihood: observed minus expected feature counts."""
-        balance = 1 / np.bincount(labels.values)[labels.values]
-        shape = TRAINING_STEPS, SPANS_PER_STEP
-        starts = random.choice(len(balance), shape, p=balance / balance.sum())
-        text_ends = labels.offsets[np.searchsorted(labels.offsets, starts, "right")]
-        stops = np.minimum(starts + random.geometric(1 / MEAN_SPAN_WORDS, shape), text_ends)
         weight_squares, transition_squares = map(np.ones_like, (self.weights, self.transitions))
-        for spans in map(Ragged.ranges, starts, stops):
+        for spans in _shuffled_spans(labels, random):
             opens = Ragged(spans.values, spans.offsets[::SPANS_PER_CHAIN]).opens()
             truth = np.eye(len(self.languages))[:, labels.values[spans.values]]
             slots, owners = self._features(words.distinct.take(words.codes[spans.values]))
@@ -135,16 +151,20 @@ class LanguageModel:
             self.transitions[:] += LEARNING_RATE * slope / np.sqrt(transition_squares)
 
 
-def _lexicon(words: Words, labels: np.ndarray, languages: int) -> tuple[np.ndarray, np.ndarray]:
-    uses, counts = np.unique(words.codes.astype(np.int64) * languages + labels, return_counts=True)
-    codes, listing = np.divmod(uses[counts >= LEXICON_COUNT], max(languages, 1))
-    listed_in = np.zeros(len(words.distinct), np.uint64)
-    np.add.at(listed_in, codes, scramble(listing.astype(np.uint64) + 1))
-    hashes, listed_in = words.distinct.hashes()[listed_in > 0], listed_in[listed_in > 0]
-    order = np.argsort(hashes)
-    # A last entry above all hashes lets every search end inside the arrays.
-    last = np.uint64(np.iinfo(np.uint64).max)
-    return np.append(hashes[order], last), np.append(listed_in[order], np.uint64(0))
+def _shuffled_spans(labels: Ragged, random: np.random.Generator) -> Iterator[Ragged]:
+    """The word places of each step. Texts are cut into spans, all of which take part.
+
+    The spans of the smaller languages are repeated, so that each language has as many.
+    """
+    words = len(labels.values)
+    starts = np.flatnonzero(labels.opens() | (random.random(words) < 1 / MEAN_SPAN_WORDS))
+    stops, of_span = np.append(starts[1:], words), labels.values[starts]
+    own = [random.permutation(np.flatnonzero(of_span == label)) for label in np.unique(of_span)]
+    most = max(map(len, own))
+    order = random.permutation(np.concatenate([np.resize(spans, most) for spans in own]))
+    steps = max(FEWEST_STEPS, -(-len(order) // SPANS_PER_STEP))
+    dealt = np.resize(order, (steps, SPANS_PER_STEP))
+    return (Ragged.ranges(starts[spans], stops[spans]) for spans in random.permuted(dealt, axis=1))
 
 
 def _lower_case_letter(character: str) -> int:
