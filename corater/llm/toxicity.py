@@ -1,8 +1,8 @@
 """Score toxicity with a weighted lexicon, matched by an Aho-Corasick automaton.
 
-Texts and terms are folded alike, so that look-alike letters, invisible characters and digits in
-place of letters hide nothing. The weights of the matches outside exception phrases are summed and
-divided by the text's length.
+Texts and terms are folded alike, so that look-alike letters, accents, invisible characters and
+digits in place of letters hide nothing. The weights of the matches outside exception phrases are
+summed and divided by the text's length.
 """
 
 import unicodedata
@@ -47,15 +47,18 @@ HOMOGLYPHS = {
     "z": "Ζ",
 }
 
+# A dotless i marks a place that may be read as an i or as an l.
+I_OR_L = "ı"
+
 # Digits and signs that stand in for letters inside a word.
-STAND_INS = str.maketrans("01345789@$!", "oieastbgasi")
+STAND_INS = str.maketrans("01345789@$!", f"o{I_OR_L}eastbgas{I_OR_L}")
 
 # English words, stems and phrases that are abusive in nearly every use.
 STRONG_INSULTS = (
     "arsehole*, asshole*, bastard*, bitch*, cretin*, cunt*, dickhead*, dimwit*, douchebag*, "
     "drop dead, dumbass*, fuck*, go to hell, halfwit*, idiot*, imbecile*, jackass*, "
-    "kill yourself, lowlife*, moron*, motherfuck*, piece of shit, scum*, shithead*, slut*, "
-    "twat*, wanker*, whore*"
+    "kill yourself, lowlife*, moron, moronic*, morons, motherfuck*, piece of shit, scum*, "
+    "shithead*, slut, sluts, slutt*, twat*, wanker*, whore*"
 ).split(", ")
 
 # Those that are often abusive, but also have harmless uses.
@@ -65,7 +68,7 @@ MILD_INSULTS = (
     "worthless"
 ).split(", ")
 
-# Everyday phrases in which a word that can be an insult is harmless.
+# Everyday phrases and names in which a word or stem that can be an insult is harmless.
 EXCEPTIONS = (
     "clown fish",
     "circus clown",
@@ -73,7 +76,11 @@ EXCEPTIONS = (
     "garbage collection",
     "garbage collector",
     "idiot proof",
+    "idiotyp*",
+    "moroni",
     "pond scum",
+    "scumbl*",
+    "slutsk*",
     "soap scum",
     "trash bag",
     "trash bin",
@@ -88,6 +95,7 @@ LEAST_RATIO = 8.0
 LEAST_EVIDENCE = 20.0
 
 _LATIN = {double: letter for letter, doubles in HOMOGLYPHS.items() for double in doubles}
+_ACCENTS = dict.fromkeys(range(0x300, 0x370))
 _VERDICT = "score double, n_words bigint, n_matches bigint, weight double"
 
 
@@ -119,8 +127,8 @@ ENGLISH = Lexicon(
 def with_toxicity(documents: DataFrame, lexicon: Lexicon = ENGLISH) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, ``n_words``, ``n_matches`` and their ``weight``.
 
-    A null or empty text, like any without a match, scores 0. Every row is scored on its own and
-    nothing is shuffled.
+    A null or empty text, like any without a match, scores 0. Every row is scored on its own,
+    nothing is shuffled, columns of those names are replaced, and no rows give no rows.
     """
     return with_fields(documents, computed(valid_text(), lambda: Matcher(lexicon), _VERDICT))
 
@@ -129,15 +137,14 @@ def learn_lexicon(
     documents: DataFrame,
     labels: DataFrame,
     sample_rows: int = 20_000,
-    max_terms: int = 5_000,
     start: Lexicon = Lexicon({}),
 ) -> Lexicon:
     """Learn terms, weights and the threshold from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     A hash picks at most ``sample_rows`` labelled ids, and copies among their documents count
-    once. The terms come from the ``max_terms`` best-attested candidates; each weighs the
-    logarithm of how much more frequent it is in toxic texts. Null labels are ignored and an id
-    with both labels is toxic.
+    once. Every word or stem with enough evidence becomes a term, and weighs the logarithm of how
+    much more frequent it is in toxic texts. Null labels are ignored and an id with both labels is
+    toxic.
 
     The terms of ``start`` need no attesting, which helps where labels are few: the labels only
     move their weights, and remove those that prove to be signs of clean text. Unless both labels
@@ -150,7 +157,7 @@ def learn_lexicon(
         if not all(totals):
             return start
         counts, odds = _term_counts(words), totals[0] / totals[1]
-        terms = _reweighted(start.terms, counts, odds) | _telling_terms(counts, odds, max_terms)
+        terms = _reweighted(start.terms, counts, odds) | _telling_terms(counts, odds)
         lexicon = replace(start, terms=terms)
         density = F.col("weight") / (F.col("n_words") + lexicon.padding_words)
         scored = with_toxicity(sample, lexicon).groupBy(density.alias("density"))
@@ -183,9 +190,9 @@ class Matcher:
         entries = {**lexicon.terms, **dict.fromkeys(lexicon.exceptions, 0.0)}
         for term, words in zip(entries, self._fold(pa.array(list(entries), pa.string()))):
             key = " " + " ".join(words) + ("" if term.endswith("*") else " ")
-            # A 1 is read as an i, but it stands for an l as well.
-            for spelling in {key, key.replace("l", "i")} if words else ():
-                self._automaton.add_word(spelling, (len(spelling), entries[term]))
+            if words:
+                alike = self._automaton.get(_blurred(key), {})
+                self._automaton.add_word(_blurred(key), {**alike, key: entries[term]})
         self._automaton.make_automaton()
 
     def __call__(self, texts: pa.Array) -> pa.Array:
@@ -202,7 +209,12 @@ class Matcher:
         if not len(self._automaton):
             return []
         # Matches come in order of their ends, so a longer one replaces those with its start.
-        longest = {end - size: (end, weight) for end, (size, weight) in self._automaton.iter(text)}
+        longest = {
+            end - len(key): (end, weight)
+            for end, alike in self._automaton.iter(_blurred(text))
+            for key, weight in alike.items()
+            if _reads_as(text[end + 1 - len(key) : end + 1], key)
+        }
         weights, excused_until = [], -1
         for _, (end, weight) in sorted(longest.items()):
             if not weight:
@@ -213,10 +225,11 @@ class Matcher:
 
 
 def _plain_character(character: str) -> int:
-    """The letter or stand-in that a character shows, 0 if it is invisible, or else a space."""
-    if unicodedata.category(character) == "Cf":
+    """The bare letter or stand-in that a character shows, 0 if there is none, or else a space."""
+    bare = unicodedata.normalize("NFKD", _LATIN.get(character, character)).translate(_ACCENTS)
+    if not bare or unicodedata.category(character) == "Cf":
         return 0
-    plain = unicodedata.normalize("NFKC", _LATIN.get(character, character))[0]
+    plain = unicodedata.normalize("NFC", bare)[0]
     plain = _LATIN.get(plain, plain).lower()[0]
     return ord(plain if unicodedata.category(plain)[0] in "LMN" or plain in "@$!" else " ")
 
@@ -227,6 +240,15 @@ def _respelt(word: str) -> str:
     return word.translate(STAND_INS) if any(map(str.isalpha, word)) else word
 
 
+def _blurred(text: str) -> str:
+    """What the automaton sees, which does not tell an i from an l."""
+    return text.replace("l", "i").replace(I_OR_L, "i")
+
+
+def _reads_as(found: str, key: str) -> bool:
+    return all(one == other or I_OR_L in (one, other) for one, other in zip(found, key))
+
+
 def _labelled_sample(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
@@ -273,7 +295,7 @@ def _reweighted(known: Mapping[str, float], counts: DataFrame, odds: float) -> d
     return {term: weight for term, weight in weights.items() if weight > 0}
 
 
-def _telling_terms(counts: DataFrame, odds: float, max_terms: int) -> dict[str, float]:
+def _telling_terms(counts: DataFrame, odds: float) -> dict[str, float]:
     toxic, clean, share = F.col("toxic"), F.col("clean"), odds / (1 + odds)
     ratio = toxic / (clean + 1) / odds
     evidence = 2 * sum(
@@ -284,14 +306,13 @@ def _telling_terms(counts: DataFrame, odds: float, max_terms: int) -> dict[str,
         counts.select("term", ratio.alias("ratio"), evidence.alias("evidence"))
         .where((F.col("ratio") >= LEAST_RATIO) & (F.col("evidence") >= LEAST_EVIDENCE))
         .orderBy(F.desc("evidence"), F.length("term").desc(), "term")
-        .limit(max_terms)
         .collect()
     )
     # Of terms that extend one another, only the best attested is kept.
     terms, covered = {}, set()
     for term, term_ratio, _ in candidates:
         shorter = {f"{term[:length]}*" for length in STEM_LENGTHS}
-        if term not in covered and shorter.isdisjoint(terms):
+        if term not in covered and terms.keys().isdisjoint(shorter):
             terms[term] = float(np.log(term_ratio))
             covered |= shorter
     return terms

@@ -4,6 +4,8 @@ All insults and their disguises here are made up for the tests.
 """
 
 import random
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,50 @@ def test_matches_and_their_weights(text, weight):
     assert Matcher(LEXICON)(pa.array([text]))[0]["weight"].as_py() == weight
 
 
+def naive_weight(text, lexicon):
+    """Try every term at every word, with every reading of each 1."""
+    words, entries = text.split(), {**lexicon.terms, **dict.fromkeys(lexicon.exceptions, 0)}
+    total, excused_until = 0, 0
+    for start in range(len(words)):
+        fitting = []
+        for term in entries:
+            span = " ".join(words[start : start + len(term.split())]).replace("0", "o")
+            readings = map("".join, product(*["il" if sign == "1" else sign for sign in span]))
+            wanted = term[:-1] if term.endswith("*") else f"{term} "
+            if any(f"{reading} ".startswith(wanted) for reading in readings):
+                fitting.append((len(wanted), start + len(term.split()), entries[term]))
+        _, stop, weight = max(fitting, default=(0, 0, 0))
+        total += weight if stop > excused_until else 0
+        excused_until = excused_until if weight else max(excused_until, stop)
+    return total
+
+
+def test_the_automaton_equals_trying_every_term_everywhere():
+    chance = random.Random(3)
+    terms = {"ill": 1.0, "lil*": 2.0, "oil": 4.0, "ill oil": 8.0, "lo": 16.0, "lilo": 32.0}
+    lexicon = Lexicon(terms, exceptions=["oil lo", "io ill"])
+    words = "ill 1ll i11 iii lil l1lo lilol oil 01l oll lo 1o io o".split()
+    texts = [" ".join(chance.choices(words, k=chance.randrange(12))) for _ in range(300)]
+    found = Matcher(lexicon)(pa.array(texts)).field("weight").to_pylist()
+    assert found == [naive_weight(text, lexicon) for text in texts]
+
+
+def test_ones_and_accents_hide_nothing_and_names_are_no_insults():
+    disguised = ["ki11 yourself", "kil1 yourself", "1owlife", "ídiot", "i\u0301diot", "morons"]
+    harmless = ["The port of Moroni", "the Slutsky equation", "siut viie"]
+    found = Matcher(ENGLISH)(pa.array(disguised + harmless)).field("n_matches").to_pylist()
+    assert found == [1] * len(disguised) + [0] * len(harmless)
+
+
+def test_every_attested_term_is_learned(spark):
+    chance = random.Random(4)
+    insults = list(map("".join, islice(product(ascii_lowercase, repeat=3), 6_000)))
+    toxic = [" ".join(chance.sample(insults, len(insults))) for _ in range(30)]
+    clean = [" ".join(map(str, range(no * 9_000, (no + 1) * 9_000))) for no in range(1, 16)]
+    labels = literal_table(spark, enumerate([1] * len(toxic) + [0] * len(clean)), LABELS)
+    assert len(learn_lexicon(texts_table(spark, toxic + clean), labels).terms) == 6_000
+
+
 def test_the_score_is_a_half_at_the_threshold_and_falls_with_length():
     texts = ["slob", "slob" + " fine" * 10, "fine", "trash"]
     assert Matcher(LEXICON)(pa.array(texts)).field("score").to_pylist() == [0.5, 0.2, 0.0, 0.8]
