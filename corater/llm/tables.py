@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.operators.skew import salted_join
+from corater.operators.skew import exact_columns, salted_join
 from corater.sources.sinks import write_table
 from corater.workspace import pin_path, short_lived_pins
 
@@ -22,12 +22,14 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, how: str) -> DataFra
     The table is counted and, if small enough, broadcast. Otherwise the rows are shuffled, with
     hot keys split. The table's other columns are added to the rows, replacing their namesakes.
     """
-    keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
+    # The packed row may hold a double, which must not choose a stripe; its other fields do that.
+    identity = F.xxhash64(key, *[rows[f"`{name}`"] for name in exact_columns(rows)])
+    keyed = rows.select(key.alias("key"), identity.alias("identity"), F.struct("*").alias("row"))
     if table.count() <= BROADCAST_ROWS:
         joined = keyed.join(F.broadcast(table), "key", how)
     else:
         joined = salted_join(keyed, table, ["key"], how)
-    return unpack(joined.drop("key"))
+    return unpack(joined.drop("key", "identity"))
 
 
 def unpack(packed: DataFrame) -> DataFrame:
