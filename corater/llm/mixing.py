@@ -69,8 +69,9 @@ def mix_sources(documents: DataFrame, mixture: Mixture = Mixture()) -> DataFrame
     """Repeat each document as often as it draws, in a random order over the whole table.
 
     Adds ``copy`` (from 1) and ``shuffle_key``, by which the rows are sorted within and across
-    partitions. A null source is a source of its own. Rows that agree in ``doc_id``, ``source``
-    and ``text`` draw alike. An empty table, or one whose sources all lack weight, gives no rows.
+    partitions; columns of those names are replaced. A null source is a source of its own. Rows that
+    agree in ``doc_id``, ``source`` and ``text`` draw alike. An empty table, or one whose sources
+    all lack weight, gives no rows.
     """
     rates = repetition_rates(documents, mixture)
     source_key = F.xxhash64("source").alias("source_key")

@@ -2,16 +2,19 @@
 
 import math
 from collections import Counter
-from itertools import count, product
+from functools import reduce
+from itertools import accumulate, count, product, takewhile
+from struct import pack
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from corater.llm import mixing
+from corater.llm import mixing, reports
 from corater.llm.mixing import Mixture, mix_sources, poisson_quantile, repetition_rates
 from corater.sources.literals import literal_table
 from tests.llm.corpus import assert_clashes_survive, long_text, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 SCHEMA = "doc_id bigint, source string, text string"
 
@@ -22,6 +25,28 @@ def documents(spark):
     return spark.range(10_000).selectExpr("id AS doc_id", source, "'nine char' AS text")
 
 
+def test_every_copy_and_its_place_in_the_report_equal_plain_python(spark, small_dir):
+    def chained_hash(*fields):
+        return reduce(lambda seed, field: xxhash.xxh64_intdigest(field, seed), fields, 42)
+
+    def level(*fields):
+        return ((chained_hash(*fields) >> 12) + 0.5) / 2**52
+
+    rows, sizes = sql_rows("SELECT doc_id, source, text FROM documents", small_dir), Counter()
+    for _, source, text in rows:
+        sizes[source] += len(text or "") + 1
+    expected = []
+    for no, source, text in rows:
+        rate = sizes.total() / math.sqrt(sizes[source]) / sum(map(math.sqrt, sizes.values()))
+        texts = [field.encode() for field in (source, text) if field is not None]
+        ticket = pack("<Q", chained_hash(pack("<i", 42), pack("<q", no), *texts))
+        chances = (math.exp(-rate) * rate**draws / math.factorial(draws) for draws in count())
+        copies = len(list(takewhile(lambda total: total < level(ticket), accumulate(chances))))
+        expected += [(level(ticket, pack("<q", copy)), no, copy) for copy in range(1, copies + 1)]
+    mixed = reports.source_mix(spark, small_dir).select("shuffle_key", "doc_id", "copy")
+    assert rows_of(mixed) == sorted(expected)
+
+
 def test_the_quantile_is_the_first_count_whose_distribution_reaches_the_level(spark):
     def expected(mean, level):
         total = 0.0
