@@ -27,25 +27,36 @@ MIN_LANGUAGE_SCORE = 0.5
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter, or have no main language.
 
-    The model learns from the documents that state their ``lang``. If none does, all with a letter
-    stay. Like every stage, this one drops any column that is not a document's.
+    The model learns from the documents that state their ``lang``, and gives the others theirs. If
+    none does, all with a letter stay. Like every stage, this one reads whole texts, drops any
+    column that is not a document's, and gives no rows for no rows.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    return keep_identified(docs, fit_language_model(docs), MIN_LANGUAGE_SCORE)
+    return keep_identified(docs, fit_language_model(docs), MIN_LANGUAGE_SCORE, fill="lang")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% Jaccard between five-word shingles."""
+    """Keep the smallest id of each group linked by 80% Jaccard between five-word shingles.
+
+    Null and blank texts belong to no group and stay. Of repeated rows one stays, and a null id
+    stays only where its group has no other.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data; every row stays, and so does its length."""
+    """Put pseudonyms in place of personal data.
+
+    Every row stays, repeated ones too, and so does its length. A null text stays null.
+    """
     return pseudonymize(docs, settings.pseudonym_key(spark)).select(*DOCUMENT_COLUMNS)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch, sources weighted by the root of their size; copies share an id."""
+    """Draw one shuffled epoch, sources weighted by the root of their size; copies share an id.
+
+    A null source is a source of its own, a null text counts as empty, and repeated rows draw alike.
+    """
     return mix_sources(docs.select(*DOCUMENT_COLUMNS)).select(*DOCUMENT_COLUMNS)
 
 
@@ -75,12 +86,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline on a corpus folder and write the token ids as Parquet."""
+    """Run the pipeline on a corpus folder and write the token ids as Parquet. Needs a key."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the token ids")
     arguments = parser.parse_args()
-    run(open_session("corpus pipeline"), arguments.data).write.parquet(arguments.output)
+    spark = open_session("corpus pipeline")
+    if not spark.conf.get(settings.KEY_SETTING, None):
+        parser.error(f"set {settings.KEY_SETTING}, or anyone could undo the pseudonyms")
+    run(spark, arguments.data).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
