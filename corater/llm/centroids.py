@@ -7,85 +7,138 @@ and one above, none with more than half the mass, and all are split again side b
 credited with a descendant just once, by the first centroid between them. So the number of rounds is
 at most the logarithm of the mass, however deep the trees are.
 
+Whole trees and large components are split by joins. Small components leave those rounds and go
+through the rest of their recursion within a task, many at a time.
+
 A node is named by a ``path`` from the root that passes through it and by its ``depth``.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+import math
+from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corater.operators.skew import lookup_stripes, salted_join
+from corater.operators.skew import Stripes, lookup_stripes, salted_join
 from corater.workspace import pin
 
 NODE = ["path", "depth"]
 
-# Nodes of one component that may share a task.
-NODES_PER_STRIPE = 512
+# A component with more nodes is large: it is spread over tasks, this many nodes to each.
+NODES_PER_STRIPE = 256
 
-_TOP = ["top_path", "top_depth"]
+# Nodes of small components that a task works on at once.
+NODES_PER_BATCH = 4_096
 
-Join = Callable[[DataFrame, DataFrame, list[str], str], DataFrame]
+_TOP = ["top_path", "top_depth"]
 
 
 def subtree_totals(nodes: DataFrame, edges: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Each ``NODE`` with the sums of ``amounts`` over its subtree, itself included.
+    """Each ``NODE`` with the sums of the whole-number ``amounts`` over its subtree and itself.
 
-    Both tables are stored. ``nodes`` has the amounts and a ``mass``: the subtree's total of any
-    positive weight, which only steers the splitting. ``edges`` has, for every ``path`` and
-    ``depth``, the paths that name the ``node`` there and its ``parent``.
+    Both tables are stored. ``edges`` has, for every ``path`` and ``depth``, the paths that name
+    the ``node`` there and its ``parent``. ``nodes`` has that parent, the amounts and a ``mass``:
+    the subtree's total of any positive weight, which only steers the splitting.
     """
-    rounds = [
-        split.withColumn("round", F.lit(no))
-        for no, split in enumerate(decompose(nodes.select(*NODE, "mass", *amounts), edges))
-    ]
-    splits, component = reduce(DataFrame.unionByName, rounds), ["round", *_TOP]
+    splits, small = decompose(nodes.select(*NODE, "parent", "mass", *amounts), edges)
+    rounds = [split.withColumn("round", F.lit(no)) for no, split in enumerate(splits)]
+    large, component = reduce(DataFrame.unionByName, rounds), ["round", *_TOP]
     sums = [F.sum(name).alias(name) for name in amounts]
-    totals = pin(splits.where("is_centroid OR is_below").groupBy(*component).agg(*sums))
-    credited = salted_join(splits.where("on_path").select(*component, *NODE), totals, component)
-    return credited.groupBy(*NODE).agg(*sums)
+    totals = pin(large.where("is_centroid OR is_below").groupBy(*component).agg(*sums))
+    credits = salted_join(large.where("on_path").select(*component, *NODE), totals, component)
+    credits = credits.select(*NODE, *amounts)
+
+    batches = max(math.ceil(nodes.count() / NODES_PER_BATCH), 1)
+    later_credits = (
+        small.withColumn("batch", F.pmod(F.xxhash64(*_TOP), F.lit(batches)))
+        .groupBy("batch")
+        .applyInArrow(lambda batch: _finish(batch, amounts), credits.schema.simpleString())
+    )
+    return credits.union(later_credits).groupBy(*NODE).agg(*sums)
 
 
-def decompose(nodes: DataFrame, edges: DataFrame) -> Iterator[DataFrame]:
-    """Per round, the nodes that are left: their component's top, and their side of its centroid."""
-    join = partial(salted_join, stripe_rows=NODES_PER_STRIPE)
+def decompose(nodes: DataFrame, edges: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+    """Split the trees, and then their components until none is large.
+
+    Returns the nodes of each round with their side of the centroid, and those of the small
+    components that remain. All have the top of their component.
+    """
+    by_path = lookup_stripes(nodes, ["path"], NODES_PER_STRIPE)
     roots = edges.where("depth = 0").selectExpr("path", "node AS top_path", "depth AS top_depth")
-    left = join(nodes, roots, ["path"], "inner")
-    while True:
-        # Components only shrink, so once none is large they need not be counted again.
-        if join is not _plain_join and not lookup_stripes(left, _TOP, NODES_PER_STRIPE).needed:
-            join = _plain_join
-        split = pin(_split(left, edges, join))
-        yield split
-        moved = {
-            "top_path": F.expr("if(is_below, branch, top_path)"),
-            "top_depth": F.expr("if(is_below, cut_depth + 1, top_depth)"),
-            "mass": F.expr("if(on_path, mass - cut_mass, mass)"),
-        }
-        left = split.where("NOT is_centroid").withColumns(moved).select(*nodes.columns, *_TOP)
-        if left.isEmpty():
-            return
-
-
-def _split(nodes: DataFrame, edges: DataFrame, join: Join) -> DataFrame:
-    """Find each component's centroid, and for the nodes below it the ``branch`` they hang on."""
-    wholes = nodes.groupBy(*_TOP).agg(F.max("mass").alias("whole"))
-    heavy = join(nodes, wholes, _TOP, "inner").where("2 * mass > whole")
+    left = pin(salted_join(nodes, roots, ["path"], stripes=by_path))
+    by_top, splits, small = lookup_stripes(left, _TOP, NODES_PER_STRIPE), [], []
+    moved = {
+        "top_path": F.expr("if(is_below, branch, top_path)"),
+        "top_depth": F.expr("if(is_below, cut_depth + 1, top_depth)"),
+        "mass": F.expr("if(on_path, mass - cut_mass, mass)"),
+    }
+    while by_top.needed or not splits:
+        splits.append(pin(_with_sides(_with_centroids(left, by_top), edges, by_path.needed)))
+        pieces = splits[-1].where("NOT is_centroid").withColumns(moved).select(*left.columns)
+        by_top = lookup_stripes(pieces, _TOP, NODES_PER_STRIPE)
+        sized = by_top.with_count(pieces, "stripes")
+        small.append(sized.where("stripes = 1").drop("stripes"))
+        left = sized.where("stripes > 1").drop("stripes")
+    return splits, reduce(DataFrame.unionByName, small)
+
+
+def _with_centroids(nodes: DataFrame, by_top: Stripes) -> DataFrame:
+    """Give every node the name and the mass of its component's centroid."""
+    striped = by_top.assign(nodes, "stripe", *NODE)
+
+    def joined(per_component: DataFrame) -> DataFrame:
+        copies = by_top.copy(per_component, "stripe").hint("merge")
+        return striped.join(copies, [*_TOP, "stripe"]).drop("stripe")
+
+    heavy = joined(nodes.groupBy(*_TOP).agg(F.max("mass").alias("whole"))).where("2 * mass > whole")
     centroids = heavy.groupBy(*_TOP).agg(
         F.max_by("path", "depth").alias("cut_path"),
         F.max("depth").alias("cut_depth"),
         F.min("mass").alias("cut_mass"),
     )
+    return joined(centroids)
+
+
+def _with_sides(cut: DataFrame, edges: DataFrame, has_long_paths: bool) -> DataFrame:
+    """Tell where each node lies; one is below the centroid if its own path passes through that."""
     branches = edges.selectExpr("path", "parent cut_path", "depth - 1 cut_depth", "node branch")
-    cut = join(nodes, centroids, _TOP, "inner")
-    return join(cut, branches, ["path", "cut_path", "cut_depth"], "left").selectExpr(
+    key, stripes = ["path", "cut_path", "cut_depth"], None if has_long_paths else Stripes.none()
+    return salted_join(pin(cut) if has_long_paths else cut, branches, key, "left", stripes).select(
         "*",
-        "mass >= cut_mass AS on_path",
-        "mass = cut_mass AS is_centroid",
-        "depth > cut_depth AND branch IS NOT NULL AS is_below",
+        F.expr("mass >= cut_mass AS on_path"),
+        F.expr("mass = cut_mass AS is_centroid"),
+        F.expr("depth > cut_depth AND branch IS NOT NULL AS is_below"),
     )
 
 
-def _plain_join(rows: DataFrame, table: DataFrame, key: list[str], how: str) -> DataFrame:
-    return rows.join(table.hint("merge"), key, how)
+def _finish(nodes: pa.Table, amounts: Sequence[str]) -> pa.Table:
+    """What the same recursion credits to the nodes of some whole components."""
+    path, depth, mass = (nodes[name].to_numpy().copy() for name in (*NODE, "mass"))
+    above = pd.MultiIndex.from_arrays([np.asarray(nodes["parent"].fill_null(0)), depth - 1])
+    parent, own = pd.MultiIndex.from_arrays([path, depth]).get_indexer(above), np.arange(len(path))
+    parent = np.where(parent < 0, own, parent)
+    values = np.column_stack([nodes[name] for name in amounts]).astype(np.int64)
+    credits, top = np.zeros_like(values), _tops(parent)
+    # A removed centroid has no mass left, and stays behind as a component of its own.
+    while (on_path := 2 * mass > mass[top]).any():
+        cut_mass = mass.copy()
+        np.minimum.at(cut_mass, top[on_path], mass[on_path])
+        is_centroid = on_path & (mass == cut_mass[top])
+        parent = np.where(is_centroid | is_centroid[parent], own, parent)
+        next_top, totals = _tops(parent), np.zeros_like(values)
+        is_counted = is_centroid | (next_top != top)
+        np.add.at(totals, top[is_counted], values[is_counted])
+        credits[on_path] += totals[top[on_path]]
+        mass[on_path] -= cut_mass[top[on_path]]
+        top = next_top
+    return pa.table([path, depth, *credits.T], [*NODE, *amounts])
+
+
+def _tops(parent: np.ndarray) -> np.ndarray:
+    while not np.array_equal(further := parent[parent], parent):
+        parent = further
+    return parent

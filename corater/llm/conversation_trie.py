@@ -116,7 +116,7 @@ def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
 
 
 def _edges(prefixes: DataFrame) -> DataFrame:
-    """Name the node of each prefix. A subtree's ``mass`` is the number of prefixes that lie in it."""
+    """Name the node of each prefix. A subtree's ``mass`` is the number of prefixes in it."""
     nodes = prefixes.groupBy(*PREFIX_HASH).agg(
         F.min("conv_id").alias("node"),
         F.count("*").alias("n_convs"),

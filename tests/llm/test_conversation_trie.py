@@ -1,6 +1,5 @@
 """The trie equals one made of Python tuples. All conversations are made up for the tests."""
 
-import math
 import random
 
 import pytest
@@ -75,7 +74,7 @@ def test_deep_and_crowded_branches_when_everything_is_split(spark, monkeypatch):
     monkeypatch.setattr(prefixes, "TURNS_PER_PART", 4)
     monkeypatch.setattr(conversation_trie, "IDS_PER_PIECE", 32)
     for module in (centroids, conversation_trie):
-        monkeypatch.setattr(module, "NODES_PER_STRIPE", 50)
+        monkeypatch.setattr(module, "NODES_PER_STRIPE", 20)
     spoken = branching_conversations()
     rows = [(no, place, *turn) for no, turns in spoken.items() for place, turn in enumerate(turns)]
     with large_data_paths(spark):
@@ -83,7 +82,8 @@ def test_deep_and_crowded_branches_when_everything_is_split(spark, monkeypatch):
     assert_same_rows(found, trie_nodes(spoken))
 
 
-def test_every_round_halves_the_components_of_a_forest(spark):
+def test_every_round_halves_the_components_of_a_forest(spark, monkeypatch):
+    monkeypatch.setattr(centroids, "NODES_PER_STRIPE", 3)
     lengths = {1: 31, 2: 6}
     rows = [
         (path, depth, path, path if depth else None, length - depth)
@@ -91,7 +91,7 @@ def test_every_round_halves_the_components_of_a_forest(spark):
         for depth in range(length)
     ]
     edges = pin(literal_table(spark, rows, "path int, depth int, node int, parent int, mass int"))
-    rounds = list(centroids.decompose(edges.select("path", "depth", "mass"), edges))
-    assert len(rounds) == math.ceil(math.log2(31))
-    assert [split.groupBy().max("mass").first()[0] for split in rounds] == [31, 15, 7, 3, 1]
+    rounds, small = centroids.decompose(edges.select("path", "depth", "mass"), edges)
+    assert [left.groupBy().max("mass").first()[0] for left in (*rounds, small)] == [31, 15, 7, 3]
+    assert small.count() == 31 + 6 - (2 + 2 + 4)
     assert_same_rows(rounds[0].where("is_centroid").select("path", "depth"), [(1, 15), (2, 2)])
