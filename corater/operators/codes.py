@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corater.operators.matrix import PAIR
 from corater.operators.sizing import fits_broadcast
-from corater.operators.skew import Stripes, lookup_stripes, salted_join
+from corater.operators.skew import lookup_stripes, salted_join
 from corater.workspace import pin
 
 
@@ -46,12 +46,15 @@ class IdCodes:
     def _translate(self, rows: DataFrame, columns: Sequence[str], old: str, new: str) -> DataFrame:
         if self.book is None:
             return rows
-        stripes = dict.fromkeys(columns, Stripes.none())
+        stripes = {}
         if not fits_broadcast(self.book):
             rows = pin(rows)
             stripes = {name: lookup_stripes(rows, [name]) for name in columns}
         for name in columns:
             book = self.book.select(F.col(old).alias(name), F.col(new).alias("_new"))
-            joined = salted_join(rows, book, [name], stripes=stripes[name])
+            if stripes:
+                joined = salted_join(rows, book, [name], stripes=stripes[name])
+            else:
+                joined = rows.join(F.broadcast(book), name)
             rows = joined.withColumn(name, F.col("_new")).select(*rows.columns)
         return rows
