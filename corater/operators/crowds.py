@@ -36,6 +36,9 @@ from corater.operators.similarity import (
 from corater.operators.skew import Stripes, count_up, salted_join, tile_stripes, tiled_join
 from corater.workspace import pin, release
 
+# An item with more raters is crowded. With fewer, pairing them costs less than avoiding it.
+CROWD = 512
+
 # No more items than this are treated as one; the others are each a venue of their own.
 MAX_HUBS = 8
 
@@ -55,14 +58,15 @@ def contending_co_ratings(
 ) -> DataFrame:
     """All ``co_rated_cells`` of a set of pairs that includes everyone's ``k`` best partners.
 
-    An item is crowded if its raters do not fit one tile of the pairing. It then costs about ``k``
-    rows per rater and one per acquainted pair, in place of one for every two raters.
+    An item that is set aside costs about ``k`` rows per rater and one per acquainted pair, in place
+    of one for every two raters. Without a crowded item, all pairs are formed.
     """
     rows, owner = orient(cells, axis), ["id", *scope]
     stripes = tile_stripes(rows, ["via_id", *scope])
-    if not stripes.needed:
+    crowded = Stripes.find(rows, ["via_id", *scope], CROWD) if stripes.needed else stripes
+    if not crowded.needed:
         return co_rated_cells(rows, axis, scope, stripes)
-    crowd = pin(_in_venues(rows, stripes, scope))
+    crowd = pin(_in_venues(rows, crowded, scope))
     tops = pin(crowd.groupBy(*owner).agg(F.max(F.struct("crowding", "venue")).alias("top")))
     set_aside = salted_join(crowd, tops, owner).where("venue = top.venue")
     others = rows.join(set_aside, [*owner, "via_id"], "left_anti")
@@ -88,9 +92,9 @@ def contending_co_ratings(
     return formed.unionByName(_looked_up(wanted, crowd.drop("crowding"), scope))
 
 
-def _in_venues(rows: DataFrame, stripes: Stripes, scope: Sequence[str]) -> DataFrame:
+def _in_venues(rows: DataFrame, crowded: Stripes, scope: Sequence[str]) -> DataFrame:
     """The cells of crowded items, with their ``venue`` and a measure of its ``crowding``."""
-    sized = stripes.with_count(rows, "crowding")
+    sized = crowded.with_count(rows, "crowding")
     hubs = _hubs(sized.where("crowding > 1"), scope)
     is_hub = F.col("via_id").isin(hubs)
     merged = {
