@@ -51,9 +51,14 @@ class CosineIndex:
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, k: int, tables: int = 4, bucket_rows: int = 128, seed: int = 42
+        cls,
+        embeddings: DataFrame,
+        k: int,
+        tables: int | None = None,
+        bucket_rows: int = 128,
+        seed: int = 42,
     ) -> "CosineIndex":
-        """Index all ``usable_vectors``; nothing is fitted to a sample.
+        """Index all ``usable_vectors``; by default the ``tables`` grow in number with them.
 
         Ties go to the smaller id, so equal vectors are represented by their ``k`` + 1 smallest
         ids: the others could never be returned.
@@ -63,7 +68,7 @@ class CosineIndex:
         buckets = computed(F.col("vector"), lambda: _Hasher(hashing), "array<bigint>")
         ranked = top_per_group(vectors, ["vector"], ["vec_id"], k + 1)
         members = pin(ranked.select("vec_id", "vector", buckets.alias("buckets")))
-        cells = max(math.ceil(members.count() * tables / ENTRIES_PER_CELL), 1)
+        cells = max(math.ceil(members.count() * hashing.tables / ENTRIES_PER_CELL), 1)
         stripes = Stripes.find(_entries(members, cells), ["cell"], 2 * ENTRIES_PER_CELL)
         return cls(members, k, hashing, cells, stripes)
 

@@ -13,6 +13,12 @@ SLOT_WIDTH = 3.0
 # The chance that two orthogonal unit vectors fall into the same slot of that width.
 STRANGER_COLLISION = 0.63
 
+# Beyond so many rows, tables are added in proportion to a power of the rows. That keeps the probes
+# which a query needs in each table about constant, even if the vectors form no clusters.
+FEWEST_TABLES = 4
+ROWS_FOR_FEWEST_TABLES = 2_000_000
+TABLE_GROWTH = 0.45
+
 # The probes per table that are tried in turn for one query.
 PROBE_BUDGETS = (64, 512, 4_096, 32_768)
 
@@ -26,10 +32,11 @@ class HashTables:
     seed: int
 
     @classmethod
-    def sized_for(cls, rows: int, tables: int, bucket_rows: int, seed: int) -> "HashTables":
+    def sized_for(cls, rows: int, tables: int | None, bucket_rows: int, seed: int) -> "HashTables":
         """Tables in which a vector shares its bucket with about ``bucket_rows`` unrelated ones."""
         functions = math.log(max(rows / bucket_rows, 1)) / -math.log(STRANGER_COLLISION)
-        return cls(tables, math.ceil(functions), seed)
+        needed = FEWEST_TABLES * max(rows / ROWS_FOR_FEWEST_TABLES, 1) ** TABLE_GROWTH
+        return cls(tables or math.ceil(needed), math.ceil(functions), seed)
 
     def drawn(self, length: int) -> "Projections":
         """The hash functions for vectors of one length, which every task draws alike."""

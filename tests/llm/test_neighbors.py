@@ -51,6 +51,17 @@ def test_probes_come_in_order_of_success_and_reach_the_recall_asked_for():
     assert HashTables(1, 60, 1).drawn(96).probes(query, 0.1, 0.9) is None
 
 
+@pytest.mark.parametrize("rows", [20_000_000, 1_000_000_000])
+def test_a_large_index_of_uniform_vectors_needs_no_full_scan(rows):
+    cosines = np.linspace(1, -1, 20_001)
+    density = (1 - cosines**2) ** ((64 - 3) / 2)
+    fifth_nearest = cosines[np.searchsorted(np.cumsum(density) / density.sum(), 5 / rows)]
+    projections = HashTables.sized_for(rows, None, 128, 42).drawn(64)
+    for query in np.random.default_rng(3).normal(size=(2, 64)):
+        unit = query / np.linalg.norm(query)
+        assert projections.probes(unit, fifth_nearest, neighbors.RECALL) is not None
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_crowds_of_copies_and_of_near_copies_are_searched_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "ENTRIES_PER_CELL", 150)
