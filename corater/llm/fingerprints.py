@@ -11,12 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corater.llm.band_join import bucket_groups, shared_buckets
 from corater.llm.columns import mapped
-from corater.llm.jaccard import Resemblance, similarity_groups
+from corater.llm.jaccard import Resemblance, stored_sets, text_node, with_group_ids
 from corater.llm.ragged import scramble
-from corater.llm.shingles import SLICE_BYTES, shingle_sets
-from corater.llm.tables import look_up
-from corater.workspace import pin
+from corater.llm.shingles import SLICE_BYTES, shingle_count, shingle_sets
+from corater.llm.tables import look_up, pin_result
+from corater.operators.skew import salted_join
+from corater.workspace import pin, release
 
 # A signature keeps the low 16 bits of each minimum, so unrelated ones agree once in 65,536.
 BYTES_PER_HASH = 2
@@ -42,6 +44,10 @@ class MinHash:
         """
         return mapped(text, self._signatures, "binary", SLICE_BYTES)
 
+    def blank(self) -> Column:
+        """The signature of a text without words."""
+        return F.lit(b"\xff" * (self.bands * self.rows * BYTES_PER_HASH))
+
     def band_keys(self, signature: Column) -> Column:
         """One hash for each band of a signature."""
         width = self.rows * BYTES_PER_HASH
@@ -88,19 +94,52 @@ def likeness(first: Column, second: Column) -> Column:
 def near_duplicate_groups(
     documents: DataFrame, minhash: MinHash = MinHash(), percent: int = 80
 ) -> DataFrame:
-    """The ``similarity_groups`` of the documents whose signatures share a band with another's.
+    """One stored row per document: ``doc_id``, ``node``, ``n_shingles`` and ``component_id``.
 
-    Buckets are never expanded into pairs, however large. Their members are verified together by
-    the exact Jaccard join, so every link is true, and one is missed only if no band agrees.
+    Two texts link if their signatures share a band and their exact Jaccard index is ``percent`` or
+    more. So every link is true, and one is missed only if no band agrees. The component is named
+    by the smallest ``doc_id`` that links lead to. A null or empty text links with nothing, and a
+    long one is read whole. Rows that share an id are each judged by their own text, null ids name
+    no component, other columns are ignored, and an empty table gives no rows.
     """
 
-    def sharing_a_band(texts: DataFrame, sizes: DataFrame, _: Resemblance) -> DataFrame:
-        signed = pin(with_signatures(texts, minhash).drop("text"))
-        keys = F.explode(minhash.band_keys(F.col("signature")))
-        bands = signed.select("doc_id", "node", keys.alias("key"))
-        buckets = bands.groupBy("key").agg(F.expr("min(node) < max(node)").alias("is_shared"))
-        shared = pin(buckets.where("is_shared").select("key"))
-        met = look_up(bands, F.col("key"), shared, "left_semi")
-        return sizes.join(met.select("node").distinct(), "node")
+    def compute() -> DataFrame:
+        signed = documents.select(
+            "doc_id",
+            text_node().alias("node"),
+            shingle_count(F.col("text"), minhash.words).alias("n_shingles"),
+            minhash.signature(F.col("text")).alias("signature"),
+        )
+        return with_components(pin(signed), documents, minhash, percent).drop("signature")
+
+    return pin_result(documents.sparkSession, compute)
 
-    return similarity_groups(documents, Resemblance(minhash.words, percent), sharing_a_band)
+
+def with_components(
+    signed: DataFrame, documents: DataFrame, minhash: MinHash = MinHash(), percent: int = 80
+) -> DataFrame:
+    """Add the ``component_id`` of ``near_duplicate_groups`` to signatures that are already stored.
+
+    ``signed`` has the ``doc_id``, ``node`` and ``signature`` of each of the ``documents``. Only the
+    texts that share a band with a different one are shingled again.
+    """
+    rule = Resemblance(minhash.words, percent)
+    worded = signed.where(F.col("signature") != minhash.blank())
+
+    def names() -> DataFrame:
+        distinct = pin(worded.select("node", "signature").distinct())
+        keys = F.explode(minhash.band_keys(F.col("signature")))
+        buckets = shared_buckets(distinct.select("node", keys.alias("key")))
+        release(distinct)
+        met = pin(buckets.select(F.col("node").alias("key")).distinct())
+        roots = bucket_groups(buckets, stored_sets(documents, met, rule.words), rule.percent)
+        members = with_group_ids(worded.select("doc_id", "node"), roots)
+        groups = members.groupBy("group_id").agg(
+            F.min("doc_id").alias("component_id"), F.count("*").alias("count")
+        )
+        of_several = pin(groups.where("count > 1"))
+        nodes = members.select(F.col("node").alias("key"), "group_id").distinct()
+        return salted_join(nodes, of_several, ["group_id"]).select("key", "component_id")
+
+    named = look_up(signed, F.col("node"), pin_result(signed.sparkSession, names), "left")
+    return named.withColumn("component_id", F.coalesce("component_id", "doc_id"))

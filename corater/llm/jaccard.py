@@ -5,7 +5,6 @@ provably have no partner, and the others go through the prefix-tree join of ``tr
 are exact but for collisions of 64-bit hashes.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,10 +35,6 @@ class Resemblance:
             raise ValueError(f"Need at least one word and 1 to 100 percent: {self}")
 
 
-# From rows of ``doc_id``, ``node`` and ``text``, and each node's size: the nodes to compare.
-Screen = Callable[[DataFrame, DataFrame, Resemblance], DataFrame]
-
-
 def possible_partners(texts: DataFrame, sizes: DataFrame, rule: Resemblance) -> DataFrame:
     """All nodes but those with more shingles of their very own than a partner may lack.
 
@@ -61,9 +56,7 @@ def possible_partners(texts: DataFrame, sizes: DataFrame, rule: Resemblance) ->
     return sizes.join(own, "node", "left").where(100 * shared >= rule.percent * F.col("n_shingles"))
 
 
-def similarity_groups(
-    documents: DataFrame, rule: Resemblance = Resemblance(), screen: Screen = possible_partners
-) -> DataFrame:
+def similarity_groups(documents: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """One stored row per document: ``doc_id``, ``node``, ``n_shingles`` and ``component_id``.
 
     The component is named by the smallest ``doc_id`` that links lead to. A null or empty text has
@@ -72,7 +65,7 @@ def similarity_groups(
     """
 
     def compute() -> DataFrame:
-        members = _grouped_members(documents, rule, screen)
+        members = _grouped_members(documents, rule)
         named = members.where("n_shingles > 0").groupBy("group_id")
         names = named.agg(F.min("doc_id").alias("component_id"))
         return _labelled(members, names, "group_id").select(
@@ -90,7 +83,7 @@ def similar_pairs(documents: DataFrame, rule: Resemblance = Resemblance()) -> Da
     """
 
     def compute() -> DataFrame:
-        members, trie = _index(documents, rule, possible_partners)
+        members, trie = _index(documents, rule)
         names = pin(members.groupBy("node").agg(F.min("doc_id").alias("doc")))
         pairs = pin(trie.pairs())
         for side in "ab":
@@ -108,7 +101,7 @@ def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()
     """
 
     def surplus() -> DataFrame:
-        members = _grouped_members(documents, rule, possible_partners).where("n_shingles > 0")
+        members = _grouped_members(documents, rule).where("n_shingles > 0")
         rows = members.groupBy("group_id", "doc_id", "node").count()
         identity = F.struct(F.isnull("doc_id"), "doc_id", "node")
         firsts = members.groupBy("group_id").agg(F.min(identity).alias("first"))
@@ -134,26 +127,35 @@ def text_node() -> Column:
     return F.xxhash64("text")
 
 
-def _index(
-    documents: DataFrame, rule: Resemblance, screen: Screen
-) -> tuple[DataFrame, ShardedTrie]:
+def stored_sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """``node`` and ``shingles`` of each different text whose node is a ``key`` of ``nodes``."""
+    texts = documents.select(text_node().alias("node"), "text")
+    wanted = look_up(texts, F.col("node"), nodes, "left_semi").dropDuplicates(["node"])
+    return pin(wanted.select("node", shingle_set(F.col("text"), words).alias("shingles")))
+
+
+def with_group_ids(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Store the rows with the ``group_id`` of their ``node``, by default that node itself."""
+    grouped = _labelled(members, roots.withColumnRenamed("id", "node"), "node")
+    return pin(grouped.withColumn("group_id", F.coalesce("group_id", "node")))
+
+
+def _index(documents: DataFrame, rule: Resemblance) -> tuple[DataFrame, ShardedTrie]:
     """Every row's ``doc_id``, ``node`` and ``n_shingles``, and the tree of the screened nodes."""
     texts = documents.select("doc_id", text_node().alias("node"), "text")
     count = shingle_count(F.col("text"), rule.words)
     members = pin(texts.select("doc_id", "node", count.alias("n_shingles")))
     sizes = members.where("n_shingles > 0").select("node", "n_shingles").distinct()
-    nodes = pin(screen(texts, sizes, rule).select(F.col("node").alias("key")))
-    screened = look_up(texts, F.col("node"), nodes, "left_semi").dropDuplicates(["node"])
-    sets = pin(screened.select("node", shingle_set(F.col("text"), rule.words).alias("shingles")))
+    nodes = pin(possible_partners(texts, sizes, rule).select(F.col("node").alias("key")))
+    sets = stored_sets(documents, nodes, rule.words)
     trie = ShardedTrie.build(sets, rule.percent)
     release(nodes, sets)
     return members, trie
 
 
-def _grouped_members(documents: DataFrame, rule: Resemblance, screen: Screen) -> DataFrame:
-    members, trie = _index(documents, rule, screen)
-    grouped = _labelled(members, trie.groups().withColumnRenamed("id", "node"), "node")
-    return pin(grouped.withColumn("group_id", F.coalesce("group_id", "node")))
+def _grouped_members(documents: DataFrame, rule: Resemblance) -> DataFrame:
+    members, trie = _index(documents, rule)
+    return with_group_ids(members, trie.groups())
 
 
 def _labelled(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
