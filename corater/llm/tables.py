@@ -1,12 +1,12 @@
 """Attach results to the rows of a corpus, and keep multi-step operators small on disk."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corater.operators.skew import exact_columns, salted_join
+from corater.operators.skew import Stripes, exact_columns, salted_join
 from corater.sources.sinks import write_table
 from corater.workspace import pin_path, short_lived_pins
 
@@ -25,11 +25,20 @@ def look_up(rows: DataFrame, key: Column, table: DataFrame, how: str) -> DataFra
     # The packed row may hold a double, which must not choose a stripe; its other fields do that.
     identity = F.xxhash64(key, *[rows[f"`{name}`"] for name in exact_columns(rows)])
     keyed = rows.select(key.alias("key"), identity.alias("identity"), F.struct("*").alias("row"))
+    return unpack(join_counted(keyed, table, ["key"], how).drop("key", "identity"))
+
+
+def join_counted(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    stripes: Stripes | None = None,
+) -> DataFrame:
+    """Join a stored ``table`` of numbers: broadcast up to ``BROADCAST_ROWS``, salted beyond."""
     if table.count() <= BROADCAST_ROWS:
-        joined = keyed.join(F.broadcast(table), "key", how)
-    else:
-        joined = salted_join(keyed, table, ["key"], how)
-    return unpack(joined.drop("key", "identity"))
+        return rows.join(F.broadcast(table), list(key), how)
+    return salted_join(rows, table, key, how, stripes)
 
 
 def unpack(packed: DataFrame) -> DataFrame:
