@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corater.llm.tables import join_counted
 from corater.operators.skew import Stripes, lookup_stripes, salted_join
 from corater.workspace import pin
 
@@ -49,7 +50,7 @@ def subtree_totals(nodes: DataFrame, edges: DataFrame, amounts: Sequence[str]) -
     large, component = reduce(DataFrame.unionByName, rounds), ["round", *_TOP]
     sums = [F.sum(name).alias(name) for name in amounts]
     totals = pin(large.where("is_centroid OR is_below").groupBy(*component).agg(*sums))
-    credits = salted_join(large.where("on_path").select(*component, *NODE), totals, component)
+    credits = join_counted(large.where("on_path").select(*component, *NODE), totals, component)
     credits = credits.select(*NODE, *amounts)
 
     batches = max(math.ceil(nodes.count() / NODES_PER_BATCH), 1)
@@ -88,11 +89,9 @@ def decompose(nodes: DataFrame, edges: DataFrame) -> tuple[list[DataFrame], Data
 
 def _with_centroids(nodes: DataFrame, by_top: Stripes) -> DataFrame:
     """Give every node the name and the mass of its component's centroid."""
-    striped = by_top.assign(nodes, "stripe", *NODE)
 
     def joined(per_component: DataFrame) -> DataFrame:
-        copies = by_top.copy(per_component, "stripe").hint("merge")
-        return striped.join(copies, [*_TOP, "stripe"]).drop("stripe")
+        return join_counted(nodes, pin(per_component), _TOP, stripes=by_top)
 
     heavy = joined(nodes.groupBy(*_TOP).agg(F.max("mass").alias("whole"))).where("2 * mass > whole")
     centroids = heavy.groupBy(*_TOP).agg(

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.llm.centroids import NODE, NODES_PER_STRIPE, subtree_totals
-from corater.llm.prefixes import PREFIX_HASH, with_prefix_hashes
+from corater.llm.prefixes import PREFIX_HASH, placed_and_hashed
 from corater.llm.tables import pin_result
-from corater.operators.numbering import number_within
 from corater.operators.skew import salted_join
 from corater.workspace import pin
 
@@ -104,15 +103,14 @@ def _prefixes(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     content = F.struct(role.alias("role"), F.unhex(F.sha2(text, 256)).alias("digest"))
     conv_id = F.col("conv_id").cast("bigint")
-    spoken = turns.select(
-        conv_id, "turn", content.alias("content"), F.length(text).alias("n_chars")
+    spoken = pin(
+        turns.select(conv_id, "turn", content.alias("content"), F.length(text).alias("n_chars"))
     )
     listed = turns if conversations is None else conversations
     ids = spoken.select(conv_id).union(listed.select(conv_id)).distinct()
     rows = spoken.unionByName(ids.withColumn("n_chars", F.lit(0)), allowMissingColumns=True)
     order = [F.isnotnull("content"), "turn", "content"]
-    placed = number_within(pin(rows.dropna(subset="conv_id")), ["conv_id"], order, "place")
-    return pin(with_prefix_hashes(placed).drop("turn", "content"))
+    return pin(placed_and_hashed(rows.dropna(subset="conv_id"), order).drop("turn", "content"))
 
 
 def _edges(prefixes: DataFrame) -> DataFrame:

@@ -1,15 +1,43 @@
 """Rolling hashes that name every beginning of a conversation."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corater.operators.numbering import number_within
+from corater.operators.skew import lookup_stripes
+from corater.workspace import pin
+
 # A longer conversation is summed up in parts, so that no task holds all of it.
 TURNS_PER_PART = 1_024
 
 PREFIX_HASH = ["hash_a", "hash_b"]
 
+Step = Callable[[DataFrame], DataFrame]
+
+
+def with_places(turns: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Add each row's ``place`` in its conversation by ``order``, from 1."""
+    return _by_length(
+        turns,
+        lambda short: short.withColumn("place", _place(order)),
+        lambda long: number_within(long, ["conv_id"], order, "place"),
+    )
+
+
+def placed_and_hashed(turns: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """``with_places`` and ``with_prefix_hashes``, in one shuffle for conversations of one part."""
+    conversation = Window.partitionBy("conv_id")
+    so_far = conversation.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    rolled = {half: F.bit_xor(term).over(so_far) for half, term in _terms().items()}
+    rolled["last_place"] = F.max("place").over(conversation)
+    return _by_length(
+        turns,
+        lambda short: short.withColumn("place", _place(order)).withColumns(rolled),
+        lambda long: with_prefix_hashes(pin(number_within(long, ["conv_id"], order, "place"))),
+    )
+
 
 def with_prefix_hashes(turns: DataFrame, running: Sequence[str] = ()) -> DataFrame:
     """Add a 128-bit ``PREFIX_HASH`` of the turns so far, and the conversation's ``last_place``.
@@ -18,8 +46,7 @@ def with_prefix_hashes(turns: DataFrame, running: Sequence[str] = ()) -> DataFra
     hashable ``content``. The hash is the XOR of hashes of place and content. The columns named in
     ``running`` become their sums over the turns so far.
     """
-    part = ["conv_id", "part"]
-    terms = {half: F.xxhash64(F.lit(half), "place", "content") for half in PREFIX_HASH}
+    part, terms = ["conv_id", "part"], _terms()
     turns = turns.withColumns({**terms, "part": F.expr(f"place div {TURNS_PER_PART}")})
     totals = {name: F.bit_xor(name) for name in terms} | {name: F.sum(name) for name in running}
 
@@ -40,3 +67,21 @@ def with_prefix_hashes(turns: DataFrame, running: Sequence[str] = ()) -> DataFra
         own, before = total.over(so_far), F.zeroifnull(f"carried.{name}")
         rolled[name] = own.bitwiseXOR(before) if name in terms else own + before
     return turns.join(carried.hint("merge"), part).withColumns(rolled).drop("part", "carried")
+
+
+def _terms() -> dict[str, Column]:
+    return {half: F.xxhash64(F.lit(half), "place", "content") for half in PREFIX_HASH}
+
+
+def _place(order: Sequence[str | Column]) -> Column:
+    return F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("bigint")
+
+
+def _by_length(turns: DataFrame, for_short: Step, for_long: Step) -> DataFrame:
+    """Apply one step to the conversations that fit a part, and its equivalent to the others."""
+    parts = lookup_stripes(turns, ["conv_id"], TURNS_PER_PART)
+    if not parts.needed:
+        return for_short(turns)
+    sized = parts.with_count(turns, "_parts")
+    short, long = (sized.where(size).drop("_parts") for size in ("_parts = 1", "_parts > 1"))
+    return for_short(short).unionByName(for_long(long))

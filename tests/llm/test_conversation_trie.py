@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from corater.llm import centroids, conversation_trie, prefixes
+from corater.llm import centroids, conversation_trie, prefixes, tables
 from corater.llm.conversation_trie import ConversationTrie
 from corater.sources.literals import literal_table
 from corater.workspace import pin
@@ -72,6 +72,7 @@ def test_conversations_without_turns_make_a_root_and_none_make_nothing(results):
 
 def test_deep_and_crowded_branches_when_everything_is_split(spark, monkeypatch):
     monkeypatch.setattr(prefixes, "TURNS_PER_PART", 4)
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(conversation_trie, "IDS_PER_PIECE", 32)
     for module in (centroids, conversation_trie):
         monkeypatch.setattr(module, "NODES_PER_STRIPE", 20)
