@@ -10,8 +10,9 @@ representatives from what remains, so no two similar sets that share a bucket st
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corater.llm.tables import join_counted
 from corater.operators.graph import component_roots
-from corater.operators.skew import lookup_stripes, salted_join, tiled_join
+from corater.operators.skew import ROWS_PER_TILE_SIDE, lookup_stripes, salted_join, tiled_join
 from corater.workspace import pin, release
 
 # Each round takes about this many times more representatives from a bucket than the one before.
@@ -22,13 +23,13 @@ PAIRS_PER_STRIPE = 256
 
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
-    """The stored rows of ``key`` and ``node`` whose key has several nodes; both are distinct.
+    """The stored rows of ``key`` and ``node`` whose key has several nodes. No row may repeat.
 
     A node's ``centrality`` is the total size of these buckets of its.
     """
     sizes = pin(bands.groupBy("key").count().where("count > 1"))
     centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
-    return pin(salted_join(bands, sizes, ["key"]).select("key", "node", centrality))
+    return pin(join_counted(bands, sizes, ["key"]).select("key", "node", centrality))
 
 
 def bucket_groups(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -37,33 +38,31 @@ def bucket_groups(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFram
     Two nodes link if they meet in the ``shared_buckets`` and their stored ``sets`` of ``shingles``
     have a Jaccard index of at least ``percent``.
     """
-    sizes = sets.select("node", F.size("shingles").cast("bigint").alias("size"))
+    sizes = pin(sets.select("node", F.size("shingles").cast("bigint").alias("size")))
     alone = {"group_id": F.col("node"), "shared": F.col("size")}
-    members = pin(buckets.join(sizes.hint("merge"), "node").withColumns(alone))
-    roots = sizes.select(F.col("node").alias("id"), F.col("node").alias("group_id")).limit(0)
-    members, quota = pin(_choose_central(members)), 1
+    members = _choose_central(join_counted(buckets, sizes, ["node"]).withColumns(alone))
+    roots, quota = sizes.selectExpr("node AS id", "node AS group_id").limit(0), 1
     while not members.isEmpty():
-        links = _verified(pin(_candidates(members, percent)), sets, percent)
-        known = roots.select(F.col("group_id").alias("id_a"), F.col("id").alias("id_b"))
-        roots = component_roots(links.union(known))
-        waiting = (
-            members.where("NOT is_chosen")
-            .selectExpr("key", "node", "size", "node AS id")
-            .join(roots, "id", "left")
-            .selectExpr("key", "node", "size", "coalesce(group_id, node) AS group_id")
+        links = _verified(pin(_candidates(members, quota, percent)), sets, percent)
+        if not links.isEmpty():
+            roots = component_roots(links.union(roots.select("group_id", "id")))
+        labels = roots.withColumnRenamed("id", "node")
+        waiting = members.where("NOT is_chosen").select("key", "node", "size")
+        waiting = join_counted(waiting, labels, ["node"], "left").withColumns(
+            {"group_id": F.coalesce("group_id", "node"), "shared": F.col("size")}
         )
-        waiting = _in_open_buckets(pin(waiting.withColumn("shared", F.col("size"))), percent)
+        waiting = _in_open_buckets(waiting, percent)
         if waiting.isEmpty():
             break
         waiting = _in_open_buckets(_with_shared_counts(waiting, sets, percent), percent)
         quota *= REPRESENTATIVE_GROWTH
-        members = pin(_choose_outsiders(waiting, quota))
+        members = _choose_outsiders(waiting, quota)
     return roots
 
 
 def _choose_central(members: DataFrame) -> DataFrame:
     central = F.max_by("node", F.struct("centrality", "node")).alias("central")
-    joined = salted_join(members, pin(members.groupBy("key").agg(central)), ["key"])
+    joined = join_counted(members, pin(members.groupBy("key").agg(central)), ["key"])
     return joined.withColumn("is_chosen", F.expr("node = central")).drop("central", "centrality")
 
 
@@ -79,16 +78,18 @@ def _choose_outsiders(members: DataFrame, quota: int) -> DataFrame:
     )
     draw = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2.0**53
     is_chosen = F.expr("group_id != largest") & (draw * F.col("outsiders") <= quota)
-    joined = salted_join(members, pin(mixed.where("outsiders > 0")), ["key"])
+    joined = join_counted(members, pin(mixed.where("outsiders > 0")), ["key"])
     return joined.select(*members.columns, is_chosen.alias("is_chosen"))
 
 
-def _candidates(members: DataFrame, percent: int) -> DataFrame:
+def _candidates(members: DataFrame, quota: int, percent: int) -> DataFrame:
     """Each representative with the other groups' members, once however many buckets they share."""
-    chosen = members.where("is_chosen").select("key", F.struct("*").alias("chosen"))
+    fields = F.struct("node", "group_id", "size", "shared").alias("chosen")
+    chosen = pin(members.where("is_chosen").select("key", fields))
+    join = join_counted if quota <= ROWS_PER_TILE_SIDE else tiled_join
     common = F.least("shared", "chosen.shared")
     return (
-        tiled_join(members, chosen, ["key"])
+        join(members, chosen, ["key"])
         .where("group_id != chosen.group_id")
         .where(_reaches(common, F.col("size") + F.col("chosen.size") - common, percent))
         .selectExpr("least(node, chosen.node) AS id_a", "greatest(node, chosen.node) AS id_b")
@@ -114,12 +115,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _with_shared_counts(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Count as ``shared`` only the shingles that another group has; drop members with too few."""
     nodes = members.select("node", "group_id").distinct()
-    postings = sets.join(pin(nodes), "node").selectExpr(
+    postings = join_counted(sets, pin(nodes), ["node"]).selectExpr(
         "node", "group_id", "explode(shingles) AS shingle"
     )
     spans = postings.groupBy("shingle").agg(F.expr("min(group_id) < max(group_id) AS is_shared"))
     common = pin(spans.where("is_shared").select("shingle"))
-    held = salted_join(postings, common, ["shingle"], "left_semi").groupBy("node")
+    held = join_counted(postings, common, ["shingle"], "left_semi").groupBy("node")
     counted = members.drop("shared").join(held.agg(F.count("*").alias("shared")), "node")
     return pin(counted.where(_reaches(F.col("shared"), F.col("size"), percent)))
 
@@ -135,7 +136,7 @@ def _in_open_buckets(members: DataFrame, percent: int) -> DataFrame:
         F.expr("min(size - shared)").alias("least_unshared"),
     )
     union = F.expr("size + greatest(least_size - shared, least_unshared)")
-    joined = salted_join(members, pin(bounds.where("is_open")), ["key"])
+    joined = join_counted(members, pin(bounds.where("is_open")), ["key"])
     return pin(joined.where(_reaches(F.col("shared"), union, percent)).select(*members.columns))
 
 

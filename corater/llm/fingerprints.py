@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 
 from corater.llm.band_join import bucket_groups, shared_buckets
 from corater.llm.columns import mapped
-from corater.llm.jaccard import Resemblance, stored_sets, text_node, with_group_ids
+from corater.llm.jaccard import Resemblance, stored_sets, text_node
 from corater.llm.ragged import scramble
 from corater.llm.shingles import SLICE_BYTES, shingle_count, shingle_sets
-from corater.llm.tables import look_up, pin_result
-from corater.operators.skew import salted_join
+from corater.llm.tables import join_counted, look_up, pin_result
 from corater.workspace import pin, release
 
 # A signature keeps the low 16 bits of each minimum, so unrelated ones agree once in 65,536.
@@ -124,7 +123,7 @@ def with_components(
     texts that share a band with a different one are shingled again.
     """
     rule = Resemblance(minhash.words, percent)
-    worded = signed.where(F.col("signature") != minhash.blank())
+    worded = signed["doc_id", "node", "signature"].where(F.col("signature") != minhash.blank())
 
     def names() -> DataFrame:
         distinct = pin(worded.select("node", "signature").distinct())
@@ -133,13 +132,14 @@ def with_components(
         release(distinct)
         met = pin(buckets.select(F.col("node").alias("key")).distinct())
         roots = bucket_groups(buckets, stored_sets(documents, met, rule.words), rule.percent)
-        members = with_group_ids(worded.select("doc_id", "node"), roots)
+        members = join_counted(worded, roots.withColumnRenamed("id", "node"), ["node"], "left")
+        members = members.withColumn("group_id", F.coalesce("group_id", "node"))
         groups = members.groupBy("group_id").agg(
             F.min("doc_id").alias("component_id"), F.count("*").alias("count")
         )
         of_several = pin(groups.where("count > 1"))
         nodes = members.select(F.col("node").alias("key"), "group_id").distinct()
-        return salted_join(nodes, of_several, ["group_id"]).select("key", "component_id")
+        return join_counted(nodes, of_several, ["group_id"]).select("key", "component_id")
 
     named = look_up(signed, F.col("node"), pin_result(signed.sparkSession, names), "left")
     return named.withColumn("component_id", F.coalesce("component_id", "doc_id"))
