@@ -1,23 +1,20 @@
 """Connect the similar sets among those that share a bucket, through representatives.
 
-A *representative* is compared with every member of its bucket that is not yet in its group, and
-then leaves the bucket. The first round takes each bucket's most central member, which joins a crowd
-of near copies at a cost in step with its size. A bucket closes when one group is left in it, and a
-member leaves when too few of its shingles occur in other groups. Later rounds take ever more
-representatives from what remains, so no two similar sets that share a bucket stay apart.
+Every member of a bucket is compared with the most central one, its *representative*. That settles
+all buckets of two and joins a crowd of near copies at a cost in step with its size. A bucket stays
+*open* if its other members still lie in several groups. Pairing those would take the square of its
+size, so they go through the exact prefix-tree join, and no two similar members stay apart.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.llm.tables import join_counted
+from corater.llm.trie_join import ShardedTrie
 from corater.operators.graph import component_roots
-from corater.operators.skew import ROWS_PER_TILE_SIDE, lookup_stripes, salted_join, tiled_join
+from corater.operators.skew import lookup_stripes, salted_join
 from corater.workspace import pin, release
 
-# Each round takes about this many times more representatives from a bucket than the one before.
-REPRESENTATIVE_GROWTH = 64
-
 # Comparisons with one set that may share a task.
 PAIRS_PER_STRIPE = 256
 
@@ -35,64 +32,32 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
 def bucket_groups(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The smallest node (``group_id``) that links lead to, for every other linked ``id``.
 
-    Two nodes link if they meet in the ``shared_buckets`` and their stored ``sets`` of ``shingles``
-    have a Jaccard index of at least ``percent``.
+    A link joins stored ``sets`` of ``shingles`` with a Jaccard index of at least ``percent``. All
+    such nodes that meet in one of the ``shared_buckets`` end in the same group.
     """
     sizes = pin(sets.select("node", F.size("shingles").cast("bigint").alias("size")))
-    alone = {"group_id": F.col("node"), "shared": F.col("size")}
-    members = _choose_central(join_counted(buckets, sizes, ["node"]).withColumns(alone))
-    roots, quota = sizes.selectExpr("node AS id", "node AS group_id").limit(0), 1
-    while not members.isEmpty():
-        links = _verified(pin(_candidates(members, quota, percent)), sets, percent)
-        if not links.isEmpty():
-            roots = component_roots(links.union(roots.select("group_id", "id")))
-        labels = roots.withColumnRenamed("id", "node")
-        waiting = members.where("NOT is_chosen").select("key", "node", "size")
-        waiting = join_counted(waiting, labels, ["node"], "left").withColumns(
-            {"group_id": F.coalesce("group_id", "node"), "shared": F.col("size")}
-        )
-        waiting = _in_open_buckets(waiting, percent)
-        if waiting.isEmpty():
-            break
-        waiting = _in_open_buckets(_with_shared_counts(waiting, sets, percent), percent)
-        quota *= REPRESENTATIVE_GROWTH
-        members = _choose_outsiders(waiting, quota)
-    return roots
-
-
-def _choose_central(members: DataFrame) -> DataFrame:
-    central = F.max_by("node", F.struct("centrality", "node")).alias("central")
-    joined = join_counted(members, pin(members.groupBy("key").agg(central)), ["key"])
-    return joined.withColumn("is_chosen", F.expr("node = central")).drop("central", "centrality")
-
-
-def _choose_outsiders(members: DataFrame, quota: int) -> DataFrame:
-    """Choose about ``quota`` of the members outside each bucket's largest group, or else all.
-
-    The draw depends on the node alone, so its buckets mostly ask for the same comparisons.
-    """
-    groups = members.groupBy("key", "group_id").count().groupBy("key")
-    mixed = groups.agg(
-        F.max_by("group_id", F.struct("count", "group_id")).alias("largest"),
-        F.expr("sum(count) - max(count)").alias("outsiders"),
-    )
-    draw = F.shiftrightunsigned(F.xxhash64("node"), 11) / 2.0**53
-    is_chosen = F.expr("group_id != largest") & (draw * F.col("outsiders") <= quota)
-    joined = join_counted(members, pin(mixed.where("outsiders > 0")), ["key"])
-    return joined.select(*members.columns, is_chosen.alias("is_chosen"))
-
-
-def _candidates(members: DataFrame, quota: int, percent: int) -> DataFrame:
-    """Each representative with the other groups' members, once however many buckets they share."""
-    fields = F.struct("node", "group_id", "size", "shared").alias("chosen")
-    chosen = pin(members.where("is_chosen").select("key", fields))
-    join = join_counted if quota <= ROWS_PER_TILE_SIDE else tiled_join
-    common = F.least("shared", "chosen.shared")
+    members = join_counted(buckets, sizes, ["node"])
+    central = F.max_by(F.struct("node", "size"), F.struct("centrality", "node")).alias("central")
+    members = join_counted(members, pin(members.groupBy("key").agg(central)), ["key"])
+    others = members.where("node != central.node")
+    roots = component_roots(_verified(pin(_candidates(others, percent)), sets, percent))
+
+    unsettled = pin(_in_open_buckets(others, roots))
+    if unsettled.isEmpty():
+        return roots
+    rest = pin(join_counted(sets, unsettled, ["node"], "left_semi"))
+    trie = ShardedTrie.build(rest, percent)
+    release(rest)
+    links = roots.union(trie.groups()).selectExpr("group_id AS id_a", "id AS id_b")
+    return component_roots(links.distinct())
+
+
+def _candidates(members: DataFrame, percent: int) -> DataFrame:
+    """Each member with its representatives of like size, once however many buckets they share."""
+    sizes = ["size", "central.size"]
     return (
-        join(members, chosen, ["key"])
-        .where("group_id != chosen.group_id")
-        .where(_reaches(common, F.col("size") + F.col("chosen.size") - common, percent))
-        .selectExpr("least(node, chosen.node) AS id_a", "greatest(node, chosen.node) AS id_b")
+        members.where(_reaches(F.least(*sizes), F.greatest(*sizes), percent))
+        .selectExpr("least(node, central.node) AS id_a", "greatest(node, central.node) AS id_b")
         .distinct()
     )
 
@@ -112,32 +77,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return links
 
 
-def _with_shared_counts(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Count as ``shared`` only the shingles that another group has; drop members with too few."""
-    nodes = members.select("node", "group_id").distinct()
-    postings = join_counted(sets, pin(nodes), ["node"]).selectExpr(
-        "node", "group_id", "explode(shingles) AS shingle"
-    )
-    spans = postings.groupBy("shingle").agg(F.expr("min(group_id) < max(group_id) AS is_shared"))
-    common = pin(spans.where("is_shared").select("shingle"))
-    held = join_counted(postings, common, ["shingle"], "left_semi").groupBy("node")
-    counted = members.drop("shared").join(held.agg(F.count("*").alias("shared")), "node")
-    return pin(counted.where(_reaches(F.col("shared"), F.col("size"), percent)))
-
-
-def _in_open_buckets(members: DataFrame, percent: int) -> DataFrame:
-    """The members that could link with the best imaginable partner of their bucket.
-
-    No more than its ``shared`` shingles can be common, and the rest of a partner adds to the union.
-    """
-    bounds = members.groupBy("key").agg(
-        F.expr("min(group_id) < max(group_id)").alias("is_open"),
-        F.min("size").alias("least_size"),
-        F.expr("min(size - shared)").alias("least_unshared"),
-    )
-    union = F.expr("size + greatest(least_size - shared, least_unshared)")
-    joined = join_counted(members, pin(bounds.where("is_open")), ["key"])
-    return pin(joined.where(_reaches(F.col("shared"), union, percent)).select(*members.columns))
+def _in_open_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Every ``node`` that shares a bucket with a member of another group."""
+    labelled = join_counted(members, roots.withColumnRenamed("id", "node"), ["node"], "left")
+    group = F.coalesce("group_id", "node")
+    spans = labelled.groupBy("key").agg((F.min(group) < F.max(group)).alias("is_open"))
+    keys = pin(spans.where("is_open").select("key"))
+    return join_counted(members, keys, ["key"], "left_semi").select("node").distinct()
 
 
 def _reaches(common: Column, union: Column, percent: int) -> Column:

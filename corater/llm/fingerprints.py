@@ -95,8 +95,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """One stored row per document: ``doc_id``, ``node``, ``n_shingles`` and ``component_id``.
 
-    Two texts link if their signatures share a band and their exact Jaccard index is ``percent`` or
-    more. So every link is true, and one is missed only if no band agrees. The component is named
+    Texts whose signatures share a band are linked if their exact Jaccard index is ``percent`` or
+    more. Every link is true, and one can be missed only if no band agrees. The component is named
     by the smallest ``doc_id`` that links lead to. A null or empty text links with nothing, and a
     long one is read whole. Rows that share an id are each judged by their own text, null ids name
     no component, other columns are ignored, and an empty table gives no rows.
