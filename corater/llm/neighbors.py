@@ -1,12 +1,14 @@
 """Approximate nearest neighbours by cosine, with multiprobe p-stable hashing.
 
-Every vector is filed in one bucket of each of a few tables, and buckets are dealt into *cells* of
-bounded size. A query travels once to each cell that holds some of its probes. The vectors in those
-buckets are measured exactly, and the best of all tables are merged.
+Every vector has a bucket in each of a few tables, and is stored once, in a *shard* of bounded size.
+A *directory*, cut into pages, lists the shards that hold each bucket. A query's probes go to the
+directory, and the query then travels only to the shards where they hit. There the candidates of all
+tables are merged, and each is measured exactly, once.
 
 A first pass probes for very close neighbours. Its k-th result shows how far the true ones can be
-at most, and a second pass probes as many buckets as that distance calls for. A query for which
-that is too many buckets, or that has found fewer than k vectors, reads all cells instead.
+at most, and a second pass probes as many buckets as that distance calls for, leaving out what the
+first one measured. A query for which that is too many buckets, or that has found fewer than k
+vectors, reads all shards instead.
 """
 
 import math
@@ -16,38 +18,51 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corater.functions.numbers import is_finite
 from corater.llm.columns import computed
 from corater.llm.ragged import Ragged
 from corater.llm.stable_hashing import HashTables
+from corater.llm.stored_groups import StoredGroups
 from corater.operators.ranking import top_per_group
-from corater.operators.skew import Stripes, cut_into_tiles, task_count
-from corater.workspace import pin
+from corater.operators.skew import Stripes, task_count
+from corater.workspace import pin, release
 
 # High enough that even a small set of queries finds nine in ten of its true neighbours.
 RECALL = 0.98
 
-ENTRIES_PER_CELL = 8_192
-QUERIES_PER_TILE = 1_024
+VECTORS_PER_SHARD = 8_192
+ENTRIES_PER_PAGE = 32_768
+
+# The vectors of one bucket of the first table stay together, up to this share of a shard.
+HOME_SHARE = 1 / 8
 
 # The first pass looks for neighbours of at least this cosine.
 CLOSE_COSINE = 0.85
 
-_VISIT = "cell bigint, query_id bigint, vector array<double>, buckets array<bigint>"
+# In place of a page: the query needs no directory, as it reads every shard.
+_EVERYWHERE = -1
+
+_PROBES = "page bigint, asker bigint, buckets array<bigint>"
+_ROUTES = "shard bigint, asker bigint, wanted array<int>"
+_HITS = "query_id bigint, vec_id bigint, score double, n_measured bigint"
 
 
 @dataclass(frozen=True)
 class CosineIndex:
-    """Stored ``members`` (``vec_id``, ``vector``, ``buckets``), searched for ``k`` neighbours."""
+    """An index that is searched for ``k`` neighbours.
 
-    members: DataFrame
+    ``shards`` has each ``vec_id`` with its ``vector`` and ``buckets``. ``directory`` has each
+    ``bucket`` of each ``shard``, with its ``number`` among that shard's buckets in ascending order.
+    """
+
+    shards: StoredGroups
+    directory: StoredGroups
     k: int
     hashing: HashTables
-    cells: int
-    stripes: Stripes
 
     @classmethod
     def build(
@@ -68,9 +83,10 @@ class CosineIndex:
         buckets = computed(F.col("vector"), lambda: _Hasher(hashing), "array<bigint>")
         ranked = top_per_group(vectors, ["vector"], ["vec_id"], k + 1)
         members = pin(ranked.select("vec_id", "vector", buckets.alias("buckets")))
-        cells = max(math.ceil(members.count() * hashing.tables / ENTRIES_PER_CELL), 1)
-        stripes = Stripes.find(_entries(members, cells), ["cell"], 2 * ENTRIES_PER_CELL)
-        return cls(members, k, hashing, cells, stripes)
+        size = members.count()
+        shards = _sharded(members, size)
+        release(members)
+        return cls(shards, _directory(shards, size * hashing.tables), k, hashing)
 
     def search(self, queries: DataFrame, recall: float = RECALL) -> DataFrame:
         """Each query's nearest other ids: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -80,18 +96,7 @@ class CosineIndex:
         ``recall`` of 1 compares everything. Only vectors of equal length are compared, and an id
         on several rows counts once, with its best score. With no other vector there are no rows.
         """
-        queries = pin(usable_vectors(queries).withColumnRenamed("vec_id", "query_id").distinct())
-        if recall >= 1:
-            return self._best(self._probe(queries.withColumn("cosine", F.lit(-1.0)), recall))
-        close = self._probe(queries.withColumn("cosine", F.lit(CLOSE_COSINE)), recall)
-        close = pin(self._best(close))
-        last = close.where(F.col("rank") == self.k).select("query_id", "score")
-        further = (
-            queries.join(last, "query_id", "left")
-            .withColumn("cosine", F.coalesce("score", F.lit(-1.0)))
-            .where(F.col("cosine") < CLOSE_COSINE)
-        )
-        return self._best(self._probe(further, recall).unionByName(close.drop("rank")))
+        return self._best(self._hits(_askers(queries), recall))
 
     def measure_recall(self, queries: DataFrame, recall: float = RECALL) -> float:
         """The share of the queries' true neighbours that ``search`` finds; 1 if there are none."""
@@ -99,24 +104,56 @@ class CosineIndex:
         missed = true.join(self.search(queries, recall), ["query_id", "vec_id"], "left_anti")
         return 1 - missed.count() / max(true.count(), 1)
 
-    def _probe(self, queries: DataFrame, recall: float) -> DataFrame:
-        """The best vectors of each cell that a query visits for neighbours at its ``cosine``."""
-        hashing, cells, k = self.hashing, self.cells, self.k
-        tasks = task_count(queries.sparkSession)
-        spread = queries.select("query_id", "vector", "cosine").repartition(tasks, "query_id")
-        visits = pin(spread.mapInArrow(lambda rows: _visits(rows, hashing, cells, recall), _VISIT))
-        stripes = Stripes.find(visits, ["cell"], QUERIES_PER_TILE), self.stripes
-        entries = _entries(self.members, cells)
-        visits, entries, tile = cut_into_tiles(visits, entries, ["cell"], stripes, tasks)
+    def measure_work(self, queries: DataFrame, recall: float = RECALL) -> int:
+        """How many cosines ``search`` computes; never more than queries times vectors."""
+        return self._hits(_askers(queries), recall).agg(F.sum("n_measured")).first()[0] or 0
+
+    def _hits(self, askers: DataFrame, recall: float) -> DataFrame:
+        """The best vectors of every shard that a query visits in either pass."""
+        start = CLOSE_COSINE if recall < 1 else -1.0
+        first = self._routes(askers.withColumn("cosine", F.lit(start)), recall)
+        first = pin(first.join(askers, "asker").withColumn("seen", F.lit(None).cast("array<int>")))
+        close = pin(self._reranked(first))
+        if recall >= 1:
+            return close
+        last = self._best(close).where(F.col("rank") == self.k).select("query_id", "score")
+        further = (
+            askers.join(last, "query_id", "left")
+            .withColumn("cosine", F.coalesce("score", F.lit(-1.0)))
+            .where(F.col("cosine") < CLOSE_COSINE)
+        )
+        seen = first.selectExpr("asker", "shard", "wanted AS seen").hint("merge")
+        second = self._routes(further, recall).join(seen, ["asker", "shard"], "left")
+        # A shard that was read whole has nothing more to offer.
+        second = pin(second.where("seen IS NULL OR size(seen) > 0").join(askers, "asker"))
+        release(first)
+        return close.union(self._reranked(second))
+
+    def _routes(self, askers: DataFrame, recall: float) -> DataFrame:
+        """Per ``asker`` and ``shard``, the numbers of the buckets ``wanted`` at its ``cosine``.
+
+        An empty list asks for the whole shard.
+        """
+        hashing, pages, tasks = self.hashing, self.directory.count, task_count(askers.sparkSession)
+        spread = askers.select("asker", "vector", "cosine").repartition(tasks, "asker")
+        probes = pin(spread.mapInArrow(lambda rows: _probes(rows, hashing, pages, recall), _PROBES))
+        is_scan = F.col("page") == _EVERYWHERE
+        scans = probes.where(is_scan).select(
+            "asker",
+            F.expr(f"explode(sequence(0L, {self.shards.count - 1}L))").alias("shard"),
+            F.array().cast("array<int>").alias("wanted"),
+        )
         return (
-            visits.groupBy(*tile)
-            .cogroup(entries.groupBy(*tile))
-            .applyInArrow(
-                lambda asking, filed: _rerank(asking, filed, k),
-                "query_id bigint, vec_id bigint, score double",
-            )
+            self.directory.serve(probes.where(~is_scan), _look_up, _ROUTES)
+            .groupBy("asker", "shard")
+            .agg(F.flatten(F.collect_list("wanted")).alias("wanted"))
+            .unionByName(scans)
         )
 
+    def _reranked(self, requests: DataFrame) -> DataFrame:
+        k = self.k
+        return self.shards.serve(requests, lambda asking, shard: _rerank(asking, shard, k), _HITS)
+
     def _best(self, candidates: DataFrame) -> DataFrame:
         merged = candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         best = top_per_group(merged, ["query_id"], [F.desc("score"), "vec_id"], self.k)
@@ -144,60 +181,112 @@ class _Hasher:
         return Ragged(buckets.ravel(), np.arange(len(batch) + 1) * self._tables).to_lists()
 
 
-def _entries(members: DataFrame, cells: int) -> DataFrame:
-    entries = members.select("vec_id", "vector", F.explode("buckets").alias("bucket"))
-    return entries.withColumn("cell", F.pmod("bucket", F.lit(cells)))
+class _Postings:
+    """The rows of one shard by the numbers of its buckets."""
+
+    def __init__(self, buckets: Ragged):
+        self._size = len(buckets)
+        rows = buckets.owners()[np.argsort(buckets.values)]
+        self._rows = Ragged.of_lengths(rows, np.unique(buckets.values, return_counts=True)[1])
+
+    def merged(self, wanted: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Whether each row lies in a ``wanted`` bucket (none: any) and in no ``seen`` one."""
+        is_candidate = np.full(self._size, not len(wanted))
+        is_candidate[self._rows.take(wanted).values] = True
+        is_candidate[self._rows.take(seen).values] = False
+        return is_candidate
+
+
+def _sharded(members: DataFrame, size: int) -> StoredGroups:
+    """Deal the vectors to shards by their first bucket, so that close ones mostly share a shard."""
+    homed = members.withColumn("home", F.col("buckets")[0])
+    parts = Stripes.find(homed, ["home"], math.ceil(HOME_SHARE * VECTORS_PER_SHARD))
+    homed = parts.assign(homed, "part", "vec_id", "vector")
+    shards = math.ceil(size / VECTORS_PER_SHARD)
+    return StoredGroups.deal(homed, "shard", F.xxhash64("home", "part"), shards)
+
+
+def _directory(shards: StoredGroups, entries: int) -> StoredGroups:
+    held = shards.rows.select("shard", F.explode("buckets").alias("bucket")).distinct()
+    number = F.row_number().over(Window.partitionBy("shard").orderBy("bucket")) - 1
+    pages = math.ceil(entries / ENTRIES_PER_PAGE)
+    return StoredGroups.deal(held.withColumn("number", number), "page", F.col("bucket"), pages)
+
+
+def _askers(queries: DataFrame) -> DataFrame:
+    """The stored distinct queries, each with a key of its own, as ids may repeat."""
+    distinct = usable_vectors(queries).withColumnRenamed("vec_id", "query_id").distinct()
+    return pin(distinct.withColumn("asker", F.monotonically_increasing_id()))
 
 
-def _visits(
-    batches: Iterator[pa.RecordBatch], hashing: HashTables, cells: int, recall: float
+def _probes(
+    batches: Iterator[pa.RecordBatch], hashing: HashTables, pages: int, recall: float
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's probes, cell by cell. An empty list of buckets asks for the whole cell."""
+    """Each query's probes, page by page."""
     drawn = cache(hashing.drawn)
     for batch in batches:
-        ids, cosines = np.asarray(batch["query_id"]), np.asarray(batch["cosine"])
+        askers, cosines = np.asarray(batch["asker"]), np.asarray(batch["cosine"])
         for length, rows, units in _units_by_length(Ragged.from_lists(batch["vector"])):
-            for query_id, cosine, unit in zip(ids[rows], cosines[rows], units):
+            for asker, cosine, unit in zip(askers[rows], cosines[rows], units):
                 probes = drawn(length).probes(unit, cosine, recall) if cosine > 0 else None
                 if probes is None:
-                    probes, visited, counts = ids[:0], np.arange(cells), np.zeros(cells, int)
+                    yield _lists("page", asker, "buckets", [_EVERYWHERE], [0], askers[:0])
                 else:
-                    probes = probes[np.argsort(probes % cells, kind="stable")]
-                    visited, counts = np.unique(probes % cells, return_counts=True)
-                yield pa.record_batch(
-                    {
-                        "cell": visited,
-                        "query_id": np.full(len(visited), query_id),
-                        "vector": pa.array([unit] * len(visited)),
-                        "buckets": Ragged.of_lengths(probes, counts).to_lists(),
-                    }
-                )
-
-
-def _rerank(visits: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """Measure each visitor against the entries of its buckets, and keep the ``k`` best ids."""
-    entries = entries.sort_by("bucket")
-    all_ids, all_buckets = (np.asarray(entries[name], np.int64) for name in ("vec_id", "bucket"))
+                    probes = probes[np.argsort(probes % pages, kind="stable")]
+                    visited = np.unique(probes % pages, return_counts=True)
+                    yield _lists("page", asker, "buckets", *visited, probes)
+
+
+def _look_up(probes: pa.Table, page: pa.Table) -> pa.Table:
+    """The shards that hold each asker's buckets of one page, and their numbers for them."""
+    page = page.sort_by([("shard", "ascending"), ("number", "ascending")])
+    shards, numbers, buckets = (np.asarray(page[name]) for name in ("shard", "number", "bucket"))
+    by_bucket, asked = np.argsort(buckets), Ragged.from_lists(probes["buckets"])
+    buckets = buckets[by_bucket]
+    routes = [_lists("shard", 0, "wanted", shards[:0], shards[:0], numbers[:0])]
+    for no, asker in enumerate(probes["asker"].to_pylist()):
+        bounds = (np.searchsorted(buckets, asked[no], side) for side in ("left", "right"))
+        rows = np.sort(by_bucket[Ragged.ranges(*bounds).values])
+        visited = np.unique(shards[rows], return_counts=True)
+        routes.append(_lists("shard", asker, "wanted", *visited, numbers[rows]))
+    return pa.Table.from_batches(routes).combine_chunks()
+
+
+def _lists(
+    key: str, asker: int, name: str, keys: ArrayLike, lengths: ArrayLike, values: np.ndarray
+) -> pa.RecordBatch:
+    """A row of one asker for each of the ``keys``, with that many of the ``values`` as a list."""
+    lists = Ragged.of_lengths(values, np.asarray(lengths)).to_lists()
+    return pa.record_batch({key: keys, "asker": np.full(len(keys), asker), name: lists})
+
+
+def _rerank(requests: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+    """Measure each request's merged candidates in one shard, and keep the ``k`` best ids.
+
+    The best hit of a request carries the number of vectors that it measured.
+    """
+    ids, postings = np.asarray(shard["vec_id"]), _Postings(Ragged.from_lists(shard["buckets"]))
     filed = {
-        length: (all_ids[rows], all_buckets[rows], units)
-        for length, rows, units in _units_by_length(Ragged.from_lists(entries["vector"]))
+        length: (rows, ids[rows], units)
+        for length, rows, units in _units_by_length(Ragged.from_lists(shard["vector"]))
     }
-    queries, probes = (Ragged.from_lists(visits[name]) for name in ("vector", "buckets"))
-    found = [(all_ids[:0], all_ids[:0], np.zeros(0))]
-    for no, query_id in enumerate(visits["query_id"].to_pylist()):
-        if len(queries[no]) not in filed:
+    query_ids = np.asarray(requests["query_id"])
+    wanted, seen = (Ragged.from_lists(requests[name]) for name in ("wanted", "seen"))
+    found = [(ids[:0], ids[:0], np.zeros(0), ids[:0])]
+    for length, asking, queries in _units_by_length(Ragged.from_lists(requests["vector"])):
+        if length not in filed:
             continue
-        ids, buckets, units = filed[len(queries[no])]
-        rows = np.arange(len(ids))
-        if len(probes[no]):
-            bounds = (np.searchsorted(buckets, probes[no], side) for side in ("left", "right"))
-            rows = Ragged.ranges(*bounds).values
-        rows = rows[ids[rows] != query_id]
-        # Unlike a matrix product, this gives equal vectors the same score to the last bit.
-        scores = np.einsum("ij,j->i", units[rows], queries[no]).clip(-1, 1)
-        best = _best_distinct(ids[rows], scores, k)
-        found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        rows, own_ids, units = filed[length]
+        for no, query in zip(asking, queries):
+            is_candidate = postings.merged(wanted[no], seen[no])[rows] & (own_ids != query_ids[no])
+            places = np.flatnonzero(is_candidate)
+            # Unlike a matrix product, this gives equal vectors the same score to the last bit.
+            scores = np.einsum("ij,j->i", units.take(places, 0), query).clip(-1, 1)
+            best = _best_distinct(own_ids[places], scores, k)
+            asker, work = np.full(len(best), query_ids[no]), len(places) * (best == best[:1])
+            found.append((asker, own_ids[places[best]], scores[best], work))
+    columns = list(map(np.concatenate, zip(*found)))
+    return pa.table(columns, ["query_id", "vec_id", "score", "n_measured"])
 
 
 def _best_distinct(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:

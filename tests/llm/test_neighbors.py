@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from corater.llm import neighbors, reports
+from corater.llm import neighbors, reports, stored_groups
 from corater.llm.neighbors import CosineIndex
 from corater.llm.stable_hashing import HashTables
 from corater.sources.literals import literal_table
@@ -64,8 +64,9 @@ def test_a_large_index_of_uniform_vectors_needs_no_full_scan(rows):
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_crowds_of_copies_and_of_near_copies_are_searched_in_tiles(spark, monkeypatch):
-    monkeypatch.setattr(neighbors, "ENTRIES_PER_CELL", 150)
-    monkeypatch.setattr(neighbors, "QUERIES_PER_TILE", 40)
+    monkeypatch.setattr(neighbors, "VECTORS_PER_SHARD", 150)
+    monkeypatch.setattr(neighbors, "ENTRIES_PER_PAGE", 1_000)
+    monkeypatch.setattr(stored_groups, "REQUESTS_PER_TILE", 40)
     chance = np.random.default_rng(2)
     cloud = chance.normal(size=(600, 12))
     crowd = cloud[1] + 0.01 * chance.normal(size=(400, 12))
@@ -83,6 +84,37 @@ def test_crowds_of_copies_and_of_near_copies_are_searched_in_tiles(spark, monkey
     assert found["measured"] >= 0.9
 
 
+def candidates_by_hand(units, hashing, query, k):
+    """The other rows that lie in any bucket which either pass probes."""
+    projections, cosines = hashing.drawn(units.shape[1]), units @ units[query]
+    buckets = projections.buckets(units)
+
+    def probed(cosine):
+        if cosine <= 0:
+            return set(range(len(units))) - {query}
+        probes = projections.probes(units[query], cosine, neighbors.RECALL)
+        return set(np.flatnonzero(np.isin(buckets, probes).any(axis=1))) - {query}
+
+    close = probed(neighbors.CLOSE_COSINE)
+    last = sorted([-1.0] * k + [cosines[row] for row in close])[-k]
+    return close if last >= neighbors.CLOSE_COSINE else close | probed(last)
+
+
+def test_a_candidate_is_measured_once_whichever_tables_and_passes_find_it(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "VECTORS_PER_SHARD", 400)
+    monkeypatch.setattr(neighbors, "ENTRIES_PER_PAGE", 2_400)
+    chance = np.random.default_rng(4)
+    clusters = chance.normal(size=(30, 24)).repeat(20, 0) + 0.1 * chance.normal(size=(600, 24))
+    vectors = chance.permutation([*clusters, *chance.normal(size=(600, 24))])
+    table = literal_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    index, asked = CosineIndex.build(table, k=3, bucket_rows=8), range(0, 1_200, 30)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    distinct = sum(len(candidates_by_hand(units, index.hashing, query, 3)) for query in asked)
+    assert index.measure_work(table.where("vec_id % 30 = 0")) == distinct
+    assert distinct < 0.7 * len(asked) * len(vectors)
+    assert index.shards.rows.count() == len(vectors)
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     usable = [(1, [1.0, 0.0]), (2, [1e300, 0.0]), (3, [1e-300, 0.0]), (4, [-1.0, 0.0])]
     repeated = [(5, [0.0, 1.0]), (5, [3.0, 4.0]), (1, [1.0, 0.0]), (6, [1.0, 2.0, 3.0])]
