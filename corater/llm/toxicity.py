@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from corater.llm.columns import Kernel, computed, struct_of, valid_text
 from corater.llm.fingerprints import MinHash
 from corater.llm.ragged import CharacterTable, Ragged
-from corater.llm.tables import with_fields
-from corater.operators.ranking import top_per_group
+from corater.llm.tables import join_counted, with_fields
 from corater.workspace import pin, short_lived_pins
 
 # Cyrillic and Greek letters that look like each Latin one.
@@ -141,10 +140,10 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn terms, weights and the threshold from ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    A hash picks at most ``sample_rows`` labelled ids, and copies among their documents count
-    once. Every word or stem with enough evidence becomes a term, and weighs the logarithm of how
-    much more frequent it is in toxic texts. Null labels are ignored and an id with both labels is
-    toxic.
+    A hash picks at most ``sample_rows`` labelled ids, and every distinct text of theirs is read.
+    What near copies have in common counts once; their own words count in full. Every word or stem
+    with enough evidence becomes a term, and weighs the logarithm of how much more frequent it is
+    in toxic texts. Null labels are ignored and an id with both labels is toxic.
 
     The terms of ``start`` need no attesting, which helps where labels are few: the labels only
     move their weights, and remove those that prove to be signs of clean text. Unless both labels
@@ -161,7 +160,7 @@ def learn_lexicon(
         lexicon = replace(start, terms=terms)
         density = F.col("weight") / (F.col("n_words") + lexicon.padding_words)
         scored = with_toxicity(sample, lexicon).groupBy(density.alias("density"))
-        margins = scored.agg(F.sum(2 * F.col("toxic") - 1)).collect()
+        margins = scored.agg(F.sum((2 * F.col("toxic") - 1) / F.col("kin"))).collect()
     return replace(lexicon, threshold=_best_threshold(dict(margins)) or lexicon.threshold)
 
 
@@ -250,28 +249,38 @@ def _reads_as(found: str, key: str) -> bool:
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """The distinct labelled texts, each with its ``family`` and that family's size, ``kin``.
+
+    A family has one label and one short signature, as most near copies do.
+    """
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    # Near copies mostly share a short signature; one much-copied text would lend all its words.
-    signed = sample.withColumn("signature", MinHash(bands=1, rows=2).signature(valid_text()))
-    order = [F.xxhash64("doc_id", "text"), "toxic"]
-    return pin(top_per_group(signed, ["signature"], order, 1).select("toxic", "text"))
+    family = F.xxhash64("toxic", MinHash(bands=1, rows=2).signature(valid_text()))
+    texts = pin(sample.select("toxic", "text").distinct().withColumn("family", family))
+    sizes = pin(texts.groupBy("family").agg(F.count("*").alias("kin")))
+    return join_counted(texts, sizes, ["family"])
 
 
 def _word_counts(sample: DataFrame) -> DataFrame:
-    """How many ``toxic`` and how many ``clean`` texts use each ``word``."""
+    """How many ``toxic`` and how many ``clean`` texts use each ``word``.
+
+    A word that most of a family uses counts once, or a much-copied text would lend all its words.
+    """
 
     def start() -> Kernel:
         fold = Folder()
         return lambda texts: pa.array(map(set, fold(texts)), pa.list_(pa.string()))
 
-    uses = sample.select("toxic", computed(valid_text(), start, "array<string>").alias("words"))
-    return pin(
-        uses.select("toxic", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
-    )
+    def uses(texts: DataFrame) -> DataFrame:
+        worded = texts.withColumn("words", computed(valid_text(), start, "array<string>"))
+        return worded.select("family", "kin", "toxic", F.explode("words").alias("word"))
+
+    related = uses(sample.where("kin > 1")).groupBy("family", "kin", "toxic", "word").count()
+    counts = related.union(uses(sample.where("kin = 1")).withColumn("count", F.lit(1)))
+    counted = F.expr("if(2 * count > kin, 1, count)")
+    toxic, clean = counted * F.col("toxic"), counted * (1 - F.col("toxic"))
+    return pin(counts.groupBy("word").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean")))
 
 
 def _term_counts(words: DataFrame) -> DataFrame:
@@ -318,7 +327,7 @@ def _telling_terms(counts: DataFrame, odds: float) -> dict[str, float]:
     return terms
 
 
-def _best_threshold(margins: Mapping[float, int]) -> float | None:
+def _best_threshold(margins: Mapping[float, float]) -> float | None:
     """The cut with the fewest errors, given the toxic minus the clean texts at each density."""
     densities = sorted({0.0, *margins})
     if len(densities) == 1:

@@ -128,6 +128,15 @@ def test_stems_are_learned_and_a_much_copied_text_lends_no_words(spark):
     assert clean < 0.5 < toxic
 
 
+def test_texts_that_share_a_long_footer_all_lend_their_own_words(spark):
+    footer = " ".join(map(str, range(3_000)))
+    names = map("".join, islice(product(ascii_lowercase, repeat=2), 90))
+    toxic = [f"{name} {'blarg' * (no % 3 == 0)} {footer}" for no, name in enumerate(names)]
+    clean = [" ".join(map(str, range(no * 3_000, (no + 1) * 3_000))) for no in range(1, 21)]
+    labels = literal_table(spark, enumerate([1] * len(toxic) + [0] * len(clean)), LABELS)
+    assert set(learn_lexicon(texts_table(spark, toxic + clean), labels).terms) == {"blarg*"}
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0), (1, 0)]])
 def test_without_both_labels_nothing_is_toxic(spark, labels):
     documents = texts_table(spark, ["blarg", "fine"])
