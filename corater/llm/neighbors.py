@@ -1,35 +1,37 @@
 """Approximate nearest neighbours by cosine, with multiprobe p-stable hashing.
 
 Every vector has a bucket in each of a few tables, and is stored once, in a *shard* of bounded size.
-A *directory*, cut into pages, lists the shards that hold each bucket. A query's probes go to the
-directory, and the query then travels only to the shards where they hit. There the candidates of all
-tables are merged, and each is measured exactly, once.
+A *directory*, cut into pages, lists the shards that hold each bucket. A query with few probes looks
+them up there and travels only to the shards where they hit; one with many goes to all. It does not
+take its probes along, only a *bar* for each table, by which a shard tells the probed ones among its
+own buckets. There the candidates of all tables are merged, and each is measured exactly, once.
 
 A first pass probes for very close neighbours. Its k-th result shows how far the true ones can be
 at most, and a second pass probes as many buckets as that distance calls for, leaving out what the
 first one measured. A query for which that is too many buckets, or that has found fewer than k
 vectors, reads all shards instead.
+
+Queries are answered in waves, so the disk holds little more than the index however many they are.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.functions.numbers import is_finite
 from corater.llm.columns import computed
 from corater.llm.ragged import Ragged
-from corater.llm.stable_hashing import HashTables
+from corater.llm.stable_hashing import HashTables, Postings
 from corater.llm.stored_groups import StoredGroups
 from corater.operators.ranking import top_per_group
-from corater.operators.skew import Stripes, task_count
-from corater.workspace import pin, release
+from corater.operators.skew import Stripes, stripe_of, task_count
+from corater.workspace import pin, pin_in_waves, prompt_shuffle_cleanup, release
 
 # High enough that even a small set of queries finds nine in ten of its true neighbours.
 RECALL = 0.98
@@ -43,11 +45,17 @@ HOME_SHARE = 1 / 8
 # The first pass looks for neighbours of at least this cosine.
 CLOSE_COSINE = 0.85
 
-# In place of a page: the query needs no directory, as it reads every shard.
-_EVERYWHERE = -1
+# Even if all of them visit every shard, their copies take half the room of the index.
+QUERIES_PER_WAVE = 4_096
+
+# Queries whose candidates in one shard are marked together.
+QUERIES_AT_ONCE = 128
+
+# A query with more probes than this for each shard would hit most shards, and skips the directory.
+PROBES_PER_SHARD = 1
 
-_PROBES = "page bigint, asker bigint, buckets array<bigint>"
-_ROUTES = "shard bigint, asker bigint, wanted array<int>"
+_PLAN = {"bars": "array<double>", "probes": "array<bigint>"}
+_ROUTES = "asker bigint, shard bigint"
 _HITS = "query_id bigint, vec_id bigint, score double, n_measured bigint"
 
 
@@ -56,7 +64,7 @@ class CosineIndex:
     """An index that is searched for ``k`` neighbours.
 
     ``shards`` has each ``vec_id`` with its ``vector`` and ``buckets``. ``directory`` has each
-    ``bucket`` of each ``shard``, with its ``number`` among that shard's buckets in ascending order.
+    ``bucket`` of each ``shard``.
     """
 
     shards: StoredGroups
@@ -82,11 +90,12 @@ class CosineIndex:
         hashing = HashTables.sized_for(embeddings.count(), tables, bucket_rows, seed)
         buckets = computed(F.col("vector"), lambda: _Hasher(hashing), "array<bigint>")
         ranked = top_per_group(vectors, ["vector"], ["vec_id"], k + 1)
-        members = pin(ranked.select("vec_id", "vector", buckets.alias("buckets")))
-        size = members.count()
-        shards = _sharded(members, size)
-        release(members)
-        return cls(shards, _directory(shards, size * hashing.tables), k, hashing)
+        with prompt_shuffle_cleanup(embeddings.sparkSession):
+            members = pin(ranked.select("vec_id", "vector", buckets.alias("buckets")))
+            size = members.count()
+            shards = _sharded(members, size)
+            release(members)
+            return cls(shards, _directory(shards, size * hashing.tables), k, hashing)
 
     def search(self, queries: DataFrame, recall: float = RECALL) -> DataFrame:
         """Each query's nearest other ids: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -96,7 +105,7 @@ class CosineIndex:
         ``recall`` of 1 compares everything. Only vectors of equal length are compared, and an id
         on several rows counts once, with its best score. With no other vector there are no rows.
         """
-        return self._best(self._hits(_askers(queries), recall))
+        return self._in_waves(queries, recall, self._best)
 
     def measure_recall(self, queries: DataFrame, recall: float = RECALL) -> float:
         """The share of the queries' true neighbours that ``search`` finds; 1 if there are none."""
@@ -106,54 +115,71 @@ class CosineIndex:
 
     def measure_work(self, queries: DataFrame, recall: float = RECALL) -> int:
         """How many cosines ``search`` computes; never more than queries times vectors."""
-        return self._hits(_askers(queries), recall).agg(F.sum("n_measured")).first()[0] or 0
+        work = F.sum("n_measured").alias("n_measured")
+        by_wave = self._in_waves(queries, recall, lambda hits: hits.agg(work))
+        return by_wave.agg(work).first()[0] or 0
+
+    def _in_waves(
+        self, queries: DataFrame, recall: float, finish: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """What ``finish`` makes of each wave's hits. The rows of one id share a wave."""
+        askers = _askers(queries)
+        waves = max(math.ceil(askers.count() / QUERIES_PER_WAVE), 1)
+
+        def answered(no: int) -> DataFrame:
+            due = askers.where(stripe_of(F.lit(waves), "query_id") == no)
+            return finish(self._hits(due, recall))
+
+        answers = pin_in_waves(queries.sparkSession, waves, answered)
+        release(askers)
+        return answers
 
     def _hits(self, askers: DataFrame, recall: float) -> DataFrame:
         """The best vectors of every shard that a query visits in either pass."""
         start = CLOSE_COSINE if recall < 1 else -1.0
-        first = self._routes(askers.withColumn("cosine", F.lit(start)), recall)
-        first = pin(first.join(askers, "asker").withColumn("seen", F.lit(None).cast("array<int>")))
+        nothing = F.array_repeat(F.lit(math.inf), self.hashing.tables)
+        first = self._planned(askers.withColumns({"cosine": F.lit(start), "seen": nothing}), recall)
         close = pin(self._reranked(first))
         if recall >= 1:
             return close
         last = self._best(close).where(F.col("rank") == self.k).select("query_id", "score")
+        # A query that has read every shard whole has nothing more to find.
         further = (
-            askers.join(last, "query_id", "left")
-            .withColumn("cosine", F.coalesce("score", F.lit(-1.0)))
+            first.where(F.col("bars")[0] > -math.inf)
+            .join(last, "query_id", "left")
+            .withColumns({"cosine": F.coalesce("score", F.lit(-1.0)), "seen": F.col("bars")})
             .where(F.col("cosine") < CLOSE_COSINE)
         )
-        seen = first.selectExpr("asker", "shard", "wanted AS seen").hint("merge")
-        second = self._routes(further, recall).join(seen, ["asker", "shard"], "left")
-        # A shard that was read whole has nothing more to offer.
-        second = pin(second.where("seen IS NULL OR size(seen) > 0").join(askers, "asker"))
-        release(first)
-        return close.union(self._reranked(second))
+        return close.union(self._reranked(self._planned(further, recall)))
 
-    def _routes(self, askers: DataFrame, recall: float) -> DataFrame:
-        """Per ``asker`` and ``shard``, the numbers of the buckets ``wanted`` at its ``cosine``.
+    def _planned(self, askers: DataFrame, recall: float) -> DataFrame:
+        """The stored askers with the ``bars`` for their ``cosine``, and their ``probes`` if few.
 
-        An empty list asks for the whole shard.
+        ``seen`` has the bars of the pass before.
         """
-        hashing, pages, tasks = self.hashing, self.directory.count, task_count(askers.sparkSession)
-        spread = askers.select("asker", "vector", "cosine").repartition(tasks, "asker")
-        probes = pin(spread.mapInArrow(lambda rows: _probes(rows, hashing, pages, recall), _PROBES))
-        is_scan = F.col("page") == _EVERYWHERE
-        scans = probes.where(is_scan).select(
-            "asker",
-            F.expr(f"explode(sequence(0L, {self.shards.count - 1}L))").alias("shard"),
-            F.array().cast("array<int>").alias("wanted"),
-        )
-        return (
-            self.directory.serve(probes.where(~is_scan), _look_up, _ROUTES)
-            .groupBy("asker", "shard")
-            .agg(F.flatten(F.collect_list("wanted")).alias("wanted"))
-            .unionByName(scans)
+        hashing, most = self.hashing, PROBES_PER_SHARD * self.shards.count
+        askers = askers.select("asker", "query_id", "vector", "cosine", "seen")
+        schema = askers.withColumns({name: F.lit(None).cast(_PLAN[name]) for name in _PLAN}).schema
+        spread = askers.repartition(task_count(askers.sparkSession), "asker")
+        return pin(spread.mapInArrow(lambda rows: _plans(rows, hashing, most, recall), schema))
+
+    def _requests(self, plans: DataFrame) -> DataFrame:
+        """Each planned asker once for every ``shard`` that it has to visit."""
+        every_shard = F.expr(f"explode(sequence(0L, {self.shards.count - 1}L))")
+        wide = plans.where("probes IS NULL").drop("probes").withColumn("shard", every_shard)
+        probes = plans.select("asker", F.explode("probes").alias("bucket"))
+        if probes.isEmpty():
+            return wide
+        paged = probes.withColumn("page", F.pmod("bucket", F.lit(self.directory.count)))
+        routes = pin(self.directory.serve(paged, _look_up, _ROUTES).distinct())
+        return wide.unionByName(plans.drop("probes").join(routes.hint("merge"), "asker"))
+
+    def _reranked(self, plans: DataFrame) -> DataFrame:
+        hashing, k = self.hashing, self.k
+        return self.shards.serve(
+            self._requests(plans), lambda asking, shard: _rerank(asking, shard, hashing, k), _HITS
         )
 
-    def _reranked(self, requests: DataFrame) -> DataFrame:
-        k = self.k
-        return self.shards.serve(requests, lambda asking, shard: _rerank(asking, shard, k), _HITS)
-
     def _best(self, candidates: DataFrame) -> DataFrame:
         merged = candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         best = top_per_group(merged, ["query_id"], [F.desc("score"), "vec_id"], self.k)
@@ -181,22 +207,6 @@ class _Hasher:
         return Ragged(buckets.ravel(), np.arange(len(batch) + 1) * self._tables).to_lists()
 
 
-class _Postings:
-    """The rows of one shard by the numbers of its buckets."""
-
-    def __init__(self, buckets: Ragged):
-        self._size = len(buckets)
-        rows = buckets.owners()[np.argsort(buckets.values)]
-        self._rows = Ragged.of_lengths(rows, np.unique(buckets.values, return_counts=True)[1])
-
-    def merged(self, wanted: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        """Whether each row lies in a ``wanted`` bucket (none: any) and in no ``seen`` one."""
-        is_candidate = np.full(self._size, not len(wanted))
-        is_candidate[self._rows.take(wanted).values] = True
-        is_candidate[self._rows.take(seen).values] = False
-        return is_candidate
-
-
 def _sharded(members: DataFrame, size: int) -> StoredGroups:
     """Deal the vectors to shards by their first bucket, so that close ones mostly share a shard."""
     homed = members.withColumn("home", F.col("buckets")[0])
@@ -208,9 +218,8 @@ def _sharded(members: DataFrame, size: int) -> StoredGroups:
 
 def _directory(shards: StoredGroups, entries: int) -> StoredGroups:
     held = shards.rows.select("shard", F.explode("buckets").alias("bucket")).distinct()
-    number = F.row_number().over(Window.partitionBy("shard").orderBy("bucket")) - 1
     pages = math.ceil(entries / ENTRIES_PER_PAGE)
-    return StoredGroups.deal(held.withColumn("number", number), "page", F.col("bucket"), pages)
+    return StoredGroups.deal(held, "page", F.col("bucket"), pages)
 
 
 def _askers(queries: DataFrame) -> DataFrame:
@@ -219,76 +228,72 @@ def _askers(queries: DataFrame) -> DataFrame:
     return pin(distinct.withColumn("asker", F.monotonically_increasing_id()))
 
 
-def _probes(
-    batches: Iterator[pa.RecordBatch], hashing: HashTables, pages: int, recall: float
+def _plans(
+    batches: Iterator[pa.RecordBatch], hashing: HashTables, most: int, recall: float
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's probes, page by page."""
+    """Add each query's bars, and its probes unless they are more than ``most``."""
     drawn = cache(hashing.drawn)
     for batch in batches:
-        askers, cosines = np.asarray(batch["asker"]), np.asarray(batch["cosine"])
+        cosines, bars, few = np.asarray(batch["cosine"]), [None] * len(batch), [None] * len(batch)
         for length, rows, units in _units_by_length(Ragged.from_lists(batch["vector"])):
-            for asker, cosine, unit in zip(askers[rows], cosines[rows], units):
-                probes = drawn(length).probes(unit, cosine, recall) if cosine > 0 else None
-                if probes is None:
-                    yield _lists("page", asker, "buckets", [_EVERYWHERE], [0], askers[:0])
-                else:
-                    probes = probes[np.argsort(probes % pages, kind="stable")]
-                    visited = np.unique(probes % pages, return_counts=True)
-                    yield _lists("page", asker, "buckets", *visited, probes)
+            for row, unit in zip(rows, units):
+                probes, bars[row] = drawn(length).probes_and_bars(unit, cosines[row], recall)
+                if probes is not None and len(probes) <= most:
+                    few[row] = probes
+        added = pa.array(bars, pa.list_(pa.float64())), pa.array(few, pa.list_(pa.int64()))
+        yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, *_PLAN])
 
 
 def _look_up(probes: pa.Table, page: pa.Table) -> pa.Table:
-    """The shards that hold each asker's buckets of one page, and their numbers for them."""
-    page = page.sort_by([("shard", "ascending"), ("number", "ascending")])
-    shards, numbers, buckets = (np.asarray(page[name]) for name in ("shard", "number", "bucket"))
-    by_bucket, asked = np.argsort(buckets), Ragged.from_lists(probes["buckets"])
-    buckets = buckets[by_bucket]
-    routes = [_lists("shard", 0, "wanted", shards[:0], shards[:0], numbers[:0])]
-    for no, asker in enumerate(probes["asker"].to_pylist()):
-        bounds = (np.searchsorted(buckets, asked[no], side) for side in ("left", "right"))
-        rows = np.sort(by_bucket[Ragged.ranges(*bounds).values])
-        visited = np.unique(shards[rows], return_counts=True)
-        routes.append(_lists("shard", asker, "wanted", *visited, numbers[rows]))
-    return pa.Table.from_batches(routes).combine_chunks()
-
-
-def _lists(
-    key: str, asker: int, name: str, keys: ArrayLike, lengths: ArrayLike, values: np.ndarray
-) -> pa.RecordBatch:
-    """A row of one asker for each of the ``keys``, with that many of the ``values`` as a list."""
-    lists = Ragged.of_lengths(values, np.asarray(lengths)).to_lists()
-    return pa.record_batch({key: keys, "asker": np.full(len(keys), asker), name: lists})
-
-
-def _rerank(requests: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+    """The shards that hold each asker's buckets of one page."""
+    page = page.sort_by("bucket")
+    buckets, asked = np.asarray(page["bucket"]), np.asarray(probes["bucket"])
+    held = Ragged.ranges(*(np.searchsorted(buckets, asked, side) for side in ("left", "right")))
+    askers, shards = np.asarray(probes["asker"]), np.asarray(page["shard"])
+    return pa.table({"asker": askers[held.owners()], "shard": shards[held.values]})
+
+
+def _rerank(requests: pa.Table, shard: pa.Table, hashing: HashTables, k: int) -> pa.Table:
     """Measure each request's merged candidates in one shard, and keep the ``k`` best ids.
 
     The best hit of a request carries the number of vectors that it measured.
     """
-    ids, postings = np.asarray(shard["vec_id"]), _Postings(Ragged.from_lists(shard["buckets"]))
-    filed = {
-        length: (rows, ids[rows], units)
-        for length, rows, units in _units_by_length(Ragged.from_lists(shard["vector"]))
-    }
-    query_ids = np.asarray(requests["query_id"])
-    wanted, seen = (Ragged.from_lists(requests[name]) for name in ("wanted", "seen"))
+    ids, query_ids = np.asarray(shard["vec_id"]), np.asarray(requests["query_id"])
+    cosines = np.asarray(requests["cosine"])
+    buckets, bars, seen = (
+        Ragged.from_lists(lists).values.reshape(-1, hashing.tables)
+        for lists in (shard["buckets"], requests["bars"], requests["seen"])
+    )
+    filed = {length: part for length, *part in _units_by_length(Ragged.from_lists(shard["vector"]))}
     found = [(ids[:0], ids[:0], np.zeros(0), ids[:0])]
     for length, asking, queries in _units_by_length(Ragged.from_lists(requests["vector"])):
         if length not in filed:
             continue
-        rows, own_ids, units = filed[length]
-        for no, query in zip(asking, queries):
-            is_candidate = postings.merged(wanted[no], seen[no])[rows] & (own_ids != query_ids[no])
-            places = np.flatnonzero(is_candidate)
+        rows, units = filed[length]
+        own_ids, postings = ids[rows], Postings(hashing.drawn(length), units, buckets[rows])
+        marks = _candidates(postings, queries, cosines[asking], bars[asking], seen[asking])
+        for query_id, query, is_candidate in zip(query_ids[asking], queries, marks):
+            places = np.flatnonzero(is_candidate & (own_ids != query_id))
             # Unlike a matrix product, this gives equal vectors the same score to the last bit.
             scores = np.einsum("ij,j->i", units.take(places, 0), query).clip(-1, 1)
             best = _best_distinct(own_ids[places], scores, k)
-            asker, work = np.full(len(best), query_ids[no]), len(places) * (best == best[:1])
+            asker, work = np.full(len(best), query_id), len(places) * (best == best[:1])
             found.append((asker, own_ids[places[best]], scores[best], work))
     columns = list(map(np.concatenate, zip(*found)))
     return pa.table(columns, ["query_id", "vec_id", "score", "n_measured"])
 
 
+def _candidates(
+    postings: Postings, queries: np.ndarray, cosines: np.ndarray, bars: np.ndarray, seen: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each query, which vectors this pass probes and the one before did not."""
+    for start in range(0, len(queries), QUERIES_AT_ONCE):
+        some = slice(start, start + QUERIES_AT_ONCE)
+        close = np.full_like(cosines[some], CLOSE_COSINE)
+        before = postings.probed(queries[some], close, seen[some])
+        yield from postings.probed(queries[some], cosines[some], bars[some]) & ~before
+
+
 def _best_distinct(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """The places of the ``k`` best different ids, looking at no more scores than it takes."""
     width = 4 * k

@@ -22,6 +22,9 @@ TABLE_GROWTH = 0.45
 # The probes per table that are tried in turn for one query.
 PROBE_BUDGETS = (64, 512, 4_096, 32_768)
 
+# A bar lies this far below the logarithm of the last probe's chance, to allow for rounding.
+BAR_MARGIN = 1e-9
+
 
 @dataclass(frozen=True)
 class HashTables:
@@ -58,29 +61,50 @@ class Projections:
     factors: np.ndarray
     salts: np.ndarray
 
+    def slots(self, units: np.ndarray) -> np.ndarray:
+        """Each unit vector's slot under each function of each table."""
+        return np.floor(np.tensordot(units, self.directions, 1) + self.offsets).astype(np.int64)
+
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """Each unit vector's bucket in each table."""
-        slots = np.floor(np.tensordot(units, self.directions, 1) + self.offsets).astype(np.int64)
-        return _bucket((slots * self.factors).sum(axis=-1) + self.salts)
+        return _bucket((self.slots(units) * self.factors).sum(axis=-1) + self.salts)
+
+    def slot_chances(self, units: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, table and function: a neighbour's three likeliest slots, and their chances.
+
+        The projections of a neighbour at some cosine are normal around the query's times it.
+        """
+        cosines = cosines[:, None, None, None]
+        projected = np.tensordot(units, self.directions, 1)[..., None]
+        centres = cosines * projected + self.offsets[..., None]
+        spreads = np.sqrt(np.maximum(1 - cosines**2, 1e-9)) / SLOT_WIDTH
+        edges = np.floor(centres) + np.arange(-1, 3)
+        return edges[..., :-1].astype(np.int64), np.diff(_normal_cdf((edges - centres) / spreads))
 
     def probes(self, unit: np.ndarray, cosine: float, recall: float) -> np.ndarray | None:
         """The likeliest buckets of a neighbour at ``cosine``, until one has it with ``recall``.
 
-        Such a neighbour's projections are normal around the query's times the cosine, which gives
-        a chance to every slot and so to every perturbed bucket. Returns ``None`` if even the
-        largest budget falls short.
+        Returns ``None`` if even the largest budget falls short.
         """
-        centres = cosine * np.tensordot(unit, self.directions, 1) + self.offsets
-        spread = math.sqrt(max(1 - cosine**2, 1e-9)) / SLOT_WIDTH
-        edges = np.floor(centres)[..., None] + np.arange(-1, 3)
-        slot_chances = np.diff(_normal_cdf((edges - centres[..., None]) / spread))
-        slot_keys = edges[..., :-1].astype(np.int64) * self.factors[..., None]
-        for budget in PROBE_BUDGETS:
+        return self.probes_and_bars(unit, cosine, recall)[0]
+
+    def probes_and_bars(
+        self, unit: np.ndarray, cosine: float, recall: float
+    ) -> tuple[np.ndarray | None, np.ndarray]:
+        """The ``probes``, and per table the *bar* that the log-chances of just those reach.
+
+        However many the probes are, the query and its bars say which. Where there are none, as
+        for a neighbour no closer than a stranger, every bucket reaches the bars.
+        """
+        (slots,), (slot_chances,) = self.slot_chances(unit[None], np.array([cosine]))
+        slot_keys = slots * self.factors[..., None]
+        for budget in PROBE_BUDGETS if cosine > 0 else ():
             chances, keys = self._likeliest(slot_chances, slot_keys, budget)
             success = 1 - np.prod(1 - np.cumsum(chances, axis=1), axis=0)
             if success[-1] >= recall:
-                return _bucket(keys[:, : np.searchsorted(success, recall) + 1].T.ravel())
-        return None
+                last = np.searchsorted(success, recall)
+                return _bucket(keys[:, : last + 1].T.ravel()), _log(chances[:, last]) - BAR_MARGIN
+        return None, np.full(len(self.salts), -np.inf)
 
     def _likeliest(
         self, slot_chances: np.ndarray, slot_keys: np.ndarray, budget: int
@@ -98,6 +122,35 @@ class Projections:
         return np.take_along_axis(chances, order, 1), np.take_along_axis(keys, order, 1)
 
 
+class Postings:
+    """The distinct ``buckets`` of some unit vectors, each described by its slots."""
+
+    def __init__(self, projections: Projections, units: np.ndarray, buckets: np.ndarray):
+        self._projections, self._size, self._tables = projections, len(units), []
+        for keys, slots in zip(buckets.T, projections.slots(units).swapaxes(0, 1)):
+            _, firsts, bucket_of = np.unique(keys, return_index=True, return_inverse=True)
+            slots = slots[firsts].T
+            used = [(no, slot) for no, taken in enumerate(slots) for slot in np.unique(taken)]
+            function, slot = np.array(used, np.int64).reshape(-1, 2).T
+            self._tables.append((function, slot, slots[function] == slot[:, None], bucket_of))
+
+    def probed(self, queries: np.ndarray, cosines: np.ndarray, bars: np.ndarray) -> np.ndarray:
+        """Per query and vector, whether any bucket of the vector reaches the query's bar."""
+        if np.isinf(bars).all():
+            return (bars[:, :1] < 0).repeat(self._size, 1)
+        slots, chances = self._projections.slot_chances(queries, cosines)
+        is_probed = np.zeros((len(queries), self._size), bool)
+        for table, (function, slot, has_slot, bucket_of) in enumerate(self._tables):
+            is_that_slot = slots[:, table, function] == slot[:, None]
+            terms = _log((chances[:, table, function] * is_that_slot).sum(axis=-1))
+            is_probed |= (terms @ has_slot.astype(float) >= bars[:, [table]]).take(bucket_of, 1)
+        return is_probed
+
+
+def _log(chances: np.ndarray) -> np.ndarray:
+    return np.log(np.maximum(chances, np.finfo(float).tiny))
+
+
 def _normal_cdf(values: np.ndarray) -> np.ndarray:
     return (1 + np.vectorize(math.erf, otypes=[float])(values / math.sqrt(2))) / 2
 

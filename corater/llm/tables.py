@@ -1,20 +1,17 @@
 """Attach results to the rows of a corpus, and keep multi-step operators small on disk."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corater.operators.skew import Stripes, exact_columns, salted_join
 from corater.sources.sinks import write_table
-from corater.workspace import pin_path, short_lived_pins
+from corater.workspace import pin_path, prompt_shuffle_cleanup, short_lived_pins
 
 # Rows of a few numbers each that are broadcast to spare the texts a shuffle: some 50 MB.
 BROADCAST_ROWS = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def look_up(rows: DataFrame, key: Column, table: DataFrame, how: str) -> DataFrame:
     """Join wide ``rows`` with a stored ``table`` of numbers that has one row for each ``key``.
@@ -62,18 +59,5 @@ def pin_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFra
     Each of its steps ends in a stored table, so their shuffle files go as soon as the step ends.
     """
     path = pin_path(spark)
-    with _prompt_shuffle_cleanup(spark), short_lived_pins(spark):
+    with prompt_shuffle_cleanup(spark), short_lived_pins(spark):
         return write_table(compute(), path)
-
-
-@contextmanager
-def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    # Only whoever turned it on turns it off, so operators in several threads cannot leave it on.
-    was_off = spark.conf.get(_SHUFFLE_CLEANUP) == "false"
-    if was_off:
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if was_off:
-            spark.conf.set(_SHUFFLE_CLEANUP, "false")

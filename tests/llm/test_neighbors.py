@@ -8,7 +8,8 @@ import pytest
 
 from corater.llm import neighbors, reports, stored_groups
 from corater.llm.neighbors import CosineIndex
-from corater.llm.stable_hashing import HashTables
+from corater.llm.stable_hashing import HashTables, Postings
+from corater.operators.sizing import decoded_bytes
 from corater.sources.literals import literal_table
 from tests.llm.corpus import side_by_side, with_clashes
 from tests.support import assert_same_rows, rows_of, sql_rows
@@ -115,6 +116,39 @@ def test_a_candidate_is_measured_once_whichever_tables_and_passes_find_it(spark,
     assert index.shards.rows.count() == len(vectors)
 
 
+@pytest.mark.parametrize("functions", [0, 3, 19])
+def test_the_bars_pick_exactly_the_probed_buckets(functions):
+    units = np.random.default_rng(5).normal(size=(3_000, 16))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    projections, cosines = HashTables(4, functions, 1).drawn(16), np.array([0.85, 0.6, 0.4, -1.0])
+    buckets = projections.buckets(units)
+    probes, bars = zip(*(projections.probes_and_bars(*one, 0.9) for one in zip(units, cosines)))
+    marks = Postings(projections, units, buckets).probed(units[:4], cosines, np.array(bars))
+    for listed, is_probed in zip(probes, marks, strict=True):
+        assert (is_probed == (listed is None or np.isin(buckets, listed).any(axis=1))).all()
+
+
+def test_requests_stay_smaller_than_the_index_and_their_route_changes_no_row(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "VECTORS_PER_SHARD", 200)
+    vectors = np.random.default_rng(6).normal(size=(600, 24))
+    table = literal_table(spark, enumerate(vectors.tolist()), SCHEMA)
+    index, queries = CosineIndex.build(table, k=3, bucket_rows=4), table.where("vec_id % 5 = 0")
+    sent, serve = [], stored_groups.StoredGroups.serve
+
+    def weighed(groups, requests, *arguments):
+        if groups is index.shards:
+            sent.append(decoded_bytes(requests))
+        return serve(groups, requests, *arguments)
+
+    monkeypatch.setattr(stored_groups.StoredGroups, "serve", weighed)
+    at_once = rows_of(index.search(queries))
+    assert max(sent) < decoded_bytes(index.shards.rows)
+    monkeypatch.setattr(neighbors, "QUERIES_PER_WAVE", 60)
+    monkeypatch.setattr(neighbors, "PROBES_PER_SHARD", 200)
+    assert_same_rows(index.search(queries), at_once)
+    assert len(sent) == 6 and max(sent[2:]) < 0.7 * max(sent[:2])
+
+
 def test_odd_rows_ties_and_clashing_columns(spark):
     usable = [(1, [1.0, 0.0]), (2, [1e300, 0.0]), (3, [1e-300, 0.0]), (4, [-1.0, 0.0])]
     repeated = [(5, [0.0, 1.0]), (5, [3.0, 4.0]), (1, [1.0, 0.0]), (6, [1.0, 2.0, 3.0])]
