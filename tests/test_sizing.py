@@ -4,7 +4,7 @@ import pytest
 
 from corater.operators.scoring import Evidence
 from corater.operators.sizing import BROADCAST_SETTING, decoded_bytes, fits_broadcast, looks_small
-from corater.operators.skew import salted_join
+from corater.operators.skew import Stripes, count_up, salted_join
 from corater.workspace import pin
 from tests.support import assert_same_rows, rows_of
 
@@ -61,3 +61,13 @@ def test_histories_take_the_shuffle_beyond_the_limit_of_the_session(spark, cells
 def test_spark_is_kept_from_broadcasting_a_few_very_wide_rows(spark):
     wide = pin(spark.range(2_000).selectExpr("id", "repeat('x', 100000) AS title"))
     assert looks_small(wide) and not broadcasts(salted_join(spark.range(10), wide, ["id"], "left"))
+
+
+@pytest.mark.parametrize("entries", [10_000, 5_000_000])
+def test_rows_that_multiply_after_they_are_read_are_never_broadcast(spark, entries):
+    runs = pin(spark.range(3).selectExpr("id AS kind", "100000000L AS depth"))
+    rows = count_up(runs, "depth", "place")
+    table = spark.range(entries).selectExpr("id % 3 AS kind", "id AS place")
+    joined = salted_join(rows, table, ["kind", "place"], stripes=Stripes.none())
+    assert looks_small(rows) and broadcasts(joined) == fits_broadcast(table)
+    assert "BuildLeft" not in joined._jdf.queryExecution().executedPlan().toString()
