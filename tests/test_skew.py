@@ -211,3 +211,19 @@ def test_cells_read_only_the_columns_they_need(spark, odd_dir):
     plan = plan_of(to_cells(Dataset(spark, odd_dir).ratings()))
     assert "ReadSchema: struct<user_id:bigint,item_id:bigint,rating:double>" in plan
     assert "IsNotNull(user_id)" in plan
+
+
+def test_a_backtest_shuffles_its_pairs_once(spark, monkeypatch):
+    plans = []
+
+    def explained_pin(rows):
+        if "since" in rows.columns:
+            plans.append(plan_of(rows))
+        return pin(rows)
+
+    monkeypatch.setattr("corater.operators.backtest.pin", explained_pin)
+    month = "add_months(DATE '2024-01-01', int(id % 3)) AS month"
+    rows = spark.range(60).selectExpr("id % 5 AS user_id", "id % 7 AS item_id", "3d rating", month)
+    backtest(rows, "month", Settings(k=5))
+    (plan,) = plans
+    assert "partial_sum" in plan and "Exchange" not in plan.partition("partial_sum")[0]
