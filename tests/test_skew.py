@@ -19,6 +19,7 @@ from corater.operators.recommender import neighbor_lists
 from corater.operators.similarity import co_rated_cells
 from corater.sources.dataset import Dataset
 from corater.sources.literals import literal_table
+from corater.sources.tables import KeyedTable
 from corater.workspace import pin
 from tests.support import assert_same_rows, rows_of, session_settings
 
@@ -227,3 +228,11 @@ def test_a_backtest_shuffles_its_pairs_once(spark, monkeypatch):
     backtest(rows, "month", Settings(k=5))
     (plan,) = plans
     assert "partial_sum" in plan and "Exchange" not in plan.partition("partial_sum")[0]
+
+
+def test_a_lookup_by_whole_keys_does_not_count_the_stored_rows(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), "a bigint, b bigint, total double", ["a", "b"])
+    table.upsert(0, spark.range(40).selectExpr("id % 4 AS a", "id AS b", "id / 2 AS total"))
+    monkeypatch.setattr(skew, "lookup_stripes", lambda *_: pytest.fail("All keys were counted"))
+    keys = literal_table(spark, [(1, 5), (2, 5)], "a bigint, b bigint")
+    assert_same_rows(table.lookup(keys, 1), [(1, 5, 2.5)])
