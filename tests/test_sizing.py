@@ -71,3 +71,19 @@ def test_rows_that_multiply_after_they_are_read_are_never_broadcast(spark, entri
     joined = salted_join(rows, table, ["kind", "place"], stripes=Stripes.none())
     assert looks_small(rows) and broadcasts(joined) == fits_broadcast(table)
     assert "BuildLeft" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_few_unwanted_contributions_reach_the_exact_join(spark, cells, monkeypatch):
+    columns = "id % 9 AS id", "id AS neighbor_id", "1d AS similarity"
+    evidence = Evidence.from_items(cells, pin(spark.range(4_500).selectExpr(*columns)), 500)
+    pairs = pin(spark.range(30).selectExpr("id % 3 AS user_id", "id AS item_id"))
+    joined, join = [], type(pairs).join
+
+    def counted_join(rows, other, *arguments):
+        if other is pairs:
+            joined.append(rows.count())
+        return join(rows, other, *arguments)
+
+    monkeypatch.setattr(type(pairs), "join", counted_join)
+    assert evidence.contributions_to(pairs).count() == 30
+    assert len(joined) == 1 and joined[0] < 90
