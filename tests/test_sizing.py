@@ -2,6 +2,7 @@
 
 import pytest
 
+from corater.operators import skew
 from corater.operators.scoring import Evidence
 from corater.operators.sizing import BROADCAST_SETTING, decoded_bytes, fits_broadcast, looks_small
 from corater.operators.skew import Stripes, count_up, salted_join
@@ -87,3 +88,23 @@ def test_few_unwanted_contributions_reach_the_exact_join(spark, cells, monkeypat
     monkeypatch.setattr(type(pairs), "join", counted_join)
     assert evidence.contributions_to(pairs).count() == 30
     assert len(joined) == 1 and joined[0] < 90
+
+
+def test_a_list_takes_little_more_room_than_its_values(spark, cells):
+    lists = Evidence.from_items(cells, edges(spark, 450), 50).lists()
+    assert decoded_bytes(lists) < 1.1 * 450 * 16
+
+
+def test_longer_lists_are_handed_out_by_more_tasks(spark, cells, as_if_huge, monkeypatch):
+    counts, cut = [], skew.cut_into_tiles
+
+    def counted_tasks(*arguments):
+        counts.append(arguments[-1])
+        return cut(*arguments)
+
+    monkeypatch.setattr(skew, "cut_into_tiles", counted_tasks)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    model = edges(spark, 450)
+    for k in (5, 50):
+        Evidence.from_items(cells, model.where(f"neighbor_id < {k}"), k).all_scores()
+    assert counts[1] > 2 * counts[0]
