@@ -236,3 +236,18 @@ def test_a_lookup_by_whole_keys_does_not_count_the_stored_rows(spark, tmp_path,
     monkeypatch.setattr(skew, "lookup_stripes", lambda *_: pytest.fail("All keys were counted"))
     keys = literal_table(spark, [(1, 5), (2, 5)], "a bigint, b bigint")
     assert_same_rows(table.lookup(keys, 1), [(1, 5, 2.5)])
+
+
+def test_co_ratings_are_dealt_by_their_first_id_unless_it_is_busy(spark, monkeypatch):
+    items = "explode(array(0L, 1L, 2 + id % 7, 9 + id % 11)) AS item_id"
+    ratings = spark.range(60).selectExpr("id AS user_id", items, "id % 5 + 1d AS rating")
+    cells = pin(to_cells(ratings))
+    expected = rows_of(similarity.sum_co_ratings(co_rated_cells(cells, Axis.ITEM)))
+    quiet = similarity.pair_statistics(cells, Axis.ITEM)
+    assert shuffle_keys(quiet)[0] == ["id_a"]
+    monkeypatch.setattr(similarity, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(similarity, "BUSY_CELLS", 30)
+    mixed = similarity.pair_statistics(cells, Axis.ITEM)
+    assert ["id_a"] in shuffle_keys(mixed) and ["id_a", "id_b"] in shuffle_keys(mixed)
+    assert_same_rows(quiet, expected)
+    assert_same_rows(mixed, expected)
