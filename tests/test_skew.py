@@ -251,3 +251,20 @@ def test_co_ratings_are_dealt_by_their_first_id_unless_it_is_busy(spark, monkeyp
     assert ["id_a"] in shuffle_keys(mixed) and ["id_a", "id_b"] in shuffle_keys(mixed)
     assert_same_rows(quiet, expected)
     assert_same_rows(mixed, expected)
+
+
+def test_users_get_their_names_back_where_their_lists_were_ranked(titled, monkeypatch):
+    _, recommender = titled
+    decoded, decode = [], IdCodes.decode
+
+    def watched_decode(codes, rows, *columns):
+        decoded.append((columns, "Exchange" in plan_of(rows).partition("partial_sum")[0]))
+        return decode(codes, rows, *columns)
+
+    monkeypatch.setattr("corater.operators.scoring.CONTRIBUTIONS_PER_SLICE", 10**9)
+    monkeypatch.setattr(IdCodes, "decode", watched_decode)
+    best = recommender.recommend(3)
+    assert decoded == [(("item_id",), False)]
+    order = [F.desc("score"), F.desc("item_id")]
+    expected = top_per_group(recommender.scores(), ["user_id"], order, 3)
+    assert_same_rows(best, expected.select(*best.columns))
