@@ -15,7 +15,14 @@ from corater.functions.measures import cosine
 from corater.functions.numbers import round_half_up, unit_hash
 from corater.operators.sampling import SEED
 from corater.operators.similarity import SIMILARITY_DECIMALS
-from corater.operators.skew import lookup_stripes, salted_join, task_count, tile_stripes, tiled_join
+from corater.operators.skew import (
+    ROWS_PER_TILE_SIDE,
+    lookup_stripes,
+    salted_join,
+    stripe_of,
+    task_count,
+    tiled_join,
+)
 from corater.workspace import pin
 
 _DESCRIBED = ("id", "size", "squares")
@@ -74,15 +81,15 @@ def _similar_pairs(
     vectors = pin(vectors.select("id", "via_id", "value"))
     copies = pin(_with_originals(vectors, min_size))
     originals = copies.where(F.col("id") == F.col("original"))
-    searched = salted_join(vectors, originals.select("id"), ["id"], "left_semi")
+    searched = pin(salted_join(vectors, originals.select(*_DESCRIBED), ["id"]))
 
-    buckets = _buckets(searched, banding).join(originals, "id")
+    buckets = _buckets(searched, banding)
     # A popular member would gather all its vectors in one bucket. Alone it can make two vectors
     # similar only if it carries this much of each.
     can_suffice = F.col("lone_weight") >= threshold**2 * F.col("squares")
     buckets = buckets.where(F.col("lone_weight").isNull() | can_suffice)
     buckets = pin(buckets.select("bucket", "id", "size", "squares"))
-    candidates = _candidates(buckets, searched, shares)
+    candidates = _candidates(buckets, searched.select(*vectors.columns), shares)
 
     measured = _overlaps(pin(candidates), vectors)
     with_itself = originals.where("has_copies").select(
@@ -157,13 +164,20 @@ def _buckets(vectors: DataFrame, banding: Banding) -> DataFrame:
 
     For each hash the members run a race whose exponential times are shared by all vectors and
     shortened by the squared value; the winner is the hash (Moulton and Jiang, 2018). With equal
-    values this is plain MinHash.
+    values this is plain MinHash. A short vector runs all its races in one task; only a long one
+    is striped, at the price of a shuffled row for each band and stripe.
     """
-    striped = tile_stripes(vectors, ["id"]).assign(vectors, "stripe", "via_id")
+    tasks, is_long = task_count(vectors.sparkSession), F.col("size") > ROWS_PER_TILE_SIDE
+    stripe = stripe_of(F.ceil(F.col("size") / ROWS_PER_TILE_SIDE), "via_id")
+    short = vectors.where(~is_long).repartition(tasks, "id")
+    long = vectors.where(is_long).repartition(tasks, "id", stripe)
+    return _raced(short, banding).unionByName(_raced(long, banding))
+
+
+def _raced(vectors: DataFrame, banding: Banding) -> DataFrame:
     runners = (
-        striped.withColumn("speed", F.col("value") * F.col("value"))
+        vectors.withColumn("speed", F.col("value") * F.col("value"))
         .where(F.col("speed") > 0)
-        .repartition(task_count(vectors.sparkSession), "id", "stripe")
         .sortWithinPartitions("id")
         .withColumn("member", F.xxhash64(F.lit(banding.seed), "via_id"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(banding.bands))))
@@ -174,7 +188,7 @@ def _buckets(vectors: DataFrame, banding: Banding) -> DataFrame:
     ]
     winners = [F.min_by("member", time) for time in times]
     is_lone = F.array_min(F.array(*winners)) == F.array_max(F.array(*winners))
-    buckets = runners.groupBy("id", "band").agg(
+    buckets = runners.groupBy(*_DESCRIBED, "band").agg(
         F.xxhash64("band", *winners).alias("bucket"),
         F.when(is_lone, F.min_by("speed", times[0])).alias("lone_weight"),
     )
