@@ -268,3 +268,8 @@ def test_users_get_their_names_back_where_their_lists_were_ranked(titled, monkey
     order = [F.desc("score"), F.desc("item_id")]
     expected = top_per_group(recommender.scores(), ["user_id"], order, 3)
     assert_same_rows(best, expected.select(*best.columns))
+
+
+def test_codes_are_consecutive_and_sort_as_the_ids_do(titled):
+    book = sorted(rows_of(titled[1].codes.book.select("text", "code")))
+    assert [code for _, code in book] == list(range(1, len(book) + 1))
