@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from corater.functions.ratings import is_usable
 from corater.operators.incremental import ITEM_PAIR
+from corater.operators.key_filter import KeyFilter
 from corater.operators.matrix import Axis
 from corater.operators.similarity import Measure, named_pairs
 from corater.operators.skew import salted_join
@@ -23,7 +24,7 @@ from corater.sources import files
 from corater.sources.dataset import SCHEMAS, Dataset
 from corater.sources.literals import literal_table
 from corater.sources.readers import read_whole_log
-from corater.sources.sinks import write_lines
+from corater.sources.sinks import COMPACT, write_lines
 from corater.sources.tables import BatchFolders, bucket_count
 from corater.workspace import new_folder, pin, short_lived_pins
 
@@ -54,10 +55,22 @@ class LogStore(BatchFolders):
         """The buckets of the table that the rows' keys belong to."""
         return [no for (no,) in rows.select(self._bucket(table)).distinct().collect()]
 
-    def write(self, folder: str, table: str, rows: DataFrame, buckets: Collection[int]) -> None:
-        """Make ``rows`` the whole content of those ``buckets`` in a version's folder."""
+    def write(
+        self,
+        folder: str,
+        table: str,
+        rows: DataFrame,
+        buckets: Collection[int],
+        kept: DataFrame | None = None,
+    ) -> None:
+        """Make ``rows`` and any ``kept`` ones the whole content of ``buckets`` in a version.
+
+        Kept rows come straight from ``read``, so they lie bucket by bucket and are not shuffled.
+        """
         bucketed = rows.select("*", self._bucket(table)).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(f"{folder}/{table}")
+        if kept is not None:
+            bucketed = bucketed.unionByName(kept.select("*", self._bucket(table)))
+        bucketed.write.partitionBy("bucket").parquet(f"{folder}/{table}", compression=COMPACT)
         for no in set(buckets) - self._written(folder, table).keys():
             files.touch(self.spark, f"{folder}/{table}/bucket={no}/_empty")
 
@@ -127,14 +140,16 @@ def erase_users_job(spark: SparkSession, store: str, users: str) -> DataFrame:
         on_items = pin(salted_join(stored.read("log"), items, ["item_id"], "left_semi"))
         fresh = _similarities(salted_join(on_items, ids, ["user_id"], "left_anti"))
         pair_buckets = stored.buckets_of("similarities", affected)
-        pairs = stored.read("similarities", pair_buckets)
+        by_item, by_pair = KeyFilter.of(items, ["item_id"]), KeyFilter.of(affected, ITEM_PAIR)
+        fresh = by_pair.mark(fresh, ITEM_PAIR, "may_change").where("may_change").drop("may_change")
+        pairs, safe = _sifted(stored.read("similarities", pair_buckets), by_item, by_pair)
         before = pairs.select(*ITEM_PAIR, F.col("co_count").alias("old_co_count"))
         changes = pin(affected.join(before, ITEM_PAIR).join(fresh, ITEM_PAIR, "left"))
         changes.fillna(0, ["co_count"]).write.parquet(f"{folder}/affected.parquet")
 
         surviving = changes.where("co_count > 0").drop("old_co_count")
         untouched = pairs.join(affected, ITEM_PAIR, "left_anti")
-        stored.write(folder, "similarities", untouched.unionByName(surviving), pair_buckets)
+        stored.write(folder, "similarities", untouched.unionByName(surviving), pair_buckets, safe)
         others = salted_join(touched, ids, ["user_id"], "left_anti")
         stored.write(folder, "log", others, user_buckets)
 
@@ -163,6 +178,15 @@ def erase_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return erase_users_job(spark, f"{folder}/store", f"{folder}/users.parquet")
 
 
+def _sifted(pairs: DataFrame, by_item: KeyFilter, by_pair: KeyFilter) -> list[DataFrame]:
+    """The stored pairs that an erasure may change, and those that it surely leaves."""
+    marked = by_pair.mark(pairs, ITEM_PAIR, "has_pair")
+    for name in ITEM_PAIR:
+        marked = by_item.mark(marked, [name], f"has_{name}")
+    may_change = F.expr("has_pair AND has_item_a AND has_item_b")
+    return [marked.where(side).select(*pairs.columns) for side in (may_change, ~may_change)]
+
+
 def _similarities(rows: DataFrame) -> DataFrame:
     pairs = pair_similarities(rows.where(is_usable()), Axis.ITEM, Measure.COSINE)
     return named_pairs(pairs, Axis.ITEM)
