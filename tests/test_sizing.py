@@ -3,7 +3,7 @@
 import pytest
 
 from corater.operators import skew
-from corater.operators.scoring import Evidence
+from corater.operators.scoring import Evidence, add_up
 from corater.operators.sizing import BROADCAST_SETTING, decoded_bytes, fits_broadcast, looks_small
 from corater.operators.skew import Stripes, count_up, salted_join
 from corater.workspace import pin
@@ -108,3 +108,13 @@ def test_longer_lists_are_handed_out_by_more_tasks(spark, cells, as_if_huge, mon
     for k in (5, 50):
         Evidence.from_items(cells, model.where(f"neighbor_id < {k}"), k).all_scores()
     assert counts[1] > 2 * counts[0]
+
+
+def test_lists_travel_as_32_bit_numbers_unless_a_value_needs_more(spark, cells, as_if_huge):
+    item, similarity = "if(id = 0, 1099511627776, id)", "if(id = 1, -1d, 0.5d)"
+    columns = "id % 9 AS id", f"{item} AS neighbor_id", f"{similarity} AS similarity"
+    evidence = Evidence.from_items(cells, pin(spark.range(45).selectExpr(*columns)), 5)
+    wide = evidence.lists().selectExpr("count(list.item_id)", "count(list.weight)")
+    assert tuple(wide.first()) == (1, 0)
+    plain = add_up(evidence.links.join(evidence.entries, "source_id"))
+    assert sorted(evidence.all_scores().drop("is_marked").collect()) == sorted(plain.collect())
