@@ -59,3 +59,9 @@ def test_large_trials_shuffle_one_row_for_each_cell(cells, dealt, monkeypatch):
     found = trials.trial_neighbor_lists(cells, "trial", ["a", "b"], Settings(k=4))
     assert_same_rows(found, expected)
     assert dealt[-1] <= cells.count()
+
+
+def test_the_sums_of_all_pairs_shuffle_one_row_for_each_cell(cells, dealt):
+    expected = similarity.sum_co_ratings(similarity.co_rated_cells(cells, Axis.ITEM))
+    assert_same_rows(similarity.pair_statistics(cells, Axis.ITEM), expected)
+    assert dealt[-1] <= cells.count()
