@@ -2,12 +2,14 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from corater import Axis, Settings
 from corater.operators import parcels, similarity, trials
 from corater.operators.matrix import orient, to_cells
 from corater.operators.skew import Stripes
+from corater.plans.similarity import item_pair_statistics_job
 from corater.sources.literals import literal_table
 from corater.workspace import pin
 from tests.support import assert_same_rows, rows_of
@@ -65,3 +67,15 @@ def test_the_sums_of_all_pairs_shuffle_one_row_for_each_cell(cells, dealt):
     expected = similarity.sum_co_ratings(similarity.co_rated_cells(cells, Axis.ITEM))
     assert_same_rows(similarity.pair_statistics(cells, Axis.ITEM), expected)
     assert dealt[-1] <= cells.count()
+
+
+def test_stored_statistics_lie_item_by_item_and_are_compressed_well(spark, tmp_path):
+    ids = "id AS line_no", "id % 20 AS user_id", "id % 47 AS item_id"
+    log = spark.range(400).selectExpr(*ids, "double(id % 5) AS rating", "id AS ts")
+    log.write.parquet(f"{tmp_path}/log.parquet")
+    item_pair_statistics_job(spark, f"{tmp_path}/log.parquet", f"{tmp_path}/out")
+    parts = list(map(pq.ParquetFile, tmp_path.glob("out/statistics.parquet/part-*")))
+    assert {part.metadata.row_group(0).column(0).compression for part in parts} == {"ZSTD"}
+    for part in parts:
+        items = part.read()["item_a"].to_pylist()
+        assert items == sorted(items)
