@@ -8,6 +8,7 @@ import pytest
 from corater import Axis, Settings
 from corater.operators import parcels, similarity, trials
 from corater.operators.matrix import orient, to_cells
+from corater.operators.recommender import neighbor_lists
 from corater.operators.skew import Stripes
 from corater.plans.similarity import item_pair_statistics_job
 from corater.sources.literals import literal_table
@@ -79,3 +80,11 @@ def test_stored_statistics_lie_item_by_item_and_are_compressed_well(spark, tmp_p
     for part in parts:
         items = part.read()["item_a"].to_pylist()
         assert items == sorted(items)
+
+
+def test_lists_without_a_support_threshold_are_cut_where_they_are_summed(cells):
+    lists = neighbor_lists(cells, Settings(k=4))
+    plan = lists._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan and "Exchange" not in plan.partition("partial_sum")[0]
+    pairs = similarity.similarities(cells, Axis.ITEM).drop("n_common")
+    assert_same_rows(lists, similarity.nearest_neighbors(pairs, 4))
