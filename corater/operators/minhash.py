@@ -88,10 +88,10 @@ def _similar_pairs(
     # similar only if it carries this much of each.
     can_suffice = F.col("lone_weight") >= threshold**2 * F.col("squares")
     buckets = buckets.where(F.col("lone_weight").isNull() | can_suffice)
-    buckets = pin(buckets.select("bucket", "id", "size", "squares"))
-    candidates = _candidates(buckets, searched.select(*vectors.columns), shares)
+    buckets = pin(buckets.select("bucket", "id"))
+    candidates = pin(_candidates(buckets, searched.select(*vectors.columns), shares))
 
-    measured = _overlaps(pin(candidates), vectors)
+    measured = _overlaps(pin(_shorter_first(candidates, originals)), vectors)
     with_itself = originals.where("has_copies").select(
         *_side("a"),
         *_side("b"),
@@ -125,7 +125,7 @@ def _with_originals(vectors: DataFrame, min_size: int) -> DataFrame:
 
 
 def _candidates(buckets: DataFrame, vectors: DataFrame, shares: tuple[float, float]) -> DataFrame:
-    """The distinct pairs to compare, the shorter vector on side a.
+    """The distinct pairs to compare, as ``id_a`` < ``id_b``.
 
     A bucket of two is a pair. A larger one is divided by member: two similar vectors meet at their
     rarest common one, from which on both still have their ``shares`` left.
@@ -134,15 +134,44 @@ def _candidates(buckets: DataFrame, vectors: DataFrame, shares: tuple[float, flo
     sizes = pin(buckets.groupBy("bucket").count().where("count > 1"))
     shared = pin(salted_join(buckets, sizes, ["bucket"]))
     rare = pin(_with_rest(vectors).where(F.col("rest") >= of_both))
-    couples = shared.where("count = 2").withColumns({"member": F.lit(0), "rest": F.lit(1.0)})
-    places = pin(tiled_join(shared.where("count > 2"), rare, ["id"]).unionByName(couples))
+    rare = rare.select("id", "member", (F.col("rest") >= of_one).alias("leads"))
+    key, is_crowded = ["bucket", "member"], F.col("count") > ROWS_PER_TILE_SIDE
+
+    couples = shared.where("count = 2").withColumns({"member": F.lit(0), "leads": F.lit(True)})
+    divided = tiled_join(shared.where("count > 2").where(~is_crowded), rare, ["id"])
+    met = _met_in_groups(divided.unionByName(couples), key)
+    if not (crowds := shared.where(is_crowded)).isEmpty():
+        places = pin(tiled_join(crowds.drop("count"), rare, ["id"]))
+        leading = places.where("leads").selectExpr(*key, "id AS one")
+        paired = tiled_join(leading, places.selectExpr(*key, "id AS other"), key)
+        met = met.unionByName(paired.drop(*key))
+    ordered = "least(one, other) AS id_a", "greatest(one, other) AS id_b"
+    return met.where("one != other").selectExpr(*ordered).distinct()
+
+
+def _met_in_groups(places: DataFrame, key: list[str]) -> DataFrame:
+    """Each ``one`` that leads with every ``other`` of its small group, in a single shuffle."""
+    dealt = places.select(F.xxhash64(*key).alias("group"), "id", "leads")
+    groups = dealt.repartition(task_count(places.sparkSession), "group").groupBy("group")
+    leaders = F.collect_list(F.when(F.col("leads"), F.col("id"))).alias("leaders")
+    return (
+        groups.agg(leaders, F.collect_list("id").alias("ids"))
+        .where(F.size("ids") > 1)
+        .select(F.explode("leaders").alias("one"), "ids")
+        .select("one", F.explode("ids").alias("other"))
+    )
+
 
-    key, vector = ["bucket", "member"], F.struct("size", "id", "squares")
-    leading = places.where(F.col("rest") >= of_one).select(*key, vector.alias("one"))
-    met = tiled_join(leading, places.select(*key, vector.alias("other")), key)
-    sides = {"a": F.least("one", "other"), "b": F.greatest("one", "other")}
+def _shorter_first(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """The stored pairs with both vectors' ``size`` and ``squares``, the shorter one on side a."""
+    joined, vector = pairs, F.struct("size", "id", "squares")
+    for side in "ab":
+        key = [f"id_{side}"]
+        named = described.select(F.col("id").alias(*key), vector.alias(side))
+        joined = salted_join(joined, named, key, stripes=lookup_stripes(pairs, key))
+    sides = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}
     columns = [sides[side][name].alias(f"{name}_{side}") for side in sides for name in _DESCRIBED]
-    return met.where("one.id != other.id").select(*columns).distinct()
+    return joined.select(*columns)
 
 
 def _with_rest(vectors: DataFrame) -> DataFrame:
