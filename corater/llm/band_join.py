@@ -46,7 +46,7 @@ def bucket_groups(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFram
     if unsettled.isEmpty():
         return roots
     rest = pin(join_counted(sets, unsettled, ["node"], "left_semi"))
-    trie = ShardedTrie.build(rest, percent)
+    trie = ShardedTrie.build(rest, percent, join_counted)
     release(rest)
     links = roots.union(trie.groups()).selectExpr("group_id AS id_a", "id AS id_b")
     return component_roots(links.distinct())

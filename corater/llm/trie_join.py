@@ -47,15 +47,20 @@ class ShardedTrie:
     shard_stripes: Stripes
 
     @classmethod
-    def build(cls, sets: DataFrame, percent: int) -> "ShardedTrie":
-        """Order and shard a stored table of distinct ``node``s with their ``shingles``."""
+    def build(
+        cls, sets: DataFrame, percent: int, join: Callable[..., DataFrame] = salted_join
+    ) -> "ShardedTrie":
+        """Order and shard a stored table of distinct ``node``s with their ``shingles``.
+
+        ``join`` looks every set's shingles up in the stored table of tokens.
+        """
         postings = sets.select("node", F.explode("shingles").alias("shingle"))
         tokens = pin(_tokens(postings))
         from_here_on = Window.partitionBy("node").orderBy(F.desc("token"))
         steps = F.sort_array(F.collect_list(F.struct("token", "rest")))
         stripes = Stripes.find(tokens, ["shingle"], SETS_PER_SHARD, F.col("frequency"))
         paths = (
-            salted_join(postings, tokens.drop("frequency"), ["shingle"], stripes=stripes)
+            join(postings, tokens.drop("frequency"), ["shingle"], stripes=stripes)
             .withColumn("rest", F.sum("weight").over(from_here_on))
             .groupBy("node")
             .agg(steps["token"].alias("tokens"), steps["rest"].alias("rests"))
