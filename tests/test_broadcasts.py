@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from corater.operators import sizing
+from corater.operators.scoring import Evidence
 from corater.operators.sizing import fits_broadcast, guarded, looks_small
 from corater.plans import recommending
 from corater.workspace import pin
@@ -15,6 +16,7 @@ BOUNDED_KEYS = {"_key", "_range", "flag_no"}
 
 REPORTS = [
     recommending.explain_recommendations,
+    recommending.user_based_recommend_pearson,
 ]
 
 
@@ -57,3 +59,12 @@ def test_millions_of_narrow_rows_take_the_shuffle(spark):
     assert fits_broadcast(short) and not fits_broadcast(long)
     assert broadcast_keys(spark.range(9).join(guarded(short), "id", "left"))
     assert not broadcast_keys(spark.range(9).join(guarded(long), "id", "left"))
+
+
+@pytest.mark.parametrize("users, fit", [(6_000, True), (600_000, False)])
+def test_histories_are_broadcast_only_if_they_make_few_lists(spark, users, fit):
+    columns = f"id % {users} AS user_id", f"id div {users} AS item_id", "1L AS n", "4d AS total"
+    cells = pin(spark.range(600_000).selectExpr(*columns))
+    edges = pin(spark.range(9).selectExpr("id", "id + 1 AS neighbor_id", "1d AS similarity"))
+    scores = Evidence.from_users(cells, edges).all_scores()
+    assert looks_small(cells) and ("source_id" in broadcast_keys(scores)) == fit
