@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from corater.operators import sizing
+from corater.operators import crowds, sizing
+from corater.operators.matrix import Axis, to_cells
 from corater.operators.scoring import Evidence
+from corater.operators.similarity import Measure
 from corater.operators.sizing import fits_broadcast, guarded, looks_small
 from corater.plans import recommending
 from corater.workspace import pin
@@ -17,6 +19,7 @@ BOUNDED_KEYS = {"_key", "_range", "flag_no"}
 REPORTS = [
     recommending.explain_recommendations,
     recommending.user_based_recommend_pearson,
+    recommending.user_based_recommend_unseen,
 ]
 
 
@@ -68,3 +71,11 @@ def test_histories_are_broadcast_only_if_they_make_few_lists(spark, users, fit):
     edges = pin(spark.range(9).selectExpr("id", "id + 1 AS neighbor_id", "1d AS similarity"))
     scores = Evidence.from_users(cells, edges).all_scores()
     assert looks_small(cells) and ("source_id" in broadcast_keys(scores)) == fit
+
+
+def test_the_raters_of_a_crowded_item_are_not_broadcast(spark, planned, monkeypatch):
+    monkeypatch.setattr(crowds, "CROWD", 16)
+    columns = "id div 2 AS user_id", "if(id % 2 = 0, -1, id div 8) AS item_id", "4d AS rating"
+    cells = pin(to_cells(spark.range(80).selectExpr(*columns)))
+    assert crowds.contending_co_ratings(cells, Axis.USER, Measure.COSINE, 3, 2).count() == 120
+    assert planned <= BOUNDED_KEYS
