@@ -20,6 +20,7 @@ REPORTS = [
     recommending.explain_recommendations,
     recommending.user_based_recommend_pearson,
     recommending.user_based_recommend_unseen,
+    recommending.user_based_scores,
 ]
 
 
