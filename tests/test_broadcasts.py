@@ -22,6 +22,7 @@ REPORTS = [
     recommending.user_based_recommend_unseen,
     recommending.user_based_scores,
     recommending.item_based_recommend_pearson,
+    recommending.item_based_recommend_unseen,
 ]
 
 
