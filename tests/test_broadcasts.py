@@ -23,6 +23,7 @@ REPORTS = [
     recommending.user_based_scores,
     recommending.item_based_recommend_pearson,
     recommending.item_based_recommend_unseen,
+    recommending.item_based_scores,
 ]
 
 
