@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corater.operators.matrix import PAIR, Axis
+from corater.operators.sizing import guarded
 from corater.operators.skew import lookup_stripes, salted_join
 from corater.workspace import pin, release
 
@@ -94,7 +95,7 @@ def walk_weights(nodes: DataFrame, edges: DataFrame, steps: int, damping: float)
         )
     )
     targets = lists.select(F.explode("links.neighbor_id").alias("id")).distinct()
-    has_dead_ends = not targets.join(lists, "id", "left_anti").isEmpty()
+    has_dead_ends = not targets.join(guarded(lists.select("id")), "id", "left_anti").isEmpty()
     count = max(nodes.count(), 1)
     without_edges = count - lists.count()
     received, even_share = nodes.withColumn("received", F.lit(0.0)).limit(0), 1 / count
