@@ -10,7 +10,7 @@ from corater.operators.matrix import Axis, to_cells
 from corater.operators.scoring import Evidence
 from corater.operators.similarity import Measure
 from corater.operators.sizing import fits_broadcast, guarded, looks_small
-from corater.plans import graphs, recommending
+from corater.plans import evaluation, graphs, recommending
 from corater.workspace import pin
 
 # Counts of hot keys, offsets of partitions and the names of genres do not grow with the ratings.
@@ -25,6 +25,7 @@ REPORTS = [
     recommending.item_based_recommend_unseen,
     recommending.item_based_scores,
     graphs.item_walk_rank,
+    evaluation.ranking_quality,
 ]
 
 
