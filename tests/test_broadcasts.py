@@ -26,6 +26,7 @@ REPORTS = [
     recommending.item_based_scores,
     graphs.item_walk_rank,
     evaluation.ranking_quality,
+    recommending.recommend_by_genre,
 ]
 
 
