@@ -27,6 +27,7 @@ REPORTS = [
     graphs.item_walk_rank,
     evaluation.ranking_quality,
     recommending.recommend_by_genre,
+    recommending.recommend_for_new_users,
 ]
 
 
