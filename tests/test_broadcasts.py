@@ -11,6 +11,7 @@ from corater.operators.scoring import Evidence
 from corater.operators.similarity import Measure
 from corater.operators.sizing import fits_broadcast, guarded, looks_small
 from corater.plans import evaluation, graphs, recommending
+from corater.streaming import serving
 from corater.workspace import pin
 
 # Counts of hot keys, offsets of partitions and the names of genres do not grow with the ratings.
@@ -28,6 +29,7 @@ REPORTS = [
     evaluation.ranking_quality,
     recommending.recommend_by_genre,
     recommending.recommend_for_new_users,
+    serving.stream_prediction_error,
 ]
 
 
