@@ -10,7 +10,7 @@ from corater.operators.matrix import Axis, to_cells
 from corater.operators.scoring import Evidence
 from corater.operators.similarity import Measure
 from corater.operators.sizing import fits_broadcast, guarded, looks_small
-from corater.plans import evaluation, graphs, recommending
+from corater.plans import evaluation, graphs, learning, recommending
 from corater.streaming import serving
 from corater.workspace import pin
 
@@ -30,6 +30,7 @@ REPORTS = [
     recommending.recommend_by_genre,
     recommending.recommend_for_new_users,
     serving.stream_prediction_error,
+    learning.blend_predictors,
 ]
 
 
