@@ -31,6 +31,7 @@ REPORTS = [
     recommending.recommend_for_new_users,
     serving.stream_prediction_error,
     learning.blend_predictors,
+    recommending.item_audiences,
 ]
 
 
