@@ -32,6 +32,7 @@ REPORTS = [
     serving.stream_prediction_error,
     learning.blend_predictors,
     recommending.item_audiences,
+    learning.learn_neighbor_weights,
 ]
 
 
