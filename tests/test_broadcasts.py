@@ -33,6 +33,7 @@ REPORTS = [
     learning.blend_predictors,
     recommending.item_audiences,
     learning.learn_neighbor_weights,
+    recommending.recommend_with_fallback,
 ]
 
 
