@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from corater.operators import crowds, sizing
+from corater.operators.incremental import EventLedger
 from corater.operators.matrix import Axis, to_cells
 from corater.operators.scoring import Evidence
 from corater.operators.similarity import Measure
 from corater.operators.sizing import fits_broadcast, guarded, looks_small
-from corater.plans import evaluation, graphs, learning, recommending
+from corater.plans import evaluation, graphs, learning, maintenance, recommending
+from corater.sources.dataset import Dataset
 from corater.streaming import serving
 from corater.workspace import pin
 
@@ -34,6 +36,7 @@ REPORTS = [
     recommending.item_audiences,
     learning.learn_neighbor_weights,
     recommending.recommend_with_fallback,
+    maintenance.refresh_item_neighbors,
 ]
 
 
@@ -93,3 +96,11 @@ def test_the_raters_of_a_crowded_item_are_not_broadcast(spark, planned, monkeypa
     cells = pin(to_cells(spark.range(80).selectExpr(*columns)))
     assert crowds.contending_co_ratings(cells, Axis.USER, Measure.COSINE, 3, 2).count() == 120
     assert planned <= BOUNDED_KEYS
+
+
+def test_recorded_events_are_not_broadcast(spark, odd_dir, planned, tmp_path):
+    ledger, events = EventLedger(spark, str(tmp_path)), Dataset(spark, odd_dir).events()
+    ledger.record(events.where("event_id % 2 = 0"))
+    ledger.record(events)
+    assert ledger.events.read().count() == events.count()
+    assert planned <= BOUNDED_KEYS
