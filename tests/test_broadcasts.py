@@ -13,6 +13,7 @@ from corater.operators.similarity import Measure
 from corater.operators.sizing import fits_broadcast, guarded, looks_small
 from corater.plans import evaluation, graphs, learning, maintenance, recommending
 from corater.sources.dataset import Dataset
+from corater.sources.tables import KeyedTable
 from corater.streaming import serving
 from corater.workspace import pin
 
@@ -37,6 +38,7 @@ REPORTS = [
     learning.learn_neighbor_weights,
     recommending.recommend_with_fallback,
     maintenance.refresh_item_neighbors,
+    serving.stream_recommendations,
 ]
 
 
@@ -104,3 +106,11 @@ def test_recorded_events_are_not_broadcast(spark, odd_dir, planned, tmp_path):
     ledger.record(events)
     assert ledger.events.read().count() == events.count()
     assert planned <= BOUNDED_KEYS
+
+
+def test_the_changed_keys_of_a_table_are_not_broadcast(spark, planned, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, version int", ["id"])
+    for no, count in enumerate([400, 30]):
+        table.upsert(no, spark.range(count).selectExpr("id", f"{no} AS version"))
+    assert sorted(table.read().collect()) == [(key, int(key < 30)) for key in range(400)]
+    assert planned <= BOUNDED_KEYS
