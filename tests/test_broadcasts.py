@@ -39,6 +39,7 @@ REPORTS = [
     recommending.recommend_with_fallback,
     maintenance.refresh_item_neighbors,
     serving.stream_recommendations,
+    recommending.top_n_lists,
 ]
 
 
