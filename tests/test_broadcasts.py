@@ -40,6 +40,7 @@ REPORTS = [
     maintenance.refresh_item_neighbors,
     serving.stream_recommendations,
     recommending.top_n_lists,
+    evaluation.compare_with_baselines,
 ]
 
 
