@@ -41,6 +41,7 @@ REPORTS = [
     serving.stream_recommendations,
     recommending.top_n_lists,
     evaluation.compare_with_baselines,
+    evaluation.recommendation_coverage,
 ]
 
 
