@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from corater.functions.bits import first_numbers, number_at, pack_numbers, packed_size
-from corater.operators import scoring
+from corater.operators import parcels, scoring
+from corater.operators.matrix import Axis, orient, to_cells
 from corater.operators.scoring import Evidence, add_up
+from corater.operators.sizing import decoded_bytes
+from corater.operators.skew import Stripes
 from corater.plans.recommending import purchase_ratings
 from corater.workspace import pin
 from tests.support import session_settings
@@ -81,3 +84,12 @@ def test_short_orders_and_their_lines_are_each_shuffled_once_by_order(spark, no_
     ratings = purchase_ratings(orders, spark.range(32).selectExpr(*columns))
     assert plan_of(ratings).count("Exchange hashpartitioning(l_orderkey") == 2
     assert sorted(ratings.collect()) == [(0, 7, 3.0), (1, 8, 4.0)]
+
+
+@pytest.mark.parametrize("mirrored", [True])
+def test_a_co_rating_takes_under_three_bytes_of_its_parcel(spark, mirrored):
+    columns = "1000000 + id AS user_id", "0L AS item_id", "id % 9 / 2 + 1 AS rating"
+    rows = orient(pin(to_cells(spark.range(400).selectExpr(*columns))), Axis.USER)
+    packed, pairs = pin(parcels.pack(rows, [], Stripes.none(), mirrored)), 400 * 399 // 2
+    assert parcels.unpack(packed).count() == pairs * (1 + mirrored)
+    assert decoded_bytes(packed) < 3 * pairs * (1 + mirrored)
