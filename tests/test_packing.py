@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from corater.functions.bits import first_numbers, number_at, pack_numbers, packed_size
 from corater.operators import parcels, scoring
-from corater.operators.matrix import Axis, orient, to_cells
+from corater.operators.codes import IdCodes
+from corater.operators.matrix import PAIR, Axis, orient, to_cells
 from corater.operators.scoring import Evidence, add_up
 from corater.operators.sizing import decoded_bytes
 from corater.operators.skew import Stripes
@@ -93,3 +94,12 @@ def test_a_co_rating_takes_under_three_bytes_of_its_parcel(spark, mirrored):
     packed, pairs = pin(parcels.pack(rows, [], Stripes.none(), mirrored)), 400 * 399 // 2
     assert parcels.unpack(packed).count() == pairs * (1 + mirrored)
     assert decoded_bytes(packed) < 3 * pairs * (1 + mirrored)
+
+
+def test_titles_are_coded_before_the_rows_are_dealt_by_user(spark, no_broadcasts):
+    columns = "concat('u', id % 5) AS user_id", "concat(repeat('x', 99), id) AS item_id"
+    pairs = pin(spark.range(20).selectExpr(*columns))
+    codes = IdCodes.of(pairs)
+    coded = codes.encode(pairs, *PAIR)
+    assert plan_of(coded).partition("Exchange hashpartitioning(")[2].startswith("user_id")
+    assert sorted(codes.decode(coded, *PAIR).collect()) == sorted(pairs.collect())
