@@ -72,6 +72,11 @@ def planned(spark, monkeypatch):
     return keys
 
 
+@pytest.fixture
+def small_heap(monkeypatch):
+    monkeypatch.setattr(sizing, "driver_heap", lambda spark: 750 << 20, raising=False)
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.__name__)
 def test_a_report_broadcasts_no_table_that_is_too_long(spark, odd_dir, planned, report):
     assert report(spark, odd_dir).collect()
@@ -117,3 +122,12 @@ def test_the_changed_keys_of_a_table_are_not_broadcast(spark, planned, tmp_path)
         table.upsert(no, spark.range(count).selectExpr("id", f"{no} AS version"))
     assert sorted(table.read().collect()) == [(key, int(key < 30)) for key in range(400)]
     assert planned <= BOUNDED_KEYS
+
+
+def test_a_few_long_histories_are_shuffled_if_the_heap_is_small(spark, small_heap):
+    columns = "id div 500 AS user_id", "id % 500 AS item_id", "1L AS n", "4d AS total"
+    cells = pin(spark.range(1_000_000).selectExpr(*columns))
+    edges = pin(spark.range(9).selectExpr("id", "id + 1 AS neighbor_id", "1d AS similarity"))
+    scores = Evidence.from_users(cells, edges).all_scores()
+    assert looks_small(cells) and "source_id" not in broadcast_keys(scores)
+    assert scores.groupBy("score").count().collect() == [(4.0, 9 * 500)]
