@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from corater.operators import crowds, sizing
+from corater.operators import crowds, sizing, skew
 from corater.operators.incremental import EventLedger
 from corater.operators.matrix import Axis, to_cells
 from corater.operators.scoring import Evidence
@@ -131,3 +131,12 @@ def test_a_few_long_histories_are_shuffled_if_the_heap_is_small(spark, small_hea
     scores = Evidence.from_users(cells, edges).all_scores()
     assert looks_small(cells) and "source_id" not in broadcast_keys(scores)
     assert scores.groupBy("score").count().collect() == [(4.0, 9 * 500)]
+
+
+def test_the_counts_of_too_many_hot_keys_are_not_left_for_spark_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 4)
+    links = pin(spark.range(600).selectExpr("id % 20 AS source_id", "id AS user_id"))
+    counted = skew.Stripes.find(links, ["source_id"], 10).with_count(links, "stripes")
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"BroadcastHashJoin \[_key#\w+, _lane#", plan)
+    assert counted.groupBy("stripes").count().collect() == [(3, 600)]
