@@ -140,3 +140,15 @@ def test_the_counts_of_too_many_hot_keys_are_not_left_for_spark_to_broadcast(spa
     plan = counted._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"BroadcastHashJoin \[_key#\w+, _lane#", plan)
     assert counted.groupBy("stripes").count().collect() == [(3, 600)]
+
+
+@pytest.mark.parametrize("count, fit", [(1_000, True), (450_000, False)])
+def test_the_pairs_to_predict_count_with_their_hash_table(spark, small_heap, count, fit):
+    columns = "id AS user_id", "id AS item_id", "1L AS n", "4d AS total"
+    cells = pin(spark.range(1).selectExpr(*columns))
+    edges = pin(spark.range(9).selectExpr("0L AS id", "id + 1 AS neighbor_id", "1d AS similarity"))
+    pairs = pin(spark.range(count).selectExpr("id div 500 AS user_id", "id % 500 AS item_id"))
+    scores = Evidence.from_items(cells, edges, 9).scores_of(pairs)
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert bool(re.search(r"BroadcastHashJoin \[user_id#\w+, item_id#", plan)) == fit
+    assert sorted(scores.collect()) == [(0, item, 4.0) for item in range(1, 10)]
