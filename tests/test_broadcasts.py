@@ -152,3 +152,12 @@ def test_the_pairs_to_predict_count_with_their_hash_table(spark, small_heap, cou
     plan = scores._jdf.queryExecution().executedPlan().toString()
     assert bool(re.search(r"BroadcastHashJoin \[user_id#\w+, item_id#", plan)) == fit
     assert sorted(scores.collect()) == [(0, item, 4.0) for item in range(1, 10)]
+
+
+def test_neighbour_lists_are_shuffled_if_the_heap_is_small(spark, small_heap):
+    cells = pin(spark.range(9).selectExpr("0L AS user_id", "id AS item_id", "1L n", "4d AS total"))
+    columns = "id div 50 AS id", "id % 50 AS neighbor_id", "1d AS similarity"
+    edges = pin(spark.range(1_000_000).selectExpr(*columns))
+    scores = Evidence.from_items(cells, edges, 50).all_scores(cells)
+    assert looks_small(edges) and "source_id" not in broadcast_keys(scores)
+    assert sorted(scores.collect()) == [(0, item, 4.0, item < 9) for item in range(50)]
