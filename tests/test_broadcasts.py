@@ -161,3 +161,15 @@ def test_neighbour_lists_are_shuffled_if_the_heap_is_small(spark, small_heap):
     scores = Evidence.from_items(cells, edges, 50).all_scores(cells)
     assert looks_small(edges) and "source_id" not in broadcast_keys(scores)
     assert sorted(scores.collect()) == [(0, item, 4.0, item < 9) for item in range(50)]
+
+
+def test_a_blend_looks_up_means_only_for_the_events_that_it_fits(spark, odd_dir, monkeypatch):
+    asked, with_means = [], learning.with_means
+
+    def counted_rows(rows, cells):
+        asked.append((rows.count(), broadcast_keys(rows)))
+        return with_means(rows, cells)
+
+    monkeypatch.setattr(learning, "with_means", counted_rows)
+    fitted = learning.blend_predictors(spark, odd_dir).first().n_events
+    assert asked == [(fitted, set())] and fitted > 0
