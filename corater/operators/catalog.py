@@ -16,7 +16,9 @@ GENDERS = ("F", "M", "X")
 def film_genres(films: DataFrame, genres: DataFrame) -> DataFrame:
     """One row per ``item_id`` and each ``genre`` whose flag is set for it."""
     flags = films.select("item_id", F.posexplode("genre_flags").alias("flag_no", "flag"))
-    return flags.where(F.col("flag") == 1).join(genres, "flag_no").select("item_id", "genre")
+    # Genres are a short, fixed list. Spark would judge the flags by the compressed films.
+    named = flags.where(F.col("flag") == 1).join(F.broadcast(genres), "flag_no")
+    return named.select("item_id", "genre")
 
 
 def genre_names(genres: DataFrame) -> list[str]:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from corater.operators import crowds, sizing, skew
+from corater.operators.catalog import film_genres
 from corater.operators.incremental import EventLedger
 from corater.operators.matrix import Axis, to_cells
 from corater.operators.scoring import Evidence
@@ -173,3 +174,12 @@ def test_a_blend_looks_up_means_only_for_the_events_that_it_fits(spark, odd_dir,
     monkeypatch.setattr(learning, "with_means", counted_rows)
     fitted = learning.blend_predictors(spark, odd_dir).first().n_events
     assert asked == [(fitted, set())] and fitted > 0
+
+
+def test_the_genres_are_broadcast_and_never_the_flags_of_all_films(spark):
+    films = pin(spark.range(1_000).selectExpr("id AS item_id", "array(1, 0, 1) AS genre_flags"))
+    names = spark.sparkContext.parallelize([("Action", 0), ("Comedy", 1), ("Drama", 2)], 1)
+    found = film_genres(films, spark.createDataFrame(names, "genre string, flag_no bigint"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+    assert sorted(found.groupBy("genre").count().collect()) == [("Action", 1_000), ("Drama", 1_000)]
