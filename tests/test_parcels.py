@@ -88,3 +88,14 @@ def test_lists_without_a_support_threshold_are_cut_where_they_are_summed(cells):
     assert "partial_sum" in plan and "Exchange" not in plan.partition("partial_sum")[0]
     pairs = similarity.similarities(cells, Axis.ITEM).drop("n_common")
     assert_same_rows(lists, similarity.nearest_neighbors(pairs, 4))
+
+
+def test_parcels_of_one_shape_enter_the_shuffle_together(cells):
+    sums = similarity.pair_statistics(cells, Axis.USER)
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [" in plan.partition("Exchange hashpartitioning(id_a")[2]
+    packed = pin(parcels.pack(orient(cells, Axis.USER), [], Stripes.none())).coalesce(1)
+    ordered = parcels.by_shape(packed)
+    shapes = ordered.selectExpr("size(others)", "ifnull(numbers.size, 0)").collect()
+    assert shapes == sorted(shapes)
+    assert_same_rows(parcels.unpack(ordered), parcels.unpack(packed))
